@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import ColumnLike, column, columns, is_finite, named
+from tallyloom.functions.columns import ColumnLike, column, columns, is_finite
 from tallyloom.functions.numbers import percent, percent_change, ratio, total
 from tallyloom.operators.joins import attach_totals
 from tallyloom.operators.reshape import melt, stack

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnLike, all_of, column, columns, is_finite
 from tallyloom.operators.joins import attach_totals
-from tallyloom.operators.reshape import fill_grid, melt, stack
+from tallyloom.operators.reshape import fill_grid, stack
 from tallyloom.runtime import checkpoint
 
 # Lifts a value that lies on a bin edge, but is computed a hair below it, into the right bin.
@@ -24,23 +24,23 @@ def _bin_of(value: ColumnLike, low: ColumnLike, high: ColumnLike, bins: int) ->
 
 def histogram(
     df: DataFrame,
-    measures: Mapping[str, ColumnLike],
+    measures: Sequence[str],
     bins: int,
     by: Sequence[str] = (),
-    weight: ColumnLike | None = None,
+    weights: Mapping[str, str] | None = None,
     name: str = "rows",
 ) -> DataFrame:
-    """Count rows, or sum a weight, in equal-width bins of each ``measure``; empty bins stay, with 0.
+    """Count rows in equal-width bins of each ``measure``, or sum the column that ``weights`` names for it.
 
-    All groups share a measure's bins, which span its finite values. The input is scanned once.
+    All groups share a measure's bins, which span its finite values. Empty bins stay, with 0. ``df`` is scanned once.
     """
-    weight = (F.lit(1) if weight is None else column(weight)).alias("_weight")
-    values = melt(df, [*by, weight], {key: column(value).cast("double") for key, value in measures.items()})
-    counts = values.where(is_finite("value")).groupBy(*columns(by), "measure", "value").agg(F.sum("_weight").alias(name))
-    spanned = attach_totals(checkpoint(counts), {"_low": F.min("value"), "_high": F.max("value")}, ["measure"])
+    variants = {m: {"value": column(m).cast("double"), name: (weights or {}).get(m, F.lit(1))} for m in measures}
+    values, summed = stack(df, by, "measure", variants).where(is_finite("value")), F.sum(column(name)).alias(name)
+    counts = checkpoint(values.groupBy(*columns(by), "measure", "value").agg(summed))
+    spanned = attach_totals(counts, {"_low": F.min("value"), "_high": F.max("value")}, ["measure"])
     series = [*by, "measure", "_low", "_high"]
-    binned = spanned.groupBy(*columns(series), _bin_of("value", "_low", "_high", bins).alias("bin"))
-    grid = fill_grid(binned.agg(F.sum(column(name)).alias(name)), series, "bin", name, F.expr(f"sequence(0, {bins - 1})"))
+    binned = spanned.groupBy(*columns(series), _bin_of("value", "_low", "_high", bins).alias("bin")).agg(summed)
+    grid = fill_grid(binned, series, "bin", name, F.sequence(F.lit(0), F.lit(bins - 1)))
 
     def edge(number: Column) -> Column:
         return F.col("_low") + number * (F.col("_high") - F.col("_low")) / bins

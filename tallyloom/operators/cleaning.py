@@ -1,7 +1,7 @@
 """Selecting, repairing and removing rows and columns. NaN counts as a missing value throughout."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -82,6 +82,13 @@ def filter_range(
     return drop_missing(df, list(bounds))
 
 
+def filter_vs_aggregate(
+    df: DataFrame, value: str, compare: Callable[[Column, Column], Column], aggregate: Callable[[Column], Column]
+) -> DataFrame:
+    """Keep the rows whose value compares well with an aggregate of its column, as in ``operator.ge, F.avg``."""
+    return df.where(compare(column(value), df.agg(aggregate(column(value))).scalar()))
+
+
 def update_where(df: DataFrame, rules: Sequence[tuple[Column, str, object]]) -> DataFrame:
     """Apply ``(condition, column, new value)`` rules in order; each sees what the earlier ones wrote."""
     for condition, name, value in rules:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import ColumnLike, column, columns, named
 from tallyloom.functions.dates import date_part
 from tallyloom.functions.numbers import percent_change, total
-from tallyloom.operators.reshape import expand_date_range, melt, stack
+from tallyloom.operators.reshape import expand_date_range, melt, pivot_wide, stack
 
 
 def timeline(by: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -51,6 +51,16 @@ def calendar_profile(
     return df.where(column(moment).isNotNull()).groupBy(*columns(by), *keys).agg(*named(measures))
 
 
+def compare_series(
+    df: DataFrame, index: Sequence[str], series: ColumnLike, headers: Mapping[object, str], measures: Mapping[str, Column]
+) -> DataFrame:
+    """Set series, such as years or cities, side by side: a row per index and ``measure``, a column per listed series."""
+    listed = df.withColumn("_series", column(series)).where(F.col("_series").isin(list(headers)))
+    totals = listed.groupBy(*columns(index), "_series").agg(*named(measures))
+    cells = melt(totals, [*index, "_series"], list(measures))
+    return pivot_wide(cells, [*index, "measure"], "_series", "value", headers)
+
+
 _PERIOD_END = {
     "week": lambda day: F.date_add(day, 6 - F.weekday(day)),
     "month": F.last_day,

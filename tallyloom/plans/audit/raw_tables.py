@@ -10,12 +10,15 @@ from tallyloom.operators.quality import (
     count_violations,
     duplicate_summary,
     list_violations,
+    null_counts,
     profile,
+    whitespace_audit,
 )
 from tallyloom.operators.reshape import union_all, union_labelled
+from tallyloom.plans.retail.sheets import SHEET_TABLES
 from tallyloom.plans.trips.cleaning import trip_rules
 from tallyloom.sources.store import TableStore
-from tallyloom.sources.tables import read_raw
+from tallyloom.sources.tables import RAW_SCHEMAS, read_raw
 
 
 def _audit(
@@ -37,10 +40,20 @@ def column_cardinality_estimate(spark: SparkSession, data_dir: str) -> DataFrame
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the repeated and the incomplete rows of each table."""
-    tables = ["store_days", "stores", "store_events", "store_holidays", "repair_jobs", "bike_trips", "bank_customers"]
+    tables = [*SHEET_TABLES, "repair_jobs", "bike_trips", "bank_customers"]
     return _audit(spark, data_dir, duplicate_summary, tables)
 
 
+def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the columns of all raw tables that lack values, from one pass over each that shuffles only its counts."""
+    return _audit(spark, data_dir, null_counts, list(RAW_SCHEMAS)).where("missing_count > 0")
+
+
+def sheet_whitespace_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the values with stray white space in each text column of the hand-typed retail sheets."""
+    return _audit(spark, data_dir, whitespace_audit, SHEET_TABLES)
+
+
 def _rules() -> dict[str, dict[str, Column]]:
     may_stream = ~F.col("streaming_movies").eqNullSafe("No internet service")
     return {

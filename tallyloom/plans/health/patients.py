@@ -51,4 +51,4 @@ def patient_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count patients in a hundred age bins of equal width."""
     ages = patient_ages(read_raw(spark, data_dir, "patients"))
-    return histogram(ages, {"age": "age"}, bins=100, name="patient_count").drop("measure")
+    return histogram(ages, ["age"], bins=100, name="patient_count").drop("measure")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import percent
 from tallyloom.operators.aggregates import correlations, ratio_of_sums
-from tallyloom.operators.ranking import Desc, rank_join
+from tallyloom.operators.ranking import Desc, rank_join, top_and_bottom
+from tallyloom.operators.reshape import melt
 from tallyloom.plans.retail.sheets import STORE_MEASURES, read_matched_sales, read_section_totals
 from tallyloom.runtime import checkpoint
 
@@ -28,12 +29,16 @@ def retail_staffing_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return paired.select("store", "place", "mean_revenue", "staff", "expected_staff", gap.alias("gap"))
 
 
-def retail_store_operations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report staff, product range, checkout mix and productivity per region, counting each trading store once."""
+def _trading_stores(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
+    """Each store that has traded once, with the highest value of every attribute among its sections."""
     sections = read_section_totals(spark, data_dir, [])
-    stores = sections.groupBy("region_name", "store").agg(*[F.max(name).alias(name) for name in STORE_MEASURES])
+    return sections.groupBy(*keys).agg(*[F.max(name).alias(name) for name in STORE_MEASURES])
+
+
+def _operations(spark: SparkSession, data_dir: str, area: str) -> DataFrame:
+    stores = _trading_stores(spark, data_dir, [area, "store"])
     self_checkouts, productivity = F.col("self_checkouts"), F.col("productivity")
-    return stores.groupBy("region_name").agg(
+    return stores.groupBy(area).agg(
         F.count("*").alias("store_count"),
         *[F.sum(name).alias(name) for name in ("staff", "tills", "self_checkouts")],
         F.sum_distinct("skus").alias("distinct_skus_sum"),
@@ -43,6 +48,27 @@ def retail_store_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retail_store_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report staff, product range, checkout mix and productivity per region, counting each trading store once."""
+    return _operations(spark, data_dir, "region_name")
+
+
+def city_store_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report staff, product range, checkout mix and productivity per city, counting each trading store once."""
+    return _operations(spark, data_dir, "city")
+
+
+def retail_attribute_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ten stores with the most and the least productivity, staff, products, tills and self-checkouts.
+
+    A productivity of zero means that it was not recorded, so that ranking also comes without such stores.
+    """
+    measures = {name: name for name in STORE_MEASURES} | {"recorded_productivity": F.nullifzero("productivity")}
+    values = melt(_trading_stores(spark, data_dir, ["store"]), ["store"], measures, value="measure_value").dropna()
+    boards = top_and_bottom(values, ["measure"], "measure_value", ["store"], 10)
+    return boards.select("measure", "side", "place", "store", "measure_value")
+
+
 def retail_schedule_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the average trading day between opening schedules."""
     sections = read_section_totals(spark, data_dir, ["revenue", "units"])

@@ -1,11 +1,14 @@
 """How sales develop over time and how they are spread over stores, cities and regions."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import operator
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import date_part
 from tallyloom.functions.numbers import round_to
 from tallyloom.operators.aggregates import per_entity_ratio, with_shares
+from tallyloom.operators.cleaning import filter_vs_aggregate
 from tallyloom.operators.periods import pct_change, timeline
 from tallyloom.operators.ranking import (
     Desc,
@@ -25,12 +28,21 @@ TOTALS = ("revenue", "units")
 PEAK_MONTH = 12
 
 
-def retail_annual_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each region's yearly revenue, units and active stores, per store and as growth on the year before."""
+def _annual_performance(spark: SparkSession, data_dir: str, by: list[str]) -> DataFrame:
     sections = read_section_totals(spark, data_dir, TOTALS, {"sale_year": F.year("sale_date")})
-    years = per_entity_ratio(sections, ["region_name", "sale_year"], TOTALS, "store", "active_stores")
+    years = per_entity_ratio(sections, [*by, "sale_year"], TOTALS, "store", "active_stores")
     growth = {"revenue_growth_pct": "revenue", "units_growth_pct": "units", "stores_growth_pct": "active_stores"}
-    return pct_change(years, ["sale_year"], growth, by=["region_name"])
+    return pct_change(years, ["sale_year"], growth, by)
+
+
+def retail_annual_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each region's yearly revenue, units and active stores, per store and as growth on the year before."""
+    return _annual_performance(spark, data_dir, ["region_name"])
+
+
+def retail_chain_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the whole chain's yearly revenue, units and active stores, per store and as growth on the year before."""
+    return _annual_performance(spark, data_dir, [])
 
 
 def retail_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +55,18 @@ def retail_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.select(*calendar, *TOTALS, "active_stores", *earlier)
 
 
+def _rounded_totals() -> list[Column]:
+    """Sums to the cent, so that the order of summation cannot decide a ranking."""
+    return [round_to(F.sum(measure), 2).alias(measure) for measure in TOTALS]
+
+
+def _with_and_without_december(days: DataFrame) -> DataFrame:
+    scopes = {"all": {"counts": F.lit(True)}, "no_december": {"counts": F.month("sale_date") != PEAK_MONTH}}
+    return stack(days, days.columns, "scope", scopes).where("counts").select("scope", *days.columns)
+
+
 def _store_totals(spark: SparkSession, data_dir: str, area: str) -> DataFrame:
-    stores = read_section_totals(spark, data_dir, TOTALS).groupBy(area, "store")
-    totals = stores.agg(*[round_to(F.sum(measure), 2).alias(measure) for measure in TOTALS])
+    totals = read_section_totals(spark, data_dir, TOTALS).groupBy(area, "store").agg(*_rounded_totals())
     return melt(totals, [area, "store"], TOTALS, value="total")
 
 
@@ -65,9 +86,7 @@ def city_store_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 def retail_record_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the day of every store's highest revenue, with and without December, and rank these records."""
     days = daily_revenue(read_sales(spark, data_dir)).withColumn("revenue", round_to("revenue", 2))
-    scopes = {"all": {"counts": F.lit(True)}, "no_december": {"counts": F.month("sale_date") != PEAK_MONTH}}
-    scoped = stack(days, days.columns, "scope", scopes).where("counts").select("scope", *days.columns)
-    records = rows_at_group_max(scoped, ["scope", "store"], "revenue")
+    records = rows_at_group_max(_with_and_without_december(days), ["scope", "store"], "revenue")
     return with_position(records, [Desc("revenue"), "store", "sale_date"], "place", by=["scope"])
 
 
@@ -95,6 +114,20 @@ def retail_extreme_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return extremes.select("measure", "side", "place", "store", "sale_date", "measure_value")
 
 
+def retail_above_average_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stores whose mean daily revenue is at least that of the average store."""
+    stores = daily_revenue(read_sales(spark, data_dir)).groupBy("store").agg(F.avg("revenue").alias("mean_revenue"))
+    return filter_vs_aggregate(checkpoint(stores), "mean_revenue", operator.ge, F.avg)
+
+
+def retail_peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the whole chain's ten best days by revenue and by units, with and without December."""
+    days = read_sales(spark, data_dir).groupBy("sale_date").agg(*_rounded_totals())
+    totals = _with_and_without_december(melt(days, ["sale_date"], TOTALS, value="total"))
+    peaks = top_k_per_group(totals, ["measure", "scope"], [Desc("total"), "sale_date"], 10)
+    return peaks.select("measure", "scope", "place", "sale_date", "total")
+
+
 def city_peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each city's fifteen best days, best days outside December, and worst days."""
     sections = read_section_totals(spark, data_dir, ["revenue"], {"sale_date": "sale_date"})

@@ -1,3 +1,3 @@
-SELECT * REPLACE (coalesce(nullif(amount, 'NaN'), 0) AS amount),
+SELECT * REPLACE (coalesce(if(isnan(amount), NULL, amount), 0) AS amount),
     greatest(qty, 0) AS bought, -least(qty, 0)::BIGINT AS returned
 FROM shop_transactions

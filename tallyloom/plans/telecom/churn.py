@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.lookups import map_strict, recode
 from tallyloom.functions.numbers import percent
-from tallyloom.operators.aggregates import rate, value_counts, with_shares
+from tallyloom.operators.aggregates import correlation_matrix, rate, value_counts, with_shares
 from tallyloom.operators.charts import pair_density
 from tallyloom.operators.cleaning import drop_missing
 from tallyloom.operators.ranking import Desc, with_position
@@ -19,6 +19,7 @@ ATTRIBUTES = (
     *("contract", "paperless_billing", "payment_method"),
 )
 DASHBOARD_ATTRIBUTES = ("gender", "contract", "paperless_billing", "payment_method", "churn")
+MEASURES = ("tenure", "monthly_charges", "total_charges")
 ALARMING_CHURN_PCT = 40
 FIRST_YEAR_MONTHS = 12
 
@@ -51,5 +52,9 @@ def telecom_segment_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telecom_pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count stayers and leavers on a grid for each pair of tenure, monthly and total charges."""
-    measures = ["tenure", "monthly_charges", "total_charges"]
-    return pair_density(read_billed(spark, data_dir), measures, hue="churn", bins=20, name="customers")
+    return pair_density(read_billed(spark, data_dir), MEASURES, hue="churn", bins=20, name="customers")
+
+
+def telecom_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate tenure, monthly charges and total charges with each other."""
+    return correlation_matrix(read_billed(spark, data_dir), MEASURES)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import duration, weekday_name
 from tallyloom.functions.lookups import recode
 from tallyloom.operators.cleaning import is_complete, nan_to_null, normalize_columns, tidy_text
-from tallyloom.operators.quality import duplicate_summary, list_violations, null_counts
-from tallyloom.operators.reshape import union_harmonized
+from tallyloom.operators.quality import dependency_conflicts, duplicate_summary, list_violations, null_counts
+from tallyloom.operators.reshape import stack, union_harmonized
 from tallyloom.sources.delimited import read_csv
 from tallyloom.sources.store import TableStore
 from tallyloom.sources.tables import raw_schema, read_raw
@@ -83,3 +83,10 @@ def trips_clean(spark: SparkSession, data_dir: str, output: str | None = None) -
         "trip_violations": list_violations(raw, trip_rules()),
     }
     return TableStore(spark, output).publish(tables)["trips"]
+
+
+def trips_renamed_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the station ids that go by several names even after tidying, which rankings by name would split."""
+    ends = {end: {"station_id": f"{end}_station_id", "name": f"{end}_station_name"} for end in ("from", "to")}
+    mentions = stack(read_raw(spark, data_dir, "bike_trips"), [], "end", ends).drop("end").dropna().distinct()
+    return dependency_conflicts(tidy_text(mentions), ["station_id"], ["name"]).toDF("station_id", "name_count")

@@ -9,7 +9,7 @@ from tallyloom.operators.aggregates import modes, ratio_of_sums, value_counts
 from tallyloom.operators.charts import histogram
 from tallyloom.operators.cleaning import filter_range
 from tallyloom.operators.periods import calendar_profile
-from tallyloom.operators.quantiles import approx_quantiles
+from tallyloom.operators.quantiles import approx_quantiles, box_stats
 from tallyloom.operators.ranking import Desc, top_k_per_group
 from tallyloom.operators.reshape import melt, pivot_wide, stack
 from tallyloom.plans.trips.cleaning import valid_trips
@@ -64,8 +64,8 @@ def trips_top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rides of up to an hour in twenty bins of whole minutes, for each type of rider."""
     short = filter_range(_read_trips(spark, data_dir, "user_type", "ride_minutes"), {"ride_minutes": (None, 60)})
-    bins = histogram(short, {"minutes": F.floor("ride_minutes")}, bins=20, by=["user_type"], name="trips")
-    return bins.drop("measure", "upper_edge")
+    minutes = short.withColumn("minutes", F.floor("ride_minutes"))
+    return histogram(minutes, ["minutes"], bins=20, by=["user_type"], name="trips").drop("measure", "upper_edge")
 
 
 def trips_rider_modes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +89,9 @@ def trips_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     quartiles = {point: {"ride_minutes": F.col("found")[n]} for n, point in enumerate(points)}
     rows = stack(riders, ["user_type", "trips"], "percent_point", quartiles)
     return rows.select("user_type", "percent_point", "trips", "ride_minutes")
+
+
+def trips_rider_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the box plots of age and ride length for each type of rider, with exact quartiles and outlier counts."""
+    trips = _read_trips(spark, data_dir, "user_type", "age", "ride_minutes")
+    return box_stats(trips, ["age", "ride_minutes"], by=["user_type"])

@@ -4,7 +4,6 @@ import datetime
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import row_sum
 from tallyloom.functions.dates import add_days, date_from_serial, parse_date

@@ -1,5 +1,7 @@
 """What repairs earn, and how well their hours are estimated."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,12 @@ from tallyloom.functions.arrays import row_proportions
 from tallyloom.functions.columns import row_sum
 from tallyloom.functions.numbers import ratio, total
 from tallyloom.operators.aggregates import column_proportions, component_totals, mean_of_ratios, rate, with_shares
-from tallyloom.operators.cleaning import drop_missing
-from tallyloom.operators.periods import calendar_profile
+from tallyloom.operators.charts import histogram
+from tallyloom.operators.cleaning import columns_of_kind, drop_missing
+from tallyloom.operators.periods import calendar_profile, compare_series
+from tallyloom.operators.quality import iqr_outliers
 from tallyloom.operators.ranking import Desc, with_position
-from tallyloom.plans.workshop.cleaning import AMOUNTS, COMPONENTS, HOURS, read_jobs
+from tallyloom.plans.workshop.cleaning import AMOUNTS, COMPONENTS, HOURS, JOB_COLUMNS, read_jobs
 from tallyloom.runtime import checkpoint
 
 
@@ -62,3 +66,29 @@ def repair_brand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = with_position(named_brands, [Desc("job_count"), "brand"], "place")
     figures = ["job_count", "revenue", "revenue_per_job", "revenue_pct", "delayed_pct", "mean_delay"]
     return ranked.select("brand", F.col("place").cast("int"), *figures)
+
+
+def repair_year_comparison(spark: SparkSession, data_dir: str, years: Sequence[int] = (2022, 2023)) -> DataFrame:
+    """Set years side by side, month by month, in jobs, revenue, labour revenue and hours worked."""
+    labour, worked = ("body_labour_estimate", "paint_labour_estimate"), ("body_hours", "paint_hours")
+    jobs = read_jobs(spark, data_dir, ["start_date", "total_estimate", *labour, *worked])
+    measures = {
+        "jobs": F.count("*"),
+        "revenue": total("total_estimate"),
+        "labour_revenue": total(row_sum(labour)),
+        "worked_hours": total(row_sum(worked)),
+    }
+    monthly, headers = jobs.withColumn("start_month", F.month("start_date")), {year: f"in_{year}" for year in years}
+    return compare_series(monthly, ["start_month"], F.year("start_date"), headers, measures)
+
+
+def repair_estimate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the jobs that have an amount beyond the interquartile fences, and say which amounts these are."""
+    jobs = iqr_outliers(read_jobs(spark, data_dir, AMOUNTS), AMOUNTS).where(F.size("outlying") > 0)
+    return jobs.select("job_id", F.array_join("outlying", ",").alias("outlying"))
+
+
+def repair_numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count jobs in twenty bins of every numeric column, to see how each is distributed before modelling."""
+    numeric = columns_of_kind(read_jobs(spark, data_dir, JOB_COLUMNS[1:]).drop("job_id"), "number")
+    return histogram(read_jobs(spark, data_dir, numeric), numeric, bins=20, name="job_count")

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import days_between
+from tallyloom.functions.numbers import total
 from tallyloom.operators.aggregates import rate
 from tallyloom.operators.cleaning import drop_missing
+from tallyloom.operators.joins import aligned_ratio
 from tallyloom.operators.periods import period_coverage
+from tallyloom.operators.ranking import Desc, top_k_rows
 from tallyloom.operators.reshape import melt
 from tallyloom.plans.workshop.cleaning import read_jobs
 
@@ -59,3 +62,28 @@ def repair_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
         rate(delayed).alias("delayed_pct"),
         F.avg("delay_days").alias("mean_delay"),
     )
+
+
+def repair_workshop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the workshops in jobs, hours worked per job, towed cars and delays."""
+    jobs = _workshop_jobs(spark, data_dir, ["body_hours", "paint_hours", "towing_serial", "delay_days"])
+    worked = total(F.col("body_hours") + F.col("paint_hours"))
+    return jobs.groupBy("workshop").agg(
+        F.count("*").alias("job_count"),
+        worked.alias("worked_hours"),
+        (worked / F.count("*")).alias("hours_per_job"),
+        rate(F.col("towing_serial").isNotNull()).alias("towed_pct"),
+        rate(F.col("delay_days") > 0).alias("delayed_pct"),
+        F.sum("delay_days").alias("delay_days"),
+        F.avg("delay_days").alias("mean_delay"),
+    )
+
+
+def repair_most_delayed_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fifteen brands with the largest share of delayed jobs. Shares are taken before the list is cut."""
+    jobs = drop_missing(read_jobs(spark, data_dir, ["brand", "delay_days"]), ["brand"])
+    delayed = jobs.where("delay_days > 0").groupBy("brand").agg(F.count("*").alias("delayed_jobs"))
+    repaired = jobs.groupBy("brand").agg(F.count("*").alias("job_count"))
+    shares = aligned_ratio(delayed, repaired, ["brand"], "delayed_jobs", "job_count", "delayed_share", missing=0.0)
+    ranked = top_k_rows(shares, [Desc("delayed_share"), "brand"], 15)
+    return ranked.select("place", "brand", "job_count", "delayed_share")

@@ -1,5 +1,6 @@
 """Feature vectors as NumPy matrices inside tasks, for the iterative methods that sum statistics over all rows."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,6 +12,7 @@ from tallyloom.ml.features import FEATURES
 from tallyloom.runtime import checkpoint
 
 ROWS_PER_BLOCK = 4096
+SUMS_PER_TASK = 32
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -30,6 +32,20 @@ def map_vectors(function: Callable[[np.ndarray], np.ndarray]) -> Column:
     return mapped(FEATURES)
 
 
+def _as_block(values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([values.tobytes()], pa.binary())], ["block"])
+
+
+def _sum_per_task(blocks: DataFrame, term: Callable[[np.ndarray], np.ndarray], size: int) -> DataFrame:
+    """One block per task, holding the sum of ``term`` over the task's blocks."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = (term(np.frombuffer(block.as_buffer())) for batch in batches for block in batch[0])
+        yield _as_block(sum(terms, np.zeros(size)))
+
+    return blocks.mapInArrow(add_up, blocks.schema)
+
+
 class BlockedMatrix:
     """The feature vectors of a table, packed into binary blocks and checkpointed, so that a pass decodes nothing."""
 
@@ -37,26 +53,17 @@ class BlockedMatrix:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, len(batch), ROWS_PER_BLOCK):
-                    block = as_matrix(batch[0].slice(start, ROWS_PER_BLOCK)).tobytes()
-                    yield pa.record_batch([pa.array([block], pa.binary())], ["block"])
+                    yield _as_block(as_matrix(batch[0].slice(start, ROWS_PER_BLOCK)))
 
         self._width = width
         self._blocks = checkpoint(df.select(FEATURES).mapInArrow(pack, "block binary"))
+        self._tasks = self._blocks.rdd.getNumPartitions()
 
     def total(self, statistic: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-        """Sum a statistic of fixed shape over all blocks. Tasks add up their own, and a shuffle adds up the tasks."""
-        width = self._width
-
-        def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(shape)
-            for batch in batches:
-                for block in batch[0]:
-                    sums += statistic(np.frombuffer(block.as_buffer()).reshape(-1, width))
-            cells = np.flatnonzero(sums)
-            yield pa.record_batch([cells, sums.ravel()[cells]], ["cell", "value"])
-
-        partial_sums = self._blocks.mapInArrow(task_total, "cell bigint, value double")
-        result = np.zeros(shape)
-        for cell, value in partial_sums.groupBy("cell").sum("value").collect():
-            result.flat[cell] = value
-        return result
+        """Sum a statistic of fixed shape over all blocks. The sums of many tasks are combined by shuffles, as a tree."""
+        width, size, tasks = self._width, math.prod(shape), self._tasks
+        sums = _sum_per_task(self._blocks, lambda block: statistic(block.reshape(-1, width)).ravel(), size)
+        while tasks > SUMS_PER_TASK:
+            tasks = math.ceil(tasks / SUMS_PER_TASK)
+            sums = _sum_per_task(sums.repartition(tasks), np.asarray, size)
+        return sum((np.frombuffer(row.block) for row in sums.collect()), np.zeros(size)).reshape(shape)

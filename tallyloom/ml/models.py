@@ -1,6 +1,5 @@
 """MLlib's trees and logistic regression, set up for tables with a ``features`` array."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,10 +13,10 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import ColumnLike, column, columns, indicator
 from tallyloom.functions.draws import DEFAULT_SEED
 from tallyloom.ml.features import FEATURES
-from tallyloom.runtime import CONCURRENT_JOBS, checkpoint
+from tallyloom.runtime import CONCURRENT_JOBS, checkpoint, task_count
 
 # Training launches thousands of short jobs, so a task must be worth its overhead, yet fit in memory.
-FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 25_000, 1_000_000
+ROWS_PER_TASK = (25_000, 1_000_000)
 
 
 def with_vectors(df: DataFrame, width: int) -> DataFrame:
@@ -41,8 +40,8 @@ class TrainingSet:
         cls, df: DataFrame, keys: Sequence[str], label: ColumnLike, width: int, classes: int | None = None
     ) -> "TrainingSet":
         """Prepare a table that is cheap to read twice. Class labels count from 0; without ``classes`` it is regression."""
-        rows, cores = df.count(), df.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(rows // FEWEST_ROWS_PER_TASK, cores), math.ceil(rows / MOST_ROWS_PER_TASK))
+        rows = df.count()
+        tasks = task_count(df.sparkSession, rows, *ROWS_PER_TASK)
         kind = {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
         arranged = df.repartition(tasks, *columns(keys)).sortWithinPartitions(*columns(keys))
         labelled = arranged.select(FEATURES, column(label).cast("double").alias("label", metadata=kind))

@@ -35,7 +35,7 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
         return left.join(right, list(on), how)
 
     salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.xxhash64(*[column(name).try_cast(left.schema[name].dataType) for name in on])
+    key = F.xxhash64(*[column(name).try_cast(left.schema.toNullable()[name].dataType) for name in on])
     frequent = left.select(key.alias("key")).stat.freqItems(["key"], 1 / min(2 * salts, MAX_HOT_KEYS)).first()[0]
     is_hot = key.isin(frequent)
     spread = left.withColumn(SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))

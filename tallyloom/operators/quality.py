@@ -43,14 +43,6 @@ def whitespace_audit(df: DataFrame) -> DataFrame:
     return _per_column(df, {n: [F.count_if(is_untidy(n)).alias("untidy_count")] for n in columns_of_kind(df, "text")})
 
 
-def constant_columns(df: DataFrame, candidates: Sequence[str]) -> list[str]:
-    """The candidates that hold at most one value, nulls aside."""
-    if not candidates:
-        return []
-    same = [F.min(column(name)).eqNullSafe(F.max(column(name))) for name in candidates]
-    return [name for name, constant in zip(candidates, nan_to_null(df).agg(*same).first()) if constant]
-
-
 def _for_every_column(df: DataFrame, cells: DataFrame) -> DataFrame:
     """Add an empty cell per column ``position``, so that the columns of a table without rows are still reported."""
     positions = df.sparkSession.range(len(df.columns), numPartitions=1).select(F.col("id").cast("int").alias("position"))

@@ -1,5 +1,6 @@
 """What jobs need from the cluster: a shared folder, durable intermediate results and concurrent actions."""
 
+import math
 import re
 import tempfile
 import uuid
@@ -51,6 +52,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def task_count(spark: SparkSession, rows: int, fewest_per_task: int, most_per_task: int) -> int:
+    """How many tasks should share these rows: all cores if each gets enough work, and more if each would get too much."""
+    return max(1, min(rows // fewest_per_task, spark.sparkContext.defaultParallelism), math.ceil(rows / most_per_task))
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``action`` on every item from a few threads, so that independent Spark jobs share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

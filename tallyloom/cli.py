@@ -2,10 +2,12 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from tallyloom.operators.quality import DataQualityError
 from tallyloom.plans.catalogue import jobs
 from tallyloom.plans.health.warehouse import load_health_records
 from tallyloom.plans.retail.end_to_end import run_retail
@@ -16,8 +18,8 @@ from tallyloom.plans.telecom import intake as telecom
 from tallyloom.plans.trips.cleaning import read_quarters
 from tallyloom.plans.workshop import cleaning as workshop
 from tallyloom.session import build_session
-from tallyloom.sources.store import TableStore
-from tallyloom.sources.tables import raw_path
+from tallyloom.sources.store import OtherRunError, TableStore
+from tallyloom.sources.tables import RAW_SCHEMAS, raw_path
 from tallyloom.sources.warehouse import LakeWarehouse
 from tallyloom.streaming.arrivals import Arrivals
 from tallyloom.streaming.balances import start_balances
@@ -32,10 +34,25 @@ EXPORT_READERS = {
 STREAMS = {"trip-intake": start_trip_intake, "station-hours": start_station_hours, "balances": start_balances}
 
 
+def _job_option(text: str) -> tuple[str, object]:
+    """Read ``name=value``. The value is JSON if it can be, and text otherwise."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    job, store = jobs()[options.job], TableStore(spark, options.output)
-    extras = {"output": options.output} if "output" in inspect.signature(job).parameters else {}
-    result = store.read_or_write(options.job, lambda: job(spark, options.data, **extras))
+    job, store, arguments = jobs()[options.job], TableStore(spark, options.output), dict(options.set)
+    if "output" in inspect.signature(job).parameters:
+        arguments["output"] = options.output
+    try:
+        call = inspect.signature(job).bind(spark, options.data, **arguments)
+    except TypeError as error:
+        raise SystemExit(f"{options.job} {error}") from error
+    store.bind([raw_path(options.data, table) for table in RAW_SCHEMAS], dict(options.set))
+    result = store.read_or_write(options.job, lambda: job(*call.args, **call.kwargs))
     result.show(truncate=False)
     print(store.export_csv(f"{options.job}_csv", result) if options.csv else store.path(options.job))
 
@@ -46,7 +63,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ingest_trips(spark: SparkSession, options: argparse.Namespace) -> None:
     trips = read_quarters(spark, dict(enumerate(options.quarters, start=1)))
-    trips.withColumnRenamed("trip_duration_seconds", "trip_duration").write.parquet(raw_path(options.data, "bike_trips"))
+    raw = trips.withColumnRenamed("trip_duration_seconds", "trip_duration")
+    raw.write.parquet(raw_path(options.data, "bike_trips"))
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -56,16 +74,19 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         raise SystemExit("Some sources could not be loaded.")
 
 
-def _sheets(spark: SparkSession, options: argparse.Namespace) -> Sheets:
-    return Sheets.read(spark, options.sales, options.stores, options.events, options.holidays)
+def _retail_run(spark: SparkSession, options: argparse.Namespace) -> tuple[Sheets, TableStore]:
+    sources = [options.sales, options.stores, options.events, options.holidays]
+    sheets, store = Sheets.read(spark, *sources), TableStore(spark, options.output)
+    store.bind(sources)
+    return sheets, store
 
 
 def _mart(spark: SparkSession, options: argparse.Namespace) -> None:
-    build_mart(_sheets(spark, options), TableStore(spark, options.output), options.csv)
+    build_mart(*_retail_run(spark, options), options.csv)
 
 
 def _retail(spark: SparkSession, options: argparse.Namespace) -> None:
-    run_retail(_sheets(spark, options), TableStore(spark, options.output), options.stop_after).show()
+    run_retail(*_retail_run(spark, options), options.stop_after).show()
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -88,14 +109,15 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "Run a job on a folder of raw tables and store its result.", "data", "output")
     run.add_argument("job", choices=jobs(), metavar="JOB")
+    run.add_argument("--set", type=_job_option, action="append", default=[], metavar="NAME=VALUE", help="a job option")
     run.add_argument("--csv", action="store_true", help="also export the result as CSV")
 
-    ingest = command("ingest", _ingest, "Turn workbooks, zip archives or a CSV export into a raw table.", "source", "data")
+    ingest = command("ingest", _ingest, "Turn workbooks, zip archives or CSV into a raw table.", "source", "data")
     ingest.add_argument("table", choices=EXPORT_READERS)
     trips = command("ingest-trips", _ingest_trips, "Turn quarterly CSV exports into the raw table of trips.", "data")
     trips.add_argument("quarters", nargs="+", metavar="EXPORT")
 
-    load = command("load", _load, "Load health CSV exports into a warehouse, or resume doing so.", "source", "location")
+    load = command("load", _load, "Load health CSV exports into a warehouse, or resume that.", "source", "location")
     load.add_argument("names", nargs="+", metavar="NAME")
     load.add_argument("--schema", required=True)
 
@@ -108,15 +130,23 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "Process the Parquet files that arrive in a folder.", "landing", "output")
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--poll", metavar="INTERVAL", help="keep running and look for files this often, as in '1 minute'")
+    stream.add_argument("--poll", metavar="INTERVAL", help="keep looking for files this often, as in '1 minute'")
     return parser
 
 
+def _list_jobs() -> None:
+    for name, job in jobs().items():
+        options = [option for option in list(inspect.signature(job).parameters)[2:] if option != "output"]
+        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}", *(f"[{option}]" for option in options))
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
-    if options.action:
+    if options.action is None:
+        _list_jobs()
+        return
+    try:
         options.action(build_session(), options)
-    else:
-        for name, job in jobs().items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+    except (DataQualityError, OtherRunError) as error:
+        raise SystemExit(str(error)) from error

@@ -15,6 +15,7 @@ from tallyloom.functions.columns import ColumnLike, column
 from tallyloom.functions.text import concat_label, regex_validate
 
 DAYS_PER_YEAR = 365.25
+ISO_DATE = "yyyy-MM-dd"
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 _SECONDS_PER = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
@@ -25,29 +26,30 @@ def _date(day: datetime.date) -> Column:
 
 
 def _shape(date_format: str) -> str:
-    """The digits and separators that text in a numeric format has; a single letter allows one or two digits."""
+    """The digits and separators that text in a numeric format has. There is no year 0000."""
     return re.sub(
-        r"([yMdHms])\1*",
-        lambda field: "[0-9]{1,2}" if len(field[0]) == 1 else f"[0-9]{{{len(field[0])}}}",
-        re.escape(date_format.replace("'", "")),
+        r"([yMd])\1*",
+        lambda field: "[0-9]{1,2}" if len(field[0]) == 1 else f"(?!0000)[0-9]{{{len(field[0])}}}",
+        re.escape(date_format),
     )
 
 
-def parse_date(text: ColumnLike, formats: Sequence[str] = ("yyyy-MM-dd",), pivot_year: int = 69) -> Column:
+def _read_date(text: Column, date_format: str, pivot_year: int) -> Column:
+    day = text.try_cast("date") if date_format == ISO_DATE else F.try_to_date(text, date_format)
+    if date_format.count("y") == 2:
+        day = F.add_months(day, F.when(F.year(day) % 100 >= pivot_year, -1200).otherwise(0))
+    return F.when(regex_validate(text, _shape(date_format)), day)
+
+
+def parse_date(text: ColumnLike, formats: Sequence[str] = (ISO_DATE,), pivot_year: int = 69) -> Column:
     """Read text strictly by the first numeric format that fits; null if none does or there is no such day.
 
-    Two-digit years from ``pivot_year`` on belong to the twentieth century.
+    A single ``d`` or ``M`` allows one or two digits. Two-digit years from ``pivot_year`` on mean 19xx.
     """
-    readings = []
-    for date_format in formats:
-        day = F.try_to_date(column(text), date_format)
-        if date_format.count("y") == 2:
-            day = F.add_months(day, F.when(F.year(day) % 100 >= pivot_year, -1200).otherwise(0))
-        readings.append(F.when(regex_validate(text, rf"(?!.*\b0000){_shape(date_format)}"), day))
-    return F.coalesce(*readings)
+    return F.coalesce(*[_read_date(column(text), date_format, pivot_year) for date_format in formats])
 
 
-def parse_datetime(text: ColumnLike, formats: Sequence[str] = ("yyyy-MM-dd",), pivot_year: int = 69) -> Column:
+def parse_datetime(text: ColumnLike, formats: Sequence[str] = (ISO_DATE,), pivot_year: int = 69) -> Column:
     """Read a date as :func:`parse_date` does, followed by an optional clock time such as ``' 07:30:15'``."""
     pieces = F.split(column(text), "[ T]", 2)
     day = parse_date(F.get(pieces, 0), formats, pivot_year)

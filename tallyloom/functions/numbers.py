@@ -9,24 +9,25 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import ColumnLike, column
 from tallyloom.functions.text import SPACE
 
-# An optional minus, ASCII digits and optionally a point with digits. Group 1 is the number, group 2 its whole part.
-_PLAIN_DECIMAL = r"\A *((-?[0-9]+)(?:\.[0-9]+)?) *\z"
+# An optional minus, ASCII digits and optionally a point with digits, between any number of spaces.
+_PLAIN_DECIMAL = r"\A *-?[0-9]+(?:\.[0-9]+)? *\z"
 
 
 def plain_decimal(text: ColumnLike, as_type: str = "double") -> Column:
     """Read text such as ``' -12.5'``. Exponents, commas, blanks and words give null."""
-    return F.regexp_extract(column(text), _PLAIN_DECIMAL, 1).try_cast(as_type)
+    return F.when(column(text).rlike(_PLAIN_DECIMAL), column(text).try_cast(as_type))
 
 
 def coerce_int(text: ColumnLike, default: int = 0) -> Column:
     """Read a plain decimal number and truncate it towards zero; anything else gives the default."""
-    return F.coalesce(F.regexp_extract(column(text), _PLAIN_DECIMAL, 2).try_cast("bigint"), F.lit(default))
+    whole_part = F.substring_index(column(text), ".", 1).try_cast("bigint")
+    return F.coalesce(F.when(column(text).rlike(_PLAIN_DECIMAL), whole_part), F.lit(default))
 
 
 def parse_money(text: ColumnLike, symbol: str = "€", decimal_mark: str = ",") -> Column:
     """Read an amount such as ``'1 234,50 €'``; null if no plain number is left without symbol and blanks."""
     bare = F.regexp_replace(column(text), rf"\Q{symbol}\E|{SPACE}", "")
-    return plain_decimal(F.replace(bare, F.lit(decimal_mark), F.lit(".")))
+    return F.regexp_extract(F.replace(bare, F.lit(decimal_mark), F.lit(".")), _PLAIN_DECIMAL, 0).try_cast("double")
 
 
 def ratio(part: ColumnLike, whole: ColumnLike) -> Column:

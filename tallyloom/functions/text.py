@@ -15,12 +15,19 @@ SPACE = r"\p{IsWhite_Space}"
 # \A and \z stand for ^ and $, because $ also matches before a final line break.
 _ANCHORED = {"anywhere": "{}", "prefix": r"\A(?:{})", "suffix": r"(?:{})\z", "whole": r"\A(?:{})\z"}
 
+# Words of visible Latin-1 characters, with one space or one hyphen between them.
+_PLAINLY_TIDY = r"\A[!-,.-~¡-ÿ]+(?:[ -][!-,.-~¡-ÿ]+)*+\z"
+
 
 def clean_whitespace(text: ColumnLike) -> Column:
-    """Trim the ends, turn runs of two or more blanks into one space, and remove blanks around hyphens."""
+    """Trim the ends, turn runs of two or more blanks into one space, and remove blanks around hyphens.
+
+    Most values need none of that, and one quick match lets them skip the two slower replacements.
+    """
     text = column(text)
     collapsed = F.regexp_replace(text, f"{SPACE}{{2,}}", " ")
-    return F.regexp_replace(collapsed, rf"{SPACE}(?:(?![^-])|(?<![^-]{SPACE}))", "")
+    trimmed = F.regexp_replace(collapsed, rf"{SPACE}(?:(?![^-])|(?<![^-]{SPACE}))", "")
+    return F.when(text.rlike(_PLAINLY_TIDY), text).otherwise(trimmed)
 
 
 def is_untidy(text: ColumnLike) -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import column, is_finite
 from tallyloom.operators.cleaning import columns_of_kind
 from tallyloom.operators.reshape import MAX_TABLE_WIDTH, melt
+from tallyloom.runtime import concurrently
 from tallyloom.sources.literals import literal_table
 
 FEATURES = "features"
@@ -72,8 +74,9 @@ class FeatureEncoder:
         'minmax' maps their range to 0 to 1 without clipping other rows; 'standard' divides by the population deviation
         around the mean. A constant becomes 0. ``drop_first`` gives the lowest level of each column no indicator.
         """
-        levels = {name: found[drop_first:] for name, found in _fit_levels(df, categorical).items()}
-        return cls(_fit_scales(df, numeric, scaling), {name: kept for name, kept in levels.items() if kept})
+        passes = [partial(_fit_scales, df, numeric, scaling), partial(_fit_levels, df, categorical)]
+        scales, levels = concurrently(df.sparkSession, lambda fit: fit(), passes)
+        return cls(scales, {name: found[drop_first:] for name, found in levels.items() if found[drop_first:]})
 
     @property
     def names(self) -> list[str]:
@@ -86,10 +89,11 @@ class FeatureEncoder:
         return (F.when(is_finite(name), column(name).cast("double")).otherwise(mean) - offset) / divisor
 
     def _indicators(self, name: str) -> Column:
-        levels, zero = list(self.levels[name]), F.lit(0.0)
-        place = F.array_position(F.lit(levels), column(name).cast("string")).cast("int")
-        known = F.concat(F.array_repeat(zero, place - 1), F.lit([1.0]), F.array_repeat(zero, len(levels) - place))
-        return F.when(place > 0, known).otherwise(F.array_repeat(zero, len(levels)))
+        """A window on a constant array of zeros with a single 1, moved so that the 1 falls on the level's place."""
+        levels = list(self.levels[name])
+        zeros = F.array_repeat(F.lit(0.0), len(levels))
+        place = F.coalesce(F.array_position(F.lit(levels), column(name).cast("string")).cast("int"), F.lit(0))
+        return F.slice(F.concat(zeros, F.lit([1.0]), zeros), len(levels) + 2 - place, len(levels))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the ``features`` vector. Null and unseen levels give zeros, so no row is lost."""

@@ -16,7 +16,7 @@ from tallyloom.ml.features import FEATURES
 from tallyloom.runtime import CONCURRENT_JOBS, checkpoint, task_count
 
 # Training launches thousands of short jobs, so a task must be worth its overhead, yet fit in memory.
-ROWS_PER_TASK = (25_000, 1_000_000)
+FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 6_000, 1_000_000
 
 
 def with_vectors(df: DataFrame, width: int) -> DataFrame:
@@ -37,11 +37,21 @@ class TrainingSet:
 
     @classmethod
     def of(
-        cls, df: DataFrame, keys: Sequence[str], label: ColumnLike, width: int, classes: int | None = None
+        cls,
+        df: DataFrame,
+        keys: Sequence[str],
+        label: ColumnLike,
+        width: int,
+        classes: int | None = None,
+        fits_at_once: int = 1,
     ) -> "TrainingSet":
-        """Prepare a table that is cheap to read twice. Class labels count from 0; without ``classes`` it is regression."""
+        """Prepare a table that is cheap to read twice.
+
+        Class labels count from 0; without ``classes`` it is regression. Fits that run side by side keep the cores busy
+        between them, so the more ``fits_at_once`` there are, the fewer tasks each gets.
+        """
         rows = df.count()
-        tasks = task_count(df.sparkSession, rows, *ROWS_PER_TASK)
+        tasks = task_count(df.sparkSession, rows, FEWEST_ROWS_PER_TASK * fits_at_once, MOST_ROWS_PER_TASK)
         kind = {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
         arranged = df.repartition(tasks, *columns(keys)).sortWithinPartitions(*columns(keys))
         labelled = arranged.select(FEATURES, column(label).cast("double").alias("label", metadata=kind))

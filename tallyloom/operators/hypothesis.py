@@ -15,8 +15,9 @@ from tallyloom.functions.distributions import chi_square_tail, f_tail, normal_qu
 from tallyloom.functions.numbers import ratio
 from tallyloom.operators.aggregates import ratio_of_sums, varies
 from tallyloom.operators.joins import attach_totals
-from tallyloom.operators.ranking import with_position
-from tallyloom.runtime import checkpoint, materialize
+from tallyloom.operators.ranking import running_totals
+from tallyloom.operators.reshape import cell_counts, repeat_rows
+from tallyloom.runtime import checkpoint
 
 Alternative = Literal["two-sided", "greater", "less"]
 
@@ -124,18 +125,22 @@ def anova_oneway(df: DataFrame, value: str, group: str, by: Sequence[str] = (),
 def chi_square(
     df: DataFrame, first: str, second: str, by: Sequence[str] = (), correction: bool = True, alpha: float = ALPHA
 ) -> DataFrame:
-    """Pearson's test of independence, with Yates' correction for two-by-two tables unless that is switched off.
+    """Pearson's test of independence, with Yates' correction for two-by-two tables unless that is switched off."""
+    return chi_square_of_cells(cell_counts(df, first, second, by), correction, alpha)
 
-    Only the cells that occur are built. An empty cell adds its expected count to the statistic, and together these are
+
+def chi_square_of_cells(cells: DataFrame, correction: bool = True, alpha: float = ALPHA) -> DataFrame:
+    """:func:`chi_square` from ``cell_counts``.
+
+    Only the cells that occur are needed. An empty cell adds its expected count to the statistic, and together these are
     what the occurring cells leave of the row count.
     """
-    present = df.where(column(first).isNotNull() & column(second).isNotNull())
-    cells = materialize(present.groupBy(*columns([*by, first, second])).agg(F.count("*").alias("observed")))
+    *by, first, second, _ = cells.columns
     table = cells
     for name, keys in {"first_margin": [*by, first], "second_margin": [*by, second], "row_count": by}.items():
-        table = attach_totals(table, {name: F.sum("observed")}, keys, fit_on=cells)
+        table = attach_totals(table, {name: F.sum("rows")}, keys, fit_on=cells)
 
-    observed, rows = F.col("observed"), F.col("row_count")
+    observed, rows = F.col("rows"), F.col("row_count")
     first_margin, second_margin = (F.col(name).cast("double") for name in ("first_margin", "second_margin"))
     expected = first_margin * second_margin / rows
     exact_product = F.col("first_margin").cast("decimal(18,0)") * F.col("second_margin").cast("decimal(18,0)")
@@ -143,7 +148,8 @@ def chi_square(
     plain = F.sum(F.pow(observed - expected, 2) / expected) + empty_cells
     # All four cells of a two-by-two table deviate equally, so any one of them determines the corrected statistic.
     margins = first_margin * (rows - first_margin) * second_margin * (rows - second_margin)
-    corrected = F.max(ratio(F.pow(F.greatest(F.abs(observed - expected) - 0.5, F.lit(0.0)), 2) * F.pow(rows, 3), margins))
+    deviation = F.greatest(F.abs(observed - expected) - 0.5, F.lit(0.0))
+    corrected = F.max(ratio(F.pow(deviation, 2) * F.pow(rows, 3), margins))
     dof = (F.count_distinct(column(first)) - 1) * (F.count_distinct(column(second)) - 1)
     statistic = F.when(dof == 0, 0.0).when(F.lit(correction) & (dof == 1), corrected).otherwise(plain)
 
@@ -152,17 +158,19 @@ def chi_square(
     return tests.withColumn("p_value", p_value).withColumn("reject", F.col("p_value") <= alpha)
 
 
-def shapiro_wilk(
-    df: DataFrame, value: str, keys: Sequence[str], by: Sequence[str] = (), alpha: float = ALPHA
-) -> DataFrame:
+def shapiro_wilk(df: DataFrame, value: str, by: Sequence[str] = (), alpha: float = ALPHA) -> DataFrame:
     """The Shapiro-Wilk test of normality over all finite values, with Royston's weights.
 
-    ``keys`` identify a row; they let a long run of equal values be ranked by many tasks. The statistic needs 12
+    Only distinct values are sorted; the ranks that each one spans are spelt out afterwards. The statistic needs 12
     values, and the p-value is given only up to 5000, where Royston's approximation ends.
     """
-    values = df.where(is_finite(value)).select(*columns([*by, *keys]), column(value).cast("double").alias("x"))
-    ranked = with_position(values, ["x", *keys], "i", by, size="value_count")
     i, n, x, m = columns(["i", "value_count", "x", "m"])
+    values = df.select(*columns(by), F.when(is_finite(value), column(value).cast("double")).alias("x"))
+    ties = running_totals(values.groupBy(*columns(by), x).agg(F.count(x).alias("ties")), ["x"], {"ties": "ties"}, by)
+    # Missing values stay as one row without a rank, so that a group that has nothing else is still reported.
+    ranked = repeat_rows(ties.withColumn("ties", F.greatest("ties", F.lit(1))), "ties", number="copy").withColumns(
+        {"i": F.when(x.isNotNull(), F.col("ties_so_far") + 1 - F.col("copy")), "value_count": F.col("ties_in_all")}
+    )
     scored = ranked.withColumn("p", (i - 0.375) / (n + 0.25)).withColumn("m", normal_quantile("p"))
 
     def outer_pair(depth: int) -> Column:

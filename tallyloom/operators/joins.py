@@ -1,46 +1,79 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import column, columns, named
+from tallyloom.functions.lookups import map_strict
 from tallyloom.functions.numbers import ratio
-from tallyloom.runtime import materialize
+from tallyloom.runtime import fits_broadcast, materialize, measured, shuffle_partitions
 
 SALT = "_salt"
 # The frequent-items sketch keeps at most this many keys, which bounds the list of hot keys in a plan.
 MAX_HOT_KEYS = 2000
+# A key is hot from half the rows of an average partition on, and is cut into pieces of an eighth of one.
+HOT_SHARE, PIECE_SHARE = 1 / 2, 1 / 8
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's broadcast threshold."""
-    threshold = df.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+class HotKeys:
+    """The values of some key columns that would overfill a partition, and the salt that spreads their rows.
+
+    They are looked for only once a join needs them, in one pass over ``keys`` that leaves a small sketch per task. A
+    wrong guess costs time but never changes a result, so ``keys`` may be a cheap stand-in for the table to be joined,
+    such as its raw source.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._keys = keys
+        self._hash = F.xxhash64(*[column(field.name).try_cast(field.dataType) for field in keys.schema.toNullable()])
+
+    @cached_property
+    def pieces(self) -> dict[int, int]:
+        """Into how many pieces each hot key, given by its hash, is cut."""
+        sketch = F.call_function("approx_top_k", self._hash, F.lit(MAX_HOT_KEYS), F.lit(MAX_HOT_KEYS))
+        rows, frequent = self._keys.agg(F.count("*"), sketch).first()
+        loads = {key: count / rows * shuffle_partitions(self._keys.sparkSession) for key, count in frequent}
+        return {key: math.ceil(load / PIECE_SHARE) for key, load in loads.items() if load >= HOT_SHARE}
+
+    def _piece_count(self) -> Column:
+        return F.coalesce(map_strict(self._hash, self.pieces), F.lit(1))
+
+    def spread(self, df: DataFrame) -> DataFrame:
+        """Give every row one salt.
+
+        It comes from the row's input partition, which separates exact copies and does not depend on the order in which
+        a repeated task reads its rows.
+        """
+        return df if SALT in df.columns else df.withColumn(SALT, F.spark_partition_id() % self._piece_count())
+
+    def copy(self, df: DataFrame) -> DataFrame:
+        """Repeat every row for each salt that its key can have."""
+        return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
 
 
-def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def _salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
+    if fits_broadcast(right) or not hot.pieces:
+        return left.join(right, list(on), how)
+    return hot.spread(left).join(hot.copy(right), [*on, SALT], how)
+
+
+def skew_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Join a table whose keys may be hot to one with few rows per key.
 
-    A right side that fits the broadcast threshold needs no shuffle, and so has no skew. Otherwise one pass without a
-    shuffle finds the keys that would overfill a partition. Their left rows are spread over all partitions and their
-    right rows are copied to each. The salt is the number of the row's input partition: it separates exact copies, and
-    it does not depend on the order in which a repeated task reads its rows.
+    A right side that fits the broadcast threshold needs no shuffle, and so has no skew. Otherwise the left rows of hot
+    keys are spread over several partitions and their right rows are copied to each. ``hot`` may be given for some or
+    all of the join columns; by default it takes a pass over ``left``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat unmatched right rows once per salt.")
-    if fits_broadcast(right):
-        return left.join(right, list(on), how)
-
-    salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.xxhash64(*[column(name).try_cast(left.schema.toNullable()[name].dataType) for name in on])
-    frequent = left.select(key.alias("key")).stat.freqItems(["key"], 1 / min(2 * salts, MAX_HOT_KEYS)).first()[0]
-    is_hot = key.isin(frequent)
-    spread = left.withColumn(SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copied = right.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return spread.join(copied, [*on, SALT], how).drop(SALT)
+    return _salted_join(left, right, on, how, hot or HotKeys(left.select(*columns(on)))).drop(SALT)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = 1000) -> DataFrame:
@@ -86,8 +119,8 @@ def merge(
     right = right.toDF(*[renames.get(name, name) for name in right.columns])
     if not null_safe:
         return skew_join(left, right, list(keys), how)
-    key = F.struct(*columns(keys))
-    return skew_join(left.withColumn("_key", key), right.withColumn("_key", key).drop(*keys), ["_key"], how).drop("_key")
+    left, right = (side.withColumn("_key", F.struct(*columns(keys))) for side in (left, right))
+    return skew_join(left, right.drop(*keys), ["_key"], how).drop("_key")
 
 
 @dataclass(frozen=True)
@@ -100,13 +133,18 @@ class Dimension:
     defaults: Mapping[str, object] | None = None
 
 
-def enrich(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
-    """Left-join dimensions one after another; a later one may join on columns that an earlier one brought."""
+def enrich(facts: DataFrame, dimensions: Sequence[Dimension], hot: HotKeys | None = None) -> DataFrame:
+    """Left-join dimensions one after another; a later one may join on columns that an earlier one brought.
+
+    Given the ``hot`` values of columns that all the joins share, the facts are salted once for the whole chain, and
+    consecutive joins on the same keys share one shuffle.
+    """
+    join = skew_join if hot is None else _salted_join
     for dimension in dimensions:
-        facts = skew_join(facts, dimension.table, dimension.keys, "left")
+        facts = join(facts, dimension.table, dimension.keys, "left", hot)
         if dimension.defaults:
             facts = facts.fillna(dict(dimension.defaults))
-    return facts
+    return facts.drop(SALT)
 
 
 def attach_row(df: DataFrame, single_row: DataFrame) -> DataFrame:
@@ -124,7 +162,7 @@ def attach_totals(
     group into one task. That reads ``df`` twice, so checkpoint an input that is costly to compute.
     """
     figures = (df if fit_on is None else fit_on).groupBy(*columns(by)).agg(*named(totals))
-    return merge(df, figures, by, "left", null_safe=True) if by else attach_row(df, figures)
+    return merge(df, measured(figures), by, "left", null_safe=True) if by else attach_row(df, figures)
 
 
 def rows_with_repeated_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

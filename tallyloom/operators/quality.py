@@ -5,13 +5,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import column, columns, nan_as_null
+from tallyloom.functions.columns import column, columns, named, nan_as_null
 from tallyloom.functions.numbers import ratio, total
 from tallyloom.functions.text import is_untidy
 from tallyloom.operators.cleaning import columns_of_kind, is_complete, kind_of, nan_to_null
-from tallyloom.operators.joins import Dimension, attach_row, skew_join
+from tallyloom.operators.joins import Dimension, HotKeys, attach_row, enrich
 from tallyloom.operators.quantiles import fences, quantiles
-from tallyloom.operators.reshape import melt, pivot_wide, stack
+from tallyloom.operators.reshape import melt, pivot_wide, union_all
+
+# The tasks' distinct-count sketches are merged in this many groups before one task merges the groups.
+SKETCH_GROUPS = 256
 
 
 class DataQualityError(ValueError):
@@ -56,21 +59,24 @@ def _at_position(values: Sequence[str]) -> Column:
 def profile(df: DataFrame) -> DataFrame:
     """Per column: its kind, and exact counts of rows and of missing, distinct and untidy values.
 
-    One scan counts the distinct values of all columns, each in a slot of its own type so that nothing is converted to
-    text. White space is then checked once per distinct value.
+    The columns of one type are counted together, so each is read once and nothing is converted to text. White space is
+    then checked once per distinct value.
     """
-    slots = {data_type: f"slot_{n}" for n, data_type in enumerate(dict.fromkeys(["string", *dict(df.dtypes).values()]))}
-    variants = {
-        position: {slot: column(name) if slot_type == own_type else F.lit(None) for slot_type, slot in slots.items()}
-        for position, (name, own_type) in enumerate(df.dtypes)
-    }
-    counts = stack(nan_to_null(df), [], "position", variants).groupBy("position", *slots.values()).count()
-    has_value = F.greatest(F.lit(False), *[F.isnotnull(slot) for slot in slots.values()])
-    summary = _for_every_column(df, counts).groupBy("position").agg(
+
+    def distinct_values(data_type: str) -> DataFrame:
+        positions = [position for position, (_, own_type) in enumerate(df.dtypes) if own_type == data_type]
+        alike = nan_to_null(df.select(*columns(df.columns[position] for position in positions)))
+        counts = alike.select(F.posexplode(F.array(*columns(alike.columns)))).groupBy("pos", "col").count()
+        untidy = is_untidy("col") if data_type == "string" else F.lit(False)
+        position = F.get(F.lit(positions), F.col("pos"))
+        return counts.select("count", *named({"position": position, "has_value": F.isnotnull("col"), "untidy": untidy}))
+
+    values = union_all(map(distinct_values, dict.fromkeys(data_type for _, data_type in df.dtypes)))
+    summary = _for_every_column(df, values).groupBy("position").agg(
         total("count").alias("row_count"),
-        total("count", ~has_value).alias("missing_count"),
-        F.count_if(has_value).alias("distinct_count"),
-        total("count", is_untidy(slots["string"])).alias("untidy_count"),
+        total("count", ~F.col("has_value")).alias("missing_count"),
+        F.count_if("has_value").alias("distinct_count"),
+        total("count", F.col("untidy")).alias("untidy_count"),
     )
     kind = _at_position([kind_of(field.dataType) for field in df.schema])
     return summary.select(
@@ -83,16 +89,26 @@ def profile(df: DataFrame) -> DataFrame:
     )
 
 
-def cardinality_estimate(df: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per column: the exact ``value_count`` and a ``distinct_estimate`` with the given standard error.
+def cardinality_estimate(df: DataFrame, precision: int = 15) -> DataFrame:
+    """Per column: the exact ``value_count`` and a ``distinct_estimate`` from a HyperLogLog sketch.
 
-    Only one fixed-size sketch per column leaves each task, and the estimate does not depend on the order of the rows.
+    The sketch has ``2 ** precision`` registers, which gives a standard error of 0.6% by default. Only one sketch per
+    column leaves each task.
     """
-    hashes = {n: {"hash": F.when(column(name).isNotNull(), F.xxhash64(column(name)))} for n, name in enumerate(df.columns)}
-    summary = _for_every_column(df, stack(nan_to_null(df), [], "position", hashes)).groupBy("position").agg(
-        F.count("hash").alias("value_count"), F.approx_count_distinct("hash", relative_error).alias("distinct_estimate")
-    )
-    return summary.select(_at_position(df.columns).alias("column_name"), "value_count", "distinct_estimate")
+    hashes = nan_to_null(df).select(*[F.when(column(n).isNotNull(), F.xxhash64(column(n))).alias(n) for n in df.columns])
+    sketches = {
+        name: F.struct(F.count(value).alias("values"), F.hll_sketch_agg(value, precision).alias("sketch"))
+        for name, value in zip(df.columns, columns(df.columns))
+    }
+    groups = hashes.withColumn("_group", F.spark_partition_id() % SKETCH_GROUPS).groupBy("_group").agg(*named(sketches))
+
+    def figures(group: Column) -> list[Column]:
+        merged = F.hll_union_agg(group["sketch"])
+        # A sketch that was never merged estimates from its history; a merged one from its registers, in any row order.
+        estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))
+        return [total(group["values"]).alias("value_count"), estimate.alias("distinct_estimate")]
+
+    return _per_column(groups, {name: figures(column(name)) for name in df.columns})
 
 
 def duplicate_summary(df: DataFrame) -> DataFrame:
@@ -127,22 +143,22 @@ def dependency_conflicts(df: DataFrame, keys: Sequence[str], dependents: Sequenc
     return variants.groupBy(*columns(keys)).agg(F.count("*").alias("variants")).where("variants > 1")
 
 
-def join_audit(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+def join_audit(facts: DataFrame, dimensions: Sequence[Dimension], hot: HotKeys | None = None) -> DataFrame:
     """How many rows each ``step`` of a chain of left joins would miss or multiply.
 
-    Counts per key are joined in place of rows, so an audit stays cheap when the join itself would explode. A column
-    that a later step joins on must be determined by the keys of the step that brings it.
+    Each dimension's counts per key are joined in place of its rows, so an audit stays cheap when the join itself would
+    explode. A column that a later step joins on must be determined by the keys of the step that brings it.
     """
-    join_columns = list(dict.fromkeys(key for dimension in dimensions for key in dimension.keys))
-    chain = facts.groupBy(*columns(k for k in join_columns if k in facts.columns)).agg(F.count("*").alias("_rows"))
-    rows, figures = F.col("_rows"), {}
+    lacking = dict.fromkeys(key for dimension in dimensions for key in dimension.keys if key not in facts.columns)
+    rows, counted, figures = F.lit(1), [], {}
     for dimension in dimensions:
         matches = column(f"_matches_{dimension.name}")
-        brought = [key for key in join_columns if key in dimension.table.columns and key not in chain.columns]
+        brought = [key for key in lacking if key in dimension.table.columns]
+        lacking = [key for key in lacking if key not in brought]
         counts = dimension.table.groupBy(*columns(dimension.keys)).agg(
             F.count("*").alias(f"_matches_{dimension.name}"), *[F.max(column(key)).alias(key) for key in brought]
         )
-        chain = skew_join(chain, counts, dimension.keys, "left")
+        counted.append(Dimension(dimension.name, counts, dimension.keys))
         leaving = rows * F.coalesce(matches, F.lit(1))
         figures[dimension.name] = [
             total(rows).alias("rows_before"),
@@ -152,7 +168,7 @@ def join_audit(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
             F.coalesce(F.max(matches), F.lit(0)).alias("max_matches"),
         ]
         rows = leaving
-    return _per_column(chain, figures, "step")
+    return _per_column(enrich(facts, counted, hot), figures, "step")
 
 
 def iqr_outliers(df: DataFrame, measures: Sequence[str], reach: float = 1.5, name: str = "outlying") -> DataFrame:

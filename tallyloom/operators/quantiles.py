@@ -14,7 +14,7 @@ from tallyloom.functions.numbers import ratio, total
 from tallyloom.operators.joins import skew_join
 from tallyloom.operators.ranking import BLOCK, SLOT, block_offsets, sorted_blocks
 from tallyloom.operators.reshape import melt
-from tallyloom.runtime import materialize
+from tallyloom.runtime import materialize, measured
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 # A value this close to a fence is taken to lie on it.
@@ -42,7 +42,7 @@ def _read_quantiles(distribution: DataFrame, probabilities: Mapping[str, float])
         F.exists(ranks, lambda rank: (first <= rank) & (rank < first + F.col("_inside.rows")))
     )
     through = first + F.sum("rows").over(Window.partitionBy(BLOCK).orderBy(SLOT))
-    ranked = distribution.join(wanted, BLOCK).withColumn("through", through)
+    ranked = distribution.join(measured(wanted), BLOCK).withColumn("through", through)
 
     def value_at(rank: Column) -> Column:
         return F.min(F.when(rank < F.col("through"), F.col("value")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnLike, column, columns, named
 from tallyloom.functions.draws import DEFAULT_SEED, digest
-from tallyloom.runtime import checkpoint
+from tallyloom.runtime import materialize, measured
 
 BLOCK = "_block"
 SLOT = "_slot"
@@ -68,12 +68,12 @@ def sorted_blocks(df: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFr
     """Cut every group into consecutive blocks that each fit one task.
 
     ``BLOCK`` identifies the group's share of one range partition, and ``SLOT`` rises by one from row to row inside it.
-    Range borders come from a sample, so the result is checkpointed: every later reader must see the same blocks.
+    Range borders come from a sample, so the result is written out: every later reader must see the same blocks.
     """
     keys = sort_keys([*by, *order])
     block = F.struct(F.spark_partition_id().alias("_part"), *columns(by))
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return checkpoint(ranged.withColumns({BLOCK: block, SLOT: F.monotonically_increasing_id()}))
+    return materialize(ranged.withColumns({BLOCK: block, SLOT: F.monotonically_increasing_id()}))
 
 
 def block_offsets(blocks: DataFrame, by: Sequence[str], amounts: Mapping[str, ColumnLike]) -> DataFrame:
@@ -90,7 +90,7 @@ def block_offsets(blocks: DataFrame, by: Sequence[str], amounts: Mapping[str, Co
         return F.struct(*named({n: F.coalesce(F.sum(F.col("_inside")[n]).over(frame), F.lit(0)) for n in amounts}))
 
     offsets = sums.withColumns({"_before": summed_through(-1), "_group": summed_through(Window.unboundedFollowing)})
-    return offsets if by else F.broadcast(offsets)
+    return measured(offsets)
 
 
 def with_position(df: DataFrame, order: Order, name: str, by: Sequence[str] = (), size: str | None = None) -> DataFrame:

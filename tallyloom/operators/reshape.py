@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnLike, column, columns, named
 from tallyloom.operators.cleaning import normalize_columns
+from tallyloom.runtime import materialize, shuffle_partitions
 
 # The most levels that may become the columns of a table. More than that is refused, never cut off.
 MAX_TABLE_WIDTH = 10_000
@@ -82,14 +83,21 @@ def fill_grid(counts: DataFrame, index: Sequence[str], key: str, value: str, lev
     return grid.select(*columns([*index, key]), cell.alias(value))
 
 
-def crosstab(df: DataFrame, first: str, second: str, by: Sequence[str] = ()) -> DataFrame:
-    """Count ``rows`` for every combination of two columns' non-null levels, empty cells included.
-
-    ``first`` may have any number of levels; ``second`` is the narrow side of the table.
-    """
+def cell_counts(df: DataFrame, first: str, second: str, by: Sequence[str] = ()) -> DataFrame:
+    """Count ``rows`` for the combinations of two columns' non-null levels that occur, and write the counts out."""
     present = df.where(column(first).isNotNull() & column(second).isNotNull())
-    counts = present.groupBy(*columns([*by, first, second])).agg(F.count("*").alias("rows"))
-    return fill_grid(counts, [*by, first], second, "rows", level_array(present, second))
+    return materialize(present.groupBy(*columns([*by, first, second])).agg(F.count("*").alias("rows")))
+
+
+def with_empty_cells(cells: DataFrame) -> DataFrame:
+    """Complete :func:`cell_counts` with zeros. The first column may have any number of levels; the second is narrow."""
+    *index, second, rows = cells.columns
+    return fill_grid(cells, index, second, rows, level_array(cells, second))
+
+
+def crosstab(df: DataFrame, first: str, second: str, by: Sequence[str] = ()) -> DataFrame:
+    """Count ``rows`` for every combination of two columns' non-null levels, empty cells included."""
+    return with_empty_cells(cell_counts(df, first, second, by))
 
 
 def expand_date_range(df: DataFrame, start: ColumnLike, end: ColumnLike, name: str) -> DataFrame:
@@ -98,10 +106,12 @@ def expand_date_range(df: DataFrame, start: ColumnLike, end: ColumnLike, name: s
     return df.withColumn(name, F.explode(F.when(start <= end, F.sequence(start, end))))
 
 
-def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
-    """Replace a column of positive counts by that many copies of each row; large counts are shared between tasks."""
+def repeat_rows(df: DataFrame, copies: str, number: str | None = None) -> DataFrame:
+    """Replace a column of positive counts by that many copies of each row; large counts are shared between tasks.
+
+    ``number`` names a column that counts a row's copies from 1.
+    """
     batches = df.withColumn("_from", F.explode(F.sequence(F.lit(1), column(copies), F.lit(COPIES_PER_BATCH))))
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     batch = F.sequence("_from", F.least(column(copies), F.col("_from") + (COPIES_PER_BATCH - 1)))
-    spread = batches.repartition(tasks, *columns(batches.columns))
-    return spread.withColumn("_copy", F.explode(batch)).drop(copies, "_from", "_copy")
+    spread = batches.repartition(shuffle_partitions(df.sparkSession), *columns(batches.columns))
+    return spread.withColumn(number or "_copy", F.explode(batch)).drop(copies, "_from", "_copy")

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tallyloom.ml.features import scale_columns
 from tallyloom.operators.aggregates import correlation_matrix
 from tallyloom.operators.cleaning import drop_missing
-from tallyloom.operators.hypothesis import ALPHA, anova_oneway, chi_square, shapiro_wilk, two_sample_test
-from tallyloom.operators.reshape import crosstab, melt, stack, union_all
+from tallyloom.operators.hypothesis import ALPHA, anova_oneway, chi_square_of_cells, shapiro_wilk, two_sample_test
+from tallyloom.operators.reshape import cell_counts, melt, stack, union_all, with_empty_cells
 from tallyloom.plans.bank.features import NUMERIC, read_complete_customers
+from tallyloom.sources.literals import literal_table
 from tallyloom.sources.store import TableStore
 from tallyloom.sources.tables import read_raw
 
@@ -67,9 +68,10 @@ def bank_chi_square(spark: SparkSession, data_dir: str, output: str | None = Non
         first: {"second_column": F.lit(second), "first_level": F.col(first).cast("string"), "second_level": second}
         for first, second in INDEPENDENCE_QUESTIONS
     }
-    answers, pair = stack(customers, [], "first_column", questions), ["first_column", "second_column"]
-    TableStore(spark, output).publish({"contingency_tables": crosstab(answers, "first_level", "second_level", pair)})
-    return chi_square(answers, "first_level", "second_level", pair)
+    answers = stack(customers, [], "first_column", questions)
+    cells = cell_counts(answers, "first_level", "second_level", by=["first_column", "second_column"])
+    TableStore(spark, output).publish({"contingency_tables": with_empty_cells(cells)})
+    return chi_square_of_cells(cells)
 
 
 def bank_anova(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,5 +85,6 @@ def bank_anova(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each numeric column for normality by the Shapiro-Wilk statistic."""
-    values = melt(read_raw(spark, data_dir, "bank_customers"), ["customer_id"], NUMERIC, "column_name")
-    return shapiro_wilk(values, "value", keys=["customer_id"], by=["column_name"])
+    values = melt(read_raw(spark, data_dir, "bank_customers"), [], NUMERIC, "column_name")
+    every_column = literal_table(spark, zip(NUMERIC), "column_name string")
+    return shapiro_wilk(union_all([values, every_column]), "value", by=["column_name"])

@@ -1,5 +1,7 @@
 """Which conditions are recorded, how long they last and who has chronic ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +29,12 @@ def episodes(warehouse: Warehouse, death_overrides_stop: bool = True) -> DataFra
     return known.withColumn("days", days_between("start_date", end)).where(F.col("days").isNotNull())
 
 
-def duration_report(episode_rows: DataFrame, chronic_days: int = CHRONIC_DAYS) -> DataFrame:
-    """Per description: the mean length of all episodes, and the count and whole years of the chronic ones."""
+def duration_report(episode_rows: DataFrame, by: Sequence[str], chronic_days: int = CHRONIC_DAYS) -> DataFrame:
+    """Per group: the mean length of all episodes, and the count and whole years of the chronic ones."""
     is_chronic = F.col("days") >= chronic_days
     years = F.when(is_chronic, whole_years("days"))
     mean_days = round_to(F.avg("days")).cast("bigint")
-    return episode_rows.groupBy("description").agg(
+    return episode_rows.groupBy(*by).agg(
         F.count("*").alias("episodes"),
         mean_days.alias("mean_days"),
         F.when(mean_days > 365, whole_years(mean_days)).alias("mean_years"),
@@ -45,8 +47,8 @@ def duration_report(episode_rows: DataFrame, chronic_days: int = CHRONIC_DAYS) -
     )
 
 
-def _read_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return episodes(open_health_records(spark, data_dir, ["patients", "patient_conditions"]))
+def _read_episodes(spark: SparkSession, data_dir: str, death_overrides_stop: bool = True) -> DataFrame:
+    return episodes(open_health_records(spark, data_dir, ["patients", "patient_conditions"]), death_overrides_stop)
 
 
 def condition_top_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +68,11 @@ def condition_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated.withColumns({"has_conflict": F.col("description_count") > 1, "unified_label": label})
 
 
-def condition_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_durations(
+    spark: SparkSession, data_dir: str, chronic_days: int = CHRONIC_DAYS, death_overrides_stop: bool = True
+) -> DataFrame:
     """Measure how long each condition lasts, and call it chronic if that is two years or more on average."""
-    return duration_report(_read_episodes(spark, data_dir))
+    return duration_report(_read_episodes(spark, data_dir, death_overrides_stop), ["description"], chronic_days)
 
 
 def chronic_top_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +81,8 @@ def chronic_top_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     patients = chronic.groupBy("patient_id", concat_label(["first_name", "last_name"], " ").alias("full_name"))
     counts = patients.agg(F.count_distinct("description").alias("chronic_conditions"))
     return top_k_rows(counts, [Desc("chronic_conditions"), "patient_id"], 10).select("place", *counts.columns)
+
+
+def chronic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up all conditions in one row: how long episodes last, and how many are chronic and in how many patients."""
+    return duration_report(_read_episodes(spark, data_dir), by=[])

@@ -1,16 +1,22 @@
 """The warehouse of health records: loading it from CSV exports and opening it for the reports."""
 
+import threading
+import uuid
 from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.sources.folders import absolute_path
 from tallyloom.sources.tables import raw_path, raw_schema
 from tallyloom.sources.warehouse import LakeWarehouse, Warehouse, bulk_load
 
 HEALTH_TABLES = ("patients", "patient_conditions", "patient_observations")
 TABLE_PREFIX = "df_"
 
+# Spark checks for a table and creates it in two steps, so reports in different threads must take turns.
+_CATALOG_LOCK = threading.Lock()
+
 
 def load_health_records(
     warehouse: Warehouse, source_folder: str, names: Sequence[str] = HEALTH_TABLES, stop_after: str | None = None
@@ -21,10 +27,15 @@ def load_health_records(
 
 
 def open_health_records(spark: SparkSession, data_dir: str, names: Sequence[str] = HEALTH_TABLES) -> Warehouse:
-    """A warehouse that serves the raw Parquet tables of a data folder in place, under the names that a load gives."""
-    warehouse = LakeWarehouse(spark)
-    for name in names:
-        warehouse.attach(TABLE_PREFIX + name, raw_path(data_dir, name), raw_schema(name))
+    """A warehouse that serves the raw Parquet tables of a data folder in place, under the names that a load gives.
+
+    Its schema is named after the folder, so that reports run day after day add nothing further to the catalog.
+    """
+    folder_id = uuid.uuid5(uuid.NAMESPACE_URL, absolute_path(spark, data_dir))
+    with _CATALOG_LOCK:
+        warehouse = LakeWarehouse(spark, f"health_{folder_id.hex}")
+        for name in names:
+            warehouse.attach(TABLE_PREFIX + name, raw_path(data_dir, name), raw_schema(name))
     return warehouse
 
 

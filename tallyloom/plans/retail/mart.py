@@ -3,25 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numbers import percent
-from tallyloom.operators.aggregates import uplift
-from tallyloom.operators.joins import Dimension, enrich
+from tallyloom.operators.joins import Dimension, HotKeys, enrich
 from tallyloom.operators.quality import duplicate_summary, join_audit, null_counts, require_none
 from tallyloom.operators.reshape import union_labelled
 from tallyloom.plans.retail.sheets import (
-    HOLIDAY_KEY,
-    NO,
-    OPEN,
     SALES_MEASURES,
     SECTION_KEY,
     STORE_MEASURES,
-    YES,
     Sheets,
     clean_holidays,
     clean_sheet,
     clean_stores,
     event_days,
-    read_matched_sales,
+    hot_stores,
 )
 from tallyloom.runtime import concurrently, materialize
 from tallyloom.sources.store import TableStore
@@ -52,8 +46,8 @@ def mart_dimensions(sheets: Sheets) -> list[Dimension]:
     ]
 
 
-def _assemble(sales: DataFrame, dimensions: list[Dimension]) -> DataFrame:
-    return enrich(sales, dimensions).select(
+def _assemble(sales: DataFrame, dimensions: list[Dimension], hot: HotKeys) -> DataFrame:
+    return enrich(sales, dimensions, hot).select(
         *SECTION_KEY,
         "sale_date",
         *SALES_MEASURES,
@@ -67,33 +61,43 @@ def _assemble(sales: DataFrame, dimensions: list[Dimension]) -> DataFrame:
 
 def sales_mart(sheets: Sheets) -> DataFrame:
     """The rows of the mart. Sales of stores that the store sheet lacks stay, with null attributes."""
-    return _assemble(clean_sheet(sheets.sales), mart_dimensions(sheets))
+    return _assemble(clean_sheet(sheets.sales), mart_dimensions(sheets), hot_stores(sheets.sales))
+
+
+def read_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart of a folder of raw tables, for a report that reads it once and so need not store it."""
+    return sales_mart(Sheets.in_folder(spark, data_dir))
 
 
 def stored_mart(store: TableStore, data_dir: str) -> DataFrame:
     """The mart that an earlier job left in the store; it is built from the raw tables if there is none."""
-    return store.read_or_write(MART_TABLE, lambda: sales_mart(Sheets.in_folder(store.spark, data_dir)))
-
+    return store.read_or_write(MART_TABLE, lambda: read_mart(store.spark, data_dir))
 
-def build_mart(sheets: Sheets, target: TableStore, export_csv: bool = False) -> DataFrame:
-    """Audit the sheets and every join, then store the mart and optionally a CSV copy.
 
-    The sales rows enter distinct, so a join makes duplicates exactly when it changes the row count. If one does, the
-    job stops and the mart is not written.
-    """
-    sales, dimensions = clean_sheet(sheets.sales), mart_dimensions(sheets)
+def _audited_mart(sheets: Sheets, target: TableStore) -> DataFrame:
+    sales, dimensions, hot = materialize(clean_sheet(sheets.sales)), mart_dimensions(sheets), hot_stores(sheets.sales)
     reports = target.publish(
         {
             "source_duplicates": union_labelled({n: duplicate_summary(df) for n, df in vars(sheets).items()}, "sheet"),
             "source_nulls": union_labelled({n: null_counts(df) for n, df in vars(sheets).items()}, "sheet"),
-            "join_checks": join_audit(sales, dimensions),
+            "join_checks": join_audit(sales, dimensions, hot),
         }
     )
     require_none(reports["join_checks"].where("rows_after != rows_before"), "A join would repeat sales rows")
-    mart = target.read_or_write(MART_TABLE, lambda: _assemble(sales, dimensions))
+    return _assemble(sales, dimensions, hot)
+
+
+def build_mart(sheets: Sheets, target: TableStore, export_csv: bool = False) -> DataFrame:
+    """Audit the sheets and every join, then store the mart and optionally a CSV copy.
+
+    The sales rows enter distinct, so a join makes duplicates exactly when it changes the row count. If one does, the
+    job stops and the mart is not written.
+    """
+    if not target.has(MART_TABLE):
+        target.write(MART_TABLE, _audited_mart(sheets, target))
     if export_csv:
-        target.export_csv("mart_csv", mart)
-    return mart
+        target.export_csv("mart_csv", target.read(MART_TABLE))
+    return target.read(MART_TABLE)
 
 
 def retail_mart_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -109,30 +113,4 @@ def retail_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         Dimension("events", sheets.events.withColumnRenamed("start_date", "sale_date"), STORE_DAY_KEY),
         Dimension("holidays", sheets.holidays.withColumnRenamed("holiday_date", "sale_date"), STORE_DAY_KEY),
     ]
-    return join_audit(sheets.sales, dimensions)
-
-
-def retail_calendar_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure by how much events and holidays lift the units that a store sells in a day."""
-    events, status, fixed = F.col("event_count"), F.col("holiday_status"), F.col("holiday_fixed")
-    comparisons = {
-        "event": (events > 0, events == 0),
-        "event_intensity": (events >= 5, events.between(1, 2)),
-        "open_holiday": (status == OPEN, status == NO_HOLIDAY),
-        "fixed_holiday": ((status == OPEN) & (fixed == YES), (status == OPEN) & (fixed == NO)),
-    }
-    return uplift(sales_mart(Sheets.in_folder(spark, data_dir)), "units", comparisons)
-
-
-def retail_holiday_opening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report on how many of its holidays each store traded."""
-    sheets = Sheets.in_folder(spark, data_dir)
-    trading_days = read_matched_sales(spark, data_dir).select(*STORE_DAY_KEY).toDF(*HOLIDAY_KEY).distinct()
-    holidays = clean_holidays(sheets.holidays, sheets.sales)
-    marked = holidays.join(trading_days.withColumn("did_trade", F.lit(True)), list(HOLIDAY_KEY), "left")
-    stores = marked.groupBy("store_id", "store").agg(
-        F.count("*").alias("holidays"),
-        F.count("did_trade").alias("traded"),
-        F.count_distinct(F.when(F.col("did_trade"), F.col("description"))).alias("traded_names"),
-    )
-    return stores.withColumn("opening_pct", percent("traded", "holidays"))
+    return join_audit(sheets.sales, dimensions, HotKeys(sheets.sales.select("store")))

@@ -1,11 +1,13 @@
 """How stores are staffed, equipped, scheduled and priced, and what that goes together with."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import percent
 from tallyloom.operators.aggregates import correlations, ratio_of_sums
-from tallyloom.operators.ranking import Desc, rank_join, top_and_bottom
+from tallyloom.operators.ranking import Desc, rank_join, top_and_bottom, with_position
 from tallyloom.operators.reshape import melt
 from tallyloom.plans.retail.sheets import STORE_MEASURES, read_matched_sales, read_section_totals
 from tallyloom.runtime import checkpoint
@@ -19,26 +21,22 @@ INFLUENCES = {
 
 def retail_staffing_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each store's staff with what its revenue rank would entitle it to; a negative gap is understaffing."""
-    sections = read_section_totals(spark, data_dir, ["revenue"])
-    stores = checkpoint(
-        sections.groupBy("store").agg(ratio_of_sums("revenue", "days").alias("mean_revenue"), F.max("staff").alias("staff"))
-    )
+    figures = [ratio_of_sums("revenue", "days").alias("mean_revenue"), F.max("staff").alias("staff")]
+    stores = checkpoint(read_section_totals(spark, data_dir, ["revenue"]).groupBy("store").agg(*figures))
     teams = stores.select(F.col("staff").alias("expected_staff"), F.col("store").alias("team"))
     paired = rank_join(stores, teams, [Desc("mean_revenue"), "store"], [Desc("expected_staff"), "team"])
     gap = F.col("staff").cast("bigint") - F.col("expected_staff")
     return paired.select("store", "place", "mean_revenue", "staff", "expected_staff", gap.alias("gap"))
 
 
-def _trading_stores(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
-    """Each store that has traded once, with the highest value of every attribute among its sections."""
-    sections = read_section_totals(spark, data_dir, [])
-    return sections.groupBy(*keys).agg(*[F.max(name).alias(name) for name in STORE_MEASURES])
+def _each_store_once(sections: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each store that has traded, with the highest value of every attribute among its sections."""
+    return sections.groupBy(*by, "store").agg(*[F.max(name).alias(name) for name in STORE_MEASURES])
 
 
-def _operations(spark: SparkSession, data_dir: str, area: str) -> DataFrame:
-    stores = _trading_stores(spark, data_dir, [area, "store"])
+def _operations(sections: DataFrame, by: str) -> DataFrame:
     self_checkouts, productivity = F.col("self_checkouts"), F.col("productivity")
-    return stores.groupBy(area).agg(
+    return _each_store_once(sections, [by]).groupBy(by).agg(
         F.count("*").alias("store_count"),
         *[F.sum(name).alias(name) for name in ("staff", "tills", "self_checkouts")],
         F.sum_distinct("skus").alias("distinct_skus_sum"),
@@ -50,12 +48,25 @@ def _operations(spark: SparkSession, data_dir: str, area: str) -> DataFrame:
 
 def retail_store_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report staff, product range, checkout mix and productivity per region, counting each trading store once."""
-    return _operations(spark, data_dir, "region_name")
+    return _operations(read_section_totals(spark, data_dir), "region_name")
 
 
 def city_store_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report staff, product range, checkout mix and productivity per city, counting each trading store once."""
-    return _operations(spark, data_dir, "city")
+    return _operations(read_section_totals(spark, data_dir), "city")
+
+
+def retail_yearly_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report staff, product range, checkout mix and productivity of the stores that traded in each year."""
+    return _operations(read_section_totals(spark, data_dir, by={"sale_year": F.year("sale_date")}), "sale_year")
+
+
+def store_checkout_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all stores by their share of self-checkouts; those with none, or without any checkout, come last."""
+    share = percent("self_checkouts", F.col("tills").cast("bigint") + F.col("self_checkouts"))
+    stores = _each_store_once(read_section_totals(spark, data_dir))
+    mix = stores.select("store", "tills", "self_checkouts", share.alias("self_checkout_pct"))
+    return with_position(mix, [Desc("self_checkout_pct"), "store"], "place")
 
 
 def retail_attribute_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +75,8 @@ def retail_attribute_leaderboards(spark: SparkSession, data_dir: str) -> DataFra
     A productivity of zero means that it was not recorded, so that ranking also comes without such stores.
     """
     measures = {name: name for name in STORE_MEASURES} | {"recorded_productivity": F.nullifzero("productivity")}
-    values = melt(_trading_stores(spark, data_dir, ["store"]), ["store"], measures, value="measure_value").dropna()
+    stores = _each_store_once(read_section_totals(spark, data_dir))
+    values = melt(stores, ["store"], measures, value="measure_value").dropna()
     boards = top_and_bottom(values, ["measure"], "measure_value", ["store"], 10)
     return boards.select("measure", "side", "place", "store", "measure_value")
 
@@ -81,21 +93,6 @@ def retail_schedule_performance(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def retail_price_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per region which share of the product range is repriced up or down on a day, and by how much."""
-    sections = read_section_totals(spark, data_dir, ["skus_up", "skus_down", "price_rise", "price_fall"])
-    up, down, on_sale = F.sum("skus_up"), F.sum("skus_down"), F.sum(F.col("skus").cast("double") * F.col("days"))
-    return sections.groupBy("region_name").agg(
-        up.alias("skus_up"),
-        down.alias("skus_down"),
-        percent(up, on_sale).alias("up_pct"),
-        percent(down, on_sale).alias("down_pct"),
-        percent(up, up + down).alias("up_share_pct"),
-        ratio_of_sums("price_rise", "days").alias("mean_rise"),
-        ratio_of_sums("price_fall", "days").alias("mean_fall"),
-    )
-
-
 def retail_driver_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate productivity with staff and checkouts, and units sold with revenue, range and repricing."""
     pairs = [(outcome, influence) for outcome, influences in INFLUENCES.items() for influence in influences]

@@ -20,8 +20,8 @@ from tallyloom.operators.ranking import (
     with_position,
 )
 from tallyloom.operators.reshape import melt, stack, union_labelled
-from tallyloom.plans.retail.sheets import daily_revenue, read_sales, read_section_totals
-from tallyloom.runtime import checkpoint
+from tallyloom.plans.retail.sheets import AREAS, daily_revenue, read_sales, read_section_totals
+from tallyloom.runtime import checkpoint, materialize
 
 TOTALS = ("revenue", "units")
 # Christmas trade would fill every list of best days, so those lists also come without this month.
@@ -45,14 +45,30 @@ def retail_chain_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return _annual_performance(spark, data_dir, [])
 
 
+def city_annual_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each city's yearly revenue, units and active stores, per store and as growth on the year before."""
+    return _annual_performance(spark, data_dir, ["city"])
+
+
+def _month() -> dict[str, Column]:
+    return {"sale_year": F.year("sale_date"), "sale_month": F.month("sale_date")}
+
+
+def _monthly_trend(sales: DataFrame, by: list[str]) -> DataFrame:
+    months = per_entity_ratio(sales, [*by, *_month()], TOTALS, "store", "active_stores")
+    year_before = timeline([*by, "sale_month"], ["sale_year"]).rangeBetween(-1, -1)
+    earlier = [F.max(measure).over(year_before).alias(f"{measure}_year_before") for measure in TOTALS]
+    return months.select(*by, *_month(), *TOTALS, "active_stores", *earlier)
+
+
 def retail_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each month's revenue and units beside those of the same month a year earlier."""
-    calendar = {"sale_year": F.year("sale_date"), "sale_month": F.month("sale_date")}
-    sales = read_sales(spark, data_dir).withColumns(calendar)
-    months = per_entity_ratio(sales, list(calendar), TOTALS, "store", "active_stores")
-    year_before = timeline(["sale_month"], ["sale_year"]).rangeBetween(-1, -1)
-    earlier = [F.max(measure).over(year_before).alias(f"{measure}_year_before") for measure in TOTALS]
-    return months.select(*calendar, *TOTALS, "active_stores", *earlier)
+    return _monthly_trend(read_sales(spark, data_dir).withColumns(_month()), [])
+
+
+def city_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each city's monthly revenue and units beside those of the same month a year earlier."""
+    return _monthly_trend(read_section_totals(spark, data_dir, TOTALS, _month()), ["city"])
 
 
 def _rounded_totals() -> list[Column]:
@@ -93,7 +109,7 @@ def retail_record_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def retail_area_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split stores, revenue and units by region and by city."""
     sections = read_section_totals(spark, data_dir, TOTALS)
-    located = melt(sections, ["store", *TOTALS], {"region": "region_name", "city": "city"}, "area_kind", "area")
+    located = melt(sections, ["store", *TOTALS], AREAS, "area_kind", "area")
     areas = per_entity_ratio(located, ["area_kind", "area"], TOTALS, "store", "store_count")
     areas = checkpoint(areas.select("area_kind", "area", "store_count", *TOTALS))
     return with_shares(areas, {f"{measure}_pct": measure for measure in TOTALS}, by=["area_kind"])
@@ -102,7 +118,7 @@ def retail_area_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def retail_extreme_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ten highest and ten lowest single sales rows by revenue and by products repriced."""
     measures = ("revenue", "skus_up", "skus_down")
-    sales = checkpoint(read_sales(spark, data_dir).select("store", "sale_date", *measures))
+    sales = materialize(read_sales(spark, data_dir).select("store", "sale_date", *measures))
     order = [Desc("measure_value"), "store", "sale_date"]
 
     def both_ends(measure: str) -> DataFrame:
@@ -132,8 +148,8 @@ def city_peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each city's fifteen best days, best days outside December, and worst days."""
     sections = read_section_totals(spark, data_dir, ["revenue"], {"sale_date": "sale_date"})
     days = sections.groupBy("city", "sale_date").agg(round_to(F.sum("revenue"), 2).alias("revenue"))
-    revenue = F.col("revenue")
-    merits = {"best": revenue, "best_no_december": F.when(F.month("sale_date") != PEAK_MONTH, revenue), "worst": -revenue}
+    revenue, off_peak = F.col("revenue"), F.month("sale_date") != PEAK_MONTH
+    merits = {"best": revenue, "best_no_december": F.when(off_peak, revenue), "worst": -revenue}
     entries = melt(days, days.columns, merits, "ranking", "merit").dropna(subset=["merit"])
     peaks = top_k_per_group(entries, ["city", "ranking"], [Desc("merit"), "sale_date"], 15)
     return peaks.select("city", "ranking", "place", "sale_date", "revenue")

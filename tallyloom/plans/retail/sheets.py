@@ -13,7 +13,7 @@ from tallyloom.functions.lookups import map_strict, recode
 from tallyloom.functions.numbers import percent
 from tallyloom.functions.text import normalize_text
 from tallyloom.operators.cleaning import deduplicate, drop_missing, tidy_text, update_where
-from tallyloom.operators.joins import skew_join
+from tallyloom.operators.joins import HotKeys, skew_join
 from tallyloom.operators.periods import count_open_intervals
 from tallyloom.operators.quality import dependency_conflicts, require_none
 from tallyloom.sources.store import TableStore
@@ -24,6 +24,7 @@ SHEET_TABLES = ("store_days", "stores", "store_events", "store_holidays")
 SALES_SHEET_NAME = "DADOS VENDAS"
 SALES_MEASURES = ("units", "revenue", "skus_up", "skus_down", "price_rise", "price_fall")
 STORE_MEASURES = ("productivity", "staff", "skus", "tills", "self_checkouts")
+AREAS = {"region": "region_name", "city": "city"}
 SECTION_KEY = ("section_id", "store")
 HOLIDAY_KEY = ("store_id", "store", "holiday_date")
 
@@ -104,13 +105,19 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_sheet(read_raw(spark, data_dir, "store_days"))
 
 
+def hot_stores(raw_sales: DataFrame) -> HotKeys:
+    """The store names with too many sales rows for one task, found from that one raw column without a shuffle."""
+    return HotKeys(tidy_text(raw_sales.select("store")))
+
+
 def read_matched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sales rows of known stores, with the store's attributes."""
-    return skew_join(read_sales(spark, data_dir), clean_stores(read_raw(spark, data_dir, "stores")), SECTION_KEY)
+    sales, stores = (read_raw(spark, data_dir, table) for table in ("store_days", "stores"))
+    return skew_join(clean_sheet(sales), clean_stores(stores), SECTION_KEY, hot=hot_stores(sales))
 
 
 def read_section_totals(
-    spark: SparkSession, data_dir: str, measures: Sequence[str], by: Mapping[str, ColumnLike] | None = None
+    spark: SparkSession, data_dir: str, measures: Sequence[str] = (), by: Mapping[str, ColumnLike] | None = None
 ) -> DataFrame:
     """Sums of sales measures and the number of ``days`` per known store section, with the store's attributes.
 

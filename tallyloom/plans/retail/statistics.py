@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.charts import histogram
 from tallyloom.operators.hypothesis import one_sample_test
 from tallyloom.operators.joins import rows_with_repeated_key
 from tallyloom.operators.quantiles import box_stats, describe
@@ -27,12 +26,6 @@ def city_sales_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.toDF("city", "measure", "day_count", "mean", "std", "lowest", "q1", "q2", "q3", "highest")
 
 
-def retail_price_change_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count repriced products in fifty bins of the day's mean price rise, and of its mean price fall."""
-    changes = {"price_rise": "skus_up", "price_fall": "skus_down"}
-    return histogram(read_sales(spark, data_dir), list(changes), bins=50, weights=changes, name="products")
-
-
 def retail_repeated_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sales rows of days that a store reported more than once with different figures."""
     return rows_with_repeated_key(read_sales(spark, data_dir), ["store", "sale_date"])

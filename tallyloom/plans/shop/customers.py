@@ -8,7 +8,7 @@ from tallyloom.operators.aggregates import ratio_of_sums, with_shares
 from tallyloom.operators.cleaning import drop_missing
 from tallyloom.operators.joins import attach_totals, skew_join
 from tallyloom.plans.shop.ledger import read_ledger
-from tallyloom.runtime import checkpoint
+from tallyloom.runtime import checkpoint, materialize
 from tallyloom.sources.tables import read_raw
 
 
@@ -16,7 +16,7 @@ def returns_customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise how many customers return goods, how much, and how many have returned a whole transaction."""
     sums = [total(name).alias(name) for name in ("units_bought", "units_returned", "amount_returned")]
     bought, returned = F.col("units_bought"), F.col("units_returned")
-    dealings = checkpoint(read_ledger(spark, data_dir).groupBy("transaction_id", "customer_id").agg(*sums))
+    dealings = materialize(read_ledger(spark, data_dir).groupBy("transaction_id", "customer_id").agg(*sums))
     is_undone = (F.sum(returned) > 0) & (F.sum(returned) == F.sum(bought))
     judged = attach_totals(dealings, {"undone": is_undone}, ["transaction_id"])
     customers = drop_missing(judged, ["customer_id"]).groupBy("customer_id").agg(

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import all_of, is_finite
+from tallyloom.functions.columns import all_of, is_finite, named
+from tallyloom.functions.numbers import total
 from tallyloom.ml.features import FEATURES
 from tallyloom.ml.metrics import classification_report, confusion_matrix
-from tallyloom.ml.neighbours import nearest_neighbours, vote
+from tallyloom.ml.neighbours import majority, nearest_neighbours, neighbour_labels, vote
 from tallyloom.ml.reports import publish_classification
 from tallyloom.ml.splits import SPLIT, class_shares, held_out_rows, stratified_split, training_rows
 from tallyloom.operators.cleaning import drop_missing
 from tallyloom.operators.ranking import shuffle_rows
 from tallyloom.plans.telecom.churn import FIRST_YEAR_MONTHS
-from tallyloom.runtime import checkpoint
 from tallyloom.sources.store import TableStore
 from tallyloom.sources.tables import read_raw
 
@@ -27,7 +27,7 @@ def _read_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read_split_points(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = drop_missing(_read_points(spark, data_dir), ["churn"])
-    return checkpoint(stratified_split(labelled, [KEY], "churn", test_share=0.2))
+    return stratified_split(labelled, [KEY], "churn", test_share=0.2)
 
 
 def _neighbours(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool = False) -> DataFrame:
@@ -63,11 +63,11 @@ def knn_accuracy_sweep(spark: SparkSession, data_dir: str, max_k: int = 12) -> D
     """Compare training and test accuracy for 1 to 12 voting neighbours, all from one neighbour search."""
     points = _read_split_points(spark, data_dir)
     found = _neighbours(points, training_rows(points).drop(SPLIT), max_k)
-    ballots = found.withColumn("k", F.explode(F.sequence("place", F.lit(max_k))))
-    correct = F.count_if(F.col("predicted") == F.col("churn"))
-    return vote(ballots, [KEY, "churn", SPLIT, "k"], "churn").groupBy("k", SPLIT).agg(
-        F.count("*").alias("row_count"), correct.alias("correct"), (correct / F.count("*")).alias("accuracy")
-    )
+    # Many subscribers see the same sequence of labels, so each sequence is counted first and voted on once.
+    sequences = neighbour_labels(found, [KEY, "churn", SPLIT], "churn").groupBy("churn", SPLIT, "labels").count()
+    ballots = sequences.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(max_k))))
+    rows, correct = F.sum("count"), total("count", majority(F.slice("labels", 1, "k"))["predicted"] == F.col("churn"))
+    return ballots.groupBy("k", SPLIT).agg(*named({"row_count": rows, "correct": correct, "accuracy": correct / rows}))
 
 
 def churn_classification_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import WEEKDAY_NAMES, date_part
 from tallyloom.functions.numbers import percent_change
-from tallyloom.operators.aggregates import modes, ratio_of_sums, value_counts
+from tallyloom.operators.aggregates import modes, ratio_of_sums, value_counts, with_shares
 from tallyloom.operators.charts import histogram
 from tallyloom.operators.cleaning import filter_range
 from tallyloom.operators.periods import calendar_profile
@@ -13,6 +13,7 @@ from tallyloom.operators.quantiles import approx_quantiles, box_stats
 from tallyloom.operators.ranking import Desc, top_k_per_group
 from tallyloom.operators.reshape import melt, pivot_wide, stack
 from tallyloom.plans.trips.cleaning import valid_trips
+from tallyloom.runtime import checkpoint
 from tallyloom.sources.tables import read_raw
 
 RIDER = ("user_type", "gender")
@@ -95,3 +96,14 @@ def trips_rider_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the box plots of age and ride length for each type of rider, with exact quartiles and outlier counts."""
     trips = _read_trips(spark, data_dir, "user_type", "age", "ride_minutes")
     return box_stats(trips, ["age", "ride_minutes"], by=["user_type"])
+
+
+def trips_rider_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each rider type's trips by gender, age and weekday, with the mean ride length of every part."""
+    attributes = {name: F.col(name).cast("string") for name in ("gender", "age", "day_of_week")}
+    trips = _read_trips(spark, data_dir, "user_type", "ride_minutes", *attributes)
+    levels = melt(trips, ["user_type", "ride_minutes"], attributes, "attribute", "level")
+    parts = levels.groupBy("user_type", "attribute", "level").agg(
+        F.count("*").alias("trips"), F.avg("ride_minutes").alias("mean_minutes")
+    )
+    return with_shares(checkpoint(parts), {"share_pct": "trips"}, by=["user_type", "attribute"])

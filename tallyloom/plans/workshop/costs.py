@@ -10,20 +10,31 @@ from tallyloom.functions.columns import row_sum
 from tallyloom.functions.numbers import ratio, total
 from tallyloom.operators.aggregates import column_proportions, component_totals, mean_of_ratios, rate, with_shares
 from tallyloom.operators.charts import histogram
-from tallyloom.operators.cleaning import columns_of_kind, drop_missing
+from tallyloom.operators.cleaning import drop_missing
 from tallyloom.operators.periods import calendar_profile, compare_series
 from tallyloom.operators.quality import iqr_outliers
+from tallyloom.operators.quantiles import describe
 from tallyloom.operators.ranking import Desc, with_position
-from tallyloom.plans.workshop.cleaning import AMOUNTS, COMPONENTS, HOURS, JOB_COLUMNS, read_jobs
+from tallyloom.plans.workshop.cleaning import AMOUNTS, COMPONENTS, COUNTS, HOURS, read_jobs
 from tallyloom.runtime import checkpoint
 
+MEASURES = (*COUNTS, *AMOUNTS, "total_estimate", *HOURS)
+
+
+def _revenue_mix(spark: SparkSession, data_dir: str, by: str) -> DataFrame:
+    jobs = drop_missing(read_jobs(spark, data_dir, [by, *AMOUNTS]), [by])
+    mix = component_totals(jobs, dict(zip(COMPONENTS, AMOUNTS)), [by]).withColumnRenamed("share_pct", f"{by}_pct")
+    return with_shares(checkpoint(mix), {"component_pct": "amount"}, by=["component"])
+
 
 def repair_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each workshop's estimated revenue into parts, labour and materials."""
-    jobs = drop_missing(read_jobs(spark, data_dir, ["workshop", *AMOUNTS]), ["workshop"])
-    mix = component_totals(jobs, dict(zip(COMPONENTS, AMOUNTS)), ["workshop"])
-    mix = checkpoint(mix.withColumnRenamed("share_pct", "workshop_pct"))
-    return with_shares(mix, {"component_pct": "amount"}, by=["component"])
+    return _revenue_mix(spark, data_dir, "workshop")
+
+
+def repair_brand_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each car brand's estimated revenue into parts, labour and materials."""
+    return _revenue_mix(spark, data_dir, "brand")
 
 
 def repair_cost_proportions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,5 +101,10 @@ def repair_estimate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count jobs in twenty bins of every numeric column, to see how each is distributed before modelling."""
-    numeric = columns_of_kind(read_jobs(spark, data_dir, JOB_COLUMNS[1:]).drop("job_id"), "number")
-    return histogram(read_jobs(spark, data_dir, numeric), numeric, bins=20, name="job_count")
+    return histogram(read_jobs(spark, data_dir, MEASURES), MEASURES, bins=20, name="job_count")
+
+
+def repair_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the count, mean, deviation, range and exact quartiles of every numeric column of the repair jobs."""
+    summary = describe(read_jobs(spark, data_dir, MEASURES), MEASURES)
+    return summary.toDF("measure", "job_count", "mean", "std", "lowest", "q1", "q2", "q3", "highest")

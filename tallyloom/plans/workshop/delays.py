@@ -10,7 +10,7 @@ from tallyloom.ml.models import TrainingSet, logistic_regression
 from tallyloom.ml.reports import publish_classification
 from tallyloom.ml.splits import held_out_rows, random_split, training_rows
 from tallyloom.plans.workshop.cleaning import AMOUNTS, read_jobs
-from tallyloom.runtime import checkpoint
+from tallyloom.runtime import materialize
 from tallyloom.sources.store import TableStore
 
 ESTIMATES = (*AMOUNTS, "body_hours_estimate", "paint_hours_estimate", "repair_time")
@@ -29,7 +29,7 @@ def repair_delay_model(spark: SparkSession, data_dir: str, output: str | None =
             "waiting_days": days_between("authorization_date", "scheduled_date"),
         }
     )
-    jobs = checkpoint(random_split(jobs, ["job_id"], test_share=0.2))
+    jobs = materialize(random_split(jobs, ["job_id"], test_share=0.2))
     numeric, categorical = [*ESTIMATES, "towed", "waiting_days"], ["workshop", "brand", "scheduled_month"]
     encoder = FeatureEncoder.fit(training_rows(jobs), numeric, categorical, scaling="standard")
     encoded = encoder.transform(jobs)

@@ -33,12 +33,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path inside the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path inside the shared folder that nothing has used yet. All those of one application lie in one folder."""
+    return f"{shared_folder(spark)}/tallyloom-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared folder, where it outlives any executor."""
+    """Compute ``df`` once and keep it, partitioned as it is, in the shared folder, where it outlives any executor."""
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
@@ -46,14 +46,34 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: readers prune columns and the planner sees the true size."""
+    """Like :func:`checkpoint`, but as Parquet: large tables read faster, and the planner sees their true size."""
     path = scratch_folder(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's size estimate is within the session's broadcast threshold."""
+    threshold = df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def measured(df: DataFrame) -> DataFrame:
+    """An aggregate with a size that a join can be planned by.
+
+    Spark takes an aggregate to be about as large as its input, and would shuffle the other side of the join before it
+    learns better. So unless even that estimate fits a broadcast, the aggregate is written out first.
+    """
+    return df if fits_broadcast(df) else materialize(df)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, rows: int, fewest_per_task: int, most_per_task: int) -> int:
-    """How many tasks should share these rows: all cores if each gets enough work, and more if each would get too much."""
+    """How many tasks should share these rows: one per core if each gets enough work, more if it would be too much."""
     return max(1, min(rows // fewest_per_task, spark.sparkContext.defaultParallelism), math.ceil(rows / most_per_task))
 
 

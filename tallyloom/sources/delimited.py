@@ -44,7 +44,7 @@ def read_csv(
     return reader.schema(StructType(fields)).csv(path)
 
 
-def write_csv(df: DataFrame, path: str, separator: str = ",") -> None:
+def write_csv(df: DataFrame, path: str, separator: str = ",", **options: str) -> None:
     """Write a new folder of CSV files that :func:`read_csv` reads back with all blanks and microseconds."""
     df.write.options(
         header=True,
@@ -53,4 +53,5 @@ def write_csv(df: DataFrame, path: str, separator: str = ",") -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+        **options,
     ).csv(path)

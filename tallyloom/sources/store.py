@@ -1,12 +1,19 @@
 """A folder of named tables, through which jobs publish results and hand them to later jobs."""
 
+import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.runtime import concurrently, scratch_folder
 from tallyloom.sources.delimited import write_csv
+from tallyloom.sources.folders import absolute_path, children, exists, size_of
+from tallyloom.sources.literals import literal_table
+
+INPUTS_TABLE = "run_inputs"
+# Some clusters switch the marker off, and no table would then ever count as finished.
+_LEAVE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class MissingTableError(LookupError):
@@ -17,6 +24,10 @@ class TableExistsError(FileExistsError):
     """A finished table has this name, and finished tables are never replaced."""
 
 
+class OtherRunError(ValueError):
+    """The store's tables were made from other data or with other options than the job was given now."""
+
+
 class TableStore:
     """Named tables under one root, on any file system that Spark can write to.
 
@@ -30,19 +41,26 @@ class TableStore:
         self.spark = spark
         self.root = root or scratch_folder(spark, "output")
 
-    def _children(self, folder: str) -> list[str]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
-        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return sorted(entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else []
+    def bind(self, sources: Sequence[str], options: Mapping[str, object] | None = None) -> None:
+        """Note the run's options and the size of its sources, and refuse to continue a run that had other ones.
+
+        Finished tables are reused as they are, so without this check new data would silently give old results.
+        """
+        given = {absolute_path(self.spark, path): size_of(self.spark, path) for path in sources} | dict(options or {})
+        inputs = {(name, json.dumps(value)) for name, value in given.items()}
+        noted = self.read_or_write(INPUTS_TABLE, lambda: literal_table(self.spark, inputs, "name string, value string"))
+        changed = sorted({name for name, _ in inputs ^ set(map(tuple, noted.collect()))})
+        if changed:
+            raise OtherRunError(f"{self.root} holds a run that differs in {', '.join(changed)}. Use a new folder.")
 
     def names(self) -> list[str]:
         """The tables that were started, whether or not they are finished."""
-        return self._children(self.root)
+        return children(self.spark, self.root)
 
     def path(self, name: str) -> str | None:
         """The folder that holds the finished table, if there is one."""
-        attempts = (f"{self.root}/{name}/{attempt}" for attempt in self._children(f"{self.root}/{name}"))
-        return next((attempt for attempt in attempts if self._children(f"{attempt}/_SUCCESS")), None)
+        attempts = (f"{self.root}/{name}/{attempt}" for attempt in children(self.spark, f"{self.root}/{name}"))
+        return next((attempt for attempt in attempts if exists(self.spark, f"{attempt}/_SUCCESS")), None)
 
     def has(self, name: str) -> bool:
         """Whether the table is finished."""
@@ -63,7 +81,7 @@ class TableStore:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write a new Parquet table and return it as stored."""
         path = self._new_attempt(name)
-        df.write.parquet(path)
+        df.write.options(**_LEAVE_MARKER).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def read_or_write(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -78,5 +96,5 @@ class TableStore:
     def export_csv(self, name: str, df: DataFrame) -> str:
         """Write a table as headed CSV files unless it is finished already, and return their folder."""
         if not self.has(name):
-            write_csv(df, self._new_attempt(name))
+            write_csv(df, self._new_attempt(name), **_LEAVE_MARKER)
         return self.path(name)

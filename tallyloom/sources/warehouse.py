@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyloom.functions.columns import column, quote
 from tallyloom.sources.delimited import read_csv
+from tallyloom.sources.folders import absolute_path
 from tallyloom.sources.literals import literal_table
 from tallyloom.sources.store import MissingTableError, TableExistsError, TableStore
 
@@ -64,17 +65,20 @@ class LakeWarehouse(Warehouse):
         """Without a schema or a location, the warehouse gets new ones of its own."""
         super().__init__(spark, "spark_catalog", schema or f"warehouse_{uuid.uuid4().hex}")
         self._store = TableStore(spark, location)
-        folder = self._store.root.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace} LOCATION '{folder}'")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace} {self._location(self._store.root)}")
         for name in self._store.names():
             if self._store.has(name) and not self.has_table(name):
                 self.attach(name, self._store.path(name))
 
+    def _location(self, path: str) -> str:
+        escaped = absolute_path(self.spark, path).replace("\\", "\\\\").replace("'", "\\'")
+        return f"LOCATION '{escaped}'"
+
     def attach(self, name: str, path: str, schema: StructType | None = None) -> None:
-        """Serve existing Parquet files as a table, without copying them."""
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        absolute = location.getFileSystem(self.spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
-        self.spark.catalog.createTable(self._qualified(name), absolute, "parquet", schema)
+        """Serve existing Parquet files as a table, without copying them. Attaching again picks up new files."""
+        table, definition = self._qualified(name), f"({schema.toNullable().toDDL()})" if schema else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition} USING parquet {self._location(path)}")
+        self.spark.catalog.refreshTable(table)
 
     def read_query(self, query: str) -> DataFrame:
         return self.spark.sql(query)

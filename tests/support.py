@@ -2,12 +2,14 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from tallyloom.plans.equivalents import equivalent_sql
@@ -19,6 +21,16 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def run_ahead(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
+    """Run the ``name`` of every selected test that uses the requesting fixture, several at a time.
+
+    Jobs on small tables mostly wait for Spark, so side by side they take a fraction of the time.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in dict.fromkeys(test.callspec.params["name"] for test in tests)}
+
+
 def run_sql(data_dir: str, query: str) -> pa.Table:
     """The result of a DuckDB query over the raw tables of a folder."""
     with duckdb.connect() as database:

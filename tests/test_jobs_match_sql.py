@@ -7,15 +7,29 @@ import pytest
 
 from tallyloom.plans.catalogue import jobs
 from tallyloom.plans.equivalents import equivalent_sql, has_equivalent_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_ahead
 
 JOBS = jobs()
 
 
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward):
+    def run(name):
+        result = JOBS[name](spark, awkward)
+        return result, result.toArrow()
+
+    return run_ahead(request, run)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty):
+    return run_ahead(request, lambda name: JOBS[name](spark, empty).collect())
+
+
 @pytest.mark.parametrize("name", list(filter(has_equivalent_sql, JOBS)))
-def test_job_matches_sql_with_a_scalable_plan(spark, awkward, name):
-    result = JOBS[name](spark, awkward)
-    assert_matches_sql(result, awkward, equivalent_sql(name))
+def test_job_matches_sql_with_a_scalable_plan(awkward, awkward_results, name):
+    result, rows = awkward_results[name].result()
+    assert_matches_sql(rows, awkward, equivalent_sql(name))
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         result.explain()
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
@@ -58,5 +72,5 @@ def test_result_is_the_same_with_salted_joins_and_many_blocks(spark, awkward, as
         "rule_violations": 6,
     }.items(),
 )
-def test_tables_without_rows_are_no_error(spark, empty, name, rows):
-    assert len(JOBS[name](spark, empty).collect()) == rows
+def test_tables_without_rows_are_no_error(empty_results, name, rows):
+    assert len(empty_results[name].result()) == rows

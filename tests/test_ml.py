@@ -13,8 +13,10 @@ from tallyloom.ml.features import FeatureEncoder
 from tallyloom.ml.forecasting import recursive_forecast
 from tallyloom.ml.linear import collect_moments
 from tallyloom.ml.models import TrainingSet, boosted_regressor, forest_regressor
+from tallyloom.ml.predictors import Predictor, stored_predictor
 from tallyloom.ml.resampling import borderline_smote
 from tallyloom.ml.selection import ForestErrors, select_features
+from tallyloom.sources.store import TableStore
 from tests.support import assert_rows
 
 
@@ -204,5 +206,14 @@ def test_recursive_forecast_equals_a_loop_over_the_model(table, random, build):
             row = [(known[-back] - encoder.scales[name].offset) / encoder.scales[name].divisor for name, back in lags.items()]
             known.append(model.model.predict(Vectors.dense(row)))
             expected.append((shop, step, known[-1]))
-    walked = recursive_forecast(table(schema, future[::-1]), model, encoder, "shop", "step", lags)
+    walked = recursive_forecast(table(schema, future[::-1]), Predictor(encoder, model), "shop", "step", lags)
     assert_rows(walked.select("shop", "step", "predicted"), expected)
+
+
+def test_a_stored_predictor_scores_alike_and_is_not_trained_again(spark, table, tmp_path):
+    rows = table("id int, x double, colour string", [(n, n / 7, "abc"[n % 3]) for n in range(60)])
+    encoder, store = FeatureEncoder.fit(rows, ["x"], ["colour"]), TableStore(spark, str(tmp_path))
+    training = TrainingSet.of(encoder.transform(rows), ["id"], F.expr("x + ascii(colour)"), len(encoder.names))
+    trained = stored_predictor(store, "model", lambda: Predictor(encoder, training.fit(forest_regressor(numTrees=3))))
+    loaded = stored_predictor(store, "model", lambda: pytest.fail("The stored model was not used."))
+    assert_rows(loaded.predict(rows), trained.predict(rows))

@@ -111,7 +111,7 @@ def test_shapiro_wilk_on_a_published_sample(table):
     rows = table("name string, id int, v double", [(name, *v) for name, values in variants.items() for v in enumerate(values)])
     expected = [(name, 32, 0.94756, 0.1229, False) for name in ("published", "shifted")]
     expected += [("short", 11, None, None, None), ("constant", 20, None, None, None)]
-    assert_rows(hypothesis.shapiro_wilk(rows, "v", ["id"], ["name"]), expected, tolerance=5e-5)
+    assert_rows(hypothesis.shapiro_wilk(rows, "v", ["name"]), expected, tolerance=5e-5)
 
 
 def test_normality_is_rejected_for_lopsided_columns(spark, awkward, as_if_large):

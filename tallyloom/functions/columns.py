@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from operator import add, and_
+from operator import add, and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +36,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of the conditions; false when there are none."""
+    return reduce(or_, conditions, F.lit(False))
+
+
 def row_sum(values: Iterable[ColumnLike]) -> Column:
     """The sum of several columns of one row; null if any of them is."""
     return reduce(add, columns(values))

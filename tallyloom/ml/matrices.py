@@ -60,7 +60,7 @@ class BlockedMatrix:
         self._tasks = self._blocks.rdd.getNumPartitions()
 
     def total(self, statistic: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-        """Sum a statistic of fixed shape over all blocks. The sums of many tasks are combined by shuffles, as a tree."""
+        """Sum a statistic of fixed shape over all blocks. Many tasks' sums are combined by shuffles, as a tree."""
         width, size, tasks = self._width, math.prod(shape), self._tasks
         sums = _sum_per_task(self._blocks, lambda block: statistic(block.reshape(-1, width)).ravel(), size)
         while tasks > SUMS_PER_TASK:

@@ -34,7 +34,11 @@ def error_trend(step: ColumnLike, actual: ColumnLike, predicted: ColumnLike) ->
 
 
 def _class_scores(hits: Column, predicted: Column, support: Column) -> dict[str, Column]:
-    scores = {"precision": ratio(hits, predicted), "recall": ratio(hits, support), "f1": ratio(2 * hits, predicted + support)}
+    scores = {
+        "precision": ratio(hits, predicted),
+        "recall": ratio(hits, support),
+        "f1": ratio(2 * hits, predicted + support),
+    }
     return {name: F.coalesce(score, F.lit(0.0)) for name, score in scores.items()}
 
 

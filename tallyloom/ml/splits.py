@@ -40,7 +40,7 @@ def random_split(df: DataFrame, keys: Sequence[str], test_share: float, seed: in
 def stratified_split(
     df: DataFrame, keys: Sequence[str], label: str, test_share: float, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Mark exactly ``test_share`` of every class, rounded down, as 'test': the rows that a seeded shuffle puts first."""
+    """Mark exactly ``test_share`` of every class, rounded down, as 'test': those that a seeded shuffle puts first."""
     share = Fraction(test_share).limit_denominator(10_000)
     shuffled = shuffle_rows(df, keys, "_place", seed, by=[label], size="_size")
     quota = whole_quotient(F.col("_size") * share.numerator, share.denominator)

@@ -71,7 +71,7 @@ def mean_of_ratios(numerator: ColumnLike, denominator: ColumnLike) -> Column:
 
 
 def varies(value: ColumnLike) -> Column:
-    """An aggregate: whether there are two different values. A computed variance may miss zero by a hair; this cannot."""
+    """An aggregate: whether two values differ. A computed variance may miss zero by a hair; this cannot."""
     return F.coalesce(F.min(column(value)) < F.max(column(value)), F.lit(False))
 
 

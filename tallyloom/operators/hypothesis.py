@@ -40,7 +40,8 @@ def _reported(p_value: Column) -> Column:
 
 def _symmetric_p_value(tail: Callable[[Column], Column], alternative: Alternative) -> Column:
     statistic = F.col("statistic")
-    sides, beyond = {"two-sided": (2, F.abs(statistic)), "greater": (1, statistic), "less": (1, -statistic)}[alternative]
+    tails = {"two-sided": (2, F.abs(statistic)), "greater": (1, statistic), "less": (1, -statistic)}
+    sides, beyond = tails[alternative]
     return _reported(sides * tail(beyond))
 
 

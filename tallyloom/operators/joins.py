@@ -44,12 +44,15 @@ class HotKeys:
         return F.coalesce(map_strict(self._hash, self.pieces), F.lit(1))
 
     def spread(self, df: DataFrame) -> DataFrame:
-        """Give every row one salt.
+        """Give every row one salt, unless it has one.
 
-        It comes from the row's input partition, which separates exact copies and does not depend on the order in which
-        a repeated task reads its rows.
+        The salt comes from the row's values and from its input partition, which separates exact copies. Neither depends
+        on the order in which a repeated task reads its rows.
         """
-        return df if SALT in df.columns else df.withColumn(SALT, F.spark_partition_id() % self._piece_count())
+        if SALT in df.columns:
+            return df
+        hashable = [name for name, data_type in df.dtypes if "map<" not in data_type]
+        return df.withColumn(SALT, F.pmod(F.xxhash64(F.spark_partition_id(), *columns(hashable)), self._piece_count()))
 
     def copy(self, df: DataFrame) -> DataFrame:
         """Repeat every row for each salt that its key can have."""

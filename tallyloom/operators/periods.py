@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnLike, column, columns, named
 from tallyloom.functions.dates import date_part
-from tallyloom.functions.numbers import percent_change, total
+from tallyloom.functions.numbers import ratio, total
 from tallyloom.operators.reshape import expand_date_range, melt, pivot_wide, stack
 
 
@@ -31,7 +31,7 @@ def pct_change(df: DataFrame, order: Sequence[str], changes: Mapping[str, str],
     is_first = F.row_number().over(window) == 1
     return df.withColumns(
         {
-            name: F.when(is_first, 0.0).otherwise(percent_change(measure, F.lag(column(measure)).over(window)))
+            name: F.when(is_first, 0.0).otherwise(100 * (ratio(measure, F.lag(column(measure)).over(window)) - 1))
             for name, measure in changes.items()
         }
     )
@@ -52,9 +52,13 @@ def calendar_profile(
 
 
 def compare_series(
-    df: DataFrame, index: Sequence[str], series: ColumnLike, headers: Mapping[object, str], measures: Mapping[str, Column]
+    df: DataFrame,
+    index: Sequence[str],
+    series: ColumnLike,
+    headers: Mapping[object, str],
+    measures: Mapping[str, Column],
 ) -> DataFrame:
-    """Set series, such as years or cities, side by side: a row per index and ``measure``, a column per listed series."""
+    """Set series, such as years or cities, side by side: a row per index and ``measure``, a column per series."""
     listed = df.withColumn("_series", column(series)).where(F.col("_series").isin(list(headers)))
     totals = listed.groupBy(*columns(index), "_series").agg(*named(measures))
     cells = melt(totals, [*index, "_series"], list(measures))

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import column, columns, named, nan_as_null
+from tallyloom.functions.columns import any_of, column, columns, named, nan_as_null
 from tallyloom.functions.numbers import ratio, total
 from tallyloom.functions.text import is_untidy
 from tallyloom.operators.cleaning import columns_of_kind, is_complete, kind_of, nan_to_null
@@ -48,8 +48,8 @@ def whitespace_audit(df: DataFrame) -> DataFrame:
 
 def _for_every_column(df: DataFrame, cells: DataFrame) -> DataFrame:
     """Add an empty cell per column ``position``, so that the columns of a table without rows are still reported."""
-    positions = df.sparkSession.range(len(df.columns), numPartitions=1).select(F.col("id").cast("int").alias("position"))
-    return cells.unionByName(positions, allowMissingColumns=True)
+    positions = df.sparkSession.range(len(df.columns), numPartitions=1)
+    return union_all([cells, positions.select(F.col("id").cast("int").alias("position"))])
 
 
 def _at_position(values: Sequence[str]) -> Column:
@@ -95,10 +95,11 @@ def cardinality_estimate(df: DataFrame, precision: int = 15) -> DataFrame:
     The sketch has ``2 ** precision`` registers, which gives a standard error of 0.6% by default. Only one sketch per
     column leaves each task.
     """
-    hashes = nan_to_null(df).select(*[F.when(column(n).isNotNull(), F.xxhash64(column(n))).alias(n) for n in df.columns])
+    values = dict(zip(df.columns, columns(df.columns)))
+    hashes = nan_to_null(df).select(*named({name: F.when(v.isNotNull(), F.xxhash64(v)) for name, v in values.items()}))
     sketches = {
         name: F.struct(F.count(value).alias("values"), F.hll_sketch_agg(value, precision).alias("sketch"))
-        for name, value in zip(df.columns, columns(df.columns))
+        for name, value in values.items()
     }
     groups = hashes.withColumn("_group", F.spark_partition_id() % SKETCH_GROUPS).groupBy("_group").agg(*named(sketches))
 
@@ -134,7 +135,7 @@ def count_violations(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 def list_violations(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Every offending row, once for each ``rule_name`` that it breaks."""
     broken_rules = F.array_compact(F.array(*[F.when(broken, name) for name, broken in rules.items()]))
-    return df.select(F.explode(broken_rules).alias("rule_name"), "*")
+    return df.where(any_of(rules.values())).select(F.explode(broken_rules).alias("rule_name"), "*")
 
 
 def dependency_conflicts(df: DataFrame, keys: Sequence[str], dependents: Sequence[str]) -> DataFrame:
@@ -149,7 +150,9 @@ def join_audit(facts: DataFrame, dimensions: Sequence[Dimension], hot: HotKeys |
     Each dimension's counts per key are joined in place of its rows, so an audit stays cheap when the join itself would
     explode. A column that a later step joins on must be determined by the keys of the step that brings it.
     """
-    lacking = dict.fromkeys(key for dimension in dimensions for key in dimension.keys if key not in facts.columns)
+    keys = dict.fromkeys(key for dimension in dimensions for key in dimension.keys)
+    facts = facts.select(*columns(key for key in keys if key in facts.columns))
+    lacking = [key for key in keys if key not in facts.columns]
     rows, counted, figures = F.lit(1), [], {}
     for dimension in dimensions:
         matches = column(f"_matches_{dimension.name}")

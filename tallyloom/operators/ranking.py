@@ -113,7 +113,9 @@ def running_totals(df: DataFrame, order: Order, amounts: Mapping[str, ColumnLike
     return blocks.join(block_offsets(blocks, by, amounts), BLOCK).select(*columns(df.columns), *named(added))
 
 
-def rank_join(left: DataFrame, right: DataFrame, left_order: Order, right_order: Order, name: str = "place") -> DataFrame:
+def rank_join(
+    left: DataFrame, right: DataFrame, left_order: Order, right_order: Order, name: str = "place"
+) -> DataFrame:
     """Pair the rows that have the same position in two differently sorted tables."""
     return with_position(left, left_order, name).join(with_position(right, right_order, name), name)
 

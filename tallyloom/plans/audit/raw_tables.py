@@ -66,5 +66,6 @@ def _rules() -> dict[str, dict[str, Column]]:
 def rule_violations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count the rows that break ordering, range and implication rules. Also stores those rows, table by table."""
     checks = {table: (read_raw(spark, data_dir, table), rules) for table, rules in _rules().items()}
-    TableStore(spark, output).publish({f"{table}_violations": list_violations(*check) for table, check in checks.items()})
+    offenders = {f"{table}_violations": list_violations(*check) for table, check in checks.items()}
+    TableStore(spark, output).publish(offenders)
     return union_all(count_violations(*check) for check in checks.values())

@@ -17,4 +17,5 @@ levels AS (
 SELECT customer_id, feature, split, exited, (x - lo) / if(hi = lo, 1, hi - lo) AS feature_value
 FROM numbers JOIN ranges USING (feature)
 UNION ALL
-SELECT customer_id, name || '_' || level, split, exited, (own_level = level)::DOUBLE FROM categories JOIN levels USING (name)
+SELECT customer_id, name || '_' || level, split, exited, (own_level = level)::DOUBLE
+FROM categories JOIN levels USING (name)

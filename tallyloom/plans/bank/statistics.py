@@ -7,7 +7,7 @@ from tallyloom.ml.features import scale_columns
 from tallyloom.operators.aggregates import correlation_matrix
 from tallyloom.operators.cleaning import drop_missing
 from tallyloom.operators.hypothesis import ALPHA, anova_oneway, chi_square_of_cells, shapiro_wilk, two_sample_test
-from tallyloom.operators.reshape import cell_counts, melt, stack, union_all, with_empty_cells
+from tallyloom.operators.reshape import cell_counts, melt, stack, union_all, union_labelled, with_empty_cells
 from tallyloom.plans.bank.features import NUMERIC, read_complete_customers
 from tallyloom.sources.literals import literal_table
 from tallyloom.sources.store import TableStore
@@ -76,11 +76,13 @@ def bank_chi_square(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def bank_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether four scaled columns share one mean, and whether all card types share one mean credit score."""
-    customers = read_complete_customers(spark, data_dir).withColumn("raw_credit_score", F.col("credit_score"))
+    customers = read_complete_customers(spark, data_dir)
     compared = ["credit_score", "salary", "tenure", "num_products"]
-    samples = {name: {"test_name": F.lit("scaled_columns"), "group": F.lit(name), "value": name} for name in compared}
-    samples["by_card"] = {"test_name": F.lit("credit_score_by_card_type"), "group": "card_type", "value": "raw_credit_score"}
-    return anova_oneway(stack(scale_columns(customers, compared), [], "sample", samples), "value", "group", ["test_name"])
+    samples = {
+        "scaled_columns": melt(scale_columns(customers, compared), [], compared, "group"),
+        "credit_score_by_card_type": customers.select("card_type", "credit_score").toDF("group", "value"),
+    }
+    return anova_oneway(union_labelled(samples, "test_name"), "value", "group", ["test_name"])
 
 
 def bank_normality_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ def _is_job(name: str, function: Callable) -> bool:
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of ``(spark, data_dir)`` that gives a table, apart from the plain ``read_`` helpers."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.walk_packages(plans.__path__, plans.__name__ + ".")]
+    found = pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     functions = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
     return dict(sorted((name, function) for name, function in functions if _is_job(name, function)))

@@ -11,6 +11,7 @@ from tallyloom.functions.text import concat_label
 from tallyloom.operators.joins import attach_totals, skew_join
 from tallyloom.operators.ranking import Desc, top_k_rows
 from tallyloom.plans.health.warehouse import health_table, open_health_records
+from tallyloom.runtime import checkpoint
 from tallyloom.sources.tables import read_raw
 from tallyloom.sources.warehouse import Warehouse
 
@@ -61,7 +62,7 @@ def condition_top_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def condition_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the descriptions of every code that is used more than once, and flag the codes that have several."""
     coded = read_raw(spark, data_dir, "patient_conditions").where(F.col("condition_code").isNotNull())
-    pairs = coded.groupBy("condition_code", "description").agg(F.count("*").alias("episodes"))
+    pairs = checkpoint(coded.groupBy("condition_code", "description").agg(F.count("*").alias("episodes")))
     per_code = {"code_episodes": F.sum("episodes"), "description_count": F.count("description")}
     repeated = attach_totals(pairs, per_code, ["condition_code"]).where("code_episodes > 1")
     label = concat_label(["condition_code", "description"], " - ")

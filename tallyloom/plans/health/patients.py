@@ -11,6 +11,7 @@ from tallyloom.operators.aggregates import value_counts
 from tallyloom.operators.charts import histogram
 from tallyloom.operators.joins import attach_totals
 from tallyloom.operators.quantiles import approx_quantiles
+from tallyloom.runtime import checkpoint
 from tallyloom.sources.tables import read_raw
 
 # The day on which the age of living patients is taken.
@@ -26,7 +27,7 @@ def patient_ages(patients: DataFrame, as_of: datetime.date = CENSUS_DAY) -> Data
 def patient_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count patients by gender, ethnicity and race, and mark the largest and smallest groups. Unknown is a group."""
     patients = read_raw(spark, data_dir, "patients")
-    levels = value_counts(patients, ["gender", "ethnicity", "race"], name="patient_count", dropna=False)
+    levels = checkpoint(value_counts(patients, ["gender", "ethnicity", "race"], name="patient_count", dropna=False))
     count = F.col("patient_count")
     sizes = {"everyone": F.sum(count), "largest": F.max(count), "smallest": F.min(count)}
     return attach_totals(levels, sizes, ["attribute"]).select(

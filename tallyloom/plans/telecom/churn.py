@@ -25,7 +25,7 @@ FIRST_YEAR_MONTHS = 12
 
 
 def telecom_churn_drivers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rank every level of the subscriber attributes by churn rate and mark alarming ones. Also stores the overall rate."""
+    """Rank the levels of all subscriber attributes by churn rate, marking high ones. Also stores the overall rate."""
     subscribers = drop_missing(read_billed(spark, data_dir), ["churn"]).withColumn(
         "senior_citizen", recode(F.col("senior_citizen").cast("string"), {"0": "No", "1": "Yes"})
     )

@@ -1,7 +1,8 @@
 -- uses: typed_subscribers
 WITH used AS (
     SELECT * EXCLUDE (customer_id, tenure, monthly_charges, total_charges, phone, member_no)
-        REPLACE (CASE senior_citizen WHEN 0 THEN 'No' WHEN 1 THEN 'Yes' ELSE senior_citizen::VARCHAR END AS senior_citizen)
+        REPLACE (CASE senior_citizen WHEN 0 THEN 'No' WHEN 1 THEN 'Yes'
+            ELSE senior_citizen::VARCHAR END AS senior_citizen)
     FROM typed_subscribers WHERE total_charges IS NOT NULL AND churn IS NOT NULL),
 levels AS (
     SELECT attribute, level, count(*) AS customers, count(*) FILTER (churn = 'Yes') AS churned

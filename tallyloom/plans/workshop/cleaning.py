@@ -38,7 +38,7 @@ def read_export(spark: SparkSession, path: str, headers: Mapping[str, str] | Non
 
 
 def typed_jobs(raw: DataFrame) -> DataFrame:
-    """Read amounts, counts and dates from their text. A missing start is the scheduled day, a missing end the planned."""
+    """Read amounts, counts and dates from text. A missing start is the scheduled one, a missing end the planned one."""
     parsed = raw.withColumns(
         {
             **{name: parse_money(name) for name in (*AMOUNTS, *HOURS)},

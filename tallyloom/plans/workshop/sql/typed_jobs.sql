@@ -1,6 +1,7 @@
 WITH bare AS (
     SELECT DISTINCT job_id, workshop, brand, car_model, immobilized, towing_serial,
-        TRY_CAST(regexp_extract(replace(regexp_replace(COLUMNS('_estimate$|_hours$'), '[€\pZ\t-\r\x85]', '', 'g'), ',', '.'),
+        TRY_CAST(regexp_extract(replace(regexp_replace(COLUMNS('_estimate$|_hours$'), '[€\pZ\t-\r\x85]', '', 'g'), ',',
+            '.'),
             '^-?[0-9]+(\.[0-9]+)?$') AS DOUBLE),
         coalesce(TRY_CAST(regexp_extract(COLUMNS(['kms', 'repair_time', 'delay_days']),
             '^ *(-?[0-9]+)(\.[0-9]+)? *$', 1) AS BIGINT), 0),

@@ -13,6 +13,7 @@ from tallyloom.functions.text import clean_whitespace
 from tallyloom.plans.trips.cleaning import trip_outcome
 from tallyloom.sources.tables import RAW_SCHEMAS
 from tallyloom.streaming.arrivals import Arrivals
+from tallyloom.streaming.copies import first_arrivals
 from tallyloom.streaming.upserts import UpsertTable
 
 
@@ -21,7 +22,7 @@ def start_trip_intake(spark: SparkSession, arrivals: Arrivals, output: str) -> S
 
     The two are partitions of one file sink, so a batch reaches both or neither.
     """
-    trips = arrivals.read(spark, "bike_trips").dropDuplicates(["trip_id"])
+    trips = first_arrivals(arrivals.read(spark, "bike_trips"), "trip_id")
     judged = trips.withColumn("outcome", trip_outcome(trips))
     routed = judged.withColumn("area", F.when(F.col("outcome") == "kept", "kept").otherwise("quarantine"))
     writer = routed.writeStream.format("parquet").partitionBy("area").option("path", f"{output}/trips")
@@ -60,9 +61,8 @@ def start_station_hours(spark: SparkSession, arrivals: Arrivals, output: str) ->
         arrivals.read(spark, "bike_trips")
         .where(F.col("from_station_id").isNotNull())
         .select("trip_id", "from_station_id", hour_floor("start_time").alias("hour_start"), rider)
-        .dropDuplicates(["trip_id"])
     )
-    counts = departures.groupBy("from_station_id", "hour_start").agg(
+    counts = first_arrivals(departures, "trip_id").groupBy("from_station_id", "hour_start").agg(
         F.count("*").alias("trips"),
         F.count_if(F.col("rider") == "Subscriber").alias("member_trips"),
         F.count_if(F.col("rider") == "Customer").alias("casual_trips"),

@@ -34,7 +34,8 @@ HOT_KEYS = {
 
 _NAN = float("nan")
 _NUMBER_TEXTS = ["", " ", "1e2", "+5", "5.", ".5", " 7.50 ", "-0", "-3.9", "12,5", "١٢", "18\n", "\t9", "NaN", "0007"]
-_DATE_TEXTS = ["2023-02-29", "2024-02-29", "2023-2-3", " 2023-01-05", "2023-01-05 10:00", "01/01/69", "29/02/00", "1/2/23"]
+_ISO_DATE_TEXTS = ["2023-02-29", "2024-02-29", "2023-2-3", " 2023-01-05", "2023-01-05 10:00"]
+_DATE_TEXTS = [*_ISO_DATE_TEXTS, "01/01/69", "29/02/00", "1/2/23"]
 _CLOCK_CHANGES = [datetime.datetime(2019, 3, 10, 2, 30, 0, 250_000), datetime.datetime(2019, 11, 3, 1, 30)]
 ODD_VALUES = {
     "store": ["", " ", " Loja  -  Nova\u0085", "loja-nova", "𝒵eta", "Ｚeta", "Loja\tNova"],
@@ -74,7 +75,8 @@ def _damage(name: str, rows: list[dict], schema: pa.Schema) -> list[dict]:
         if chance.random() < 1 / 3:
             row.update({key: rows[0][key] for key in HOT_KEYS.get(name, [])})
         for field in schema:
-            odd = [value for value in ODD_VALUES.get(field.name, []) if isinstance(value, str) == (field.type == "string")]
+            is_text = field.type == "string"
+            odd = [value for value in ODD_VALUES.get(field.name, []) if isinstance(value, str) == is_text]
             if odd and chance.random() < 0.05:
                 row[field.name] = chance.choice(odd)
             elif chance.random() < 0.01 and field.name not in NEVER_NULL.get(name, []):

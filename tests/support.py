@@ -62,7 +62,9 @@ def _rows(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=_sort_key)
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable, tolerance: float = 1e-9) -> None:
+def assert_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable, tolerance: float = 1e-9
+) -> None:
     """Assert that two tables have the same rows in any order, allowing for floating-point error."""
     actual, expected = _rows(actual), _rows(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}: {actual[:5]}"

@@ -12,6 +12,7 @@ from tallyloom.sources.delimited import read_csv
 from tallyloom.sources.store import TableStore
 from tallyloom.sources.tables import raw_path, raw_schema, read_raw
 from tallyloom.streaming.balances import balances
+from tests.awkward_tables import write_first_rows
 from tests.support import assert_rows
 
 
@@ -29,7 +30,8 @@ def test_a_job_stores_its_result_and_its_reports(spark, tiny, tmp_path):
 
 
 def test_the_mart_is_built_from_four_paths_and_exported(spark, tiny, tmp_path):
-    paths = [f"--{name}={raw_path(tiny, table)}" for name, table in zip(["sales", "stores", "events", "holidays"], SHEET_TABLES)]
+    flags = ["--sales", "--stores", "--events", "--holidays"]
+    paths = [f"{flag}={raw_path(tiny, table)}" for flag, table in zip(flags, SHEET_TABLES)]
     main(["mart", *paths, "--output", str(tmp_path), "--csv"])
     store = TableStore(spark, str(tmp_path))
     assert_rows(read_csv(spark, store.path("mart_csv"), store.read("mart").schema), store.read("mart"))
@@ -55,4 +57,19 @@ def test_ingested_exports_can_be_streamed(spark, tmp_path):
 
 def test_a_load_with_a_missing_source_ends_in_failure(spark, tmp_path):
     with pytest.raises(SystemExit, match="could not be loaded"):
-        main(["load", "allergies", "--source", str(tmp_path), "--location", str(tmp_path / "lake"), "--schema", "health"])
+        main(["load", "allergies", f"--source={tmp_path}", f"--location={tmp_path}/lake", "--schema=health"])
+
+
+def test_an_output_folder_is_not_reused_for_other_data_or_options(spark, tiny, tmp_path):
+    (tmp_path / "raw").mkdir()
+    data = write_first_rows(tiny, str(tmp_path / "raw"), 50)
+    command = ["run", "revenue_lasso", f"--data={data}", f"--output={tmp_path}/results"]
+    for _ in range(2):
+        main([*command, "--set", "alpha=1e12"])
+    weights = dict(TableStore(spark, f"{tmp_path}/results").read("revenue_lasso").collect())
+    assert weights.pop("intercept") > 0 and set(weights.values()) == {0}
+    with pytest.raises(SystemExit, match="differs in alpha"):
+        main(command)
+    write_first_rows(tiny, data, 60)
+    with pytest.raises(SystemExit, match="differs in .*store_days"):
+        main([*command, "--set", "alpha=1e12"])

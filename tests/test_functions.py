@@ -45,7 +45,8 @@ def test_whitespace_is_tidied_as_by_three_separate_steps(evaluate):
     {"whole": "10000", "prefix": "11010", "suffix": "10100", "anywhere": "11110"}.items(),
 )
 def test_patterns_are_anchored_as_asked(evaluate, anchor, expected):
-    found = evaluate(text.regex_validate("x", "ab{3}|z", anchor), "string", ["abbb", "abbb222", "aabbb", "abbb\n", None])
+    texts = ["abbb", "abbb222", "aabbb", "abbb\n", None]
+    found = evaluate(text.regex_validate("x", "ab{3}|z", anchor), "string", texts)
     assert found == [flag == "1" for flag in expected]
 
 
@@ -130,7 +131,7 @@ def test_arrays(evaluate):
 
 
 def test_draws_are_even_and_independent(spark):
-    drawn = spark.range(20_000).select(draws.pick(4, ["id"], stream="a"), draws.pick(4, ["id"], stream="b")).toDF("a", "b")
+    drawn = spark.range(20_000).select(*[draws.pick(4, ["id"], stream=name).alias(name) for name in "ab"])
     counts = {(row.a, row.b): row["count"] for row in drawn.groupBy("a", "b").count().collect()}
     assert set(counts) == set(itertools.product([1, 2, 3, 4], repeat=2))
     assert all(1100 < count < 1400 for count in counts.values())

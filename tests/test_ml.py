@@ -73,7 +73,9 @@ def test_neighbours_are_exact_across_levels_with_copies_ties_and_outliers(points
     cloud = np.vstack([random.integers(0, 9, (800, 3)), np.full((400, 3), 4), [[1e6, 0, -1e6]]]).astype(float)
     distances = squared_distances(cloud, cloud) + np.diag(np.full(len(cloud), np.inf))
     nearest = distances.argsort(axis=1, kind="stable")[:, :4].tolist()
-    expected = [(n, place, other, distances[n, other]) for n, row in enumerate(nearest) for place, other in enumerate(row, 1)]
+    expected = [
+        (n, place, other, distances[n, other]) for n, row in enumerate(nearest) for place, other in enumerate(row, 1)
+    ]
     found = neighbours.nearest_neighbours(points(cloud), points(cloud), "id", 3, k=4, exclude_self=True, cell_size=20)
     assert_rows(found.select("id", "place", F.col("neighbour.id").alias("other"), "squared_distance"), expected)
 
@@ -134,7 +136,10 @@ def test_planted_outliers_are_flagged_even_when_most_rows_share_a_value(points,
     cloud = np.column_stack([random.normal(size=(1000, 3)), random.random(1000) < 0.2])
     cloud[:10, :3] += 12
     cloud[11] = cloud[10]
-    scored = {"score": anomalies.isolation_scores(points(cloud), "id"), "distance": anomalies.robust_distances(points(cloud), 4)}
+    scored = {
+        "score": anomalies.isolation_scores(points(cloud), "id"),
+        "distance": anomalies.robust_distances(points(cloud), 4),
+    }
     for name, rows in scored.items():
         flagged = anomalies.flag_highest(rows, name, "id", 0.01).toPandas().set_index("id")
         assert sorted(flagged.index[flagged.is_outlier]) == list(range(10))
@@ -153,7 +158,8 @@ def test_robust_distances_are_those_of_their_own_nearest_half(points, random):
 
 
 def test_collinear_and_constant_features_still_give_least_squares(table):
-    rows = table("a double, twice double, flat double, y double", [(float(n), 2.0 * n, 0.1, 3.0 * n + 1) for n in range(9)])
+    values = [(float(n), 2.0 * n, 0.1, 3.0 * n + 1) for n in range(9)]
+    rows = table("a double, twice double, flat double, y double", values)
     model = collect_moments(rows, rows.columns, F.lit("all"))["all"].ridge(["a", "twice", "flat"], "y")
     assert model.weights["flat"] == 0
     assert_rows(rows.select(model.prediction()), rows.select("y"))
@@ -203,7 +209,7 @@ def test_recursive_forecast_equals_a_loop_over_the_model(table, random, build):
     for shop, steps, known in [("a", 9, [11.0, 17.0]), ("b", 1, [19.0, 12.0]), ("c", 4, [14.0, 13.0])]:
         for step in range(1, steps + 1):
             future.append((shop, step, *[known[-back] if step <= back else 1e9 for back in lags.values()]))
-            row = [(known[-back] - encoder.scales[name].offset) / encoder.scales[name].divisor for name, back in lags.items()]
+            row = [(known[-lags[name]] - scale.offset) / scale.divisor for name, scale in encoder.scales.items()]
             known.append(model.model.predict(Vectors.dense(row)))
             expected.append((shop, step, known[-1]))
     walked = recursive_forecast(table(schema, future[::-1]), Predictor(encoder, model), "shop", "step", lags)

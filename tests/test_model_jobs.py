@@ -67,7 +67,8 @@ class TestLinearModels:
     @pytest.fixture(scope="class")
     @staticmethod
     def rows(awkward):
-        days = pd.read_parquet(raw_path(awkward, "store_days")).dropna(subset=[*regression.ROW_KEY, *regression.VARIABLES])
+        needed = [*regression.ROW_KEY, *regression.VARIABLES]
+        days = pd.read_parquet(raw_path(awkward, "store_days")).dropna(subset=needed)
         keys = [f"42:{int(section)}:{day}" for section, day in zip(days.section_id, days.sale_date)]
         return days.assign(intercept=1.0, draw=[hashlib.md5(key.encode()).hexdigest() for key in keys])
 
@@ -80,7 +81,8 @@ class TestLinearModels:
 
     def test_least_squares_and_ridge(self, spark, awkward, rows):
         train, test = rows[rows.draw >= "4ccd"], rows[rows.draw < "4ccd"]
-        fits = {"simple": self.solve(train, test, ["units"]), "multiple": self.solve(train, test, regression.PREDICTORS)}
+        choices = {"simple": ["units"], "multiple": regression.PREDICTORS}
+        fits = {name: self.solve(train, test, features) for name, features in choices.items()}
         expected = [(name, *term, r2) for name, (terms, r2) in fits.items() for term in terms]
         assert_rows(regression.revenue_linear_fit(spark, awkward).drop("test_rmse"), expected, 1e-7)
         fits = {alpha: self.solve(train, test, regression.PREDICTORS, alpha) for alpha in regression.RIDGE_PENALTIES}
@@ -104,7 +106,8 @@ class TestLinearModels:
 
 def test_logistic_scores_equal_newtons_method(spark, awkward, tmp_path):
     cells = expected_frame(awkward, "bank_feature_matrix")
-    matrix = cells.pivot(index=["split", "customer_id", "exited"], columns="feature", values="feature_value").assign(one=1)
+    matrix = cells.pivot(index=["split", "customer_id", "exited"], columns="feature", values="feature_value")
+    matrix["intercept"] = 1
     train, penalty = matrix.loc["train"], np.diag([1.0] * (matrix.shape[1] - 1) + [0.0])
     x, y, weights = train.to_numpy(), train.index.get_level_values("exited").to_numpy(), np.zeros(matrix.shape[1])
     for _ in range(20):
@@ -118,7 +121,8 @@ def test_logistic_scores_equal_newtons_method(spark, awkward, tmp_path):
 def test_delays_are_predicted_better_than_by_chance(spark, awkward):
     scored = repair_delay_model(spark, awkward).toPandas()
     kept = expected_frame(awkward, "repair_jobs_clean").job_id
-    assert sorted(scored.job_id) == sorted(job for job in kept if hashlib.md5(f"42:{job}".encode()).hexdigest() < "3333")
+    held_out = [job for job in kept if hashlib.md5(f"42:{job}".encode()).hexdigest() < "3333"]
+    assert sorted(scored.job_id) == sorted(held_out)
     assert (scored.predicted == (scored.probability > 0.25)).all()
     assert area_under_curve(scored.delayed, scored.probability) > 0.6
 
@@ -189,7 +193,8 @@ def test_recursive_forecast_beats_the_training_mean(spark, small, retail_output)
 
 @pytest.mark.slow
 def test_same_day_units_improve_both_revenue_models(spark, small, retail_output):
-    scores = forecast.forecast_model_comparison(spark, small, retail_output).toPandas().set_index(["uses_units", "model"])
+    report = forecast.forecast_model_comparison(spark, small, retail_output)
+    scores = report.toPandas().set_index(["uses_units", "model"])
     assert len(scores) == 4 and (scores.r2 > 0.75).all()
     assert (scores.mae.xs(True) < scores.mae.xs(False)).all()
 
@@ -226,14 +231,16 @@ def test_resamplers_change_only_the_training_rows(spark, small):
     train = customers[customers.split == "train"]
     thinned = len(train) - len(expected_frame(small, "bank_tomek_links"))
     report = churn_models.bank_resampler_comparison(spark, small).toPandas()
-    assert report.train_rows.tolist() == [2 * (train.exited == 0).sum(), *(thinned - thinned // n for n in (10**9, 10, 100))]
+    balanced = 2 * (train.exited == 0).sum()
+    assert report.train_rows.tolist() == [balanced, thinned, thinned - thinned // 10, thinned - thinned // 100]
     assert (report.test_rows == len(customers) - len(train)).all() and (report.error_rate < 0.3).all()
 
 
 @pytest.mark.slow
 def test_age_and_products_are_the_features_that_matter(spark, small, tmp_path):
     ranking = model_selection.bank_feature_importance(spark, small, str(tmp_path)).toPandas().set_index("feature")
-    assert ranking.importance.sum() == pytest.approx(1) and ranking.place["age"] <= 3 and ranking.is_kept["num_products"]
+    assert ranking.importance.sum() == pytest.approx(1)
+    assert ranking.place["age"] <= 3 and ranking.is_kept["num_products"]
     choices = model_selection.bank_sequential_selection(spark, small, str(tmp_path)).collect()
     assert [len(row.features.split(",")) for row in choices] == [4, 4]
     assert all({"age", "num_products"} < set(row.features.split(",")) and row.test_accuracy > 0.8 for row in choices)

@@ -39,6 +39,20 @@ def test_salted_join_spreads_a_hot_key(spark, skewed, as_if_large):
     assert largest_task_share(joins.skew_join(skewed, right, ["key"])) < 0.22
 
 
+def test_a_hot_key_is_spread_even_if_it_comes_from_one_partition(spark, skewed, as_if_large):
+    bunched = skewed.repartition(3, F.col("key") + 1)
+    assert largest_task_share(joins.skew_join(bunched, spark.range(997).toDF("key"), ["key"])) < 0.22
+
+
+@pytest.mark.parametrize("stand_in", ["key", "key + 5 AS key"], ids=["right guess", "wrong guess"])
+def test_a_chain_that_is_salted_once_equals_plain_joins(spark, skewed, as_if_large, stand_in):
+    first = spark.range(900).selectExpr("id AS key", "id % 7 AS kind")
+    second = spark.range(0, 2000, 3).selectExpr("id % 1000 AS key", "id % 7 AS kind", "id AS payload")
+    dimensions = [joins.Dimension("first", first, ["key"]), joins.Dimension("second", second, ["key", "kind"])]
+    enriched = joins.enrich(skewed, dimensions, joins.HotKeys(skewed.selectExpr(stand_in)))
+    assert_rows(enriched, skewed.join(first, "key", "left").join(second, ["key", "kind"], "left"))
+
+
 def test_many_to_many_join_shares_out_one_crowded_key(spark, as_if_large):
     left, right = (spark.range(300).select((F.col("id") < 5).alias("key"), F.col("id").alias(side)) for side in "ab")
     pairs = joins.many_to_many_join(left, right, ["key"], tile_rows=20)
@@ -47,7 +61,8 @@ def test_many_to_many_join_shares_out_one_crowded_key(spark, as_if_large):
 
 
 def test_merge_renames_clashes_and_can_match_nulls(table):
-    left, right = table("id int, name string", [(1, "a"), (None, "b")]), table("ref int, name string", [(1, "x"), (None, "y")])
+    left = table("id int, name string", [(1, "a"), (None, "b")])
+    right = table("ref int, name string", [(1, "x"), (None, "y")])
     merged = joins.merge(left, right, {"id": "ref"})
     assert merged.columns == ["id", "name_left", "name_right"]
     assert_rows(merged, [(1, "a", "x")])
@@ -105,7 +120,8 @@ def test_sigma_limits_count_copies_and_keep_constants_inside(table):
     limits = quality.sigma_limits(table("x double, n int", [(1.0, 5), (2.0, 2), (9.0, 1)]), "x", 2, weight="n")
     assert_rows(limits, [tuple(float(copies.mean() + reach * copies.std(ddof=1)) for reach in (-2, 2))])
     constant = table("x double", [(22.1,)] * 7 + [(None,)])
-    assert_rows(quality.flag_within(constant, "x", quality.sigma_limits(constant, "x")), [(22.1, True)] * 7 + [(None, False)])
+    flagged = quality.flag_within(constant, "x", quality.sigma_limits(constant, "x"))
+    assert_rows(flagged, [(22.1, True)] * 7 + [(None, False)])
 
 
 def test_cleaning_steps(table):
@@ -147,7 +163,8 @@ def test_constant_columns_have_one_bin_and_no_correlation(table):
 
 
 def test_modes_keep_ties(table):
-    assert_rows(aggregates.modes(table("x int", [(n,) for n in (1, 1, 2, 2, 3, None, None, None)]), ["x"]), [("x", 1, 2), ("x", 2, 2)])
+    values = table("x int", [(n,) for n in (1, 1, 2, 2, 3, None, None, None)])
+    assert_rows(aggregates.modes(values, ["x"]), [("x", 1, 2), ("x", 2, 2)])
 
 
 def test_growth_starts_at_zero_and_is_undefined_after_zero(table):
@@ -163,9 +180,18 @@ def test_resampling_equals_pandas(table):
     expected = [(kind, end.date(), n) for kind, rule in rules.items() for end, n in local.resample(rule).sum().items()]
     rows = table("day date, n bigint", [*zip(days, [1, 2, 4]), (None, 8)])
     assert_rows(periods.resample(rows, "day", list(rules), {"n": "n"}), expected)
-    assert_rows(periods.resample(rows, "day", list(rules), {"n": "n"}, fill_gaps=False), [row for row in expected if row[2]])
+    with_gaps = periods.resample(rows, "day", list(rules), {"n": "n"}, fill_gaps=False)
+    assert_rows(with_gaps, [row for row in expected if row[2]])
 
 
 def test_a_failed_check_names_an_offender(table):
     with pytest.raises(quality.DataQualityError, match="'x': -1"):
         quality.require_none(table("x int", [(1,), (-1,)]).where("x < 0"), "Negative")
+
+
+def test_distinct_estimates_do_not_depend_on_row_order_or_partitioning(spark):
+    rows = spark.range(60_000, numPartitions=1).selectExpr("id", "id % 3000 AS few", "CAST(NULL AS string) AS nothing")
+    estimates = quality.cardinality_estimate(rows).toArrow()
+    assert estimates["distinct_estimate"].to_pylist() == pytest.approx([60_000, 3000, 0], rel=0.03)
+    for rearranged in (rows.sortWithinPartitions(F.desc("id")), rows.repartition(7)):
+        assert_rows(quality.cardinality_estimate(rearranged), estimates)

@@ -1,4 +1,4 @@
-"""Files, stores and warehouses: exact round trips, and behaviour after a stop. All odd text is made up for the tests."""
+"""Files, stores and warehouses: exact round trips, and behaviour after a stop."""
 
 import datetime
 import uuid
@@ -20,18 +20,22 @@ from tallyloom.sources.warehouse import JdbcWarehouse, LakeWarehouse, bulk_load
 from tallyloom.sources.workbooks import read_workbooks
 from tests.support import assert_rows
 
-ODD_TEXTS = ["a\r\nb", "a\rb", "x\n", " lead", "trail ", 'q"q', '"', "back\\", 'b\\"c', "#c", ",", "ação 𝒵", "null", None]
+# Made up for the tests: text that CSV readers and writers tend to damage.
+ODD_SPACING = ["a\r\nb", "a\rb", "x\n", " lead", "trail "]
+ODD_TEXTS = [*ODD_SPACING, 'q"q', '"', "back\\", 'b\\"c', "#c", ",", "ação 𝒵", "null", None]
 SKIPPED_HOUR = datetime.datetime(2019, 3, 10, 2, 30, 0, 123456)
 
 
 @pytest.fixture
 def failing(spark):
     """A table whose last partition cannot be computed, so that writing it stops half-way."""
-    return spark.range(4, numPartitions=4).select(F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    value = F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("stop"))
+    return spark.range(4, numPartitions=4).select(value.alias("id"))
 
 
 def test_csv_round_trip(spark, table, tmp_path):
-    rows = table("text string, at timestamp_ntz, id bigint", [(text, SKIPPED_HOUR, 2**62 + 1) for text in [*ODD_TEXTS, ""]])
+    values = [(text, SKIPPED_HOUR, 2**62 + 1) for text in [*ODD_TEXTS, ""]]
+    rows = table("text string, at timestamp_ntz, id bigint", values)
     write_csv(rows, str(tmp_path / "rows"), separator=";")
     assert_rows(read_csv(spark, str(tmp_path / "rows"), rows.schema, ";", keep_empty_text=True), rows)
 
@@ -56,28 +60,36 @@ def test_quarters_are_appended_by_name(spark, tiny, tmp_path):
 @pytest.mark.parametrize("fetch_whole", [files.FETCH_WHOLE_BYTES, 0], ids=["fetched", "streamed"])
 def test_zipped_csv(spark, tmp_path, monkeypatch, fetch_whole):
     monkeypatch.setattr(files, "FETCH_WHOLE_BYTES", fetch_whole)
-    contents = {"a b%.zip": 'id,day,note\n9007199254740993,3/1/2022," é,""q""\nx"\n,,\n', "c.zip": "note,day,id\nNA,31-12-2021,1\n"}
-    for name, text in {**contents, "d.zip": "id,day,note\n"}.items():
+    contents = {
+        "a b%.zip": 'id,day,note\n9007199254740993,3/1/2022," é,""q""\nx"\n,,\n',
+        "c.zip": "note,day,id\nNA,31-12-2021,1\n",
+        "d.zip": "id,day,note\n",
+    }
+    for name, text in contents.items():
         with zipfile.ZipFile(tmp_path / name, "w") as archive:
             archive.writestr("rows.csv", text)
-    rows = read_zipped_csv(spark, str(tmp_path), StructType.fromDDL("id bigint, day date, note string"), ["d/M/yyyy", "dd-MM-yyyy"])
+    schema = StructType.fromDDL("id bigint, day date, note string")
+    rows = read_zipped_csv(spark, str(tmp_path), schema, ["d/M/yyyy", "dd-MM-yyyy"])
     expected = [(9007199254740993, datetime.date(2022, 1, 3), ' é,"q"\nx'), (1, datetime.date(2021, 12, 31), "NA")]
     assert_rows(rows, [*expected, (None, None, None)])
 
 
 def write_workbook(path: Path, rows: str, settings: str = "") -> None:
     """A workbook with a cover sheet and a sheet 'Data', laid out as spreadsheet programs do."""
-    main, office = "http://schemas.openxmlformats.org/spreadsheetml/2006/main", "http://schemas.openxmlformats.org/officeDocument"
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    office = "http://schemas.openxmlformats.org/officeDocument"
     sheets = '<sheet name="Cover" r:id="one"/><sheet name="Data" r:id="two"/>'
     links = '<Relationship Id="two" Target="/xl/sheets/a.xml"/><Relationship Id="one" Target="sheets/b.xml"/>'
-    shared = "<si><t>ID</t></si><si><t>Day</t></si><si><t>NOTE</t></si><si><r><t> ri</t></r><r><t>ch_x000D_</t></r></si>"
+    rich_text = "<si><r><t> ri</t></r><r><t>ch_x000D_</t></r></si>"
+    shared = f"<si><t>ID</t></si><si><t>Day</t></si><si><t>NOTE</t></si>{rich_text}"
+    cover = "<row><c><v>-1</v></c></row>"
     header = '<row><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c><c r="AA1" t="s"><v>2</v></c></row>'
     parts = {
         "workbook.xml": f'<workbook xmlns="{main}" xmlns:r="{office}/2006/relationships">{settings}{sheets}</workbook>',
         "_rels/workbook.xml.rels": f"<Relationships>{links}</Relationships>",
         "sharedStrings.xml": f'<sst xmlns="{main}">{shared}</sst>',
         "sheets/a.xml": f'<worksheet xmlns="{main}"><sheetData>{header}{rows}</sheetData></worksheet>',
-        "sheets/b.xml": f'<worksheet xmlns="{main}"><sheetData>{header}<row><c><v>-1</v></c></row></sheetData></worksheet>',
+        "sheets/b.xml": f'<worksheet xmlns="{main}"><sheetData>{header}{cover}</sheetData></worksheet>',
     }
     with zipfile.ZipFile(path, "w") as workbook:
         for name, text in parts.items():
@@ -88,20 +100,21 @@ def test_workbooks(spark, tmp_path):
     rows = (
         '<row><c r="A2"><v>9007199254740993</v></c><c r="C2"><v>44590</v></c><c r="AA2" t="s"><v>3</v></c></row>'
         '<row><c r="A3"/></row>'
-        '<row><c r="A4" t="e"><v>#N/A</v></c><c r="C4"><v>1</v></c><c r="AA4" t="inlineStr"><is><t>é&amp;</t></is></c></row>'
+        '<row><c r="A4" t="e"><v>#N/A</v></c><c r="C4"><v>1</v></c>'
+        '<c r="AA4" t="inlineStr"><is><t>é&amp;</t></is></c></row>'
         '<row><c><v>1.2E+3</v></c><c/><c t="d"><v>1850-05-06T00:00:00</v></c></row>'
     )
     write_workbook(tmp_path / "a.xlsx", rows)
     write_workbook(tmp_path / "b.xlsx", '<row><c r="C2"><v>1.5</v></c></row>', '<workbookPr date1904="1"/>')
     schema = StructType.fromDDL("id bigint, day date, note string")
-    found = read_workbooks(spark, str(tmp_path), schema, "Data").withColumn("source_file", F.right("source_file", F.lit(6)))
+    found = read_workbooks(spark, str(tmp_path), schema, "Data")
     expected = [
         (9007199254740993, datetime.date(2022, 1, 29), " rich\r", "a.xlsx"),
         (None, datetime.date(1900, 1, 1), "é&", "a.xlsx"),
         (1200, datetime.date(1850, 5, 6), None, "a.xlsx"),
         (None, datetime.date(1904, 1, 2), None, "b.xlsx"),
     ]
-    assert_rows(found, expected)
+    assert_rows(found.withColumn("source_file", F.right("source_file", F.lit(6))), expected)
     assert_rows(read_workbooks(spark, str(tmp_path), schema).select("id"), [(-1,), (-1,)])
 
 

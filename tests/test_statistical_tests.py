@@ -32,7 +32,8 @@ def test_revenue_target(spark, awkward):
     for row in rows:
         revenue = days.get_group(row.store)
         statistic = (revenue.mean() - 34_000) / revenue.sem()
-        assert (row.day_count, row.std_revenue, row.statistic) == pytest.approx((len(revenue), revenue.std(), statistic))
+        expected = (len(revenue), revenue.std(), statistic)
+        assert (row.day_count, row.std_revenue, row.statistic) == pytest.approx(expected)
         assert row.z_p_value == pytest.approx(NormalDist().cdf(-statistic), abs=1e-9)
         assert row.t_p_value == pytest.approx(student_tail(statistic, len(revenue) - 1), abs=1e-8)
         assert row.reject == (row.t_p_value < 0.05)
@@ -82,7 +83,8 @@ def test_anova(spark, awkward):
         values = pd.concat(groups)
         within = sum(group.var(ddof=0) * len(group) for group in groups)
         dofs = len(groups) - 1, len(values) - len(groups)
-        expected.append((name, *dofs, float((values.var(ddof=0) * len(values) - within) / dofs[0] / (within / dofs[1]))))
+        between = values.var(ddof=0) * len(values) - within
+        expected.append((name, *dofs, float(between / dofs[0] / (within / dofs[1]))))
     assert_rows(statistics.bank_anova(spark, awkward).drop("p_value", "reject"), expected)
 
 
@@ -107,10 +109,11 @@ def test_shapiro_wilk_on_a_published_sample(table):
         "shifted": [3 * float(value) + 1e6 for value in sample],
         "short": [float(value) for value in sample[:11]],
         "constant": [0.1] * 20,
+        "missing": [None, math.nan],
     }
-    rows = table("name string, id int, v double", [(name, *v) for name, values in variants.items() for v in enumerate(values)])
+    rows = table("name string, v double", [(name, value) for name, values in variants.items() for value in values])
     expected = [(name, 32, 0.94756, 0.1229, False) for name in ("published", "shifted")]
-    expected += [("short", 11, None, None, None), ("constant", 20, None, None, None)]
+    expected += [("short", 11, None, None, None), ("constant", 20, None, None, None), ("missing", 0, None, None, None)]
     assert_rows(hypothesis.shapiro_wilk(rows, "v", ["name"]), expected, tolerance=5e-5)
 
 

@@ -4,33 +4,26 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from tallyloom.operators.quality import DataQualityError
 from tallyloom.plans.catalogue import jobs
+from tallyloom.plans.exports import read_export
 from tallyloom.plans.health.warehouse import load_health_records
 from tallyloom.plans.retail.end_to_end import run_retail
 from tallyloom.plans.retail.mart import build_mart
-from tallyloom.plans.retail.sheets import Sheets, read_sales_workbooks
-from tallyloom.plans.shop.ledger import read_transaction_archives
-from tallyloom.plans.telecom import intake as telecom
+from tallyloom.plans.retail.sheets import Sheets
 from tallyloom.plans.trips.cleaning import read_quarters
-from tallyloom.plans.workshop import cleaning as workshop
 from tallyloom.session import build_session
 from tallyloom.sources.store import OtherRunError, TableStore
 from tallyloom.sources.tables import RAW_SCHEMAS, raw_path
-from tallyloom.sources.warehouse import LakeWarehouse
+from tallyloom.sources.warehouse import JdbcWarehouse, LakeWarehouse
 from tallyloom.streaming.arrivals import Arrivals
 from tallyloom.streaming.balances import start_balances
 from tallyloom.streaming.trips import start_station_hours, start_trip_intake
 
-EXPORT_READERS = {
-    "store_days": read_sales_workbooks,
-    "shop_transactions": read_transaction_archives,
-    "repair_jobs": workshop.read_export,
-    "telecom_customers": telecom.read_export,
-}
 STREAMS = {"trip-intake": start_trip_intake, "station-hours": start_station_hours, "balances": start_balances}
 
 
@@ -43,6 +36,10 @@ def _job_option(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _json_file(path: str) -> dict[str, str]:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job, store, arguments = jobs()[options.job], TableStore(spark, options.output), dict(options.set)
     if "output" in inspect.signature(job).parameters:
@@ -58,17 +55,22 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    EXPORT_READERS[options.table](spark, options.source).write.parquet(raw_path(options.data, options.table))
+    rows = read_export(spark, options.table, options.source, options.headers)
+    rows.write.parquet(raw_path(options.data, options.table))
 
 
 def _ingest_trips(spark: SparkSession, options: argparse.Namespace) -> None:
-    trips = read_quarters(spark, dict(enumerate(options.quarters, start=1)))
+    trips = read_quarters(spark, dict(enumerate(options.quarters, start=1)), options.headers)
     raw = trips.withColumnRenamed("trip_duration_seconds", "trip_duration")
     raw.write.parquet(raw_path(options.data, "bike_trips"))
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    audit = load_health_records(LakeWarehouse(spark, options.schema, options.location), options.source, options.names)
+    if options.location.startswith("jdbc:"):
+        warehouse = JdbcWarehouse(spark, options.schema, options.location, options.connection)
+    else:
+        warehouse = LakeWarehouse(spark, options.schema, options.location)
+    audit = load_health_records(warehouse, options.source, options.names)
     audit.show(len(options.names), truncate=False)
     if not audit.where("status = 'failed'").isEmpty():
         raise SystemExit("Some sources could not be loaded.")
@@ -113,13 +115,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--csv", action="store_true", help="also export the result as CSV")
 
     ingest = command("ingest", _ingest, "Turn workbooks, zip archives or CSV into a raw table.", "source", "data")
-    ingest.add_argument("table", choices=EXPORT_READERS)
+    ingest.add_argument("table", choices=RAW_SCHEMAS)
     trips = command("ingest-trips", _ingest_trips, "Turn quarterly CSV exports into the raw table of trips.", "data")
     trips.add_argument("quarters", nargs="+", metavar="EXPORT")
+    for reader in (ingest, trips):
+        reader.add_argument("--headers", type=_json_file, metavar="FILE", help="JSON that maps headers to column names")
 
     load = command("load", _load, "Load health CSV exports into a warehouse, or resume that.", "source", "location")
     load.add_argument("names", nargs="+", metavar="NAME")
     load.add_argument("--schema", required=True)
+    load.add_argument("--connection", type=_json_file, metavar="FILE", help="JSON options for a jdbc: location")
 
     retail_paths = ("sales", "stores", "events", "holidays", "output")
     mart = command("mart", _mart, "Build the sales mart from four Parquet sources.", *retail_paths)

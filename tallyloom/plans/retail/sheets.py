@@ -17,11 +17,9 @@ from tallyloom.operators.joins import HotKeys, skew_join
 from tallyloom.operators.periods import count_open_intervals
 from tallyloom.operators.quality import dependency_conflicts, require_none
 from tallyloom.sources.store import TableStore
-from tallyloom.sources.tables import RAW_SCHEMAS, raw_path, raw_schema, read_raw
-from tallyloom.sources.workbooks import read_workbooks
+from tallyloom.sources.tables import RAW_SCHEMAS, raw_path, read_raw
 
 SHEET_TABLES = ("store_days", "stores", "store_events", "store_holidays")
-SALES_SHEET_NAME = "DADOS VENDAS"
 SALES_MEASURES = ("units", "revenue", "skus_up", "skus_down", "price_rise", "price_fall")
 STORE_MEASURES = ("productivity", "staff", "skus", "tills", "self_checkouts")
 AREAS = {"region": "region_name", "city": "city"}
@@ -79,11 +77,6 @@ class HolidayCorrections:
     decided_by_sales: Sequence[tuple[int, int]] = DAYS_DECIDED_BY_SALES
 
 
-def read_sales_workbooks(spark: SparkSession, folder: str, sheet: str | None = SALES_SHEET_NAME) -> DataFrame:
-    """The sales sheet of every workbook in a folder as one typed table, with each row's ``source_file``."""
-    return read_workbooks(spark, folder, raw_schema("store_days"), sheet)
-
-
 def clean_sheet(sheet: DataFrame) -> DataFrame:
     """Drop incomplete rows, tidy the text and keep equal rows once."""
     return tidy_text(drop_missing(sheet)).distinct()

@@ -1,7 +1,7 @@
 """From the workshops' text export to typed repair jobs."""
 
 import datetime
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -9,11 +9,10 @@ from tallyloom.functions.columns import row_sum
 from tallyloom.functions.dates import add_days, date_from_serial, parse_date
 from tallyloom.functions.lookups import recode
 from tallyloom.functions.numbers import coerce_int, parse_money
-from tallyloom.operators.cleaning import fill_from, normalize_columns, quarantine
+from tallyloom.operators.cleaning import fill_from, quarantine
 from tallyloom.operators.quality import duplicate_summary, profile
-from tallyloom.sources.delimited import read_csv
 from tallyloom.sources.store import TableStore
-from tallyloom.sources.tables import raw_schema, read_raw
+from tallyloom.sources.tables import read_raw
 
 COMPONENTS = ("parts", "body_labour", "paint_labour", "paint_material", "extra_material")
 AMOUNTS = tuple(f"{component}_estimate" for component in COMPONENTS)
@@ -32,11 +31,6 @@ TOWING_EPOCH = datetime.date(1900, 1, 1)
 YES_NO_IN_ENGLISH = {"Sim": "Yes", "Não": "No"}
 
 
-def read_export(spark: SparkSession, path: str, headers: Mapping[str, str] | None = None) -> DataFrame:
-    """The semicolon-separated export as a raw table; ``headers`` maps its own headers to the table's column names."""
-    return normalize_columns(read_csv(spark, path, raw_schema("repair_jobs"), ";", headers), headers)
-
-
 def typed_jobs(raw: DataFrame) -> DataFrame:
     """Read amounts, counts and dates from text. A missing start is the scheduled one, a missing end the planned one."""
     parsed = raw.withColumns(

@@ -85,8 +85,14 @@ class TableStore:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def read_or_write(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The stored table; it is built and written first unless it is finished already."""
-        return self.read(name) if self.has(name) else self.write(name, build())
+        """The stored table; it is built and written first unless it is finished, or another job finishes it sooner."""
+        if self.has(name):
+            return self.read(name)
+        built = build()
+        try:
+            return self.write(name, built)
+        except TableExistsError:
+            return self.read(name)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write, side by side, those of the tables that are not finished yet, and return all of them as stored."""

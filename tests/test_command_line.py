@@ -8,7 +8,7 @@ from tallyloom.cli import main
 from tallyloom.operators.quality import DataQualityError
 from tallyloom.plans.retail.mart import build_mart
 from tallyloom.plans.retail.sheets import SHEET_TABLES, Sheets
-from tallyloom.sources.delimited import read_csv
+from tallyloom.sources.delimited import read_csv, write_csv
 from tallyloom.sources.store import TableStore
 from tallyloom.sources.tables import raw_path, raw_schema, read_raw
 from tallyloom.streaming.balances import balances
@@ -73,3 +73,12 @@ def test_an_output_folder_is_not_reused_for_other_data_or_options(spark, tiny, t
     write_first_rows(tiny, data, 60)
     with pytest.raises(SystemExit, match="differs in .*store_days"):
         main([*command, "--set", "alpha=1e12"])
+
+
+def test_an_export_with_its_own_headers_becomes_a_raw_table(spark, tiny, tmp_path):
+    jobs = read_raw(spark, tiny, "repair_jobs").replace("", None)
+    write_csv(jobs.withColumnRenamed("parts_estimate", "Orç. peças (€)"), f"{tmp_path}/export", separator=";")
+    (tmp_path / "headers.json").write_text('{"Orç. peças (€)": "parts_estimate"}', encoding="utf-8")
+    paths = [f"--source={tmp_path}/export", f"--headers={tmp_path}/headers.json", f"--data={tmp_path}"]
+    main(["ingest", "repair_jobs", *paths])
+    assert_rows(read_raw(spark, str(tmp_path), "repair_jobs"), jobs)

@@ -17,6 +17,7 @@ from tallyloom.ml.predictors import Predictor, stored_predictor
 from tallyloom.ml.resampling import borderline_smote
 from tallyloom.ml.selection import ForestErrors, select_features
 from tallyloom.sources.store import TableStore
+from tests.by_hand import squared_distances
 from tests.support import assert_rows
 
 
@@ -37,10 +38,6 @@ def points(table):
     return build
 
 
-def squared_distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return ((first[:, None] - second[None]) ** 2).sum(axis=2)
-
-
 def test_encoder_learns_only_from_the_rows_it_is_fitted_on(spark, table):
     schema = "x double, flat int, size int, colour string"
     train = table(schema, [(2.0, 5, 9, "b"), (4.0, 5, 10, "B"), (math.nan, 5, 2, None)])

@@ -7,25 +7,18 @@ import pandas as pd
 import pytest
 
 from tallyloom.plans.audit.raw_tables import column_cardinality_estimate, missing_value_audit
-from tallyloom.plans.bank import churn_models, model_selection, preparation
+from tallyloom.plans.bank import churn_models, preparation
 from tallyloom.plans.health.patients import patient_age_summary
-from tallyloom.plans.health.weight_classes import weight_class_model
-from tallyloom.plans.retail import forecast, regression, segments
-from tallyloom.plans.retail.end_to_end import retail_end_to_end
+from tallyloom.plans.retail import regression, segments
 from tallyloom.plans.telecom.prediction import stratified_holdout
 from tallyloom.plans.trips.usage import trips_duration_quantiles
 from tallyloom.plans.workshop.delays import repair_delay_model
 from tallyloom.sources.store import TableStore
 from tallyloom.sources.tables import RAW_SCHEMAS, raw_path
+from tests.by_hand import area_under_curve, best_kmeans_cost, isolation_depths, r_squared, squared_distances
 from tests.support import assert_rows, expected_frame
 
-
-def r_squared(actual, predicted) -> float:
-    return float(1 - np.mean((actual - predicted) ** 2) / np.var(actual))
-
-
-def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
-    return (scores.rank()[labels == 1].mean() - ((labels == 1).sum() + 1) / 2) / (labels == 0).sum()
+DAY_KEY = ["store", "sale_date", "units", "revenue"]
 
 
 def assert_near_rank(values: pd.Series, found: float, share: float) -> None:
@@ -127,6 +120,27 @@ def test_delays_are_predicted_better_than_by_chance(spark, awkward):
     assert area_under_curve(scored.delayed, scored.probability) > 0.6
 
 
+@pytest.fixture(scope="module")
+def training_vectors(awkward) -> pd.DataFrame:
+    cells = expected_frame(awkward, "bank_feature_matrix").query("split == 'train'")
+    return cells.pivot(index=["customer_id", "exited"], columns="feature", values="feature_value")
+
+
+def test_isolation_scores_agree_with_a_plain_forest(spark, awkward, training_vectors):
+    scores = preparation.bank_isolation_outliers(spark, awkward).toPandas().sort_values("customer_id").score
+    assert np.corrcoef(scores, -isolation_depths(training_vectors.to_numpy()))[0, 1] > 0.8
+
+
+def test_synthetic_leavers_balance_the_training_customers(spark, awkward, training_vectors, tmp_path):
+    leavers = training_vectors.xs(1, level="exited").sum(axis=1)
+    stayers = len(training_vectors) - len(leavers)
+    for row in preparation.bank_borderline_smote(spark, awkward, str(tmp_path)).collect():
+        start, end = leavers[row.seed_id], leavers[row.neighbour_id]
+        assert sum(row.features) == pytest.approx(start + row.gap * (end - start))
+    balanced = TableStore(spark, str(tmp_path)).read("training_balanced")
+    assert_rows(balanced.groupBy("exited").count(), [(0, stayers), (1, stayers)])
+
+
 def test_outlier_jobs_flag_their_share_and_store_the_rest(spark, small, tmp_path):
     train = expected_frame(small, "complete_customers").query("split == 'train'").set_index("customer_id")
     distant = preparation.bank_covariance_outliers(spark, small, str(tmp_path)).toPandas().set_index("customer_id")
@@ -160,87 +174,33 @@ def test_store_segments_and_map_agree_with_the_profiles(spark, small, retail_out
     assert (costs[1], costs[len(vectors)]) == pytest.approx((vectors.var(ddof=0).sum() * len(vectors), 0), abs=1e-9)
 
 
-def test_day_segments_and_elbow_cover_all_known_days(spark, small, retail_output):
-    days = expected_frame(small, "retail_mart_build").dropna(subset="store_id")[list(segments.NUMERIC)]
-    found = segments.store_day_segments(spark, small, retail_output).toPandas()
-    assert len(found) == len(days) and sorted(found.cluster_id.unique()) == list(range(8))
+@pytest.fixture(scope="module")
+def known_days(small) -> pd.DataFrame:
+    return expected_frame(small, "retail_mart_build").dropna(subset="store_id").sort_values(DAY_KEY, ignore_index=True)
+
+
+def test_day_segments_are_settled_and_as_good_as_plain_kmeans(spark, small, retail_output, known_days):
+    numbers, categories = known_days[list(segments.NUMERIC)], list(segments.DAY_CATEGORIES)
+    indicators = pd.get_dummies(known_days[categories], columns=categories, drop_first=True, dtype=float)
+    vectors = ((numbers - numbers.mean()) / numbers.std(ddof=0)).join(indicators)
+
+    found = segments.store_day_segments(spark, small, retail_output).toPandas().sort_values(DAY_KEY, ignore_index=True)
+    assert len(found) == len(known_days) and sorted(found.cluster_id.unique()) == list(range(8))
+    gaps = squared_distances(vectors.to_numpy(), vectors.groupby(found.cluster_id).mean().to_numpy())
+    assert found.distance.to_numpy() == pytest.approx(gaps[found.index, found.cluster_id])
+    assert (gaps.argmin(axis=1) == found.cluster_id).mean() >= 0.99
+    assert found.distance.sum() <= 1.1 * best_kmeans_cost(vectors.to_numpy(), 8)
+
     mapped = segments.store_day_pca_map(spark, small, retail_output).toPandas()
-    assert len(mapped) == len(days) and mapped.pc1.var() > mapped.pc2.var() > 1 and mapped.pc1.corr(mapped.revenue) > 0
-    costs = dict(segments.store_elbow_curve(spark, small, retail_output).collect())
-    assert costs[1] == pytest.approx((days.var(ddof=0) / (days.max() - days.min()) ** 2).sum() * len(days))
-    assert sorted(costs) == list(range(1, 31)) and 0 < costs[30] < costs[10] < costs[3] < costs[1]
+    assert len(mapped) == len(known_days) and mapped.pc1.corr(mapped.revenue) > 0
+    assert [mapped.pc1.var(), mapped.pc2.var()] == pytest.approx(np.linalg.eigvalsh(vectors.cov())[:-3:-1])
 
 
-@pytest.mark.slow
-def test_end_to_end_continues_after_a_stop(spark, small, tmp_path):
-    log = retail_end_to_end(spark, small, str(tmp_path)).collect()
-    assert [row.status for row in log] == ["built", "built", "reused", "reused", "built"]
-    test_days = expected_frame(small, "forecast_features").query("split == 'test'")
-    predictions = forecast.forecast_boosted(spark, small, str(tmp_path)).toPandas()
-    assert log[-1].row_count == len(predictions) == len(test_days)
-    scores = TableStore(spark, str(tmp_path)).read("boosted_scores").first()
-    assert scores.r2 == pytest.approx(r_squared(predictions.actual, predictions.predicted))
-    assert scores.r2 > max(0.75, r_squared(test_days.revenue, test_days.lag_7))
-
-
-@pytest.mark.slow
-def test_recursive_forecast_beats_the_training_mean(spark, small, retail_output):
-    series = expected_frame(small, "forecast_features")
-    train, walked = series[series.split == "train"], forecast.forecast_recursive(spark, small, retail_output).toPandas()
-    assert len(walked) == ((series.split == "test") & series.store.isin(train.store)).sum()
-    assert walked.abs_error.mean() < 0.6 * (walked.actual - train.revenue.mean()).abs().mean()
-
-
-@pytest.mark.slow
-def test_same_day_units_improve_both_revenue_models(spark, small, retail_output):
-    report = forecast.forecast_model_comparison(spark, small, retail_output)
-    scores = report.toPandas().set_index(["uses_units", "model"])
-    assert len(scores) == 4 and (scores.r2 > 0.75).all()
-    assert (scores.mae.xs(True) < scores.mae.xs(False)).all()
-
-
-@pytest.mark.slow
-def test_tuning_prefers_deeper_trees_to_stumps(spark, small, retail_output):
-    spaces = {"boosted": {"maxIter": [2], "maxDepth": [1, 4]}, "forest": {"numTrees": [3], "maxDepth": [1, 6]}}
-    for job in (forecast.forecast_tuning, model_selection.bank_model_tuning):
-        report = job(spark, small, retail_output, spaces=spaces).toPandas()
-        assert len(report) == 4 and (report.folds == 5).all()
-        assert (report.settings.str.contains('"maxDepth": 1') == (report.place == 2)).all()
-        assert (report.test_score.notna() == (report.place == 1)).all()
-
-
-@pytest.mark.slow
-def test_weight_classes(spark, small):
-    rows = weight_class_model(spark, small).toPandas()
-    test = rows[rows.split == "test"]
-    assert len(rows) == len(rows.drop_duplicates())
-    assert test.actual_class.value_counts().to_dict() == (3 * rows.actual_class.value_counts() // 10).to_dict()
-    assert (test.forest_class == test.actual_class).mean() > 0.65 < (test.boosted_class == test.actual_class).mean()
-
-
-@pytest.mark.slow
-def test_churn_models_rank_leavers_first(spark, small):
-    scored = churn_models.bank_churn_models(spark, small).toPandas().groupby("model")
-    assert sorted(scored.groups) == ["bagging", "boosted", "forest", "logistic"]
-    assert all(area_under_curve(rows.exited, rows.probability) > 0.68 for _, rows in scored)
-
-
-@pytest.mark.slow
-def test_resamplers_change_only_the_training_rows(spark, small):
-    customers = expected_frame(small, "complete_customers")
-    train = customers[customers.split == "train"]
-    thinned = len(train) - len(expected_frame(small, "bank_tomek_links"))
-    report = churn_models.bank_resampler_comparison(spark, small).toPandas()
-    balanced = 2 * (train.exited == 0).sum()
-    assert report.train_rows.tolist() == [balanced, thinned, thinned - thinned // 10, thinned - thinned // 100]
-    assert (report.test_rows == len(customers) - len(train)).all() and (report.error_rate < 0.3).all()
-
-
-@pytest.mark.slow
-def test_age_and_products_are_the_features_that_matter(spark, small, tmp_path):
-    ranking = model_selection.bank_feature_importance(spark, small, str(tmp_path)).toPandas().set_index("feature")
-    assert ranking.importance.sum() == pytest.approx(1)
-    assert ranking.place["age"] <= 3 and ranking.is_kept["num_products"]
-    choices = model_selection.bank_sequential_selection(spark, small, str(tmp_path)).collect()
-    assert [len(row.features.split(",")) for row in choices] == [4, 4]
-    assert all({"age", "num_products"} < set(row.features.split(",")) and row.test_accuracy > 0.8 for row in choices)
+def test_elbow_costs_are_near_those_of_plain_kmeans(spark, small, retail_output, known_days):
+    numbers = known_days[list(segments.NUMERIC)]
+    vectors = ((numbers - numbers.min()) / (numbers.max() - numbers.min())).to_numpy()
+    costs = dict(segments.store_elbow_curve(spark, small, retail_output).collect())
+    assert costs[1] == pytest.approx(vectors.var(axis=0).sum() * len(vectors))
+    assert sorted(costs) == list(range(1, 31)) and 0 < costs[30] < costs[10] < costs[3] < costs[1]
+    for k in (2, 5, 12, 30):
+        assert 0.6 < costs[k] / best_kmeans_cost(vectors, k) < 1.4

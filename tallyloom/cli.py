@@ -92,7 +92,7 @@ def _retail(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    arrivals = Arrivals(options.landing, options.files_per_batch, options.poll)
+    arrivals = Arrivals(options.landing, options.files_per_batch, options.poll, options.state_partitions)
     STREAMS[options.stream](spark, arrivals, options.output).awaitTermination()
 
 
@@ -135,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "Process the Parquet files that arrive in a folder.", "landing", "output")
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--state-partitions", type=int)
     stream.add_argument("--poll", metavar="INTERVAL", help="keep looking for files this often, as in '1 minute'")
     return parser
 

@@ -14,6 +14,7 @@ from tallyloom.functions.numbers import ratio
 from tallyloom.runtime import fits_broadcast, materialize, measured, shuffle_partitions
 
 SALT = "_salt"
+ROW_INDEX = "_row_index"
 # The frequent-items sketch keeps at most this many keys, which bounds the list of hot keys in a plan.
 MAX_HOT_KEYS = 2000
 # A key is hot from half the rows of an average partition on, and is cut into pieces of an eighth of one.
@@ -59,8 +60,15 @@ class HotKeys:
         return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
 
 
+def tell_copies_apart(parquet_table: DataFrame) -> DataFrame:
+    """Add each row's position in its file, so that a salt also separates the copies within one input partition."""
+    return parquet_table.withColumn(ROW_INDEX, F.col("_metadata.row_index"))
+
+
 def _salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
-    if fits_broadcast(right) or not hot.pieces:
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(on), how)
+    if not hot.pieces:
         return left.join(right, list(on), how)
     return hot.spread(left).join(hot.copy(right), [*on, SALT], how)
 

@@ -9,7 +9,7 @@ from tallyloom.functions.columns import any_of, column, columns, named, nan_as_n
 from tallyloom.functions.numbers import ratio, total
 from tallyloom.functions.text import is_untidy
 from tallyloom.operators.cleaning import columns_of_kind, is_complete, kind_of, nan_to_null
-from tallyloom.operators.joins import Dimension, HotKeys, attach_row, enrich
+from tallyloom.operators.joins import ROW_INDEX, Dimension, HotKeys, attach_row, enrich
 from tallyloom.operators.quantiles import fences, quantiles
 from tallyloom.operators.reshape import melt, pivot_wide, union_all
 
@@ -151,7 +151,7 @@ def join_audit(facts: DataFrame, dimensions: Sequence[Dimension], hot: HotKeys |
     explode. A column that a later step joins on must be determined by the keys of the step that brings it.
     """
     keys = dict.fromkeys(key for dimension in dimensions for key in dimension.keys)
-    facts = facts.select(*columns(key for key in keys if key in facts.columns))
+    facts = facts.select(*columns(key for key in [*keys, ROW_INDEX] if key in facts.columns))
     lacking = [key for key in keys if key not in facts.columns]
     rows, counted, figures = F.lit(1), [], {}
     for dimension in dimensions:

@@ -6,13 +6,13 @@ sorted in blocks, and only the few blocks that hold a wanted rank are looked int
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnLike, column, columns
 from tallyloom.functions.numbers import ratio, total
 from tallyloom.operators.joins import skew_join
-from tallyloom.operators.ranking import BLOCK, SLOT, block_offsets, sorted_blocks
+from tallyloom.operators.ranking import BLOCK, block_offsets, sorted_blocks, sum_within_blocks
 from tallyloom.operators.reshape import melt
 from tallyloom.runtime import materialize, measured
 
@@ -41,11 +41,10 @@ def _read_quantiles(distribution: DataFrame, probabilities: Mapping[str, float])
     wanted = block_offsets(distribution, ["series"], {"rows": "rows"}).where(
         F.exists(ranks, lambda rank: (first <= rank) & (rank < first + F.col("_inside.rows")))
     )
-    through = first + F.sum("rows").over(Window.partitionBy(BLOCK).orderBy(SLOT))
-    ranked = distribution.join(measured(wanted), BLOCK).withColumn("through", through)
+    ranked = sum_within_blocks(distribution.join(measured(wanted), BLOCK), {"through": "rows"})
 
     def value_at(rank: Column) -> Column:
-        return F.min(F.when(rank < F.col("through"), F.col("value")))
+        return F.min(F.when(rank < first + F.col("through"), F.col("value")))
 
     def interpolated(position: Column) -> Column:
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnLike, column, columns, named
 from tallyloom.functions.draws import DEFAULT_SEED, digest
-from tallyloom.runtime import materialize, measured
+from tallyloom.runtime import materialize, measured, shuffle_partitions
 
 BLOCK = "_block"
 SLOT = "_slot"
@@ -90,7 +90,19 @@ def block_offsets(blocks: DataFrame, by: Sequence[str], amounts: Mapping[str, Co
         return F.struct(*named({n: F.coalesce(F.sum(F.col("_inside")[n]).over(frame), F.lit(0)) for n in amounts}))
 
     offsets = sums.withColumns({"_before": summed_through(-1), "_group": summed_through(Window.unboundedFollowing)})
-    return measured(offsets)
+    # Without groups there is one row per shuffle partition at most.
+    return measured(offsets) if by else F.broadcast(offsets)
+
+
+def sum_within_blocks(blocks: DataFrame, amounts: Mapping[str, ColumnLike]) -> DataFrame:
+    """Add each amount summed from the start of its block through the row.
+
+    Blocks go back to the partitions that they came from; hashing them would pile several into one task.
+    """
+    parted = blocks.withColumn("_part", F.col(BLOCK)["_part"])
+    so_far = Window.partitionBy("_part", BLOCK).orderBy(SLOT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {name: F.coalesce(F.sum(column(amount)).over(so_far), F.lit(0)) for name, amount in amounts.items()}
+    return parted.repartitionById(shuffle_partitions(blocks.sparkSession), "_part").withColumns(sums).drop("_part")
 
 
 def with_position(df: DataFrame, order: Order, name: str, by: Sequence[str] = (), size: str | None = None) -> DataFrame:
@@ -105,12 +117,12 @@ def with_position(df: DataFrame, order: Order, name: str, by: Sequence[str] = ()
 def running_totals(df: DataFrame, order: Order, amounts: Mapping[str, ColumnLike], by: Sequence[str] = ()) -> DataFrame:
     """Add ``NAME_so_far``, an amount summed up to and including the row, and ``NAME_in_all``, its sum in the group."""
     blocks = sorted_blocks(df, order, by)
-    so_far = Window.partitionBy(BLOCK).orderBy(SLOT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = sum_within_blocks(blocks, {f"{name}_so_far": amount for name, amount in amounts.items()})
     added = {}
-    for name, amount in amounts.items():
-        added[f"{name}_so_far"] = F.col("_before")[name] + F.coalesce(F.sum(column(amount)).over(so_far), F.lit(0))
+    for name in amounts:
+        added[f"{name}_so_far"] = F.col("_before")[name] + column(f"{name}_so_far")
         added[f"{name}_in_all"] = F.col("_group")[name]
-    return blocks.join(block_offsets(blocks, by, amounts), BLOCK).select(*columns(df.columns), *named(added))
+    return summed.join(block_offsets(blocks, by, amounts), BLOCK).select(*columns(df.columns), *named(added))
 
 
 def rank_join(

@@ -8,24 +8,23 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import days_between, whole_years
 from tallyloom.functions.numbers import round_to
 from tallyloom.functions.text import concat_label
-from tallyloom.operators.joins import attach_totals, skew_join
+from tallyloom.operators.joins import attach_totals, skew_join, tell_copies_apart
 from tallyloom.operators.ranking import Desc, top_k_rows
 from tallyloom.plans.health.warehouse import health_table, open_health_records
 from tallyloom.runtime import checkpoint
 from tallyloom.sources.tables import read_raw
-from tallyloom.sources.warehouse import Warehouse
 
 # An episode is chronic from two whole years on.
 CHRONIC_DAYS = 731
 
 
-def episodes(warehouse: Warehouse, death_overrides_stop: bool = True) -> DataFrame:
+def episodes(conditions: DataFrame, patients: DataFrame, death_overrides_stop: bool = True) -> DataFrame:
     """The episodes of known patients that have a length, in ``days``.
 
     Death ends an open episode. With ``death_overrides_stop`` it also replaces the recorded stop of a closed one.
     """
-    patients = health_table(warehouse, "patients").select("patient_id", "death_date", "first_name", "last_name")
-    known = skew_join(health_table(warehouse, "patient_conditions"), patients, ["patient_id"])
+    people = patients.select("patient_id", "death_date", "first_name", "last_name")
+    known = skew_join(conditions, people, ["patient_id"])
     end = F.coalesce("death_date", "stop_date") if death_overrides_stop else F.coalesce("stop_date", "death_date")
     return known.withColumn("days", days_between("start_date", end)).where(F.col("days").isNotNull())
 
@@ -49,7 +48,9 @@ def duration_report(episode_rows: DataFrame, by: Sequence[str], chronic_days: in
 
 
 def _read_episodes(spark: SparkSession, data_dir: str, death_overrides_stop: bool = True) -> DataFrame:
-    return episodes(open_health_records(spark, data_dir, ["patients", "patient_conditions"]), death_overrides_stop)
+    records = open_health_records(spark, data_dir, ["patients", "patient_conditions"])
+    conditions = tell_copies_apart(health_table(records, "patient_conditions"))
+    return episodes(conditions, health_table(records, "patients"), death_overrides_stop)
 
 
 def condition_top_codes(spark: SparkSession, data_dir: str) -> DataFrame:

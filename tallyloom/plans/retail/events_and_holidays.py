@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import percent
 from tallyloom.operators.aggregates import per_entity_ratio, uplift, with_shares
 from tallyloom.operators.cleaning import drop_missing, tidy_text
-from tallyloom.operators.joins import skew_join
+from tallyloom.operators.joins import skew_join, tell_copies_apart
 from tallyloom.operators.ranking import Desc, top_k_rows
 from tallyloom.operators.reshape import melt
 from tallyloom.plans.retail.mart import NO_HOLIDAY, STORE_DAY_KEY, read_mart
@@ -68,8 +68,9 @@ def retail_holiday_opening(spark: SparkSession, data_dir: str) -> DataFrame:
     holidays = materialize(clean_holidays(sheets.holidays, sheets.sales))
     # Few dates are anyone's holiday, so most sales rows are dropped before they are tidied or shuffled.
     dates = measured(holidays.select(F.col("holiday_date").alias("sale_date")).distinct())
-    sales = skew_join(drop_missing(sheets.sales), dates, ["sale_date"], "left_semi").select(*SECTION_KEY, "sale_date")
-    known = tidy_text(sales).distinct().join(clean_stores(sheets.stores), list(SECTION_KEY))
+    sales = drop_missing(sheets.sales).select(*SECTION_KEY, "sale_date")
+    on_holidays = skew_join(tell_copies_apart(sales), dates, ["sale_date"], "left_semi").select(*sales.columns)
+    known = tidy_text(on_holidays).distinct().join(clean_stores(sheets.stores), list(SECTION_KEY))
     trading_days = known.select(*STORE_DAY_KEY).toDF(*HOLIDAY_KEY).distinct()
     marked = holidays.join(trading_days.withColumn("did_trade", F.lit(True)), list(HOLIDAY_KEY), "left")
     stores = marked.groupBy("store_id", "store").agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import Dimension, HotKeys, enrich
+from tallyloom.operators.joins import Dimension, HotKeys, enrich, tell_copies_apart
 from tallyloom.operators.quality import duplicate_summary, join_audit, null_counts, require_none
 from tallyloom.operators.reshape import union_labelled
 from tallyloom.plans.retail.sheets import (
@@ -113,4 +113,4 @@ def retail_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         Dimension("events", sheets.events.withColumnRenamed("start_date", "sale_date"), STORE_DAY_KEY),
         Dimension("holidays", sheets.holidays.withColumnRenamed("holiday_date", "sale_date"), STORE_DAY_KEY),
     ]
-    return join_audit(sheets.sales, dimensions, HotKeys(sheets.sales.select("store")))
+    return join_audit(tell_copies_apart(sheets.sales), dimensions, HotKeys(sheets.sales.select("store")))

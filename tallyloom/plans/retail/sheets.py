@@ -147,7 +147,7 @@ def clean_holidays(
         rules.append((description == name, "holiday_date", map_strict(F.year(day), by_year)))
     named_by_date = F.coalesce(map_strict(day.cast("string"), corrections.names), description)
     dated = update_where(tidy_text(holidays), rules).withColumn("description", named_by_date)
-    spelt = dated.withColumn("description", recode(description, corrections.spellings))
+    spelt = dated.withColumn("description", recode(description, corrections.spellings)).distinct()
 
     decisive_sales = sales.where(_falls_on("sale_date", corrections.decided_by_sales))
     traded = tidy_text(decisive_sales.select("store", F.col("sale_date").alias("holiday_date"))).distinct()

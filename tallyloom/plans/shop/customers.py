@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import percent, ratio, total
 from tallyloom.operators.aggregates import ratio_of_sums, with_shares
 from tallyloom.operators.cleaning import drop_missing
-from tallyloom.operators.joins import attach_totals, skew_join
+from tallyloom.operators.joins import attach_totals, skew_join, tell_copies_apart
 from tallyloom.plans.shop.ledger import read_ledger
 from tallyloom.runtime import checkpoint, materialize
 from tallyloom.sources.tables import read_raw
@@ -39,7 +39,8 @@ def purchase_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count purchases by the buyer's age, taken from the customer list, and give the mean age per purchase."""
     purchases = read_ledger(spark, data_dir).where("qty > 0").select("transaction_id", "customer_id")
     customers = drop_missing(read_raw(spark, data_dir, "bank_customers").select("customer_id", "age"))
-    buyers = skew_join(purchases, customers, ["customer_id"]).groupBy("transaction_id").agg(F.min("age").alias("age"))
+    known = skew_join(tell_copies_apart(purchases), customers, ["customer_id"])
+    buyers = known.groupBy("transaction_id").agg(F.min("age").alias("age"))
     ages = checkpoint(buyers.groupBy("age").agg(F.count("*").alias("transaction_count")))
     mean_age = ratio_of_sums(F.col("age") * F.col("transaction_count"), "transaction_count")
     shares = with_shares(ages, {"share_pct": "transaction_count"})

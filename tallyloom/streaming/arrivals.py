@@ -1,5 +1,8 @@
 """Reading a landing folder as a stream, and starting stateful queries on it."""
 
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +19,38 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_SETTINGS_LOCK = threading.Lock()
+
+
+@contextmanager
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings just long enough for a starting query to take its copy of them."""
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
 
 @dataclass(frozen=True)
 class Arrivals:
     """A folder in which Parquet files land.
 
     Without a ``poll_interval`` such as ``'1 minute'``, a query handles the files that are there and then stops.
+    ``state_partitions`` replaces the session's shuffle partitions; a query keeps the number that it first started with.
     """
 
     folder: str
     files_per_batch: int | None = None
     poll_interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, with the declared schema of a raw table."""
@@ -38,11 +62,8 @@ class Arrivals:
     def start(self, spark: SparkSession, writer: DataStreamWriter, output: str) -> StreamingQuery:
         """Start a query that keeps its progress and state under ``output``, and resumes from there."""
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
-        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
-        try:
+        settings = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _session_settings(spark, settings):
             return writer.trigger(**trigger).option("checkpointLocation", f"{output}/progress").start()
-        finally:
-            for key in unset:
-                spark.conf.unset(key)

@@ -196,6 +196,17 @@ def test_settings_that_share_a_boosting_run_score_as_if_fitted_alone(points, ran
     assert tuning.Search(settings, alone, "mse", higher_is_better=False).best["maxIter"] == 3
 
 
+def test_settings_that_share_a_forest_score_as_if_fitted_alone(points, random):
+    cloud = random.random((200, 2))
+    rows = splits.random_folds(points(cloud, 100 * cloud.prod(axis=1)), ["id"], 2)
+    folds = tuning.prepare_folds(rows, tuning.numbered_sides(2), ["id"], "label", 2)
+    without_chance = {"bootstrap": (False,), "featureSubsetStrategy": ("all",)}
+    settings = tuning.draw_settings({"numTrees": (2, 3), "maxDepth": (1, 3), **without_chance}, 3)
+    mse = metrics.regression_scores("label", "prediction")["mse"]
+    alone = tuning.cross_validate([forest_regressor(**setting) for setting in settings], folds, [mse])[:, :, 0]
+    assert tuning.forest_errors(forest_regressor, settings, folds) == pytest.approx(alone)
+
+
 @pytest.mark.parametrize("build", [lambda: forest_regressor(numTrees=5), lambda: boosted_regressor(maxIter=3)])
 def test_recursive_forecast_equals_a_loop_over_the_model(table, random, build):
     schema, lags = "shop string, step int, lag_1 double, lag_2 double", {"lag_1": 1, "lag_2": 2}

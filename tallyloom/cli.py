@@ -3,10 +3,10 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.quality import DataQualityError
 from tallyloom.plans.catalogue import jobs
@@ -40,18 +40,30 @@ def _json_file(path: str) -> dict[str, str]:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
+def _options_of(job: Callable) -> list[str]:
+    return list(inspect.signature(job).parameters)[2:]
+
+
+def _keep(store: TableStore, name: str, result: DataFrame) -> str:
+    """Store a job's result under the job's name, unless it is a table that the job has stored itself."""
+    table = store.name_of(result) or name
+    store.publish({table: result})
+    return table
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    job, store, arguments = jobs()[options.job], TableStore(spark, options.output), dict(options.set)
-    if "output" in inspect.signature(job).parameters:
-        arguments["output"] = options.output
-    try:
-        call = inspect.signature(job).bind(spark, options.data, **arguments)
-    except TypeError as error:
-        raise SystemExit(f"{options.job} {error}") from error
-    store.bind([raw_path(options.data, table) for table in RAW_SCHEMAS], dict(options.set))
-    result = store.read_or_write(options.job, lambda: job(*call.args, **call.kwargs))
-    result.show(truncate=False)
-    print(store.export_csv(f"{options.job}_csv", result) if options.csv else store.path(options.job))
+    chosen, settings = {name: jobs()[name] for name in options.jobs}, dict(options.set)
+    unknown = set(settings).difference(*map(_options_of, chosen.values()))
+    if unknown:
+        raise SystemExit(f"None of these jobs has the option {', '.join(sorted(unknown))}.")
+    store = TableStore(spark, options.output)
+    store.bind([raw_path(options.data, table) for table in RAW_SCHEMAS], settings)
+    settings["output"] = options.output
+    for name, job in chosen.items():
+        arguments = {option: settings[option] for option in _options_of(job) if option in settings}
+        table = name if store.has(name) else _keep(store, name, job(spark, options.data, **arguments))
+        store.read(table).show(truncate=False)
+        print(store.export_csv(f"{name}_csv", store.read(table)) if options.csv else store.path(table))
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -109,8 +121,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", None, "List the jobs.")
 
-    run = command("run", _run, "Run a job on a folder of raw tables and store its result.", "data", "output")
-    run.add_argument("job", choices=jobs(), metavar="JOB")
+    run = command("run", _run, "Run jobs on a folder of raw tables and store their results.", "data", "output")
+    run.add_argument("jobs", nargs="+", choices=jobs(), metavar="JOB")
     run.add_argument("--set", type=_job_option, action="append", default=[], metavar="NAME=VALUE", help="a job option")
     run.add_argument("--csv", action="store_true", help="also export the result as CSV")
 
@@ -142,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _list_jobs() -> None:
     for name, job in jobs().items():
-        options = [option for option in list(inspect.signature(job).parameters)[2:] if option != "output"]
+        options = [option for option in _options_of(job) if option != "output"]
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}", *(f"[{option}]" for option in options))
 
 

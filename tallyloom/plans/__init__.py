@@ -1,5 +1,6 @@
 """Ready-made analyses, one package per line of business.
 
-A job is a function of a session and the folder of raw tables that returns its main result. Jobs that also write
-tables and reports take an ``output`` folder; without one they write to a new folder in the cluster's shared folder.
+A job is a function of a session and the folder of raw tables that returns its main result. Most also take an ``output``
+folder. There they store their tables and side reports, and find the clean tables and models of earlier jobs. Without
+one they start from the raw tables, and what they store goes to a new folder in the cluster's shared folder.
 """

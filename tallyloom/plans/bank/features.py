@@ -11,6 +11,7 @@ from tallyloom.operators.cleaning import drop_missing
 from tallyloom.sources.store import TableStore
 from tallyloom.sources.tables import read_raw
 
+VECTORS_TABLE, ENCODING_TABLE = "feature_vectors", "feature_encoding"
 KEY = "customer_id"
 LABEL = "exited"
 # Ids and names say nothing about churn, and ``complain`` is left out because it all but states the label.
@@ -32,11 +33,14 @@ class ChurnData:
 
     @classmethod
     def prepare(cls, store: TableStore, data_dir: str) -> "ChurnData":
-        """Hold out 30% of the customers, fit the encoding on the others and store everyone's vector."""
+        """Hold out 30% of the customers, fit the encoding on the others and store it with everyone's vector."""
+        if store.has(VECTORS_TABLE) and store.has(ENCODING_TABLE):
+            return cls(store.read(VECTORS_TABLE), FeatureEncoder.from_table(store.read(ENCODING_TABLE)))
         customers = random_split(read_complete_customers(store.spark, data_dir), [KEY], test_share=0.3)
         encoder = FeatureEncoder.fit(training_rows(customers), NUMERIC, CATEGORICAL)
         vectors = encoder.transform(customers).select(KEY, SPLIT, LABEL, FEATURES)
-        return cls(store.read_or_write("feature_vectors", lambda: vectors), encoder)
+        stored = store.publish({VECTORS_TABLE: vectors, ENCODING_TABLE: encoder.to_table(store.spark)})
+        return cls(stored[VECTORS_TABLE], encoder)
 
     @property
     def width(self) -> int:
@@ -56,9 +60,7 @@ class ChurnData:
 
 def bank_feature_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List every customer's scaled and encoded features. Also stores them as vectors, and the fitted encoding."""
-    store = TableStore(spark, output)
-    data = ChurnData.prepare(store, data_dir)
-    store.publish({"feature_encoding": data.encoder.to_table(spark)})
+    data = ChurnData.prepare(TableStore(spark, output), data_dir)
     cells = data.vectors.select("*", F.posexplode(FEATURES).alias("position", "feature_value"))
     feature = F.get(F.lit(data.encoder.names), F.col("position")).alias("feature")
     return cells.select(KEY, feature, SPLIT, LABEL, "feature_value")

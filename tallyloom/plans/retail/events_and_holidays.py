@@ -9,7 +9,7 @@ from tallyloom.operators.cleaning import drop_missing, tidy_text
 from tallyloom.operators.joins import skew_join, tell_copies_apart
 from tallyloom.operators.ranking import Desc, top_k_rows
 from tallyloom.operators.reshape import melt
-from tallyloom.plans.retail.mart import NO_HOLIDAY, STORE_DAY_KEY, read_mart
+from tallyloom.plans.retail.mart import NO_HOLIDAY, STORE_DAY_KEY
 from tallyloom.plans.retail.sheets import (
     AREAS,
     HOLIDAY_KEY,
@@ -21,6 +21,7 @@ from tallyloom.plans.retail.sheets import (
     clean_holidays,
     clean_stores,
 )
+from tallyloom.plans.retail.tables import RetailTables
 from tallyloom.runtime import checkpoint, materialize, measured
 
 
@@ -30,32 +31,36 @@ def _event_comparisons() -> dict[str, tuple[Column, Column]]:
     return {"event": (events > 0, events == 0), "event_intensity": (events >= 5, events.between(1, 2))}
 
 
-def retail_calendar_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_calendar_effects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Measure by how much events and holidays lift the units that a store sells in a day."""
     status, fixed = F.col("holiday_status"), F.col("holiday_fixed")
     comparisons = _event_comparisons() | {
         "open_holiday": (status == OPEN, status == NO_HOLIDAY),
         "fixed_holiday": ((status == OPEN) & (fixed == YES), (status == OPEN) & (fixed == NO)),
     }
-    return uplift(read_mart(spark, data_dir), "units", comparisons)
+    mart = RetailTables(spark, data_dir, output).mart()
+    return uplift(mart, "units", comparisons)
 
 
-def store_event_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_event_effects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Measure the lift from events within each store, so that large stores holding more events cannot fake one."""
-    return uplift(read_mart(spark, data_dir), "units", _event_comparisons(), by=["store"])
+    mart = RetailTables(spark, data_dir, output).mart()
+    return uplift(mart, "units", _event_comparisons(), by=["store"])
 
 
-def retail_busiest_event_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_busiest_event_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the fifteen trading days on which a store had the most events going on, with the units it sold."""
-    eventful = read_mart(spark, data_dir).where("event_count > 0").groupBy("store", "sale_date")
+    mart = RetailTables(spark, data_dir, output).mart()
+    eventful = mart.where("event_count > 0").groupBy("store", "sale_date")
     days = eventful.agg(F.max("event_count").alias("event_count"), F.sum("units").alias("units"))
     return top_k_rows(days, [Desc("event_count"), "store", "sale_date"], 15).select("place", *days.columns)
 
 
-def retail_area_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_area_calendar(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count events on trading days, and holidays traded, by region and by city: in all, per store and as shares."""
     counts = {"events": F.sum("event_count"), "holidays": F.count_if(F.col("holiday") != NO_HOLIDAY)}
-    known = drop_missing(read_mart(spark, data_dir), ["store_id"]).groupBy("store", *AREAS.values())
+    mart = RetailTables(spark, data_dir, output).mart()
+    known = drop_missing(mart, ["store_id"]).groupBy("store", *AREAS.values())
     stores = known.agg(*[count.alias(name) for name, count in counts.items()])
     located = melt(stores, ["store", *counts], AREAS, "area_kind", "area")
     areas = checkpoint(per_entity_ratio(located, ["area_kind", "area"], list(counts), "store", "store_count"))

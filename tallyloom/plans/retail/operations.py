@@ -9,7 +9,8 @@ from tallyloom.functions.numbers import percent
 from tallyloom.operators.aggregates import correlations, ratio_of_sums
 from tallyloom.operators.ranking import Desc, rank_join, top_and_bottom, with_position
 from tallyloom.operators.reshape import melt
-from tallyloom.plans.retail.sheets import STORE_MEASURES, read_matched_sales, read_section_totals
+from tallyloom.plans.retail.sheets import STORE_MEASURES
+from tallyloom.plans.retail.tables import RetailTables
 from tallyloom.runtime import checkpoint
 
 # Each outcome, with the columns that might explain it.
@@ -19,10 +20,11 @@ INFLUENCES = {
 }
 
 
-def retail_staffing_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_staffing_gap(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare each store's staff with what its revenue rank would entitle it to; a negative gap is understaffing."""
     figures = [ratio_of_sums("revenue", "days").alias("mean_revenue"), F.max("staff").alias("staff")]
-    stores = checkpoint(read_section_totals(spark, data_dir, ["revenue"]).groupBy("store").agg(*figures))
+    sections = RetailTables(spark, data_dir, output).section_totals(["revenue"])
+    stores = checkpoint(sections.groupBy("store").agg(*figures))
     teams = stores.select(F.col("staff").alias("expected_staff"), F.col("store").alias("team"))
     paired = rank_join(stores, teams, [Desc("mean_revenue"), "store"], [Desc("expected_staff"), "team"])
     gap = F.col("staff").cast("bigint") - F.col("expected_staff")
@@ -46,44 +48,49 @@ def _operations(sections: DataFrame, by: str) -> DataFrame:
     )
 
 
-def retail_store_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_store_operations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report staff, product range, checkout mix and productivity per region, counting each trading store once."""
-    return _operations(read_section_totals(spark, data_dir), "region_name")
+    sections = RetailTables(spark, data_dir, output).section_totals()
+    return _operations(sections, "region_name")
 
 
-def city_store_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_store_operations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report staff, product range, checkout mix and productivity per city, counting each trading store once."""
-    return _operations(read_section_totals(spark, data_dir), "city")
+    sections = RetailTables(spark, data_dir, output).section_totals()
+    return _operations(sections, "city")
 
 
-def retail_yearly_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_yearly_operations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report staff, product range, checkout mix and productivity of the stores that traded in each year."""
-    return _operations(read_section_totals(spark, data_dir, by={"sale_year": F.year("sale_date")}), "sale_year")
+    sections = RetailTables(spark, data_dir, output).section_totals(by={"sale_year": F.year("sale_date")})
+    return _operations(sections, "sale_year")
 
 
-def store_checkout_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_checkout_mix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rank all stores by their share of self-checkouts; those with none, or without any checkout, come last."""
     share = percent("self_checkouts", F.col("tills").cast("bigint") + F.col("self_checkouts"))
-    stores = _each_store_once(read_section_totals(spark, data_dir))
+    sections = RetailTables(spark, data_dir, output).section_totals()
+    stores = _each_store_once(sections)
     mix = stores.select("store", "tills", "self_checkouts", share.alias("self_checkout_pct"))
     return with_position(mix, [Desc("self_checkout_pct"), "store"], "place")
 
 
-def retail_attribute_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_attribute_leaderboards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the ten stores with the most and the least productivity, staff, products, tills and self-checkouts.
 
     A productivity of zero means that it was not recorded, so that ranking also comes without such stores.
     """
     measures = {name: name for name in STORE_MEASURES} | {"recorded_productivity": F.nullifzero("productivity")}
-    stores = _each_store_once(read_section_totals(spark, data_dir))
+    sections = RetailTables(spark, data_dir, output).section_totals()
+    stores = _each_store_once(sections)
     values = melt(stores, ["store"], measures, value="measure_value").dropna()
     boards = top_and_bottom(values, ["measure"], "measure_value", ["store"], 10)
     return boards.select("measure", "side", "place", "store", "measure_value")
 
 
-def retail_schedule_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_schedule_performance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare the average trading day between opening schedules."""
-    sections = read_section_totals(spark, data_dir, ["revenue", "units"])
+    sections = RetailTables(spark, data_dir, output).section_totals(["revenue", "units"])
     return sections.groupBy("schedule", "open_hours").agg(
         F.count_distinct("store").alias("store_count"),
         F.sum("days").alias("day_count"),
@@ -93,8 +100,9 @@ def retail_schedule_performance(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def retail_driver_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_driver_correlations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Correlate productivity with staff and checkouts, and units sold with revenue, range and repricing."""
     pairs = [(outcome, influence) for outcome, influences in INFLUENCES.items() for influence in influences]
-    table = correlations(read_matched_sales(spark, data_dir), pairs)
+    sales = RetailTables(spark, data_dir, output).matched_sales()
+    table = correlations(sales, pairs)
     return table.withColumnsRenamed({"first_column": "outcome", "second_column": "driver"})

@@ -20,7 +20,8 @@ from tallyloom.operators.ranking import (
     with_position,
 )
 from tallyloom.operators.reshape import melt, stack, union_labelled
-from tallyloom.plans.retail.sheets import AREAS, daily_revenue, read_sales, read_section_totals
+from tallyloom.plans.retail.sheets import AREAS, daily_revenue
+from tallyloom.plans.retail.tables import RetailTables
 from tallyloom.runtime import checkpoint, materialize
 
 TOTALS = ("revenue", "units")
@@ -28,26 +29,26 @@ TOTALS = ("revenue", "units")
 PEAK_MONTH = 12
 
 
-def _annual_performance(spark: SparkSession, data_dir: str, by: list[str]) -> DataFrame:
-    sections = read_section_totals(spark, data_dir, TOTALS, {"sale_year": F.year("sale_date")})
+def _annual_performance(tables: RetailTables, by: list[str]) -> DataFrame:
+    sections = tables.section_totals(TOTALS, {"sale_year": F.year("sale_date")})
     years = per_entity_ratio(sections, [*by, "sale_year"], TOTALS, "store", "active_stores")
     growth = {"revenue_growth_pct": "revenue", "units_growth_pct": "units", "stores_growth_pct": "active_stores"}
     return pct_change(years, ["sale_year"], growth, by)
 
 
-def retail_annual_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_annual_performance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report each region's yearly revenue, units and active stores, per store and as growth on the year before."""
-    return _annual_performance(spark, data_dir, ["region_name"])
+    return _annual_performance(RetailTables(spark, data_dir, output), ["region_name"])
 
 
-def retail_chain_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_chain_years(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report the whole chain's yearly revenue, units and active stores, per store and as growth on the year before."""
-    return _annual_performance(spark, data_dir, [])
+    return _annual_performance(RetailTables(spark, data_dir, output), [])
 
 
-def city_annual_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_annual_performance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report each city's yearly revenue, units and active stores, per store and as growth on the year before."""
-    return _annual_performance(spark, data_dir, ["city"])
+    return _annual_performance(RetailTables(spark, data_dir, output), ["city"])
 
 
 def _month() -> dict[str, Column]:
@@ -61,14 +62,16 @@ def _monthly_trend(sales: DataFrame, by: list[str]) -> DataFrame:
     return months.select(*by, *_month(), *TOTALS, "active_stores", *earlier)
 
 
-def retail_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_monthly_trend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set each month's revenue and units beside those of the same month a year earlier."""
-    return _monthly_trend(read_sales(spark, data_dir).withColumns(_month()), [])
+    sales = RetailTables(spark, data_dir, output).sales()
+    return _monthly_trend(sales.withColumns(_month()), [])
 
 
-def city_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_monthly_trend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set each city's monthly revenue and units beside those of the same month a year earlier."""
-    return _monthly_trend(read_section_totals(spark, data_dir, TOTALS, _month()), ["city"])
+    sections = RetailTables(spark, data_dir, output).section_totals(TOTALS, _month())
+    return _monthly_trend(sections, ["city"])
 
 
 def _rounded_totals() -> list[Column]:
@@ -81,44 +84,46 @@ def _with_and_without_december(days: DataFrame) -> DataFrame:
     return stack(days, days.columns, "scope", scopes).where("counts").select("scope", *days.columns)
 
 
-def _store_totals(spark: SparkSession, data_dir: str, area: str) -> DataFrame:
-    totals = read_section_totals(spark, data_dir, TOTALS).groupBy(area, "store").agg(*_rounded_totals())
+def _store_totals(tables: RetailTables, area: str) -> DataFrame:
+    totals = tables.section_totals(TOTALS).groupBy(area, "store").agg(*_rounded_totals())
     return melt(totals, [area, "store"], TOTALS, value="total")
 
 
-def retail_store_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_store_leaderboards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the ten best and the ten worst stores by revenue and by units."""
-    totals = _store_totals(spark, data_dir, "region_name")
+    totals = _store_totals(RetailTables(spark, data_dir, output), "region_name")
     boards = top_and_bottom(totals, ["measure"], "total", ["store", "region_name"], 10)
     return boards.select("measure", "side", "place", "store", "region_name", "total")
 
 
-def city_store_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_store_rankings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List each city's five best and five worst stores by revenue and by units."""
-    boards = top_and_bottom(_store_totals(spark, data_dir, "city"), ["city", "measure"], "total", ["store"], 5)
+    totals = _store_totals(RetailTables(spark, data_dir, output), "city")
+    boards = top_and_bottom(totals, ["city", "measure"], "total", ["store"], 5)
     return boards.select("city", "measure", "side", "place", "store", "total")
 
 
-def retail_record_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_record_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find the day of every store's highest revenue, with and without December, and rank these records."""
-    days = daily_revenue(read_sales(spark, data_dir)).withColumn("revenue", round_to("revenue", 2))
+    sales = RetailTables(spark, data_dir, output).sales()
+    days = daily_revenue(sales).withColumn("revenue", round_to("revenue", 2))
     records = rows_at_group_max(_with_and_without_december(days), ["scope", "store"], "revenue")
     return with_position(records, [Desc("revenue"), "store", "sale_date"], "place", by=["scope"])
 
 
-def retail_area_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_area_shares(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split stores, revenue and units by region and by city."""
-    sections = read_section_totals(spark, data_dir, TOTALS)
+    sections = RetailTables(spark, data_dir, output).section_totals(TOTALS)
     located = melt(sections, ["store", *TOTALS], AREAS, "area_kind", "area")
     areas = per_entity_ratio(located, ["area_kind", "area"], TOTALS, "store", "store_count")
     areas = checkpoint(areas.select("area_kind", "area", "store_count", *TOTALS))
     return with_shares(areas, {f"{measure}_pct": measure for measure in TOTALS}, by=["area_kind"])
 
 
-def retail_extreme_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_extreme_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Show the ten highest and ten lowest single sales rows by revenue and by products repriced."""
     measures = ("revenue", "skus_up", "skus_down")
-    sales = materialize(read_sales(spark, data_dir).select("store", "sale_date", *measures))
+    sales = materialize(RetailTables(spark, data_dir, output).sales().select("store", "sale_date", *measures))
     order = [Desc("measure_value"), "store", "sale_date"]
 
     def both_ends(measure: str) -> DataFrame:
@@ -130,23 +135,25 @@ def retail_extreme_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return extremes.select("measure", "side", "place", "store", "sale_date", "measure_value")
 
 
-def retail_above_average_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_above_average_stores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the stores whose mean daily revenue is at least that of the average store."""
-    stores = daily_revenue(read_sales(spark, data_dir)).groupBy("store").agg(F.avg("revenue").alias("mean_revenue"))
+    sales = RetailTables(spark, data_dir, output).sales()
+    stores = daily_revenue(sales).groupBy("store").agg(F.avg("revenue").alias("mean_revenue"))
     return filter_vs_aggregate(checkpoint(stores), "mean_revenue", operator.ge, F.avg)
 
 
-def retail_peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_peak_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the whole chain's ten best days by revenue and by units, with and without December."""
-    days = read_sales(spark, data_dir).groupBy("sale_date").agg(*_rounded_totals())
+    sales = RetailTables(spark, data_dir, output).sales()
+    days = sales.groupBy("sale_date").agg(*_rounded_totals())
     totals = _with_and_without_december(melt(days, ["sale_date"], TOTALS, value="total"))
     peaks = top_k_per_group(totals, ["measure", "scope"], [Desc("total"), "sale_date"], 10)
     return peaks.select("measure", "scope", "place", "sale_date", "total")
 
 
-def city_peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_peak_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List each city's fifteen best days, best days outside December, and worst days."""
-    sections = read_section_totals(spark, data_dir, ["revenue"], {"sale_date": "sale_date"})
+    sections = RetailTables(spark, data_dir, output).section_totals(["revenue"], {"sale_date": "sale_date"})
     days = sections.groupBy("city", "sale_date").agg(round_to(F.sum("revenue"), 2).alias("revenue"))
     revenue, off_peak = F.col("revenue"), F.month("sale_date") != PEAK_MONTH
     merits = {"best": revenue, "best_no_december": F.when(off_peak, revenue), "worst": -revenue}
@@ -155,10 +162,11 @@ def city_peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return peaks.select("city", "ranking", "place", "sale_date", "revenue")
 
 
-def city_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_weekly_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Total each city's revenue and units per ISO week, and rank its weeks by revenue."""
     week = {part: date_part("sale_date", part) for part in ("iso_year", "iso_week")}
-    weeks = read_section_totals(spark, data_dir, TOTALS, week).groupBy("city", *week).agg(
+    sections = RetailTables(spark, data_dir, output).section_totals(TOTALS, week)
+    weeks = sections.groupBy("city", *week).agg(
         round_to(F.sum("revenue"), 2).alias("revenue"), F.sum("units").alias("units")
     )
     # A city has one row per calendar week, so this window is small whatever the size of the city.

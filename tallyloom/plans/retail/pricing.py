@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import percent
 from tallyloom.operators.aggregates import ratio_of_sums
 from tallyloom.operators.charts import histogram
-from tallyloom.plans.retail.sheets import read_sales, read_section_totals
+from tallyloom.plans.retail.tables import RetailTables
 
 # Each mean price change, with the count of the products that it is the mean of.
 CHANGES = {"price_rise": "skus_up", "price_fall": "skus_down"}
 
 
-def _price_movements(spark: SparkSession, data_dir: str, by: str) -> DataFrame:
-    sections = read_section_totals(spark, data_dir, [*CHANGES, *CHANGES.values()])
+def _price_movements(tables: RetailTables, by: str) -> DataFrame:
+    sections = tables.section_totals([*CHANGES, *CHANGES.values()])
     up, down, on_sale = F.sum("skus_up"), F.sum("skus_down"), F.sum(F.col("skus").cast("double") * F.col("days"))
     return sections.groupBy(by).agg(
         up.alias("skus_up"),
@@ -26,22 +26,24 @@ def _price_movements(spark: SparkSession, data_dir: str, by: str) -> DataFrame:
     )
 
 
-def retail_price_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_price_movements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report per region which share of the product range is repriced up or down on a day, and by how much."""
-    return _price_movements(spark, data_dir, "region_name")
+    return _price_movements(RetailTables(spark, data_dir, output), "region_name")
 
 
-def store_price_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_price_movements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report per store which share of the product range is repriced up or down on a day, and by how much."""
-    return _price_movements(spark, data_dir, "store")
+    return _price_movements(RetailTables(spark, data_dir, output), "store")
 
 
-def retail_price_change_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_price_change_histogram(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count repriced products in fifty bins of the day's mean price rise, and of its mean price fall."""
-    return histogram(read_sales(spark, data_dir), list(CHANGES), bins=50, weights=CHANGES, name="products")
+    sales = RetailTables(spark, data_dir, output).sales()
+    return histogram(sales, list(CHANGES), bins=50, weights=CHANGES, name="products")
 
 
-def retail_daily_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_daily_price_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count calendar days in twenty bins of the whole chain's mean price rise and fall, to spot campaign days."""
-    days = read_sales(spark, data_dir).groupBy("sale_date").agg(*[F.avg(change).alias(change) for change in CHANGES])
+    sales = RetailTables(spark, data_dir, output).sales()
+    days = sales.groupBy("sale_date").agg(*[F.avg(change).alias(change) for change in CHANGES])
     return histogram(days, list(CHANGES), bins=20, name="days")

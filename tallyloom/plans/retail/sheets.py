@@ -7,7 +7,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import ColumnLike, columns, named
 from tallyloom.functions.dates import opening_hours, schedule_label
 from tallyloom.functions.lookups import map_strict, recode
 from tallyloom.functions.numbers import percent
@@ -93,34 +92,11 @@ def clean_stores(stores: DataFrame) -> DataFrame:
     )
 
 
-def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned sales sheet. A day that was reported with different figures keeps each of its rows."""
-    return clean_sheet(read_raw(spark, data_dir, "store_days"))
-
-
 def hot_stores(raw_sales: DataFrame) -> HotKeys:
     """The store names with too many sales rows for one task, found from that one raw column without a shuffle."""
     return HotKeys(tidy_text(raw_sales.select("store")))
 
 
-def read_matched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned sales rows of known stores, with the store's attributes."""
-    sales, stores = (read_raw(spark, data_dir, table) for table in ("store_days", "stores"))
-    return skew_join(clean_sheet(sales), clean_stores(stores), SECTION_KEY, hot=hot_stores(sales))
-
-
-def read_section_totals(
-    spark: SparkSession, data_dir: str, measures: Sequence[str] = (), by: Mapping[str, ColumnLike] | None = None
-) -> DataFrame:
-    """Sums of sales measures and the number of ``days`` per known store section, with the store's attributes.
-
-    ``by`` splits them into calendar periods. Summing comes before the join, so a hot store enters it as a few rows.
-    """
-    sections = read_sales(spark, data_dir).groupBy(*columns(SECTION_KEY), *named(by or {}))
-    totals = sections.agg(F.count("*").alias("days"), *[F.sum(measure).alias(measure) for measure in measures])
-    return totals.join(clean_stores(read_raw(spark, data_dir, "stores")), list(SECTION_KEY))
-
-
 def daily_revenue(sales: DataFrame) -> DataFrame:
     """One row per store and day with its summed revenue."""
     return sales.groupBy("store", "sale_date").agg(F.sum("revenue").alias("revenue"))

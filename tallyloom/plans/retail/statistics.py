@@ -7,38 +7,46 @@ from tallyloom.operators.hypothesis import one_sample_test
 from tallyloom.operators.joins import rows_with_repeated_key
 from tallyloom.operators.quantiles import box_stats, describe
 from tallyloom.operators.reshape import transpose, union_all
-from tallyloom.plans.retail.sheets import SALES_MEASURES, STORE_MEASURES, daily_revenue, read_matched_sales, read_sales
+from tallyloom.plans.retail.sheets import SALES_MEASURES, STORE_MEASURES, daily_revenue
+from tallyloom.plans.retail.tables import RetailTables
 from tallyloom.sources.literals import literal_table
 
 DAILY_REVENUE_TARGET = 34_000
 
 
-def retail_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_describe(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Summarise the daily sales measures: one row per statistic and one column per measure."""
     without_values = literal_table(spark, [(measure, 0) for measure in SALES_MEASURES], "measure string, count bigint")
-    summary = union_all([describe(read_sales(spark, data_dir), SALES_MEASURES), without_values])
+    sales = RetailTables(spark, data_dir, output).sales()
+    summary = union_all([describe(sales, SALES_MEASURES), without_values])
     return transpose(summary, "measure", SALES_MEASURES, "statistic")
 
 
-def city_sales_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_sales_describe(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Summarise the revenue and the units of a store's day in each city."""
-    summary = describe(read_matched_sales(spark, data_dir), ["revenue", "units"], by=["city"])
+    sales = RetailTables(spark, data_dir, output).matched_sales()
+    summary = describe(sales, ["revenue", "units"], by=["city"])
     return summary.toDF("city", "measure", "day_count", "mean", "std", "lowest", "q1", "q2", "q3", "highest")
 
 
-def retail_repeated_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_repeated_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the sales rows of days that a store reported more than once with different figures."""
-    return rows_with_repeated_key(read_sales(spark, data_dir), ["store", "sale_date"])
+    sales = RetailTables(spark, data_dir, output).sales()
+    return rows_with_repeated_key(sales, ["store", "sale_date"])
 
 
-def retail_outlier_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_outlier_boxes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give the box plot of every sales and store measure, with its outliers counted by the interquartile rule."""
-    return box_stats(read_matched_sales(spark, data_dir), [*SALES_MEASURES, *STORE_MEASURES])
+    sales = RetailTables(spark, data_dir, output).matched_sales()
+    return box_stats(sales, [*SALES_MEASURES, *STORE_MEASURES])
 
 
-def store_revenue_target_test(spark: SparkSession, data_dir: str, target: float = DAILY_REVENUE_TARGET) -> DataFrame:
+def store_revenue_target_test(
+    spark: SparkSession, data_dir: str, output: str | None = None, target: float = DAILY_REVENUE_TARGET
+) -> DataFrame:
     """Test for every store whether its mean daily revenue is above the target."""
-    days = daily_revenue(read_sales(spark, data_dir))
+    sales = RetailTables(spark, data_dir, output).sales()
+    days = daily_revenue(sales)
     return one_sample_test(days, "revenue", target, ["store"], "greater").select(
         "store",
         F.col("count").alias("day_count"),

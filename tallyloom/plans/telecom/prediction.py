@@ -41,7 +41,7 @@ def stratified_holdout(spark: SparkSession, data_dir: str, output: str | None =
     holdout = store.read_or_write(
         "holdout", lambda: stratified_split(shuffle_rows(labelled, [KEY], "shuffle_no"), [KEY], "churn", test_share=0.3)
     )
-    store.publish({"class_shares": class_shares(holdout, "churn")})
+    store.publish({"holdout_class_shares": class_shares(holdout, "churn")})
     return holdout
 
 
@@ -56,7 +56,7 @@ def knn_churn_classifier(spark: SparkSession, data_dir: str, output: str | None
     """Predict churn for a held-out fifth of the subscribers by the vote of their five nearest others, and score it."""
     points = _read_split_points(spark, data_dir)
     votes = vote(_neighbours(held_out_rows(points), training_rows(points), k), [KEY, "churn"], "churn")
-    return publish_classification(TableStore(spark, output), votes, "churn")
+    return publish_classification(TableStore(spark, output), "knn", votes, "churn")
 
 
 def knn_accuracy_sweep(spark: SparkSession, data_dir: str, max_k: int = 12) -> DataFrame:
@@ -75,5 +75,5 @@ def churn_classification_report(spark: SparkSession, data_dir: str, output: str
     at_risk = (F.col("contract") == "Month-to-month") & (F.col("tenure") <= FIRST_YEAR_MONTHS)
     labelled = drop_missing(read_raw(spark, data_dir, "telecom_customers"), ["churn"])
     guessed = labelled.withColumn("predicted", F.when(at_risk, "Yes").otherwise("No"))
-    TableStore(spark, output).publish({"confusion_matrix": confusion_matrix(guessed, "churn", "predicted")})
+    TableStore(spark, output).publish({"churn_rule_confusion_matrix": confusion_matrix(guessed, "churn", "predicted")})
     return classification_report(guessed, "churn", "predicted")

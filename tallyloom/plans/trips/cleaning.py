@@ -11,9 +11,10 @@ from tallyloom.operators.cleaning import is_complete, nan_to_null, normalize_col
 from tallyloom.operators.quality import dependency_conflicts, duplicate_summary, list_violations, null_counts
 from tallyloom.operators.reshape import stack, union_harmonized
 from tallyloom.sources.delimited import read_csv
-from tallyloom.sources.store import TableStore
+from tallyloom.sources.store import TableStore, stored_table
 from tallyloom.sources.tables import raw_schema, read_raw
 
+TRIPS_TABLE = "trips"
 TRIP_YEAR = 2019
 YOUNGEST_RIDER, OLDEST_RIDER = 6, 94
 RIDER_TYPES = {"Subscriber": "Member", "Customer": "Casual Rider"}
@@ -73,16 +74,24 @@ def valid_trips(raw: DataFrame, wanted: Sequence[str] = TRIP_COLUMNS) -> DataFra
     return valid.withColumns(derived).select("trip_id", *wanted).distinct()
 
 
+def read_trips(spark: SparkSession, data_dir: str, output: str | None, *wanted: str) -> DataFrame:
+    """Some columns of the valid trips: those that :func:`trips_clean` left in ``output``, or else from the raw ones."""
+    stored = stored_table(spark, output, TRIPS_TABLE)
+    if stored is not None:
+        return stored.select("trip_id", *wanted)
+    return valid_trips(read_raw(spark, data_dir, "bike_trips"), wanted)
+
+
 def trips_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the valid trips with ride length, weekday and rider age, and reports on what was wrong with the rest."""
     raw = read_raw(spark, data_dir, "bike_trips")
     tables = {
-        "trips": valid_trips(raw),
+        TRIPS_TABLE: valid_trips(raw),
         "trip_nulls": null_counts(raw),
         "trip_duplicates": duplicate_summary(raw),
         "trip_violations": list_violations(raw, trip_rules()),
     }
-    return TableStore(spark, output).publish(tables)["trips"]
+    return TableStore(spark, output).publish(tables)[TRIPS_TABLE]
 
 
 def trips_renamed_stations(spark: SparkSession, data_dir: str) -> DataFrame:

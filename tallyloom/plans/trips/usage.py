@@ -12,20 +12,15 @@ from tallyloom.operators.periods import calendar_profile
 from tallyloom.operators.quantiles import approx_quantiles, box_stats
 from tallyloom.operators.ranking import Desc, top_k_per_group
 from tallyloom.operators.reshape import melt, pivot_wide, stack
-from tallyloom.plans.trips.cleaning import valid_trips
+from tallyloom.plans.trips.cleaning import read_trips
 from tallyloom.runtime import checkpoint
-from tallyloom.sources.tables import read_raw
 
 RIDER = ("user_type", "gender")
 
 
-def _read_trips(spark: SparkSession, data_dir: str, *wanted: str) -> DataFrame:
-    return valid_trips(read_raw(spark, data_dir, "bike_trips"), wanted)
-
-
-def trips_hour_weekday_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_hour_weekday_usage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tabulate by hour and weekday when each type of rider starts and ends trips."""
-    trips = _read_trips(spark, data_dir, "user_type", "start_time", "end_time")
+    trips = read_trips(spark, data_dir, output, "user_type", "start_time", "end_time")
     moments = melt(trips, ["user_type"], {"start": "start_time", "end": "end_time"}, "edge", "moment")
     parts = {"hour_of_day": "hour", "weekday": "weekday"}
     counts = calendar_profile(moments, "moment", parts, {"trips": F.count("*")}, ["user_type", "edge"])
@@ -35,9 +30,9 @@ def trips_hour_weekday_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*index, sum(F.zeroifnull(day) for day in weekdays).alias("trips"), *weekdays)
 
 
-def trips_weekend_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_weekend_effect(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare weekends with working days in trips per weekday and in ride length, for each type of rider."""
-    trips = _read_trips(spark, data_dir, "user_type", "start_time", "ride_minutes")
+    trips = read_trips(spark, data_dir, output, "user_type", "start_time", "ride_minutes")
     parts = {"weekday": "weekday", "is_weekend": "is_weekend"}
     sums = {"trips": F.count("*"), "minutes": F.sum("ride_minutes")}
     days = calendar_profile(trips, "start_time", parts, sums, ["user_type"])
@@ -53,23 +48,23 @@ def trips_weekend_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.groupBy("user_type").agg(*figures)
 
 
-def trips_top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_top_stations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the ten busiest start and end stations for each type and gender of rider."""
     edges = {"start": "from_station_name", "end": "to_station_name"}
-    trips = _read_trips(spark, data_dir, *RIDER, *edges.values())
+    trips = read_trips(spark, data_dir, output, *RIDER, *edges.values())
     counts = value_counts(trips, edges, RIDER).toDF(*RIDER, "edge", "station", "trips")
     busiest = top_k_per_group(counts, [*RIDER, "edge"], [Desc("trips"), "station"], 10)
     return busiest.select(*RIDER, "edge", "place", "station", "trips")
 
 
-def trips_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_duration_histogram(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count rides of up to an hour in twenty bins of whole minutes, for each type of rider."""
-    short = filter_range(_read_trips(spark, data_dir, "user_type", "ride_minutes"), {"ride_minutes": (None, 60)})
+    short = filter_range(read_trips(spark, data_dir, output, "user_type", "ride_minutes"), {"ride_minutes": (None, 60)})
     minutes = short.withColumn("minutes", F.floor("ride_minutes"))
     return histogram(minutes, ["minutes"], bins=20, by=["user_type"], name="trips").drop("measure", "upper_edge")
 
 
-def trips_rider_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_rider_modes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find the most common age, ride length, weekday and starting hour for each type and gender of rider."""
     attributes = {
         "age": "age",
@@ -77,14 +72,14 @@ def trips_rider_modes(spark: SparkSession, data_dir: str) -> DataFrame:
         "weekday": date_part("start_time", "weekday"),
         "hour": date_part("start_time", "hour"),
     }
-    trips = _read_trips(spark, data_dir, *RIDER, "age", "ride_minutes", "start_time")
+    trips = read_trips(spark, data_dir, output, *RIDER, "age", "ride_minutes", "start_time")
     return modes(trips, attributes, RIDER, "trips").withColumnRenamed("level", "mode_value")
 
 
-def trips_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_duration_quantiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate the quartiles of ride length for each type of rider, to within 0.01% of their rank."""
     points = (25, 50, 75)
-    riders = _read_trips(spark, data_dir, "user_type", "ride_minutes").groupBy("user_type").agg(
+    riders = read_trips(spark, data_dir, output, "user_type", "ride_minutes").groupBy("user_type").agg(
         F.count("*").alias("trips"), approx_quantiles("ride_minutes", [point / 100 for point in points]).alias("found")
     )
     quartiles = {point: {"ride_minutes": F.col("found")[n]} for n, point in enumerate(points)}
@@ -92,16 +87,16 @@ def trips_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("user_type", "percent_point", "trips", "ride_minutes")
 
 
-def trips_rider_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_rider_boxes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give the box plots of age and ride length for each type of rider, with exact quartiles and outlier counts."""
-    trips = _read_trips(spark, data_dir, "user_type", "age", "ride_minutes")
+    trips = read_trips(spark, data_dir, output, "user_type", "age", "ride_minutes")
     return box_stats(trips, ["age", "ride_minutes"], by=["user_type"])
 
 
-def trips_rider_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_rider_mix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split each rider type's trips by gender, age and weekday, with the mean ride length of every part."""
     attributes = {name: F.col(name).cast("string") for name in ("gender", "age", "day_of_week")}
-    trips = _read_trips(spark, data_dir, "user_type", "ride_minutes", *attributes)
+    trips = read_trips(spark, data_dir, output, "user_type", "ride_minutes", *attributes)
     levels = melt(trips, ["user_type", "ride_minutes"], attributes, "attribute", "level")
     parts = levels.groupBy("user_type", "attribute", "level").agg(
         F.count("*").alias("trips"), F.avg("ride_minutes").alias("mean_minutes")

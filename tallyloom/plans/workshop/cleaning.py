@@ -11,9 +11,10 @@ from tallyloom.functions.lookups import recode
 from tallyloom.functions.numbers import coerce_int, parse_money
 from tallyloom.operators.cleaning import fill_from, quarantine
 from tallyloom.operators.quality import duplicate_summary, profile
-from tallyloom.sources.store import TableStore
+from tallyloom.sources.store import TableStore, stored_table
 from tallyloom.sources.tables import read_raw
 
+JOBS_TABLE = "repair_jobs"
 COMPONENTS = ("parts", "body_labour", "paint_labour", "paint_material", "extra_material")
 AMOUNTS = tuple(f"{component}_estimate" for component in COMPONENTS)
 HOURS = ("body_hours", "paint_hours", "body_hours_estimate", "paint_hours_estimate")
@@ -52,8 +53,14 @@ def _is_plausible() -> Column:
     return (parts <= HIGHEST_ESTIMATE) & (labour <= HIGHEST_ESTIMATE)
 
 
-def read_jobs(spark: SparkSession, data_dir: str, wanted: Sequence[str]) -> DataFrame:
-    """Each plausible job once, typed. Only ``job_id`` and the wanted columns are read and shuffled."""
+def read_jobs(spark: SparkSession, data_dir: str, output: str | None, wanted: Sequence[str]) -> DataFrame:
+    """Each plausible job once, typed: as :func:`repair_jobs_clean` left them in ``output``, or else from the raw ones.
+
+    Only ``job_id`` and the wanted columns are read and shuffled.
+    """
+    stored = stored_table(spark, output, JOBS_TABLE)
+    if stored is not None:
+        return stored.select("job_id", *wanted)
     plausible = read_raw(spark, data_dir, "repair_jobs").where(_is_plausible())
     return typed_jobs(plausible).select("job_id", *wanted).distinct()
 
@@ -64,11 +71,12 @@ def clean_repair_jobs(raw: DataFrame, target: TableStore) -> DataFrame:
     Columns that no report uses are dropped if they are constant, and passed on otherwise.
     """
     plausible, removed = quarantine(raw.distinct(), _is_plausible())
-    reports = {"column_profile": profile(raw), "duplicates": duplicate_summary(raw), "removed_jobs": removed}
-    constant = target.publish(reports)["column_profile"].where("distinct_count <= 1").select("column_name")
-    handled = {*JOB_COLUMNS, "towing_serial", *(row.column_name for row in constant.collect())}
-    jobs = typed_jobs(plausible).select(*JOB_COLUMNS, *[name for name in raw.columns if name not in handled])
-    return target.publish({"repair_jobs": jobs, "constant_columns": constant})["repair_jobs"]
+    reports = {"repair_profile": profile(raw), "repair_duplicates": duplicate_summary(raw), "removed_jobs": removed}
+    constant = target.publish(reports)["repair_profile"].where("distinct_count <= 1").select("column_name")
+    used = [*JOB_COLUMNS, "towing_serial"]
+    handled = {*used, *(row.column_name for row in constant.collect())}
+    jobs = typed_jobs(plausible).select(*used, *[name for name in raw.columns if name not in handled])
+    return target.publish({JOBS_TABLE: jobs, "constant_columns": constant})[JOBS_TABLE]
 
 
 def repair_jobs_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -21,35 +21,35 @@ from tallyloom.runtime import checkpoint
 MEASURES = (*COUNTS, *AMOUNTS, "total_estimate", *HOURS)
 
 
-def _revenue_mix(spark: SparkSession, data_dir: str, by: str) -> DataFrame:
-    jobs = drop_missing(read_jobs(spark, data_dir, [by, *AMOUNTS]), [by])
+def _revenue_mix(spark: SparkSession, data_dir: str, output: str | None, by: str) -> DataFrame:
+    jobs = drop_missing(read_jobs(spark, data_dir, output, [by, *AMOUNTS]), [by])
     mix = component_totals(jobs, dict(zip(COMPONENTS, AMOUNTS)), [by]).withColumnRenamed("share_pct", f"{by}_pct")
     return with_shares(checkpoint(mix), {"component_pct": "amount"}, by=["component"])
 
 
-def repair_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_revenue_mix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split each workshop's estimated revenue into parts, labour and materials."""
-    return _revenue_mix(spark, data_dir, "workshop")
+    return _revenue_mix(spark, data_dir, output, "workshop")
 
 
-def repair_brand_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_brand_mix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split each car brand's estimated revenue into parts, labour and materials."""
-    return _revenue_mix(spark, data_dir, "brand")
+    return _revenue_mix(spark, data_dir, output, "brand")
 
 
-def repair_cost_proportions(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_cost_proportions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give every amount as a fraction of its job's total and of that component's total over all jobs."""
-    matrix = read_jobs(spark, data_dir, AMOUNTS).select("job_id", F.array(*AMOUNTS).alias("amount"))
+    matrix = read_jobs(spark, data_dir, output, AMOUNTS).select("job_id", F.array(*AMOUNTS).alias("amount"))
     shares = column_proportions(matrix, "amount", len(AMOUNTS), "column_share").withColumns(
         {"row_share": row_proportions("amount"), "component": F.lit(list(COMPONENTS))}
     )
     return shares.select("job_id", F.inline(F.arrays_zip("component", "amount", "row_share", "column_share")))
 
 
-def repair_labour_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_labour_hours(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare estimated with worked hours per workshop and month, and derive the hourly rates charged."""
     wanted = ["workshop", "start_date", "body_labour_estimate", "paint_labour_estimate", *HOURS]
-    jobs = drop_missing(read_jobs(spark, data_dir, wanted), ["workshop"])
+    jobs = drop_missing(read_jobs(spark, data_dir, output, wanted), ["workshop"])
     estimated = total(row_sum(["body_hours_estimate", "paint_hours_estimate"]))
     worked = total(row_sum(["body_hours", "paint_hours"]))
     measures = {
@@ -63,10 +63,10 @@ def repair_labour_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar_profile(jobs, "start_date", {"start_year": "year", "start_month": "month"}, measures, ["workshop"])
 
 
-def repair_brand_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_brand_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rank car brands by their number of repairs, with revenue and delays."""
     revenue = total("total_estimate")
-    brands = read_jobs(spark, data_dir, ["brand", "total_estimate", "delay_days"]).groupBy("brand").agg(
+    brands = read_jobs(spark, data_dir, output, ["brand", "total_estimate", "delay_days"]).groupBy("brand").agg(
         F.count("*").alias("job_count"),
         revenue.alias("revenue"),
         (revenue / F.count("*")).alias("revenue_per_job"),
@@ -79,10 +79,12 @@ def repair_brand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("brand", F.col("place").cast("int"), *figures)
 
 
-def repair_year_comparison(spark: SparkSession, data_dir: str, years: Sequence[int] = (2022, 2023)) -> DataFrame:
+def repair_year_comparison(
+    spark: SparkSession, data_dir: str, output: str | None = None, years: Sequence[int] = (2022, 2023)
+) -> DataFrame:
     """Set years side by side, month by month, in jobs, revenue, labour revenue and hours worked."""
     labour, worked = ("body_labour_estimate", "paint_labour_estimate"), ("body_hours", "paint_hours")
-    jobs = read_jobs(spark, data_dir, ["start_date", "total_estimate", *labour, *worked])
+    jobs = read_jobs(spark, data_dir, output, ["start_date", "total_estimate", *labour, *worked])
     measures = {
         "jobs": F.count("*"),
         "revenue": total("total_estimate"),
@@ -93,18 +95,18 @@ def repair_year_comparison(spark: SparkSession, data_dir: str, years: Sequence[i
     return compare_series(monthly, ["start_month"], F.year("start_date"), headers, measures)
 
 
-def repair_estimate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_estimate_outliers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the jobs that have an amount beyond the interquartile fences, and say which amounts these are."""
-    jobs = iqr_outliers(read_jobs(spark, data_dir, AMOUNTS), AMOUNTS).where(F.size("outlying") > 0)
+    jobs = iqr_outliers(read_jobs(spark, data_dir, output, AMOUNTS), AMOUNTS).where(F.size("outlying") > 0)
     return jobs.select("job_id", F.array_join("outlying", ",").alias("outlying"))
 
 
-def repair_numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_numeric_histograms(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count jobs in twenty bins of every numeric column, to see how each is distributed before modelling."""
-    return histogram(read_jobs(spark, data_dir, MEASURES), MEASURES, bins=20, name="job_count")
+    return histogram(read_jobs(spark, data_dir, output, MEASURES), MEASURES, bins=20, name="job_count")
 
 
-def repair_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_describe(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give the count, mean, deviation, range and exact quartiles of every numeric column of the repair jobs."""
-    summary = describe(read_jobs(spark, data_dir, MEASURES), MEASURES)
+    summary = describe(read_jobs(spark, data_dir, output, MEASURES), MEASURES)
     return summary.toDF("measure", "job_count", "mean", "std", "lowest", "q1", "q2", "q3", "highest")

@@ -21,7 +21,7 @@ WARNING_PROBABILITY = 0.25
 def repair_delay_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give a fifth of the jobs their probability of delay, from a logistic regression on the rest, and score it."""
     known = ["workshop", "brand", "towing_serial", "authorization_date", "scheduled_date", *ESTIMATES]
-    jobs = read_jobs(spark, data_dir, [*known, "delay_days"]).withColumns(
+    jobs = read_jobs(spark, data_dir, output, [*known, "delay_days"]).withColumns(
         {
             "delayed": indicator(F.col("delay_days") >= 1),
             "towed": indicator(F.col("towing_serial").isNotNull()),
@@ -36,4 +36,4 @@ def repair_delay_model(spark: SparkSession, data_dir: str, output: str | None =
     training = TrainingSet.of(training_rows(encoded), ["job_id"], "delayed", len(encoder.names), classes=2)
     scored = training.fit(logistic_regression(training.rows)).classify(held_out_rows(encoded), WARNING_PROBABILITY)
     predictions = scored.select("job_id", "delayed", "probability", "predicted")
-    return publish_classification(TableStore(spark, output), predictions, "delayed")
+    return publish_classification(TableStore(spark, output), "delay", predictions, "delayed")

@@ -25,13 +25,13 @@ SPANS = (
 )
 
 
-def _workshop_jobs(spark: SparkSession, data_dir: str, wanted: list[str]) -> DataFrame:
-    return drop_missing(read_jobs(spark, data_dir, ["workshop", *wanted]), ["workshop"])
+def _workshop_jobs(spark: SparkSession, data_dir: str, output: str | None, wanted: list[str]) -> DataFrame:
+    return drop_missing(read_jobs(spark, data_dir, output, ["workshop", *wanted]), ["workshop"])
 
 
-def repair_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_month_coverage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Show which months each workshop's years lack, so that nobody compares a partial year with a whole one."""
-    return period_coverage(_workshop_jobs(spark, data_dir, ["start_date"]), "start_date", ["workshop"]).select(
+    return period_coverage(_workshop_jobs(spark, data_dir, output, ["start_date"]), "start_date", ["workshop"]).select(
         "workshop",
         F.col("year").alias("start_year"),
         F.col("rows").alias("job_count"),
@@ -40,9 +40,9 @@ def repair_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repair_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_lead_times(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Measure each workshop's mean days between the milestones of a repair."""
-    jobs = _workshop_jobs(spark, data_dir, [f"{milestone}_date" for milestone in MILESTONES])
+    jobs = _workshop_jobs(spark, data_dir, output, [f"{milestone}_date" for milestone in MILESTONES])
     spans = {f"{first}_to_{last}": days_between(f"{first}_date", f"{last}_date") for first, last in SPANS}
     towed = F.col("towing_date").isNotNull()
     spans["towed_authorization_to_scheduled"] = F.when(towed, spans["authorization_to_scheduled"])
@@ -50,9 +50,9 @@ def repair_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return lengths.agg(F.count("days").alias("job_count"), F.avg("days").alias("mean_days"))
 
 
-def repair_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_punctuality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Relate starting early, on time or late to towing and to late delivery, per workshop."""
-    jobs = _workshop_jobs(spark, data_dir, ["scheduled_date", "start_date", "towing_serial", "delay_days"])
+    jobs = _workshop_jobs(spark, data_dir, output, ["scheduled_date", "start_date", "towing_serial", "delay_days"])
     slip, delayed = days_between("scheduled_date", "start_date"), F.col("delay_days") > 0
     kind = F.when(slip < 0, "early").when(slip == 0, "on_time").when(slip > 0, "late").otherwise("unknown")
     return jobs.groupBy("workshop", kind.alias("start_kind")).agg(
@@ -64,9 +64,9 @@ def repair_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repair_workshop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_workshop_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare the workshops in jobs, hours worked per job, towed cars and delays."""
-    jobs = _workshop_jobs(spark, data_dir, ["body_hours", "paint_hours", "towing_serial", "delay_days"])
+    jobs = _workshop_jobs(spark, data_dir, output, ["body_hours", "paint_hours", "towing_serial", "delay_days"])
     worked = total(F.col("body_hours") + F.col("paint_hours"))
     return jobs.groupBy("workshop").agg(
         F.count("*").alias("job_count"),
@@ -79,9 +79,9 @@ def repair_workshop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repair_most_delayed_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_most_delayed_brands(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the fifteen brands with the largest share of delayed jobs. Shares are taken before the list is cut."""
-    jobs = drop_missing(read_jobs(spark, data_dir, ["brand", "delay_days"]), ["brand"])
+    jobs = drop_missing(read_jobs(spark, data_dir, output, ["brand", "delay_days"]), ["brand"])
     delayed = jobs.where("delay_days > 0").groupBy("brand").agg(F.count("*").alias("delayed_jobs"))
     repaired = jobs.groupBy("brand").agg(F.count("*").alias("job_count"))
     shares = aligned_ratio(delayed, repaired, ["brand"], "delayed_jobs", "job_count", "delayed_share", missing=0.0)

@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,6 +74,11 @@ class TableStore:
             raise MissingTableError(f"{self.root} has no finished table {name}.")
         return self.spark.read.parquet(path)
 
+    def name_of(self, df: DataFrame) -> str | None:
+        """The name of the table that ``df`` reads unchanged, if that is one of this store's."""
+        names = {PurePosixPath(file).parent.parent.name for file in df.inputFiles()[:1]} & set(self.names())
+        return next((name for name in names if self.has(name) and self.read(name).sameSemantics(df)), None)
+
     def _new_attempt(self, name: str) -> str:
         if self.has(name):
             raise TableExistsError(f"{self.root} already has a table {name}.")
@@ -104,3 +110,10 @@ class TableStore:
         if not self.has(name):
             write_csv(df, self._new_attempt(name), **_LEAVE_MARKER)
         return self.path(name)
+
+
+def stored_table(spark: SparkSession, output: str | None, name: str) -> DataFrame | None:
+    """The table that an earlier job left in the output folder, if there is such a folder and such a table."""
+    if output and TableStore(spark, output).has(name):
+        return TableStore(spark, output).read(name)
+    return None

@@ -1,28 +1,39 @@
-"""The declared schemas of the raw tables, and reading them from Parquet without inferring anything."""
+"""The declared schemas of the raw tables, and reading them from Parquet without inferring anything.
+
+The jobs rely only on what is said here about keys. Any other value may be null, NaN, untidy or repeated.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 RAW_SCHEMAS = {
+    # What a store sold on a day, and how many products (skus) it repriced up and down, by what mean fraction.
     "store_days": """
         section_id bigint, store string, sale_date date, units bigint, revenue double,
         skus_up bigint, skus_down bigint, price_rise double, price_fall double""",
+    # A store's checkout section. Rows with the same section_id, which is never null, are copies.
     "stores": """
         section_id bigint, store_id bigint, city_id bigint, region_id bigint, store string, section_name string,
         city string, region_name string, opens_at timestamp_ntz, closes_at timestamp_ntz, productivity double,
         staff int, skus bigint, tills int, self_checkouts int""",
+    # Holidays as each store typed them, with whether it opened and whether the date is the same every year.
     "store_holidays": """
         store_id bigint, store string, holiday_date date, description string, status string, is_fixed string""",
+    # Stock counts, campaigns and works; both dates are included.
     "store_events": """
         store_id bigint, store string, description string, start_date date, end_date date""",
+    # One row per patient_id.
     "patients": """
         patient_id string, birth_date date, death_date date, first_name string, last_name string,
         gender string, race string, ethnicity string""",
+    # Episodes of illness; an open one has no stop_date.
     "patient_conditions": """
         patient_id string, start_date date, stop_date date, condition_code bigint, description string""",
+    # Measurements and notes of every kind, told apart by description, with their values as text.
     "patient_observations": """
         patient_id string, obs_date date, encounter_id string, obs_code string, description string,
         obs_value string, obs_units string, obs_type string""",
+    # Car repairs, with amounts, hours and dates as text. Rows with the same job_id, which is never null, are copies.
     "repair_jobs": """
         job_id bigint, creation_date string, brand string, car_model string, kms string, appraisal_date string,
         workshop string, status string, authorization_date string, parts_estimate string,
@@ -30,20 +41,24 @@ RAW_SCHEMAS = {
         extra_material_estimate string, immobilized string, towing_serial int, situation string,
         scheduled_date string, repair_time string, start_date string, end_date string, delay_days string,
         body_hours string, paint_hours string, paint_hours_estimate string, body_hours_estimate string""",
+    # Rides, each with a trip_id and a start_time. Rows with the same trip_id are copies.
     "bike_trips": """
         trip_id bigint, start_time timestamp_ntz, end_time timestamp_ntz, bike_id bigint, trip_duration string,
         from_station_id bigint, from_station_name string, to_station_id bigint, to_station_name string,
         user_type string, gender string, birth_year double""",
+    # One row per customer_id; churn says whether the subscriber left.
     "telecom_customers": """
         customer_id string, gender string, senior_citizen int, partner string, dependents string, tenure int,
         phone_service string, multiple_lines string, internet_service string, online_security string,
         online_backup string, device_protection string, tech_support string, streaming_tv string,
         streaming_movies string, contract string, paperless_billing string, payment_method string,
         monthly_charges double, total_charges string, churn string, phone string, member_no string""",
+    # One row per customer_id; exited says whether the customer left. It is also the shop's customer list.
     "bank_customers": """
         customer_id bigint, row_no bigint, surname string, credit_score int, country string, gender string, age int,
         tenure int, balance double, num_products int, has_card int, is_active int, salary double, exited int,
         complain int, satisfaction int, card_type string, points int""",
+    # Purchases, and returns with a negative qty under the purchase's transaction_id, which is never null.
     "shop_transactions": """
         transaction_id bigint, customer_id bigint, tran_date date, category string, subcategory string,
         qty int, amount double, store_type string""",

@@ -82,3 +82,10 @@ def test_an_export_with_its_own_headers_becomes_a_raw_table(spark, tiny, tmp_pat
     paths = [f"--source={tmp_path}/export", f"--headers={tmp_path}/headers.json", f"--data={tmp_path}"]
     main(["ingest", "repair_jobs", *paths])
     assert_rows(read_raw(spark, str(tmp_path), "repair_jobs"), jobs)
+
+
+def test_jobs_run_in_turn_and_a_stored_result_is_not_copied(spark, tiny, tmp_path):
+    main(["run", "trips_clean", "trips_weekend_effect", f"--data={tiny}", f"--output={tmp_path}"])
+    store = TableStore(spark, str(tmp_path))
+    assert store.has("trips") and not store.has("trips_clean")
+    assert sum(row.trips for row in store.read("trips_weekend_effect").collect()) == store.read("trips").count()

@@ -2,11 +2,14 @@
 
 import contextlib
 import io
+import shutil
 
 import pytest
 
 from tallyloom.plans.catalogue import jobs
 from tallyloom.plans.equivalents import equivalent_sql, has_equivalent_sql
+from tallyloom.runtime import concurrently
+from tallyloom.sources.tables import raw_path
 from tests.support import assert_matches_sql, run_ahead
 
 JOBS = jobs()
@@ -21,6 +24,16 @@ def awkward_results(request, spark, awkward):
     return run_ahead(request, run)
 
 
+@pytest.fixture(scope="module")
+def results_from_clean_tables(request, spark, awkward, tmp_path_factory):
+    """Reports that are given stored clean tables and a data folder without the large raw ones."""
+    output, data = str(tmp_path_factory.mktemp("cleaned")), str(tmp_path_factory.mktemp("stores_only"))
+    shutil.copy(raw_path(awkward, "stores"), data)
+    cleaning = ["retail_mart_build", "trips_clean", "repair_jobs_clean"]
+    concurrently(spark, lambda name: JOBS[name](spark, awkward, output), cleaning)
+    return run_ahead(request, lambda name: JOBS[name](spark, data, output).toArrow())
+
+
 @pytest.fixture(scope="module")
 def empty_results(request, spark, empty):
     return run_ahead(request, lambda name: JOBS[name](spark, empty).collect())
@@ -54,6 +67,23 @@ def test_result_is_the_same_with_salted_joins_and_many_blocks(spark, awkward, as
     assert_matches_sql(JOBS[name](spark, awkward), awkward, equivalent_sql(name))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "repair_brand_report",
+        "repair_punctuality",
+        "retail_annual_performance",
+        "retail_calendar_effects",
+        "retail_driver_correlations",
+        "retail_repeated_days",
+        "trips_rider_modes",
+        "trips_top_stations",
+    ],
+)
+def test_reports_read_the_clean_tables_that_earlier_jobs_stored(awkward, results_from_clean_tables, name):
+    assert_matches_sql(results_from_clean_tables[name].result(), awkward, equivalent_sql(name))
+
+
 @pytest.mark.parametrize(
     ("name", "rows"),
     {

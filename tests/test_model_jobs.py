@@ -108,7 +108,13 @@ def test_logistic_scores_equal_newtons_method(spark, awkward, tmp_path):
         weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x + penalty, x.T @ (p - y) + penalty @ weights)
     expected = [(*key, p, int(p > 0.5)) for key, p in (1 / (1 + np.exp(-matrix.loc["test"] @ weights))).items()]
     assert_rows(churn_models.churn_logistic_scores(spark, awkward, str(tmp_path)), expected, 1e-5)
-    assert all(map(TableStore(spark, str(tmp_path)).has, ["roc_curve", "class_scores", "confusion_matrix"]))
+    store = TableStore(spark, str(tmp_path))
+    assert all(store.has(f"churn_logistic_{report}") for report in ["roc_curve", "class_scores", "confusion_matrix"])
+
+
+def test_classifiers_that_share_an_output_folder_keep_their_own_predictions(spark, tiny, tmp_path):
+    assert "exited" in churn_models.churn_logistic_scores(spark, tiny, str(tmp_path)).columns
+    assert "delayed" in repair_delay_model(spark, tiny, str(tmp_path)).columns
 
 
 def test_delays_are_predicted_better_than_by_chance(spark, awkward):

@@ -6,7 +6,7 @@ of rows; every penalty, subset of features and combination of folds is then a sm
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -83,18 +83,17 @@ class Moments:
 def collect_moments(df: DataFrame, names: Sequence[str], by: Column) -> dict[object, Moments]:
     """The moments of complete numeric columns for each of the few values of ``by``, such as splits or folds."""
     values = [column(name).cast("double") for name in names]
-    pairs = list(combinations_with_replacement(range(len(names)), 2))
+    # Spark compiles an aggregate only up to 100 buffer fields; sum and var_pop need fewer than avg and covar_pop.
     summaries = df.groupBy(by).agg(
         F.count("*"),
-        F.array(*[F.when(varies(value), F.avg(value)).otherwise(F.min(value)) for value in values]),
+        F.array(*[F.when(varies(value), F.sum(value) / F.count("*")).otherwise(F.min(value)) for value in values]),
         F.array(*[varies(value) for value in values]),
-        F.array(*[F.covar_pop(values[first], values[second]) for first, second in pairs]),
+        F.array(*[F.var_pop(value) for value in values]),
+        F.array(*[F.covar_pop(first, second) for first, second in combinations(values, 2)]),
     )
-    moments = {}
-    for group, rows, mean, varying, covariances in summaries.collect():
-        scatter = np.zeros((len(names), len(names)))
-        for (first, second), covariance in zip(pairs, covariances):
-            if varying[first] and varying[second]:
-                scatter[first, second] = scatter[second, first] = covariance * rows
-        moments[group] = Moments(list(names), rows, np.array(mean), scatter)
+    moments, above_diagonal = {}, np.triu_indices(len(names), 1)
+    for group, rows, mean, varying, variances, covariances in summaries.collect():
+        covariance = np.diag(variances)
+        covariance[above_diagonal] = covariance.T[above_diagonal] = covariances
+        moments[group] = Moments(list(names), rows, np.array(mean), covariance * np.outer(varying, varying) * rows)
     return moments

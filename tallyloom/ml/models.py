@@ -108,8 +108,12 @@ def bagging_classifier(**settings) -> RandomForestClassifier:
 
 
 def boosted_classifier(classes: int = 2, **settings) -> Estimator:
-    """Gradient-boosted trees; for more than two classes, one ensemble per class against the rest."""
-    booster = GBTClassifier(**{"maxIter": 20, "maxDepth": 4, "stepSize": 0.2, "seed": DEFAULT_SEED} | settings)
+    """Gradient-boosted trees; for more than two classes, one ensemble per class against the rest.
+
+    MLlib has no penalty on leaf values, so a smallest leaf size keeps the trees from chasing single rows.
+    """
+    defaults = {"maxIter": 20, "maxDepth": 4, "stepSize": 0.2, "minInstancesPerNode": 10, "seed": DEFAULT_SEED}
+    booster = GBTClassifier(**defaults | settings)
     return booster if classes <= 2 else OneVsRest(classifier=booster, parallelism=CONCURRENT_JOBS)
 
 

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import column, columns, named
 from tallyloom.functions.lookups import map_strict
 from tallyloom.functions.numbers import ratio
-from tallyloom.runtime import fits_broadcast, materialize, measured, shuffle_partitions
+from tallyloom.runtime import estimated_bytes, fits_broadcast, materialize, measured, shuffle_partitions
 
 SALT = "_salt"
 ROW_INDEX = "_row_index"
+# A file within the broadcast threshold can hold far more rows than an executor should keep in a hash table.
+MAX_BROADCAST_ROWS = 1_000_000
 # The frequent-items sketch keeps at most this many keys, which bounds the list of hot keys in a plan.
 MAX_HOT_KEYS = 2000
 # A key is hot from half the rows of an average partition on, and is cut into pieces of an eighth of one.
@@ -67,7 +69,10 @@ def tell_copies_apart(parquet_table: DataFrame) -> DataFrame:
 
 def _salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
     if fits_broadcast(right):
-        return left.join(F.broadcast(right), list(on), how)
+        # Distinct keys take about a byte each even when compressed, so a smaller table need not be counted.
+        if estimated_bytes(right) <= MAX_BROADCAST_ROWS or right.count() <= MAX_BROADCAST_ROWS:
+            return left.join(F.broadcast(right), list(on), how)
+        right = right.hint("merge")
     if not hot.pieces:
         return left.join(right, list(on), how)
     return hot.spread(left).join(hot.copy(right), [*on, SALT], how)
@@ -78,7 +83,7 @@ def skew_join(
 ) -> DataFrame:
     """Join a table whose keys may be hot to one with few rows per key.
 
-    A right side that fits the broadcast threshold needs no shuffle, and so has no skew. Otherwise the left rows of hot
+    A right side that is small in bytes and in rows is broadcast, and so has no skew. Otherwise the left rows of hot
     keys are spread over several partitions and their right rows are copied to each. ``hot`` may be given for some or
     all of the join columns; by default it takes a pass over ``left``.
     """
@@ -179,7 +184,7 @@ def attach_totals(
 def rows_with_repeated_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key, without nulls, occurs more than once."""
     repeated = df.groupBy(*columns(keys)).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
-    return skew_join(df, repeated, keys, "left_semi").select(*columns(df.columns))
+    return skew_join(df, measured(repeated), keys, "left_semi").select(*columns(df.columns))
 
 
 def aligned_ratio(

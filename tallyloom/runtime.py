@@ -52,10 +52,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that Spark's planner expects, which for files is their compressed size."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's broadcast threshold."""
-    threshold = df.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def measured(df: DataFrame) -> DataFrame:

@@ -39,6 +39,15 @@ def test_salted_join_spreads_a_hot_key(spark, skewed, as_if_large):
     assert largest_task_share(joins.skew_join(skewed, right, ["key"])) < 0.22
 
 
+def test_a_small_file_with_too_many_rows_is_not_broadcast(spark, skewed, tmp_path, monkeypatch, capsys):
+    spark.range(997).toDF("key").write.parquet(f"{tmp_path}/keys")
+    right = spark.read.parquet(f"{tmp_path}/keys")
+    for most_rows, strategy in [(997, "BroadcastHashJoin"), (996, "SortMergeJoin")]:
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", most_rows)
+        joins.skew_join(skewed, right, ["key"], "left").explain()
+        assert strategy in capsys.readouterr().out
+
+
 def test_a_hot_key_is_spread_even_if_it_comes_from_one_partition(spark, skewed, as_if_large):
     bunched = skewed.repartition(3, F.col("key") + 1)
     assert largest_task_share(joins.skew_join(bunched, spark.range(997).toDF("key"), ["key"])) < 0.22

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +22,23 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def _as_vectors(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+
+
+def _row_draws(rows: np.ndarray, seed: int) -> np.ndarray:
+    """A number from 0 up to 1 per row, which depends only on the row's values and the seed."""
+    bits = (rows + 0.0).view(np.uint64)
+    odd_numbers = np.random.default_rng(seed).integers(2**63, size=rows.shape[1], dtype=np.uint64) * 2 + 1
+    return (pd.util.hash_array((bits ^ (bits >> 32)) @ odd_numbers) >> 11) / 2**53
+
+
 def map_vectors(function: Callable[[np.ndarray], np.ndarray]) -> Column:
     """An ``array<double>`` per row, from a function that maps a batch of feature vectors to a matrix."""
 
     @F.arrow_udf("array<double>")
     def mapped(vectors: pa.Array) -> pa.Array:
-        result = function(as_matrix(vectors)).astype(float).reshape(len(vectors), -1)
-        return pa.ListArray.from_arrays(np.arange(len(result) + 1, dtype=np.int32) * result.shape[1], result.ravel())
+        return _as_vectors(function(as_matrix(vectors)).astype(float).reshape(len(vectors), -1))
 
     return mapped(FEATURES)
 
@@ -59,6 +70,18 @@ class BlockedMatrix:
         self._blocks = checkpoint(df.select(FEATURES).mapInArrow(pack, "block binary"))
         self._tasks = self._blocks.rdd.getNumPartitions()
 
+    def sample(self, share: float, seed: int) -> DataFrame:
+        """The ``features`` and ``draw`` of the rows whose draw is below the share. Equal rows have equal draws."""
+        width = self._width
+
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (block for batch in batches for block in batch[0]):
+                rows = np.frombuffer(block.as_buffer()).reshape(-1, width)
+                draws = _row_draws(rows, seed)
+                yield pa.record_batch({FEATURES: _as_vectors(rows[draws < share]), "draw": draws[draws < share]})
+
+        return self._blocks.mapInArrow(pick, f"{FEATURES} array<double>, draw double")
+
     def total(self, statistic: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
         """Sum a statistic of fixed shape over all blocks. Many tasks' sums are combined by shuffles, as a tree."""
         width, size, tasks = self._width, math.prod(shape), self._tasks

@@ -115,6 +115,15 @@ def test_kmeans_and_the_elbow_find_planted_clusters(points, random):
     assert (costs[1], costs[3]) == pytest.approx((cloud.var(axis=0).sum() * 600, found.distance.sum()))
 
 
+def test_kmeans_settles_on_all_rows_after_warming_up_on_a_sample(points, random, monkeypatch):
+    monkeypatch.setattr(clustering, "WARM_UP_FROM_ROWS", 1000)
+    cloud = random.normal(size=(2000, 2))
+    found = clustering.kmeans(points(cloud), 4, starts=2).toPandas().sort_values("id")
+    gaps = squared_distances(cloud, np.array([cloud[found.cluster_id == n].mean(axis=0) for n in range(4)]))
+    assert found.distance.to_numpy() == pytest.approx(gaps[np.arange(2000), found.cluster_id])
+    assert (gaps.argmin(axis=1) == found.cluster_id).mean() >= 0.99
+
+
 def test_each_of_too_few_distinct_vectors_is_a_cluster(points):
     copies = points([[0.0, 1.0]] * 5 + [[2.0, 2.0]])
     assert_rows(clustering.kmeans(copies, 6).agg(F.count_distinct("cluster_id"), F.max("distance")), [(2, 0.0)])

@@ -45,7 +45,8 @@ class MixingModel:
 
     def _reweigh(self) -> None:
         higher = self._credit[1:] * ((1 << WEIGHT_BITS) - 1) // self._credit.sum(axis=0)
-        self._weights = np.vstack([(1 << WEIGHT_BITS) - higher.sum(axis=0), higher]).astype(np.int32)
+        lowest = (1 << WEIGHT_BITS) - higher.sum(axis=0)
+        self._weights = np.vstack([lowest, higher << self._frequency_bits]).astype(np.int32)
 
     def predict(self) -> None:
         """Look up each lane's predictions and their weights."""

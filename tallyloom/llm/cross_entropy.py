@@ -37,7 +37,7 @@ class NgramSettings:
 
     order: int = 2
     min_count: int = 2
-    prior: float = 100.0
+    prior: float = 1000.0
     slab_bytes: int = SLAB_BYTES
     fan_out: int = FAN_OUT
 
@@ -111,7 +111,7 @@ def _losses(slab: pa.Table, word_totals: np.ndarray, totals: np.ndarray, setting
     found, sizes, unknown = Occurrences(np.concatenate(longer)), np.diff(tokens.offsets), words == UNKNOWN
     own_unknown = np.bincount(tokens.owner[unknown], minlength=len(sizes))[tokens.owner]
     own_words = np.where(unknown, own_unknown, tokens.in_own_document(tokens.words))
-    own_grams = tokens.in_own_document(found)
+    own_grams = tokens.in_own_document(found).reshape(len(longer), len(words))
     word_totals, totals = word_totals.reshape(-1, 2).astype(float), totals.astype(float)
     vocabulary = round(totals[VOCABULARY_TOTAL, TARGET] / WHOLE_WORD) + 2
 
@@ -120,8 +120,8 @@ def _losses(slab: pa.Table, word_totals: np.ndarray, totals: np.ndarray, setting
         seen = np.where(unknown, totals[UNKNOWN, model], tokens.words.spread(word_totals[:, model]))
         count = scale * (seen - inside * own_words)
         chance = (count + 1) / (scale * (totals[TOKEN_TOTAL, model] - member * sizes) + vocabulary)[tokens.owner]
-        gram_counts = scale * (found.spread(totals[UNKNOWN + 1 :, model]) - inside * own_grams)
-        for longer_count in np.split(gram_counts, settings.order - 1):
+        by_order = found.spread(totals[UNKNOWN + 1 :, model]).reshape(own_grams.shape)
+        for longer_count in scale * (by_order - inside * own_grams):
             context = tokens.previous(count, scale * (totals[BORDER, model] - member))
             chance, count = (longer_count + settings.prior * chance) / (context + settings.prior), longer_count
         return pa.array(-np.bincount(tokens.owner, np.log2(chance), len(sizes)) / sizes, pa.float64(), mask=sizes == 1)

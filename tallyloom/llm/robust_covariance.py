@@ -79,11 +79,13 @@ def _estimates(moments: DataFrame, floors: Sequence[float]) -> DataFrame:
 def _concentrate(pairs: DataFrame, width: int, support: float) -> DataFrame:
     """The sums over the ``support`` share of each run's points that lie nearest, from one pass and without a sort.
 
-    Points are summed in a few dozen shells of distance, which are thinnest (0.2%) at the ``radius`` where the last
-    subset ended. Shells are taken from the inside out, and the points of the last one share the weight that is left.
+    Points are summed in a few dozen shells of squared distance, which are 0.2% thick at the ``radius`` where the last
+    subset ended and at most 40% elsewhere. Shells are taken from the inside out, and the points of the last one share
+    the weight that is left.
     """
     sums = _products(width)
-    shell = F.round(2 * F.asinh(256 * F.ln((F.col("distance") + 1e-9) / (F.col("radius") + 1e-9))))
+    beyond = F.ln((F.col("distance") + 1e-9) / (F.col("radius") + 1e-9))
+    shell = F.round(2 * F.asinh(256 * beyond) + 3 * beyond)
     shells = (
         pairs.withColumn("distance", squared_distance(width))
         .groupBy("scope", "start", "log_det", shell.alias("shell"))

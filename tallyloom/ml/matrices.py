@@ -1,7 +1,8 @@
 """Feature vectors as NumPy matrices inside tasks, for the iterative methods that sum statistics over all rows."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,8 @@ from tallyloom.runtime import checkpoint
 ROWS_PER_BLOCK = 4096
 SUMS_PER_TASK = 32
 
+Step = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Arrow lists of one length as a matrix with a row for each."""
@@ -26,11 +29,12 @@ def _as_vectors(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
 
 
-def _row_draws(rows: np.ndarray, seed: int) -> np.ndarray:
-    """A number from 0 up to 1 per row, which depends only on the row's values and the seed."""
+def row_draws(rows: np.ndarray, seed: int | Sequence[int], streams: int = 1) -> np.ndarray:
+    """Per row and stream a number above 0 and up to 1, which depends only on the row's values and the seed."""
     bits = (rows + 0.0).view(np.uint64)
-    odd_numbers = np.random.default_rng(seed).integers(2**63, size=rows.shape[1], dtype=np.uint64) * 2 + 1
-    return (pd.util.hash_array((bits ^ (bits >> 32)) @ odd_numbers) >> 11) / 2**53
+    odd_numbers = np.random.default_rng(seed).integers(2**63, size=(rows.shape[1], streams), dtype=np.uint64) * 2 + 1
+    hashes = pd.util.hash_array(((bits ^ (bits >> 32)) @ odd_numbers).ravel())
+    return ((hashes >> 11) + 1).reshape(len(rows), streams) / 2**53
 
 
 def map_vectors(function: Callable[[np.ndarray], np.ndarray]) -> Column:
@@ -47,18 +51,21 @@ def _as_block(values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array([values.tobytes()], pa.binary())], ["block"])
 
 
-def _sum_per_task(blocks: DataFrame, term: Callable[[np.ndarray], np.ndarray], size: int) -> DataFrame:
-    """One block per task, holding the sum of ``term`` over the task's blocks."""
+def _fold_per_task(blocks: DataFrame, step: Step, start: np.ndarray) -> DataFrame:
+    """One block per task, holding what ``step`` has made of the start and the task's blocks."""
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = (term(np.frombuffer(block.as_buffer())) for batch in batches for block in batch[0])
-        yield _as_block(sum(terms, np.zeros(size)))
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = (np.frombuffer(block.as_buffer()) for batch in batches for block in batch[0])
+        yield _as_block(reduce(step, values, start))
 
-    return blocks.mapInArrow(add_up, blocks.schema)
+    return blocks.mapInArrow(fold, blocks.schema)
 
 
 class BlockedMatrix:
-    """The feature vectors of a table, packed into binary blocks and checkpointed, so that a pass decodes nothing."""
+    """The feature vectors of a table, packed into binary blocks and checkpointed, so that a pass decodes nothing.
+
+    Inside a ``with`` block the executors also cache them, and go back to the checkpoint only for blocks that they lose.
+    """
 
     def __init__(self, df: DataFrame, width: int):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,27 +73,43 @@ class BlockedMatrix:
                 for start in range(0, len(batch), ROWS_PER_BLOCK):
                     yield _as_block(as_matrix(batch[0].slice(start, ROWS_PER_BLOCK)))
 
-        self._width = width
+        self.width = width
         self._blocks = checkpoint(df.select(FEATURES).mapInArrow(pack, "block binary"))
         self._tasks = self._blocks.rdd.getNumPartitions()
 
-    def sample(self, share: float, seed: int) -> DataFrame:
-        """The ``features`` and ``draw`` of the rows whose draw is below the share. Equal rows have equal draws."""
-        width = self._width
-
-        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (block for batch in batches for block in batch[0]):
-                rows = np.frombuffer(block.as_buffer()).reshape(-1, width)
-                draws = _row_draws(rows, seed)
-                yield pa.record_batch({FEATURES: _as_vectors(rows[draws < share]), "draw": draws[draws < share]})
+    def __enter__(self) -> "BlockedMatrix":
+        self._blocks.persist()
+        return self
 
-        return self._blocks.mapInArrow(pick, f"{FEATURES} array<double>, draw double")
+    def __exit__(self, *_: object) -> None:
+        self._blocks.unpersist()
 
-    def total(self, statistic: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-        """Sum a statistic of fixed shape over all blocks. Many tasks' sums are combined by shuffles, as a tree."""
-        width, size, tasks = self._width, math.prod(shape), self._tasks
-        sums = _sum_per_task(self._blocks, lambda block: statistic(block.reshape(-1, width)).ravel(), size)
+    def _fold(self, step: Step, merge: Step, start: np.ndarray) -> np.ndarray:
+        """Fold each task's blocks, and merge the results; those of many tasks by shuffles, as a tree."""
+        results, tasks = _fold_per_task(self._blocks, step, start), self._tasks
         while tasks > SUMS_PER_TASK:
             tasks = math.ceil(tasks / SUMS_PER_TASK)
-            sums = _sum_per_task(sums.repartition(tasks), np.asarray, size)
-        return sum((np.frombuffer(row.block) for row in sums.collect()), np.zeros(size)).reshape(shape)
+            results = _fold_per_task(results.repartition(tasks), merge, start)
+        return reduce(merge, (np.frombuffer(row.block) for row in results.collect()), start)
+
+    def total(self, statistic: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+        """Sum a statistic of fixed shape over all blocks."""
+        width = self.width
+
+        def add(sums: np.ndarray, block: np.ndarray) -> np.ndarray:
+            return sums + statistic(block.reshape(-1, width)).ravel()
+
+        return self._fold(add, np.add, np.zeros(math.prod(shape))).reshape(shape)
+
+    def lowest(self, scores: Callable[[np.ndarray], np.ndarray], count: int) -> list[np.ndarray]:
+        """For each column of the rows' ``scores``, the ``count`` distinct rows that score lowest, from one pass."""
+        width = self.width
+
+        def winners(values: np.ndarray) -> list[np.ndarray]:
+            rows = values.reshape(-1, width)
+            return [rows[np.unique(score, return_index=True)[1][:count]] for score in scores(rows).T]
+
+        def keep(kept: np.ndarray, block: np.ndarray) -> np.ndarray:
+            return np.concatenate(winners(np.append(kept, block))).ravel()
+
+        return winners(self._fold(keep, keep, np.zeros(0)))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import indicator, named
 from tallyloom.functions.numbers import percent
 from tallyloom.operators.aggregates import per_entity_ratio, uplift, with_shares
 from tallyloom.operators.cleaning import drop_missing, tidy_text
@@ -57,11 +58,14 @@ def retail_busiest_event_days(spark: SparkSession, data_dir: str, output: str |
 
 
 def retail_area_calendar(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Count events on trading days, and holidays traded, by region and by city: in all, per store and as shares."""
-    counts = {"events": F.sum("event_count"), "holidays": F.count_if(F.col("holiday") != NO_HOLIDAY)}
-    mart = RetailTables(spark, data_dir, output).mart()
-    known = drop_missing(mart, ["store_id"]).groupBy("store", *AREAS.values())
-    stores = known.agg(*[count.alias(name) for name, count in counts.items()])
+    """Count events on trading days, and holidays traded, by region and by city: in all, per store and as shares.
+
+    A day that a store reported more than once counts once.
+    """
+    counts = {"events": F.max("event_count"), "holidays": F.max(indicator(F.col("holiday") != NO_HOLIDAY))}
+    known = drop_missing(RetailTables(spark, data_dir, output).mart(), ["store_id"])
+    days = known.groupBy("store", *AREAS.values(), "sale_date").agg(*named(counts))
+    stores = days.groupBy("store", *AREAS.values()).agg(*[F.sum(name).alias(name) for name in counts])
     located = melt(stores, ["store", *counts], AREAS, "area_kind", "area")
     areas = checkpoint(per_entity_ratio(located, ["area_kind", "area"], list(counts), "store", "store_count"))
     return with_shares(areas, {f"{name}_pct": name for name in counts}, by=["area_kind"])

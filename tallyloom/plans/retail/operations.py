@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import percent
 from tallyloom.operators.aggregates import correlations, ratio_of_sums
+from tallyloom.operators.cleaning import drop_missing, tidy_text
 from tallyloom.operators.ranking import Desc, rank_join, top_and_bottom, with_position
 from tallyloom.operators.reshape import melt
 from tallyloom.plans.retail.sheets import STORE_MEASURES
 from tallyloom.plans.retail.tables import RetailTables
 from tallyloom.runtime import checkpoint
+from tallyloom.sources.tables import read_raw
 
 # Each outcome, with the columns that might explain it.
 INFLUENCES = {
@@ -66,11 +68,11 @@ def retail_yearly_operations(spark: SparkSession, data_dir: str, output: str | N
     return _operations(sections, "sale_year")
 
 
-def store_checkout_mix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rank all stores by their share of self-checkouts; those with none, or without any checkout, come last."""
+def store_checkout_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all named stores by their share of self-checkouts; those without a known checkout come last."""
     share = percent("self_checkouts", F.col("tills").cast("bigint") + F.col("self_checkouts"))
-    sections = RetailTables(spark, data_dir, output).section_totals()
-    stores = _each_store_once(sections)
+    sheet = tidy_text(drop_missing(read_raw(spark, data_dir, "stores"), ["store"]))
+    stores = sheet.groupBy("store").agg(*[F.max(name).alias(name) for name in ("tills", "self_checkouts")])
     mix = stores.select("store", "tills", "self_checkouts", share.alias("self_checkout_pct"))
     return with_position(mix, [Desc("self_checkout_pct"), "store"], "place")
 

@@ -29,26 +29,33 @@ TOTALS = ("revenue", "units")
 PEAK_MONTH = 12
 
 
-def _annual_performance(tables: RetailTables, by: list[str]) -> DataFrame:
-    sections = tables.section_totals(TOTALS, {"sale_year": F.year("sale_date")})
-    years = per_entity_ratio(sections, [*by, "sale_year"], TOTALS, "store", "active_stores")
+def _section_years(tables: RetailTables) -> DataFrame:
+    return tables.section_totals(TOTALS, {"sale_year": F.year("sale_date")})
+
+
+def _annual_performance(sales: DataFrame, by: list[str]) -> DataFrame:
+    years = per_entity_ratio(sales, [*by, "sale_year"], TOTALS, "store", "active_stores")
     growth = {"revenue_growth_pct": "revenue", "units_growth_pct": "units", "stores_growth_pct": "active_stores"}
     return pct_change(years, ["sale_year"], growth, by)
 
 
 def retail_annual_performance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report each region's yearly revenue, units and active stores, per store and as growth on the year before."""
-    return _annual_performance(RetailTables(spark, data_dir, output), ["region_name"])
+    return _annual_performance(_section_years(RetailTables(spark, data_dir, output)), ["region_name"])
 
 
 def retail_chain_years(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Report the whole chain's yearly revenue, units and active stores, per store and as growth on the year before."""
-    return _annual_performance(RetailTables(spark, data_dir, output), [])
+    """Report the whole chain's yearly revenue, units and active stores, per store and as growth on the year before.
+
+    Sales count even where the store sheet does not know their store.
+    """
+    sales = RetailTables(spark, data_dir, output).sales()
+    return _annual_performance(sales.withColumn("sale_year", F.year("sale_date")), [])
 
 
 def city_annual_performance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report each city's yearly revenue, units and active stores, per store and as growth on the year before."""
-    return _annual_performance(RetailTables(spark, data_dir, output), ["city"])
+    return _annual_performance(_section_years(RetailTables(spark, data_dir, output)), ["city"])
 
 
 def _month() -> dict[str, Column]:

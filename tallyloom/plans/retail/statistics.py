@@ -9,6 +9,7 @@ from tallyloom.operators.quantiles import box_stats, describe
 from tallyloom.operators.reshape import transpose, union_all
 from tallyloom.plans.retail.sheets import SALES_MEASURES, STORE_MEASURES, daily_revenue
 from tallyloom.plans.retail.tables import RetailTables
+from tallyloom.runtime import materialize
 from tallyloom.sources.literals import literal_table
 
 DAILY_REVENUE_TARGET = 34_000
@@ -32,7 +33,7 @@ def city_sales_describe(spark: SparkSession, data_dir: str, output: str | None =
 def retail_repeated_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the sales rows of days that a store reported more than once with different figures."""
     sales = RetailTables(spark, data_dir, output).sales()
-    return rows_with_repeated_key(sales, ["store", "sale_date"])
+    return rows_with_repeated_key(materialize(sales), ["store", "sale_date"])
 
 
 def retail_outlier_boxes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

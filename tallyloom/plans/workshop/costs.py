@@ -16,7 +16,7 @@ from tallyloom.operators.quality import iqr_outliers
 from tallyloom.operators.quantiles import describe
 from tallyloom.operators.ranking import Desc, with_position
 from tallyloom.plans.workshop.cleaning import AMOUNTS, COMPONENTS, COUNTS, HOURS, read_jobs
-from tallyloom.runtime import checkpoint
+from tallyloom.runtime import checkpoint, materialize
 
 MEASURES = (*COUNTS, *AMOUNTS, "total_estimate", *HOURS)
 
@@ -40,7 +40,7 @@ def repair_brand_mix(spark: SparkSession, data_dir: str, output: str | None = No
 def repair_cost_proportions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give every amount as a fraction of its job's total and of that component's total over all jobs."""
     matrix = read_jobs(spark, data_dir, output, AMOUNTS).select("job_id", F.array(*AMOUNTS).alias("amount"))
-    shares = column_proportions(matrix, "amount", len(AMOUNTS), "column_share").withColumns(
+    shares = column_proportions(materialize(matrix), "amount", len(AMOUNTS), "column_share").withColumns(
         {"row_share": row_proportions("amount"), "component": F.lit(list(COMPONENTS))}
     )
     return shares.select("job_id", F.inline(F.arrays_zip("component", "amount", "row_share", "column_share")))

@@ -12,6 +12,7 @@ from tallyloom.operators.periods import period_coverage
 from tallyloom.operators.ranking import Desc, top_k_rows
 from tallyloom.operators.reshape import melt
 from tallyloom.plans.workshop.cleaning import read_jobs
+from tallyloom.runtime import checkpoint
 
 MILESTONES = ("towing", "authorization", "scheduled", "start", "end")
 SPANS = (
@@ -82,8 +83,9 @@ def repair_workshop_summary(spark: SparkSession, data_dir: str, output: str | No
 def repair_most_delayed_brands(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the fifteen brands with the largest share of delayed jobs. Shares are taken before the list is cut."""
     jobs = drop_missing(read_jobs(spark, data_dir, output, ["brand", "delay_days"]), ["brand"])
-    delayed = jobs.where("delay_days > 0").groupBy("brand").agg(F.count("*").alias("delayed_jobs"))
-    repaired = jobs.groupBy("brand").agg(F.count("*").alias("job_count"))
+    figures = F.count("*").alias("job_count"), F.count_if(F.col("delay_days") > 0).alias("delayed_jobs")
+    brands = checkpoint(jobs.groupBy("brand").agg(*figures))
+    delayed, repaired = brands.where("delayed_jobs > 0").drop("job_count"), brands.drop("delayed_jobs")
     shares = aligned_ratio(delayed, repaired, ["brand"], "delayed_jobs", "job_count", "delayed_share", missing=0.0)
     ranked = top_k_rows(shares, [Desc("delayed_share"), "brand"], 15)
     return ranked.select("place", "brand", "job_count", "delayed_share")

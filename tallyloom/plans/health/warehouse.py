@@ -2,7 +2,7 @@
 
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +13,27 @@ from tallyloom.sources.warehouse import LakeWarehouse, Warehouse, bulk_load
 
 HEALTH_TABLES = ("patients", "patient_conditions", "patient_observations")
 TABLE_PREFIX = "df_"
+# The columns by whose ranges the loaded tables are read from a database, over several connections.
+SPLIT_COLUMNS = {
+    "df_patients": "birth_date",
+    "df_patient_conditions": "start_date",
+    "df_patient_observations": "obs_date",
+}
 
 # Spark checks for a table and creates it in two steps, so reports in different threads must take turns.
 _CATALOG_LOCK = threading.Lock()
 
 
 def load_health_records(
-    warehouse: Warehouse, source_folder: str, names: Sequence[str] = HEALTH_TABLES, stop_after: str | None = None
+    warehouse: Warehouse,
+    source_folder: str,
+    names: Sequence[str] = HEALTH_TABLES,
+    stop_after: str | None = None,
+    line_breaks: Collection[str] | None = None,
 ) -> DataFrame:
     """Load the named CSV exports, or resume a load that was stopped, and return the audit rows."""
     schemas = {name: raw_schema(name) for name in HEALTH_TABLES}
-    return bulk_load(warehouse, source_folder, names, schemas, TABLE_PREFIX, stop_after)
+    return bulk_load(warehouse, source_folder, names, schemas, TABLE_PREFIX, stop_after, line_breaks)
 
 
 def open_health_records(spark: SparkSession, data_dir: str, names: Sequence[str] = HEALTH_TABLES) -> Warehouse:

@@ -3,12 +3,19 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 # With a null marker that no field equals, only unquoted empty fields are null and "" stays empty text.
 _NO_NULL_MARKER = "\0null\0"
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted value goes on in the next line, which leaves an odd number of quotes. All tasks can look."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -16,20 +23,22 @@ def read_csv(
     separator: str = ",",
     aliases: Mapping[str, str] | None = None,
     padded: bool = False,
-    line_breaks: bool = True,
+    line_breaks: bool | None = None,
     keep_empty_text: bool = False,
 ) -> DataFrame:
     """Read a CSV file or a folder of them. Types are inferred only if no schema is given.
 
     Headers may come in any order and are kept as they are; ``aliases`` says which schema column an unusual header
-    stands for. A value that does not fit its type fails the read. ``padded`` skips blanks after separators. Switch
-    ``line_breaks`` off if no value holds one, so that Spark may split a single large file between tasks.
+    stands for. A value that does not fit its type fails the read. ``padded`` skips blanks after separators.
+
+    Spark can share a file between tasks only if no value holds a line break. Unless ``line_breaks`` declares whether
+    any does, :func:`has_line_breaks` finds out first.
     """
     reader = spark.read.options(
         header=True,
         sep=separator,
         escape='"',
-        multiLine=line_breaks,
+        multiLine=has_line_breaks(spark, path) if line_breaks is None else line_breaks,
         ignoreLeadingWhiteSpace=padded,
         nullValue=_NO_NULL_MARKER if keep_empty_text else "",
         enforceSchema=False,

@@ -3,7 +3,7 @@
 import time
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -91,10 +91,20 @@ class LakeWarehouse(Warehouse):
 class JdbcWarehouse(Warehouse):
     """A schema of a database that executors reach over JDBC.
 
-    ``options`` are those of Spark's JDBC source, such as ``user`` and ``password``.
+    ``options`` are those of Spark's JDBC source, such as ``user`` and ``password``. The tables that ``split_by`` gives
+    a column are read over that many ``connections``.
     """
 
-    def __init__(self, spark: SparkSession, schema: str, url: str, options: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        schema: str,
+        url: str,
+        options: Mapping[str, str] | None = None,
+        split_by: Mapping[str, str] | None = None,
+        connections: int = 8,
+    ):
+        self._split_by, self._connections = split_by or {}, connections
         catalog = f"jdbc_{uuid.uuid4().hex}"
         super().__init__(spark, catalog, schema)
         self._options = {"url": url, **(options or {})}
@@ -103,9 +113,14 @@ class JdbcWarehouse(Warehouse):
         for key, value in self._options.items():
             spark.conf.set(f"{setting}.{key}", value)
 
+    def read_table(self, name: str) -> DataFrame:
+        if name in self._split_by:
+            return self.read_table_in_parallel(name, self._split_by[name], self._connections)
+        return super().read_table(name)
+
     def read_table_in_parallel(self, name: str, split_by: str, connections: int) -> DataFrame:
         """A large table over several connections, each fetching one range of a number, date or timestamp column."""
-        table = self.read_table(name)
+        table = super().read_table(name)
         low, high = table.agg(F.min(column(split_by)), F.max(column(split_by))).first()
         if low is None:
             return table
@@ -142,13 +157,15 @@ _AUDIT_SCHEMA = """
     write_seconds double, error string"""
 
 
-def load_table(warehouse: Warehouse, source: str, table: str, schema: StructType | None = None) -> LoadRecord:
+def load_table(
+    warehouse: Warehouse, source: str, table: str, schema: StructType | None = None, line_breaks: bool | None = None
+) -> LoadRecord:
     """Load one CSV source unless its table is finished, and describe the table as read back. Failures are recorded."""
     status, seconds = "exists", None
     if not warehouse.has_table(table):
         started = time.monotonic()
         try:
-            warehouse.write_table(table, read_csv(warehouse.spark, source, schema))
+            warehouse.write_table(table, read_csv(warehouse.spark, source, schema, line_breaks=line_breaks))
         except (PySparkException, Py4JJavaError, ValueError, OSError) as error:
             return LoadRecord(warehouse.schema, table, "failed", error=str(error))
         status, seconds = "loaded", time.monotonic() - started
@@ -164,15 +181,18 @@ def bulk_load(
     schemas: Mapping[str, StructType] | None = None,
     prefix: str = "df_",
     stop_after: str | None = None,
+    line_breaks: Collection[str] | None = None,
 ) -> DataFrame:
     """Load ``NAME.csv`` into the table ``PREFIX + NAME`` for each name in turn, and return one audit row for each.
 
     A failed source stops no other, and finished tables are left alone, so the same call resumes a stopped load.
     Sources without a schema have their types inferred. ``stop_after`` ends the run once that name is done.
+    ``line_breaks`` names all the sources with a line break in a value, which saves a pass over each to find out.
     """
     records = []
     for name in names:
-        records.append(load_table(warehouse, f"{source_folder}/{name}.csv", prefix + name, (schemas or {}).get(name)))
+        schema, declared = (schemas or {}).get(name), None if line_breaks is None else name in line_breaks
+        records.append(load_table(warehouse, f"{source_folder}/{name}.csv", prefix + name, schema, declared))
         if name == stop_after:
             break
     return literal_table(warehouse.spark, records, _AUDIT_SCHEMA)

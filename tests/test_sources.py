@@ -177,3 +177,14 @@ def test_weights_are_the_same_by_table_and_by_query(spark, tiny):
     records = open_health_records(spark, tiny)
     assert not body_weights(records).isEmpty()
     assert_rows(body_weights(records, "query"), body_weights(records, "table"))
+
+
+def test_one_large_csv_file_is_split_unless_a_value_holds_a_line_break(spark, tmp_path):
+    schema = StructType.fromDDL("id int, note string")
+    rows = "id,note\n" + '1,"a ""quoted"" remark, of some length"\n' * 300_000
+    (tmp_path / "plain.csv").write_text(rows)
+    (tmp_path / "notes.csv").write_text(rows + '2,"two\nlines"\n')
+    plain, notes = (read_csv(spark, str(tmp_path / name), schema) for name in ("plain.csv", "notes.csv"))
+    assert plain.rdd.getNumPartitions() > 1
+    assert_rows(plain.groupBy("note").count(), [('a "quoted" remark, of some length', 300_000)])
+    assert_rows(notes.where("id = 2"), [(2, "two\nlines")])

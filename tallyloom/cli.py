@@ -9,17 +9,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.quality import DataQualityError
+from tallyloom.plans.bank.scoring import score_customers, train_tuned_models
 from tallyloom.plans.catalogue import jobs
 from tallyloom.plans.exports import read_export
-from tallyloom.plans.health.warehouse import load_health_records
+from tallyloom.plans.health.end_to_end import run_health
+from tallyloom.plans.health.warehouse import SPLIT_COLUMNS, load_health_records
 from tallyloom.plans.retail.end_to_end import run_retail
 from tallyloom.plans.retail.mart import build_mart
-from tallyloom.plans.retail.sheets import Sheets
+from tallyloom.plans.retail.sheets import SHEET_TABLES, Sheets
 from tallyloom.plans.trips.cleaning import read_quarters
 from tallyloom.session import build_session
-from tallyloom.sources.store import OtherRunError, TableStore
-from tallyloom.sources.tables import RAW_SCHEMAS, raw_path
-from tallyloom.sources.warehouse import JdbcWarehouse, LakeWarehouse
+from tallyloom.sources.store import OtherRunError, TableExistsError, TableStore, run_store
+from tallyloom.sources.tables import RAW_SCHEMAS, raw_path, read_raw
+from tallyloom.sources.warehouse import JdbcWarehouse, LakeWarehouse, Warehouse
 from tallyloom.streaming.arrivals import Arrivals
 from tallyloom.streaming.balances import start_balances
 from tallyloom.streaming.trips import start_station_hours, start_trip_intake
@@ -56,33 +58,50 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     unknown = set(settings).difference(*map(_options_of, chosen.values()))
     if unknown:
         raise SystemExit(f"None of these jobs has the option {', '.join(sorted(unknown))}.")
-    store = TableStore(spark, options.output)
-    store.bind([raw_path(options.data, table) for table in RAW_SCHEMAS], settings)
-    settings["output"] = options.output
+    store = run_store(spark, options.data, options.output)
     for name, job in chosen.items():
-        arguments = {option: settings[option] for option in _options_of(job) if option in settings}
+        store.bind_options(name, **{option: settings.get(option) for option in _options_of(job)})
+        given = settings | {"output": options.output}
+        arguments = {option: given[option] for option in _options_of(job) if option in given}
         table = name if store.has(name) else _keep(store, name, job(spark, options.data, **arguments))
         store.read(table).show(truncate=False)
         print(store.export_csv(f"{name}_csv", store.read(table)) if options.csv else store.path(table))
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    rows = read_export(spark, options.table, options.source, options.headers)
+    rows = read_export(spark, options.table, options.source, options.headers, options.line_breaks)
     rows.write.parquet(raw_path(options.data, options.table))
 
 
 def _ingest_trips(spark: SparkSession, options: argparse.Namespace) -> None:
-    trips = read_quarters(spark, dict(enumerate(options.quarters, start=1)), options.headers)
+    trips = read_quarters(spark, dict(enumerate(options.quarters, start=1)), options.headers, options.line_breaks)
     raw = trips.withColumnRenamed("trip_duration_seconds", "trip_duration")
     raw.write.parquet(raw_path(options.data, "bike_trips"))
 
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     if options.location.startswith("jdbc:"):
-        warehouse = JdbcWarehouse(spark, options.schema, options.location, options.connection)
-    else:
-        warehouse = LakeWarehouse(spark, options.schema, options.location)
-    audit = load_health_records(warehouse, options.source, options.names)
+        return JdbcWarehouse(spark, options.schema, options.location, options.connection, SPLIT_COLUMNS)
+    return LakeWarehouse(spark, options.schema, options.location)
+
+
+def _health(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse, checks = _warehouse(spark, options), TableStore(spark, options.output)
+    run_health(warehouse, options.source, checks, options.resume, options.line_breaks).show(truncate=False)
+
+
+def _train_churn(spark: SparkSession, options: argparse.Namespace) -> None:
+    train_tuned_models(run_store(spark, options.data, options.models), options.data, options.trees)
+
+
+def _score_churn(spark: SparkSession, options: argparse.Namespace) -> None:
+    customers = read_raw(spark, options.data, "bank_customers")
+    score_customers(TableStore(spark, options.models), customers).write.parquet(options.output)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = _warehouse(spark, options)
+    audit = load_health_records(warehouse, options.source, options.names, line_breaks=options.line_breaks)
     audit.show(len(options.names), truncate=False)
     if not audit.where("status = 'failed'").isEmpty():
         raise SystemExit("Some sources could not be loaded.")
@@ -91,7 +110,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 def _retail_run(spark: SparkSession, options: argparse.Namespace) -> tuple[Sheets, TableStore]:
     sources = [options.sales, options.stores, options.events, options.holidays]
     sheets, store = Sheets.read(spark, *sources), TableStore(spark, options.output)
-    store.bind(sources)
+    store.bind_sources(dict(zip(SHEET_TABLES, sources)))
     return sheets, store
 
 
@@ -132,11 +151,20 @@ def _parser() -> argparse.ArgumentParser:
     trips.add_argument("quarters", nargs="+", metavar="EXPORT")
     for reader in (ingest, trips):
         reader.add_argument("--headers", type=_json_file, metavar="FILE", help="JSON that maps headers to column names")
+        reader.add_argument("--line-breaks", action=argparse.BooleanOptionalAction, help="whether CSV values hold any")
 
     load = command("load", _load, "Load health CSV exports into a warehouse, or resume that.", "source", "location")
     load.add_argument("names", nargs="+", metavar="NAME")
-    load.add_argument("--schema", required=True)
-    load.add_argument("--connection", type=_json_file, metavar="FILE", help="JSON options for a jdbc: location")
+    health = command("health", _health, "Load the health exports and store the reports.", "source", "location", "output")
+    health.add_argument("--resume", action="store_true", help="keep the tables that a stopped run has finished")
+    for loader in (load, health):
+        loader.add_argument("--schema", required=True)
+        loader.add_argument("--connection", type=_json_file, metavar="FILE", help="JSON options for a jdbc: location")
+        loader.add_argument("--line-breaks", nargs="*", metavar="NAME", help="all the sources whose values hold any")
+
+    train = command("train-churn", _train_churn, "Train and store the two tuned churn models.", "data", "models")
+    train.add_argument("--trees", type=json.loads, metavar="JSON", help="other tree settings, by model")
+    command("score-churn", _score_churn, "Score customers with the stored churn models.", "data", "models", "output")
 
     retail_paths = ("sales", "stores", "events", "holidays", "output")
     mart = command("mart", _mart, "Build the sales mart from four Parquet sources.", *retail_paths)
@@ -166,5 +194,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     try:
         options.action(build_session(), options)
-    except (DataQualityError, OtherRunError) as error:
+    except (DataQualityError, OtherRunError, TableExistsError) as error:
         raise SystemExit(str(error)) from error

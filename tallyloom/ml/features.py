@@ -119,6 +119,15 @@ class FeatureEncoder:
         return cls(scales, levels)
 
 
+def standardise_features(df: DataFrame, fit_on: DataFrame) -> DataFrame:
+    """Centre every position of the ``features``, indicators too, and divide it by its population deviation."""
+    cells = fit_on.select(F.posexplode(FEATURES)).groupBy("pos")
+    deviation = F.when(F.min("col") < F.max("col"), F.stddev_pop("col")).otherwise(1.0)
+    fitted = sorted(cells.agg(F.avg("col"), deviation).collect())
+    means, deviations = (F.lit([row[figure] for row in fitted]).cast("array<double>") for figure in (1, 2))
+    return df.withColumn(FEATURES, F.transform(FEATURES, lambda x, at: (x - F.get(means, at)) / F.get(deviations, at)))
+
+
 def scale_columns(df: DataFrame, names: Sequence[str], scaling: Scaling = "minmax") -> DataFrame:
     """Replace columns by their values scaled over the same rows."""
     encoder = FeatureEncoder.fit(df, names, scaling=scaling)

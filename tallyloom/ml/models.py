@@ -1,13 +1,13 @@
 """MLlib's trees and logistic regression, set up for tables with a ``features`` array."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, OneVsRest, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnLike, column, columns, indicator
@@ -17,6 +17,18 @@ from tallyloom.runtime import CONCURRENT_JOBS, checkpoint, task_count
 
 # Training launches thousands of short jobs, so a task must be worth its overhead, yet fit in memory.
 FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 6_000, 1_000_000
+# MLlib grows no deeper trees.
+MAX_DEPTH = 30
+# A leaf holds a ten-thousandth of the rows or more, so that a model's size is bounded whatever the table's.
+# A gain no larger than rounding error is no reason to split.
+EVERY_TREE = {"minWeightFractionPerNode": 1e-4, "minInfoGain": 1e-12, "seed": DEFAULT_SEED}
+
+# MLlib settings that replace the defaults of a job's models, such as {"forest": {"maxDepth": 12}}.
+TreeSettings = Mapping[str, Mapping[str, object]]
+
+
+def _label_kind(classes: int | None) -> dict:
+    return {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
 
 
 def with_vectors(df: DataFrame, width: int) -> DataFrame:
@@ -52,9 +64,8 @@ class TrainingSet:
         """
         rows = df.count()
         tasks = task_count(df.sparkSession, rows, FEWEST_ROWS_PER_TASK * fits_at_once, MOST_ROWS_PER_TASK)
-        kind = {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
         arranged = df.repartition(tasks, *columns(keys)).sortWithinPartitions(*columns(keys))
-        labelled = arranged.select(FEATURES, column(label).cast("double").alias("label", metadata=kind))
+        labelled = arranged.select(FEATURES, column(label).cast("double").alias("label", metadata=_label_kind(classes)))
         return cls(checkpoint(with_vectors(labelled, width)), rows, width)
 
     def fit(self, estimator: Estimator) -> "FittedModel":
@@ -96,10 +107,18 @@ def logistic_regression(rows: int, strength: float = 1.0) -> LogisticRegression:
     return LogisticRegression(regParam=1 / (strength * max(rows, 1)), standardization=False, tol=1e-7, maxIter=1000)
 
 
+def fit_logistic(df: DataFrame, is_positive: Column, width: int) -> FittedModel:
+    """:func:`logistic_regression` on the rows as they lie: the fit is convex, so they need not be arranged."""
+    labelled = df.select(FEATURES, indicator(is_positive).cast("double").alias("label", metadata=_label_kind(2)))
+    rows = labelled.count()
+    tasks = task_count(df.sparkSession, rows, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+    return TrainingSet(with_vectors(labelled.coalesce(tasks), width), rows, width).fit(logistic_regression(rows))
+
+
 def forest_classifier(**settings) -> RandomForestClassifier:
-    """A random forest of 100 trees. Settings, here and below, are MLlib's own; unknown ones are an error."""
-    defaults = {"numTrees": 100, "maxDepth": 10, "featureSubsetStrategy": "sqrt", "seed": DEFAULT_SEED}
-    return RandomForestClassifier(**defaults | settings)
+    """A random forest of 100 fully grown trees. Settings, here and below, are MLlib's; unknown ones are an error."""
+    defaults = {"numTrees": 100, "maxDepth": MAX_DEPTH, "featureSubsetStrategy": "sqrt"}
+    return RandomForestClassifier(**EVERY_TREE | defaults | settings)
 
 
 def bagging_classifier(**settings) -> RandomForestClassifier:
@@ -108,22 +127,42 @@ def bagging_classifier(**settings) -> RandomForestClassifier:
 
 
 def boosted_classifier(classes: int = 2, **settings) -> Estimator:
-    """Gradient-boosted trees; for more than two classes, one ensemble per class against the rest.
+    """A hundred gradient-boosted trees of depth 6; for more than two classes, one ensemble per class against the rest.
 
     MLlib has no penalty on leaf values, so a smallest leaf size keeps the trees from chasing single rows.
     """
-    defaults = {"maxIter": 20, "maxDepth": 4, "stepSize": 0.2, "minInstancesPerNode": 10, "seed": DEFAULT_SEED}
-    booster = GBTClassifier(**defaults | settings)
+    defaults = {"maxIter": 100, "maxDepth": 6, "stepSize": 0.1, "minInstancesPerNode": 10}
+    booster = GBTClassifier(**EVERY_TREE | defaults | settings)
     return booster if classes <= 2 else OneVsRest(classifier=booster, parallelism=CONCURRENT_JOBS)
 
 
 def forest_regressor(**settings) -> RandomForestRegressor:
-    """A random forest of 100 bootstrapped trees with at least four rows in a leaf."""
-    defaults = {"numTrees": 100, "maxDepth": 8, "minInstancesPerNode": 4, "maxBins": 64, "seed": DEFAULT_SEED}
-    return RandomForestRegressor(**defaults | settings)
+    """A random forest of 100 bootstrapped trees that try every feature and keep at least four rows in a leaf.
+
+    Its depth, like that of :func:`boosted_regressor`, is where the error on held-out store revenue stops falling.
+    """
+    defaults = {"numTrees": 100, "maxDepth": 10, "minInstancesPerNode": 4, "featureSubsetStrategy": "all"}
+    return RandomForestRegressor(**EVERY_TREE | {"maxBins": 64} | defaults | settings)
 
 
 def boosted_regressor(**settings) -> GBTRegressor:
     """A hundred gradient-boosted trees with a learning rate of 0.1."""
-    defaults = {"maxIter": 100, "stepSize": 0.1, "maxDepth": 3, "minInstancesPerNode": 20, "maxBins": 64}
-    return GBTRegressor(**defaults | {"seed": DEFAULT_SEED} | settings)
+    defaults = {"maxIter": 100, "stepSize": 0.1, "maxDepth": 10, "minInstancesPerNode": 20, "maxBins": 64}
+    return GBTRegressor(**EVERY_TREE | defaults | settings)
+
+
+def groves(estimator: Estimator) -> list[Estimator]:
+    """Equal parts of a regression forest, whose mean prediction is that of a whole one; any other estimator as it is.
+
+    MLlib finds the splits of a deep forest a batch of nodes after another. Parts can be fitted side by side.
+    """
+    if not isinstance(estimator, RandomForestRegressor):
+        return [estimator]
+    trees, seed = estimator.getNumTrees(), estimator.getSeed()
+    parts = max(count for count in range(1, CONCURRENT_JOBS + 1) if trees % count == 0)
+    return [estimator.copy().setNumTrees(trees // parts).setSeed(seed + (part << 32)) for part in range(parts)]
+
+
+def settings_for(trees: TreeSettings | None, model: str) -> dict[str, object]:
+    """What a job's ``trees`` option says about one of its models."""
+    return dict((trees or {}).get(model, {}))

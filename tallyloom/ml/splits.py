@@ -11,7 +11,7 @@ from tallyloom.functions.columns import column
 from tallyloom.functions.draws import DEFAULT_SEED, digest
 from tallyloom.functions.numbers import total, whole_quotient
 from tallyloom.operators.aggregates import with_shares
-from tallyloom.operators.ranking import shuffle_rows, with_position
+from tallyloom.operators.ranking import Desc, shuffle_rows, with_position
 
 SPLIT = "split"
 
@@ -68,9 +68,13 @@ def random_folds(df: DataFrame, keys: Sequence[str], folds: int, seed: int = DEF
 
 
 def stratified_folds(df: DataFrame, keys: Sequence[str], label: str, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add a ``fold`` from 1 to ``folds``, dealing out every class evenly."""
-    shuffled = shuffle_rows(df, keys, "fold", seed, by=[label])
-    return shuffled.withColumn("fold", ((F.col("fold") - 1) % folds + 1).cast("int"))
+    """Add a ``fold`` from 1 to ``folds``, dealing out every class evenly.
+
+    A class begins where the one before it ended, so even tiny classes leave no fold empty.
+    """
+    drawn = df.withColumn("_draw", digest(keys, seed))
+    dealt = with_position(drawn, [Desc(label), "_draw", *keys], "fold").drop("_draw")
+    return dealt.withColumn("fold", ((F.col("fold") - 1) % folds + 1).cast("int"))
 
 
 def time_series_folds(df: DataFrame, day: str, folds: int) -> DataFrame:

@@ -17,7 +17,7 @@ from tallyloom.operators.quality import (
 from tallyloom.operators.reshape import union_all, union_labelled
 from tallyloom.plans.retail.sheets import SHEET_TABLES
 from tallyloom.plans.trips.cleaning import trip_rules
-from tallyloom.sources.store import TableStore
+from tallyloom.sources.store import run_store
 from tallyloom.sources.tables import RAW_SCHEMAS, read_raw
 
 
@@ -67,5 +67,5 @@ def rule_violations(spark: SparkSession, data_dir: str, output: str | None = Non
     """Count the rows that break ordering, range and implication rules. Also stores those rows, table by table."""
     checks = {table: (read_raw(spark, data_dir, table), rules) for table, rules in _rules().items()}
     offenders = {f"{table}_violations": list_violations(*check) for table, check in checks.items()}
-    TableStore(spark, output).publish(offenders)
+    run_store(spark, data_dir, output).publish(offenders)
     return union_all(count_violations(*check) for check in checks.values())

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tallyloom.ml.features import FEATURES, FeatureEncoder
 from tallyloom.ml.splits import SPLIT, held_out_rows, random_split, training_rows
 from tallyloom.operators.cleaning import drop_missing
-from tallyloom.sources.store import TableStore
+from tallyloom.sources.store import TableStore, run_store
 from tallyloom.sources.tables import read_raw
 
 VECTORS_TABLE, ENCODING_TABLE = "feature_vectors", "feature_encoding"
 KEY = "customer_id"
 LABEL = "exited"
+TEST_SHARE = 0.3
 # Ids and names say nothing about churn, and ``complain`` is left out because it all but states the label.
 NUMERIC = ("credit_score", "age", "tenure", "balance", "num_products", "salary", "points")
 CATEGORICAL = ("has_card", "is_active", "satisfaction", "card_type", "gender", "country")
@@ -36,7 +37,7 @@ class ChurnData:
         """Hold out 30% of the customers, fit the encoding on the others and store it with everyone's vector."""
         if store.has(VECTORS_TABLE) and store.has(ENCODING_TABLE):
             return cls(store.read(VECTORS_TABLE), FeatureEncoder.from_table(store.read(ENCODING_TABLE)))
-        customers = random_split(read_complete_customers(store.spark, data_dir), [KEY], test_share=0.3)
+        customers = random_split(read_complete_customers(store.spark, data_dir), [KEY], TEST_SHARE)
         encoder = FeatureEncoder.fit(training_rows(customers), NUMERIC, CATEGORICAL)
         vectors = encoder.transform(customers).select(KEY, SPLIT, LABEL, FEATURES)
         stored = store.publish({VECTORS_TABLE: vectors, ENCODING_TABLE: encoder.to_table(store.spark)})
@@ -60,7 +61,7 @@ class ChurnData:
 
 def bank_feature_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List every customer's scaled and encoded features. Also stores them as vectors, and the fitted encoding."""
-    data = ChurnData.prepare(TableStore(spark, output), data_dir)
+    data = ChurnData.prepare(run_store(spark, data_dir, output), data_dir)
     cells = data.vectors.select("*", F.posexplode(FEATURES).alias("position", "feature_value"))
     feature = F.get(F.lit(data.encoder.names), F.col("position")).alias("feature")
     return cells.select(KEY, feature, SPLIT, LABEL, "feature_value")

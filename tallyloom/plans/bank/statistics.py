@@ -10,7 +10,7 @@ from tallyloom.operators.hypothesis import ALPHA, anova_oneway, chi_square_of_ce
 from tallyloom.operators.reshape import cell_counts, melt, stack, union_all, union_labelled, with_empty_cells
 from tallyloom.plans.bank.features import NUMERIC, read_complete_customers
 from tallyloom.sources.literals import literal_table
-from tallyloom.sources.store import TableStore
+from tallyloom.sources.store import run_store
 from tallyloom.sources.tables import read_raw
 
 SCREENED = ("credit_score", "age", "tenure", "balance", "num_products", "salary", "exited", "complain", "points")
@@ -70,8 +70,10 @@ def bank_chi_square(spark: SparkSession, data_dir: str, output: str | None = Non
     }
     answers = stack(customers, [], "first_column", questions)
     cells = cell_counts(answers, "first_level", "second_level", by=["first_column", "second_column"])
-    TableStore(spark, output).publish({"contingency_tables": with_empty_cells(cells)})
-    return chi_square_of_cells(cells)
+    run_store(spark, data_dir, output).publish({"contingency_tables": with_empty_cells(cells)})
+    asked = literal_table(spark, INDEPENDENCE_QUESTIONS, "first_column string, second_column string")
+    without_rows = {"row_count": 0, "statistic": 0.0, "dof": 0, "p_value": 1.0, "reject": False}
+    return asked.join(chi_square_of_cells(cells), asked.columns, "left").fillna(without_rows)
 
 
 def bank_anova(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,9 @@ def bank_anova(spark: SparkSession, data_dir: str) -> DataFrame:
         "scaled_columns": melt(scale_columns(customers, compared), [], compared, "group"),
         "credit_score_by_card_type": customers.select("card_type", "credit_score").toDF("group", "value"),
     }
-    return anova_oneway(union_labelled(samples, "test_name"), "value", "group", ["test_name"])
+    tests = anova_oneway(union_labelled(samples, "test_name"), "value", "group", ["test_name"])
+    asked = literal_table(spark, zip(samples), "test_name string")
+    return asked.join(tests, "test_name", "left").fillna({"dof_between": 0, "dof_within": 0})
 
 
 def bank_normality_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,16 +53,16 @@ def _read_episodes(spark: SparkSession, data_dir: str, death_overrides_stop: boo
     return episodes(conditions, health_table(records, "patients"), death_overrides_stop)
 
 
-def condition_top_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fifteen conditions with the most episodes, and how many patients had each."""
-    conditions = read_raw(spark, data_dir, "patient_conditions").groupBy("condition_code", "description")
+def top_codes(recorded: DataFrame) -> DataFrame:
+    """The fifteen conditions with the most episodes."""
+    conditions = recorded.groupBy("condition_code", "description")
     counts = conditions.agg(F.count("*").alias("episodes"), F.count_distinct("patient_id").alias("patient_count"))
     return top_k_rows(counts, [Desc("episodes"), "condition_code", "description"], 15).select("place", *counts.columns)
 
 
-def condition_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the descriptions of every code that is used more than once, and flag the codes that have several."""
-    coded = read_raw(spark, data_dir, "patient_conditions").where(F.col("condition_code").isNotNull())
+def code_audit(recorded: DataFrame) -> DataFrame:
+    """Each description of the codes that are used more than once."""
+    coded = recorded.where(F.col("condition_code").isNotNull())
     pairs = checkpoint(coded.groupBy("condition_code", "description").agg(F.count("*").alias("episodes")))
     per_code = {"code_episodes": F.sum("episodes"), "description_count": F.count("description")}
     repeated = attach_totals(pairs, per_code, ["condition_code"]).where("code_episodes > 1")
@@ -70,6 +70,24 @@ def condition_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated.withColumns({"has_conflict": F.col("description_count") > 1, "unified_label": label})
 
 
+def most_chronic_patients(episode_rows: DataFrame) -> DataFrame:
+    """The ten patients with the most different chronic conditions."""
+    chronic = episode_rows.where((F.col("days") >= CHRONIC_DAYS) & F.col("description").isNotNull())
+    patients = chronic.groupBy("patient_id", concat_label(["first_name", "last_name"], " ").alias("full_name"))
+    counts = patients.agg(F.count_distinct("description").alias("chronic_conditions"))
+    return top_k_rows(counts, [Desc("chronic_conditions"), "patient_id"], 10).select("place", *counts.columns)
+
+
+def condition_top_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fifteen conditions with the most episodes, and how many patients had each."""
+    return top_codes(read_raw(spark, data_dir, "patient_conditions"))
+
+
+def condition_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the descriptions of every code that is used more than once, and flag the codes that have several."""
+    return code_audit(read_raw(spark, data_dir, "patient_conditions"))
+
+
 def condition_durations(
     spark: SparkSession, data_dir: str, chronic_days: int = CHRONIC_DAYS, death_overrides_stop: bool = True
 ) -> DataFrame:
@@ -79,10 +97,7 @@ def condition_durations(
 
 def chronic_top_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the ten patients with the most different chronic conditions."""
-    chronic = _read_episodes(spark, data_dir).where((F.col("days") >= CHRONIC_DAYS) & F.col("description").isNotNull())
-    patients = chronic.groupBy("patient_id", concat_label(["first_name", "last_name"], " ").alias("full_name"))
-    counts = patients.agg(F.count_distinct("description").alias("chronic_conditions"))
-    return top_k_rows(counts, [Desc("chronic_conditions"), "patient_id"], 10).select("place", *counts.columns)
+    return most_chronic_patients(_read_episodes(spark, data_dir))
 
 
 def chronic_summary(spark: SparkSession, data_dir: str) -> DataFrame:

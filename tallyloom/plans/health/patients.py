@@ -24,9 +24,8 @@ def patient_ages(patients: DataFrame, as_of: datetime.date = CENSUS_DAY) -> Data
     return born.select("patient_id", age_years("birth_date", "death_date", as_of).alias("age"))
 
 
-def patient_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count patients by gender, ethnicity and race, and mark the largest and smallest groups. Unknown is a group."""
-    patients = read_raw(spark, data_dir, "patients")
+def demographics(patients: DataFrame) -> DataFrame:
+    """The patients and their share for each gender, ethnicity and race."""
     levels = checkpoint(value_counts(patients, ["gender", "ethnicity", "race"], name="patient_count", dropna=False))
     count = F.col("patient_count")
     sizes = {"everyone": F.sum(count), "largest": F.max(count), "smallest": F.min(count)}
@@ -38,9 +37,9 @@ def patient_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def patient_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise patient ages; the median is approximate, within 0.01% of the middle rank."""
-    return patient_ages(read_raw(spark, data_dir, "patients")).agg(
+def age_summary(patients: DataFrame) -> DataFrame:
+    """One row with the count, range, mean and approximate median of the ages."""
+    return patient_ages(patients).agg(
         F.count("*").alias("patient_count"),
         F.min("age").alias("min_age"),
         F.max("age").alias("max_age"),
@@ -49,7 +48,21 @@ def patient_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def age_histogram(patients: DataFrame) -> DataFrame:
+    """The patients in each of a hundred age bins."""
+    return histogram(patient_ages(patients), ["age"], bins=100, name="patient_count").drop("measure")
+
+
+def patient_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count patients by gender, ethnicity and race, and mark the largest and smallest groups. Unknown is a group."""
+    return demographics(read_raw(spark, data_dir, "patients"))
+
+
+def patient_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise patient ages; the median is approximate, within 0.01% of the middle rank."""
+    return age_summary(read_raw(spark, data_dir, "patients"))
+
+
 def patient_age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count patients in a hundred age bins of equal width."""
-    ages = patient_ages(read_raw(spark, data_dir, "patients"))
-    return histogram(ages, ["age"], bins=100, name="patient_count").drop("measure")
+    return age_histogram(read_raw(spark, data_dir, "patients"))

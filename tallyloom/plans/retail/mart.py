@@ -18,7 +18,7 @@ from tallyloom.plans.retail.sheets import (
     hot_stores,
 )
 from tallyloom.runtime import concurrently, materialize
-from tallyloom.sources.store import TableStore
+from tallyloom.sources.store import TableStore, run_store
 
 MART_TABLE = "mart"
 STORE_DAY_KEY = ("store_id", "store", "sale_date")
@@ -97,7 +97,7 @@ def build_mart(sheets: Sheets, target: TableStore, export_csv: bool = False) ->
 
 def retail_mart_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the four sheets and join them into the stored mart that clustering and forecasts read."""
-    return build_mart(Sheets.in_folder(spark, data_dir), TableStore(spark, output))
+    return build_mart(Sheets.in_folder(spark, data_dir), run_store(spark, data_dir, output))
 
 
 def retail_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:

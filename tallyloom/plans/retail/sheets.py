@@ -15,7 +15,7 @@ from tallyloom.operators.cleaning import deduplicate, drop_missing, tidy_text, u
 from tallyloom.operators.joins import HotKeys, skew_join
 from tallyloom.operators.periods import count_open_intervals
 from tallyloom.operators.quality import dependency_conflicts, require_none
-from tallyloom.sources.store import TableStore
+from tallyloom.sources.store import run_store
 from tallyloom.sources.tables import RAW_SCHEMAS, raw_path, read_raw
 
 SHEET_TABLES = ("store_days", "stores", "store_events", "store_holidays")
@@ -153,6 +153,6 @@ def retail_holidays_clean(spark: SparkSession, data_dir: str, output: str | None
     """Repair the holiday sheet. Also stores the conflicts found before, and fails if any is left afterwards."""
     raw, sales = (read_raw(spark, data_dir, table) for table in ("store_holidays", "store_days"))
     tables = {"holidays": clean_holidays(raw, sales), "holiday_conflicts": holiday_conflicts(raw)}
-    holidays = TableStore(spark, output).publish(tables)["holidays"]
+    holidays = run_store(spark, data_dir, output).publish(tables)["holidays"]
     require_none(holiday_conflicts(holidays), "Holidays still conflict after the repair")
     return holidays

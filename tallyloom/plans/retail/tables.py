@@ -21,7 +21,7 @@ class RetailTables:
 
     def __init__(self, spark: SparkSession, data_dir: str, output: str | None = None):
         self._spark, self._data_dir = spark, data_dir
-        self._stored_mart = stored_table(spark, output, MART_TABLE)
+        self._stored_mart = stored_table(spark, data_dir, output, MART_TABLE)
 
     def _raw(self, table: str) -> DataFrame:
         return read_raw(self._spark, self._data_dir, table)

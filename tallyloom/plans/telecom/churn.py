@@ -11,7 +11,7 @@ from tallyloom.operators.cleaning import drop_missing
 from tallyloom.operators.ranking import Desc, with_position
 from tallyloom.operators.reshape import melt
 from tallyloom.plans.telecom.intake import read_billed
-from tallyloom.sources.store import TableStore
+from tallyloom.sources.store import run_store
 
 ATTRIBUTES = (
     *("gender", "senior_citizen", "partner", "dependents", "phone_service", "multiple_lines", "internet_service"),
@@ -31,7 +31,7 @@ def telecom_churn_drivers(spark: SparkSession, data_dir: str, output: str | None
     )
     left = F.col("churn") == "Yes"
     figures = [F.count("*").alias("customers"), F.count_if(left).alias("churned"), rate(left).alias("churn_pct")]
-    TableStore(spark, output).publish({"overall_churn": subscribers.agg(*figures)})
+    run_store(spark, data_dir, output).publish({"overall_churn": subscribers.agg(*figures)})
     levels = drop_missing(melt(subscribers, ["churn"], ATTRIBUTES, "attribute", "level"))
     rates = levels.groupBy("attribute", "level").agg(*figures, (rate(left) > ALARMING_CHURN_PCT).alias("is_driver"))
     ranked = with_position(rates, [Desc("churn_pct"), "attribute", "level"], "place")

@@ -9,7 +9,7 @@ from tallyloom.operators.cleaning import cast_columns, nan_to_null, quarantine
 from tallyloom.operators.quality import null_counts, require_none
 from tallyloom.operators.reshape import union_labelled
 from tallyloom.sources.delimited import read_csv
-from tallyloom.sources.store import TableStore
+from tallyloom.sources.store import TableStore, run_store
 from tallyloom.sources.tables import read_raw
 
 # A Portuguese landline or mobile number, with or without the country code; the group is the national number.
@@ -44,7 +44,7 @@ def take_in_subscribers(raw: DataFrame, target: TableStore) -> DataFrame:
 
 def telecom_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Type the subscribers' total charges and set aside those who have none."""
-    subscribers = take_in_subscribers(read_raw(spark, data_dir, "telecom_customers"), TableStore(spark, output))
+    subscribers = take_in_subscribers(read_raw(spark, data_dir, "telecom_customers"), run_store(spark, data_dir, output))
     return subscribers.select(
         "customer_id", "outcome", "senior_citizen", "tenure", "monthly_charges", "total_charges", "churn"
     )
@@ -54,7 +54,7 @@ def telecom_contact_validation(spark: SparkSession, data_dir: str, output: str |
     """Check phone and member numbers and extract their significant digits. Also stores who can be phoned."""
     subscribers = read_raw(spark, data_dir, "telecom_customers")
     phone_valid = regex_validate("phone", PHONE)
-    TableStore(spark, output).publish({"reachable_subscribers": subscribers.where(phone_valid)})
+    run_store(spark, data_dir, output).publish({"reachable_subscribers": subscribers.where(phone_valid)})
     member_kind = (
         F.when(regex_validate("member_no", ADULT_MEMBER), "adult")
         .when(regex_validate("member_no", CHILD_MEMBER), "child")

@@ -13,7 +13,7 @@ from tallyloom.ml.splits import SPLIT, class_shares, held_out_rows, stratified_s
 from tallyloom.operators.cleaning import drop_missing
 from tallyloom.operators.ranking import shuffle_rows
 from tallyloom.plans.telecom.churn import FIRST_YEAR_MONTHS
-from tallyloom.sources.store import TableStore
+from tallyloom.sources.store import run_store
 from tallyloom.sources.tables import read_raw
 
 KEY = "customer_id"
@@ -37,7 +37,7 @@ def _neighbours(queries: DataFrame, points: DataFrame, k: int, exclude_self: boo
 def stratified_holdout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Shuffle the subscribers repeatably and hold out the first 30% of each churn class. Also stores class shares."""
     labelled = drop_missing(read_raw(spark, data_dir, "telecom_customers").select(KEY, "churn"))
-    store = TableStore(spark, output)
+    store = run_store(spark, data_dir, output)
     holdout = store.read_or_write(
         "holdout", lambda: stratified_split(shuffle_rows(labelled, [KEY], "shuffle_no"), [KEY], "churn", test_share=0.3)
     )
@@ -54,9 +54,14 @@ def knn_neighbours(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
 
 def knn_churn_classifier(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 5) -> DataFrame:
     """Predict churn for a held-out fifth of the subscribers by the vote of their five nearest others, and score it."""
-    points = _read_split_points(spark, data_dir)
-    votes = vote(_neighbours(held_out_rows(points), training_rows(points), k), [KEY, "churn"], "churn")
-    return publish_classification(TableStore(spark, output), "knn", votes, "churn")
+
+    def predict() -> DataFrame:
+        points = _read_split_points(spark, data_dir)
+        return vote(_neighbours(held_out_rows(points), training_rows(points), k), [KEY, "churn"], "churn")
+
+    store = run_store(spark, data_dir, output)
+    store.bind_options("knn_predictions", k=k)
+    return publish_classification(store, "knn", predict, "churn")
 
 
 def knn_accuracy_sweep(spark: SparkSession, data_dir: str, max_k: int = 12) -> DataFrame:
@@ -75,5 +80,5 @@ def churn_classification_report(spark: SparkSession, data_dir: str, output: str
     at_risk = (F.col("contract") == "Month-to-month") & (F.col("tenure") <= FIRST_YEAR_MONTHS)
     labelled = drop_missing(read_raw(spark, data_dir, "telecom_customers"), ["churn"])
     guessed = labelled.withColumn("predicted", F.when(at_risk, "Yes").otherwise("No"))
-    TableStore(spark, output).publish({"churn_rule_confusion_matrix": confusion_matrix(guessed, "churn", "predicted")})
+    run_store(spark, data_dir, output).publish({"churn_rule_confusion_matrix": confusion_matrix(guessed, "churn", "predicted")})
     return classification_report(guessed, "churn", "predicted")

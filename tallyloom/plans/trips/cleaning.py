@@ -1,6 +1,7 @@
 """From quarterly trip exports to one table of valid trips."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from tallyloom.functions.lookups import recode
 from tallyloom.operators.cleaning import is_complete, nan_to_null, normalize_columns, tidy_text
 from tallyloom.operators.quality import dependency_conflicts, duplicate_summary, list_violations, null_counts
 from tallyloom.operators.reshape import stack, union_harmonized
+from tallyloom.runtime import concurrently
 from tallyloom.sources.delimited import read_csv
-from tallyloom.sources.store import TableStore, stored_table
+from tallyloom.sources.store import run_store, stored_table
 from tallyloom.sources.tables import raw_schema, read_raw
 
 TRIPS_TABLE = "trips"
@@ -27,15 +29,20 @@ TRIP_COLUMNS = (
 
 
 def read_quarters(
-    spark: SparkSession, exports: Mapping[int, str], headers: Mapping[str, str] | None = None
+    spark: SparkSession,
+    exports: Mapping[int, str],
+    headers: Mapping[str, str] | None = None,
+    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Append the CSV exports of several quarters by column name, noting each row's ``source_quarter``.
 
     ``headers`` maps unusual headers to column names; by default those with the known prefix are recognised.
+    ``line_breaks`` declares whether any value holds one.
     """
     schema = raw_schema("bike_trips")
     headers = headers or {HEADER_PREFIX + name: name for name in schema.names}
-    quarters = {quarter: read_csv(spark, path, schema, aliases=headers) for quarter, path in exports.items()}
+    read = partial(read_csv, spark, schema=schema, aliases=headers, line_breaks=line_breaks)
+    quarters = dict(zip(exports, concurrently(spark, read, exports.values())))
     trips = union_harmonized(quarters, headers, "source_quarter").select("source_quarter", *schema.names)
     return normalize_columns(nan_to_null(trips), {"trip_duration": "trip_duration_seconds"})
 
@@ -76,7 +83,7 @@ def valid_trips(raw: DataFrame, wanted: Sequence[str] = TRIP_COLUMNS) -> DataFra
 
 def read_trips(spark: SparkSession, data_dir: str, output: str | None, *wanted: str) -> DataFrame:
     """Some columns of the valid trips: those that :func:`trips_clean` left in ``output``, or else from the raw ones."""
-    stored = stored_table(spark, output, TRIPS_TABLE)
+    stored = stored_table(spark, data_dir, output, TRIPS_TABLE)
     if stored is not None:
         return stored.select("trip_id", *wanted)
     return valid_trips(read_raw(spark, data_dir, "bike_trips"), wanted)
@@ -91,7 +98,7 @@ def trips_clean(spark: SparkSession, data_dir: str, output: str | None = None) -
         "trip_duplicates": duplicate_summary(raw),
         "trip_violations": list_violations(raw, trip_rules()),
     }
-    return TableStore(spark, output).publish(tables)[TRIPS_TABLE]
+    return run_store(spark, data_dir, output).publish(tables)[TRIPS_TABLE]
 
 
 def trips_renamed_stations(spark: SparkSession, data_dir: str) -> DataFrame:

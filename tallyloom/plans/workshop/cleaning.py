@@ -11,7 +11,7 @@ from tallyloom.functions.lookups import recode
 from tallyloom.functions.numbers import coerce_int, parse_money
 from tallyloom.operators.cleaning import fill_from, quarantine
 from tallyloom.operators.quality import duplicate_summary, profile
-from tallyloom.sources.store import TableStore, stored_table
+from tallyloom.sources.store import TableStore, run_store, stored_table
 from tallyloom.sources.tables import read_raw
 
 JOBS_TABLE = "repair_jobs"
@@ -58,7 +58,7 @@ def read_jobs(spark: SparkSession, data_dir: str, output: str | None, wanted: Se
 
     Only ``job_id`` and the wanted columns are read and shuffled.
     """
-    stored = stored_table(spark, output, JOBS_TABLE)
+    stored = stored_table(spark, data_dir, output, JOBS_TABLE)
     if stored is not None:
         return stored.select("job_id", *wanted)
     plausible = read_raw(spark, data_dir, "repair_jobs").where(_is_plausible())
@@ -81,4 +81,4 @@ def clean_repair_jobs(raw: DataFrame, target: TableStore) -> DataFrame:
 
 def repair_jobs_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Type and translate the repair jobs, fill their missing dates and remove implausible estimates."""
-    return clean_repair_jobs(read_raw(spark, data_dir, "repair_jobs"), TableStore(spark, output)).select(*JOB_COLUMNS)
+    return clean_repair_jobs(read_raw(spark, data_dir, "repair_jobs"), run_store(spark, data_dir, output)).select(*JOB_COLUMNS)

@@ -5,21 +5,20 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import indicator
 from tallyloom.functions.dates import days_between
-from tallyloom.ml.features import FeatureEncoder
-from tallyloom.ml.models import TrainingSet, logistic_regression
+from tallyloom.ml.features import FeatureEncoder, standardise_features
+from tallyloom.ml.models import fit_logistic
 from tallyloom.ml.reports import publish_classification
 from tallyloom.ml.splits import held_out_rows, random_split, training_rows
 from tallyloom.plans.workshop.cleaning import AMOUNTS, read_jobs
 from tallyloom.runtime import materialize
-from tallyloom.sources.store import TableStore
+from tallyloom.sources.store import run_store
 
 ESTIMATES = (*AMOUNTS, "body_hours_estimate", "paint_hours_estimate", "repair_time")
 # Delays are rare and a warning is cheap, so a job is flagged well below even odds.
 WARNING_PROBABILITY = 0.25
 
 
-def repair_delay_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Give a fifth of the jobs their probability of delay, from a logistic regression on the rest, and score it."""
+def _delay_predictions(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
     known = ["workshop", "brand", "towing_serial", "authorization_date", "scheduled_date", *ESTIMATES]
     jobs = read_jobs(spark, data_dir, output, [*known, "delay_days"]).withColumns(
         {
@@ -32,8 +31,16 @@ def repair_delay_model(spark: SparkSession, data_dir: str, output: str | None =
     jobs = materialize(random_split(jobs, ["job_id"], test_share=0.2))
     numeric, categorical = [*ESTIMATES, "towed", "waiting_days"], ["workshop", "brand", "scheduled_month"]
     encoder = FeatureEncoder.fit(training_rows(jobs), numeric, categorical, scaling="standard")
-    encoded = encoder.transform(jobs)
-    training = TrainingSet.of(training_rows(encoded), ["job_id"], "delayed", len(encoder.names), classes=2)
-    scored = training.fit(logistic_regression(training.rows)).classify(held_out_rows(encoded), WARNING_PROBABILITY)
-    predictions = scored.select("job_id", "delayed", "probability", "predicted")
-    return publish_classification(TableStore(spark, output), "delay", predictions, "delayed")
+    encoded = standardise_features(encoder.transform(jobs), fit_on=encoder.transform(training_rows(jobs)))
+    model = fit_logistic(training_rows(encoded), F.col("delayed") == 1, len(encoder.names))
+    scored = model.classify(held_out_rows(encoded), WARNING_PROBABILITY)
+    return scored.select("job_id", "delayed", "probability", "predicted")
+
+
+def repair_delay_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Give a fifth of the jobs their probability of delay, from a logistic regression on the rest, and score it.
+
+    Indicators are standardised like the numbers, so that the penalty weighs on all features alike.
+    """
+    store = run_store(spark, data_dir, output)
+    return publish_classification(store, "delay", lambda: _delay_predictions(spark, data_dir, output), "delayed")

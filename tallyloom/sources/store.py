@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,10 @@ from tallyloom.runtime import concurrently, scratch_folder
 from tallyloom.sources.delimited import write_csv
 from tallyloom.sources.folders import absolute_path, children, exists, size_of
 from tallyloom.sources.literals import literal_table
+from tallyloom.sources.tables import RAW_SCHEMAS, raw_path
 
-INPUTS_TABLE = "run_inputs"
+INPUTS_FOLDER = "run_inputs"
+_NOTE_SCHEMA = "name string, value string"
 # Some clusters switch the marker off, and no table would then ever count as finished.
 _LEAVE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -41,18 +43,33 @@ class TableStore:
         """Without a root, the store is a new folder inside the cluster's shared folder."""
         self.spark = spark
         self.root = root or scratch_folder(spark, "output")
+        self._is_named = bool(root)
 
-    def bind(self, sources: Sequence[str], options: Mapping[str, object] | None = None) -> None:
-        """Note the run's options and the size of its sources, and refuse to continue a run that had other ones.
+    def bind(self, inputs: Mapping[str, object]) -> None:
+        """Note what the run's tables are made from, and refuse a run that has noted another value under such a name.
 
-        Finished tables are reused as they are, so without this check new data would silently give old results.
+        Finished tables are reused as they are, so without this check new inputs would silently give old results.
         """
-        given = {absolute_path(self.spark, path): size_of(self.spark, path) for path in sources} | dict(options or {})
-        inputs = {(name, json.dumps(value)) for name, value in given.items()}
-        noted = self.read_or_write(INPUTS_TABLE, lambda: literal_table(self.spark, inputs, "name string, value string"))
-        changed = sorted({name for name, _ in inputs ^ set(map(tuple, noted.collect()))})
+        if not self._is_named:
+            return
+        notes = TableStore(self.spark, f"{self.root}/{INPUTS_FOLDER}")
+        paths = list(filter(None, map(notes.path, notes.names())))
+        noted = dict(self.spark.read.schema(_NOTE_SCHEMA).parquet(*paths).collect()) if paths else {}
+        given = {name: json.dumps(value, sort_keys=True) for name, value in inputs.items()}
+        changed = sorted(name for name in given.keys() & noted.keys() if given[name] != noted[name])
         if changed:
             raise OtherRunError(f"{self.root} holds a run that differs in {', '.join(changed)}. Use a new folder.")
+        if new := given.items() - noted.items():
+            notes.write(uuid.uuid4().hex, literal_table(self.spark, new, _NOTE_SCHEMA).coalesce(1))
+
+    def bind_sources(self, paths: Mapping[str, str]) -> None:
+        """:meth:`bind` the file count and bytes of named sources. One that has been removed since is no obstacle."""
+        if self._is_named:
+            self.bind({name: size_of(self.spark, path) for name, path in paths.items() if exists(self.spark, path)})
+
+    def bind_options(self, table: str, **options: object) -> None:
+        """:meth:`bind` the options that a table is made with."""
+        self.bind({f"{option} of {table}": value for option, value in options.items()})
 
     def names(self) -> list[str]:
         """The tables that were started, whether or not they are finished."""
@@ -112,8 +129,17 @@ class TableStore:
         return self.path(name)
 
 
-def stored_table(spark: SparkSession, output: str | None, name: str) -> DataFrame | None:
+def run_store(
+    spark: SparkSession, data_dir: str, output: str | None, sources: Iterable[str] = tuple(RAW_SCHEMAS)
+) -> TableStore:
+    """The store in an output folder, which is refused if its tables were made from another data folder's."""
+    store = TableStore(spark, output)
+    store.bind_sources({name: raw_path(data_dir, name) for name in sources})
+    return store
+
+
+def stored_table(spark: SparkSession, data_dir: str, output: str | None, name: str) -> DataFrame | None:
     """The table that an earlier job left in the output folder, if there is such a folder and such a table."""
     if output and TableStore(spark, output).has(name):
-        return TableStore(spark, output).read(name)
+        return run_store(spark, data_dir, output).read(name)
     return None

@@ -45,3 +45,13 @@ def isolation_depths(rows: np.ndarray, trees: int = 100, sample_size: int = 256)
     for _ in range(trees):
         cut(random.choice(rows, sample_size, replace=False), np.arange(len(rows)))
     return depths / trees
+
+
+def logistic_probabilities(train: np.ndarray, labels: np.ndarray, test: np.ndarray) -> np.ndarray:
+    """Newton's method for the summed log loss plus half the squared weights, with a free intercept."""
+    x, unseen = (np.column_stack([rows, np.ones(len(rows))]) for rows in (train, test))
+    weights, penalty = np.zeros(x.shape[1]), np.diag([1.0] * train.shape[1] + [0.0])
+    for _ in range(20):
+        p = 1 / (1 + np.exp(-x @ weights))
+        weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x + penalty, x.T @ (p - labels) + penalty @ weights)
+    return 1 / (1 + np.exp(-unseen @ weights))

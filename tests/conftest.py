@@ -16,6 +16,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A local session in a zone with daylight saving, so that any dependence on the zone shows."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.checkpoint.dir": str(folder / "shared"),
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",

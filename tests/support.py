@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,8 @@ from tallyloom.sources.tables import RAW_SCHEMAS, raw_path
 
 def data_folder(scale: str) -> str:
     """The folder of raw tables at one scale, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -39,6 +42,15 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
         return database.sql(query).to_arrow_table()
 
 
+def changed_folder(data_dir: str, target: Path, **selections: str) -> str:
+    """A copy of a data folder in which some tables have gone through a DuckDB ``SELECT`` that has no ``FROM``."""
+    target.mkdir(exist_ok=True)
+    for table in RAW_SCHEMAS:
+        rows = run_sql(data_dir, f"FROM {table} {selections.get(table, '')}")
+        pq.write_table(rows, raw_path(str(target), table))
+    return str(target)
+
+
 def expected_frame(data_dir: str, name: str) -> pd.DataFrame:
     """What DuckDB computes for a named statement, in pandas."""
     return run_sql(data_dir, equivalent_sql(name)).to_pandas()

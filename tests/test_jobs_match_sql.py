@@ -1,10 +1,9 @@
 """Every job that SQL can state gives the same table as DuckDB, on tables full of awkward rows."""
 
-import contextlib
-import io
 import shutil
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallyloom.plans.catalogue import jobs
 from tallyloom.plans.equivalents import equivalent_sql, has_equivalent_sql
@@ -15,13 +14,27 @@ from tests.support import assert_matches_sql, run_ahead
 JOBS = jobs()
 
 
+def assert_scalable_plan(df: DataFrame) -> None:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+
+
 @pytest.fixture(scope="module")
 def awkward_results(request, spark, awkward):
+    """The jobs' results. The plan of every table that a job writes on the way is checked as well."""
+
     def run(name):
         result = JOBS[name](spark, awkward)
         return result, result.toArrow()
 
-    return run_ahead(request, run)
+    def checked_writer(writer, df, create=DataFrameWriter.__init__):
+        assert_scalable_plan(df)
+        create(writer, df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", checked_writer)
+        return run_ahead(request, run)
 
 
 @pytest.fixture(scope="module")
@@ -43,10 +56,7 @@ def empty_results(request, spark, empty):
 def test_job_matches_sql_with_a_scalable_plan(awkward, awkward_results, name):
     result, rows = awkward_results[name].result()
     assert_matches_sql(rows, awkward, equivalent_sql(name))
-    with contextlib.redirect_stdout(io.StringIO()) as plan:
-        result.explain()
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan.getvalue()
+    assert_scalable_plan(result)
 
 
 @pytest.mark.parametrize(
@@ -87,12 +97,17 @@ def test_reports_read_the_clean_tables_that_earlier_jobs_stored(awkward, results
 @pytest.mark.parametrize(
     ("name", "rows"),
     {
+        "bank_anova": 2,
         "bank_borderline_smote": 0,
+        "bank_chi_square": 7,
         "bank_leakage_screen": 36,
         "bank_normality_test": 7,
+        "bank_tuned_scoring": 0,
         "churn_logistic_scores": 0,
         "column_cardinality_estimate": 29,
         "forecast_forest": 0,
+        "forecast_recursive_comparison": 0,
+        "forecast_sparse_matrix": 0,
         "patient_age_histogram": 0,
         "patient_age_summary": 1,
         "retail_calendar_effects": 4,
@@ -100,6 +115,7 @@ def test_reports_read_the_clean_tables_that_earlier_jobs_stored(awkward, results
         "retail_join_audit": 3,
         "revenue_lasso": 0,
         "rule_violations": 6,
+        "weight_class_tuning": 0,
     }.items(),
 )
 def test_tables_without_rows_are_no_error(empty_results, name, rows):

@@ -12,15 +12,23 @@ from tallyloom.ml import anomalies, clustering, matrices, metrics, neighbours, s
 from tallyloom.ml.features import FeatureEncoder
 from tallyloom.ml.forecasting import recursive_forecast
 from tallyloom.ml.linear import collect_moments
-from tallyloom.ml.models import TrainingSet, boosted_regressor, forest_regressor
+from tallyloom.ml.models import TrainingSet, boosted_classifier, boosted_regressor, forest_classifier, forest_regressor
 from tallyloom.ml.predictors import Predictor, stored_predictor
 from tallyloom.ml.resampling import borderline_smote
-from tallyloom.ml.selection import ForestErrors, select_features
+from tallyloom.ml.selection import FeatureSelector
 from tallyloom.sources.store import TableStore
 from tests.by_hand import squared_distances
 from tests.support import assert_rows
 
 
+def error_rate(predicted):
+    return metrics.classification_scores("label", predicted)["error_rate"]
+
+
+def squared_error(predicted):
+    return metrics.regression_scores("label", predicted)["mse"]
+
+
 @pytest.fixture
 def random():
     return np.random.default_rng(7)
@@ -102,6 +110,7 @@ def test_block_sums_are_the_same_through_a_tree_of_shuffles(points, random, monk
     cloud = random.normal(size=(100, 3))
     matrix = matrices.BlockedMatrix(points(cloud).repartition(7), 3)
     assert matrix.total(lambda rows: rows.T @ rows, (3, 3)) == pytest.approx(cloud.T @ cloud)
+    assert np.array_equal(matrix.lowest(lambda rows: rows, 4), cloud[cloud.argsort(axis=0)[:4].T])
 
 
 def test_kmeans_and_the_elbow_find_planted_clusters(points, random):
@@ -115,8 +124,7 @@ def test_kmeans_and_the_elbow_find_planted_clusters(points, random):
     assert (costs[1], costs[3]) == pytest.approx((cloud.var(axis=0).sum() * 600, found.distance.sum()))
 
 
-def test_kmeans_settles_on_all_rows_after_warming_up_on_a_sample(points, random, monkeypatch):
-    monkeypatch.setattr(clustering, "WARM_UP_FROM_ROWS", 1000)
+def test_kmeans_settles_where_there_are_no_clusters(points, random):
     cloud = random.normal(size=(2000, 2))
     found = clustering.kmeans(points(cloud), 4, starts=2).toPandas().sort_values("id")
     gaps = squared_distances(cloud, np.array([cloud[found.cluster_id == n].mean(axis=0) for n in range(4)]))
@@ -180,18 +188,34 @@ def test_classification_scores_of_a_known_confusion_matrix(table):
     assert_rows(square, [(0, 0, 0), (0, 1, 0), (1, 0, 18), (1, 1, 0)])
 
 
-def test_greedy_selection_finds_the_features_that_matter(points, random):
+def test_greedy_selection_finds_the_features_that_matter_and_reports_their_own_error(points, random):
     cloud = random.random((1500, 4))
     rows = splits.random_folds(points(cloud, (cloud[:, 1] > 0.3) & (cloud[:, 3] < 0.7)), ["id"], 3)
-    errors_of = ForestErrors(rows, "id", "label", 4, folds=3)
+    folds = tuning.prepare_folds(rows, tuning.numbered_sides(3), ["id"], "label", 4, classes=2)
+    forest, mistakes = forest_classifier(numTrees=10, maxDepth=4), error_rate(F.col("prediction"))
+    direct = tuning.cross_validate([tuning.on_features(forest, [1, 3])], folds, [mistakes]).mean()
+    selector = FeatureSelector(forest, folds, mistakes)
     for forward in (True, False):
-        chosen, error = select_features(errors_of, 4, keep=2, forward=forward)
-        assert chosen == [1, 3] and error < 0.06
+        chosen, error = selector.select(keep=2, forward=forward)
+        assert chosen == [1, 3] and error == pytest.approx(direct) and error < 0.06
 
 
 def test_forests_are_not_scored_on_rows_they_have_seen(points, random):
     noise = splits.random_folds(points(random.random((300, 4)), random.random(300) < 0.5), ["id"], 3)
-    assert ForestErrors(noise, "id", "label", 4, folds=3, depth=7)([[0, 1, 2, 3]])[0] > 0.4
+    folds = tuning.prepare_folds(noise, tuning.numbered_sides(3), ["id"], "label", 4, classes=2)
+    unseen, seen = tuning.score_settings(forest_classifier, [{"numTrees": 10}], folds, error_rate)
+    assert unseen.mean() > 0.4 and seen.mean() < 0.1
+
+
+def test_classifiers_that_share_a_boosting_run_score_as_if_fitted_alone(points, random):
+    cloud = random.random((300, 2))
+    rows = splits.random_folds(points(cloud, cloud.sum(axis=1) > 1), ["id"], 2)
+    folds = tuning.prepare_folds(rows, tuning.numbered_sides(2), ["id"], "label", 2, classes=2)
+    settings = tuning.draw_settings({"maxIter": (1, 5), "maxDepth": (1,), "stepSize": (0.9,)}, 2)
+    estimators = [boosted_classifier(**setting) for setting in settings]
+    alone = tuning.cross_validate(estimators, folds, [error_rate(F.col("prediction"))])[:, :, 0]
+    assert tuning.score_settings(boosted_classifier, settings, folds, error_rate)[0] == pytest.approx(alone)
+    assert (alone[0] != alone[1]).all()
 
 
 def test_settings_that_share_a_boosting_run_score_as_if_fitted_alone(points, random):
@@ -201,8 +225,8 @@ def test_settings_that_share_a_boosting_run_score_as_if_fitted_alone(points, ran
     settings = tuning.draw_settings({"maxIter": (1, 3), "maxDepth": (2,)}, 5)
     mse = metrics.regression_scores("label", "prediction")["mse"]
     alone = tuning.cross_validate([boosted_regressor(**setting) for setting in settings], folds, [mse])[:, :, 0]
-    assert tuning.boosting_errors(boosted_regressor, settings, folds) == pytest.approx(alone)
-    assert tuning.Search(settings, alone, "mse", higher_is_better=False).best["maxIter"] == 3
+    assert tuning.score_settings(boosted_regressor, settings, folds, squared_error)[0] == pytest.approx(alone)
+    assert tuning.Search(settings, alone, alone, "mse", higher_is_better=False).best["maxIter"] == 3
 
 
 def test_settings_that_share_a_forest_score_as_if_fitted_alone(points, random):
@@ -213,7 +237,7 @@ def test_settings_that_share_a_forest_score_as_if_fitted_alone(points, random):
     settings = tuning.draw_settings({"numTrees": (2, 3), "maxDepth": (1, 3), **without_chance}, 3)
     mse = metrics.regression_scores("label", "prediction")["mse"]
     alone = tuning.cross_validate([forest_regressor(**setting) for setting in settings], folds, [mse])[:, :, 0]
-    assert tuning.forest_errors(forest_regressor, settings, folds) == pytest.approx(alone)
+    assert tuning.score_settings(forest_regressor, settings, folds, squared_error)[0] == pytest.approx(alone)
 
 
 @pytest.mark.parametrize("build", [lambda: forest_regressor(numTrees=5), lambda: boosted_regressor(maxIter=3)])
@@ -229,7 +253,7 @@ def test_recursive_forecast_equals_a_loop_over_the_model(table, random, build):
             row = [(known[-lags[name]] - scale.offset) / scale.divisor for name, scale in encoder.scales.items()]
             known.append(model.model.predict(Vectors.dense(row)))
             expected.append((shop, step, known[-1]))
-    walked = recursive_forecast(table(schema, future[::-1]), Predictor(encoder, model), "shop", "step", lags)
+    walked = recursive_forecast(table(schema, future[::-1]), [Predictor(encoder, model)], "shop", "step", lags)
     assert_rows(walked.select("shop", "step", "predicted"), expected)
 
 

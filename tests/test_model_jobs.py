@@ -12,11 +12,19 @@ from tallyloom.plans.health.patients import patient_age_summary
 from tallyloom.plans.retail import regression, segments
 from tallyloom.plans.telecom.prediction import stratified_holdout
 from tallyloom.plans.trips.usage import trips_duration_quantiles
-from tallyloom.plans.workshop.delays import repair_delay_model
+from tallyloom.plans.workshop.cleaning import read_jobs
+from tallyloom.plans.workshop.delays import ESTIMATES, repair_delay_model
 from tallyloom.sources.store import TableStore
 from tallyloom.sources.tables import RAW_SCHEMAS, raw_path
-from tests.by_hand import area_under_curve, best_kmeans_cost, isolation_depths, r_squared, squared_distances
-from tests.support import assert_rows, expected_frame
+from tests.by_hand import (
+    area_under_curve,
+    best_kmeans_cost,
+    isolation_depths,
+    logistic_probabilities,
+    r_squared,
+    squared_distances,
+)
+from tests.support import assert_rows, data_folder, expected_frame
 
 DAY_KEY = ["store", "sale_date", "units", "revenue"]
 
@@ -100,13 +108,9 @@ class TestLinearModels:
 def test_logistic_scores_equal_newtons_method(spark, awkward, tmp_path):
     cells = expected_frame(awkward, "bank_feature_matrix")
     matrix = cells.pivot(index=["split", "customer_id", "exited"], columns="feature", values="feature_value")
-    matrix["intercept"] = 1
-    train, penalty = matrix.loc["train"], np.diag([1.0] * (matrix.shape[1] - 1) + [0.0])
-    x, y, weights = train.to_numpy(), train.index.get_level_values("exited").to_numpy(), np.zeros(matrix.shape[1])
-    for _ in range(20):
-        p = 1 / (1 + np.exp(-x @ weights))
-        weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x + penalty, x.T @ (p - y) + penalty @ weights)
-    expected = [(*key, p, int(p > 0.5)) for key, p in (1 / (1 + np.exp(-matrix.loc["test"] @ weights))).items()]
+    train, test = matrix.loc["train"], matrix.loc["test"]
+    chances = logistic_probabilities(train.to_numpy(), train.index.get_level_values("exited").to_numpy(), test.to_numpy())
+    expected = [(*key, p, int(p > 0.5)) for key, p in zip(test.index, chances.tolist())]
     assert_rows(churn_models.churn_logistic_scores(spark, awkward, str(tmp_path)), expected, 1e-5)
     store = TableStore(spark, str(tmp_path))
     assert all(store.has(f"churn_logistic_{report}") for report in ["roc_curve", "class_scores", "confusion_matrix"])
@@ -126,6 +130,23 @@ def test_delays_are_predicted_better_than_by_chance(spark, awkward):
     assert area_under_curve(scored.delayed, scored.probability) > 0.6
 
 
+def test_delay_probabilities_equal_newtons_method_on_standardised_indicators(spark):
+    folder = data_folder("sf0.1")
+    wanted = [*ESTIMATES, "workshop", "brand", "towing_serial", "authorization_date", "scheduled_date", "delay_days"]
+    jobs = read_jobs(spark, folder, None, wanted).toPandas().set_index("job_id").sort_index()
+    tested = np.array([hashlib.md5(f"42:{job}".encode()).hexdigest() < "3333" for job in jobs.index])
+    scheduled, authorised = pd.to_datetime(jobs.scheduled_date), pd.to_datetime(jobs.authorization_date)
+    numbers = jobs[list(ESTIMATES)].assign(towed=jobs.towing_serial.notna(), waited=(scheduled - authorised).dt.days)
+    levels = jobs[["workshop", "brand"]].assign(month=scheduled.dt.month)
+    matrix = numbers.join(pd.get_dummies(levels, columns=levels.columns, drop_first=True)).astype(float)
+    matrix = ((matrix - matrix[~tested].mean()) / matrix[~tested].std(ddof=0)).fillna(0).to_numpy()
+    expected = logistic_probabilities(matrix[~tested], (jobs.delay_days >= 1).to_numpy()[~tested], matrix[tested])
+
+    scored = repair_delay_model(spark, folder).toPandas().sort_values("job_id")
+    assert scored.probability.to_numpy() == pytest.approx(expected, abs=1e-4)
+    assert len(scored) > 2000 and area_under_curve(scored.delayed, scored.probability) >= 0.68
+
+
 @pytest.fixture(scope="module")
 def training_vectors(awkward) -> pd.DataFrame:
     cells = expected_frame(awkward, "bank_feature_matrix").query("split == 'train'")
@@ -173,6 +194,9 @@ def test_store_segments_and_map_agree_with_the_profiles(spark, small, retail_out
     gaps = ((vectors.to_numpy()[:, None] - vectors.groupby(found.cluster_id).mean().to_numpy()) ** 2).sum(axis=2)
     assert gaps.shape[1] == 6 and (gaps.argmin(axis=1) == found.cluster_id).all()
     assert found.distance.to_numpy() == pytest.approx(gaps.min(axis=1))
+    assert found.distance.sum() <= 1.25 * best_kmeans_cost(vectors.to_numpy(), 6)
+    again = segments.cluster_stores(TableStore(spark, retail_output).read("mart").repartition(5))
+    assert_rows(again, found.itertuples())
 
     spreads = segments.store_pca_map(spark, small).toPandas()[["pc1", "pc2"]].cov().to_numpy()
     assert spreads == pytest.approx(np.diag(np.linalg.eigvalsh(vectors.cov())[:-3:-1]))

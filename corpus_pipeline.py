@@ -17,8 +17,7 @@ from tallyloom.llm.quality_classifier import drop_low_quality
 from tallyloom.llm.quality_rules import drop_outliers
 from tallyloom.llm.queries import WORD_TOKENIZER, corpus_quality_model
 from tallyloom.llm.tables import read_corpus_table
-from tallyloom.sources.store import TableStore
-from tallyloom.sources.tables import raw_path
+from tallyloom.sources.store import run_store
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +59,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Given the ``output`` folder of a stopped run, it continues after the last finished stage.
     """
-    store = TableStore(spark, output)
-    store.bind([raw_path(sf_dir, name) for name in ("documents", "labels", "benchmark")])
+    store = run_store(spark, sf_dir, output, ["documents", "labels", "benchmark"])
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = store.read_or_write(name, partial(stage, spark, docs, sf_dir))

@@ -131,7 +131,9 @@ def _losses(slab: pa.Table, word_totals: np.ndarray, totals: np.ndarray, setting
     return pa.table([tokens.docs["doc_id"], pa.array(tokens.is_target, pa.bool_()), sizes - 1, *losses], names)
 
 
-def cross_entropy_difference(docs: DataFrame, target: DataFrame, settings: NgramSettings = NgramSettings()) -> DataFrame:
+def cross_entropy_difference(
+    docs: DataFrame, target: DataFrame, settings: NgramSettings = NgramSettings()
+) -> DataFrame:
     """For each row its ``doc_id``, ``is_target``, ``n_words``, both losses in bits per token, and their ``difference``.
 
     The target model is counted over the documents whose ``doc_id`` is in ``target``, the background model over all of

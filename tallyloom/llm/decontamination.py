@@ -69,9 +69,9 @@ def _probes(items: DataFrame, threshold: float, min_match: int) -> DataFrame:
     """The seeds to join on, with how many words each could cover and how many their item has ``needed`` from them.
 
     An item's common seeds are left out, and their words granted, if they cannot reach the threshold by themselves.
-    That loses no match, and a template that thousands of items share does not pair them all with every page that has it.
+    That loses no match, and a template that thousands of items share does not pair them all with each page quoting it.
     """
-    seeds = items.select("item", F.expr("octet_length(pattern) div 8 AS size"), F.posexplode("seeds").alias("at", "seed"))
+    seeds = items.selectExpr("item", "octet_length(pattern) div 8 AS size", "posexplode(seeds) AS (at, seed)")
     sharing = seeds.groupBy("seed").agg((F.count_distinct("item") > COMMON_SEED_ITEMS).alias("common"))
     marked = skew_join(seeds, materialize(sharing.where("common")), ["seed"], "left")
     common_words = F.collect_list(F.when(F.col("common"), F.sequence("at", F.col("at") + min_match - 1)))
@@ -81,7 +81,9 @@ def _probes(items: DataFrame, threshold: float, min_match: int) -> DataFrame:
         F.collect_list("seed").alias("all"),
     )
     probes = by_item.selectExpr(
-        "item", "needed - if(granted < needed, granted, 0) AS needed", "explode(if(granted < needed, rare, all)) AS seed"
+        "item",
+        "needed - if(granted < needed, granted, 0) AS needed",
+        "explode(if(granted < needed, rare, all)) AS seed",
     )
     return materialize(probes.groupBy("item", "needed", "seed").agg((F.count("*") * min_match).alias("reach")))
 
@@ -101,7 +103,7 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch], min_match: int, schema: pa.Sc
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, min_match: int = 4) -> DataFrame:
-    """Every document and item whose ``tiles`` cover the ``threshold`` share of the item's words, with that ``coverage``.
+    """Every document and item whose ``tiles`` cover the ``threshold`` share of the item's words, its ``coverage``.
 
     Tiles are the longest common runs of ``min_match`` or more lower-case words, without overlap and in any order. Runs
     of that many words are the seeds. One scan keeps of each document only the words under seeds that the benchmark may
@@ -115,7 +117,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, threshold: float =
     if not 0 < threshold <= 1 or min_match < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a match needs a word.")
     distinct = ids_and_texts(benchmark, "item_id").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    seeded = distinct.mapInArrow(partial(_seeded_items, min_match=min_match), "item_id long, pattern binary, seeds array<long>")
+    seed = partial(_seeded_items, min_match=min_match)
+    seeded = distinct.mapInArrow(seed, "item_id long, pattern binary, seeds array<long>")
     items = materialize(seeded.withColumn("item", F.monotonically_increasing_id()))
 
     seed_filter = docs.sparkSession.sparkContext.broadcast(_seed_filter(items))
@@ -126,7 +129,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, threshold: float =
 
     hits = excerpts.select("excerpt", F.explode(F.array_distinct("seeds")).alias("seed"))
     shared = skew_join(hits, _probes(items, threshold, min_match), ["seed"]).groupBy("excerpt", "item", "needed")
-    candidates = materialize(shared.agg(F.sum("reach").alias("reach")).where("reach >= needed").select("excerpt", "item"))
+    promising = shared.agg(F.sum("reach").alias("reach")).where("reach >= needed")
+    candidates = materialize(promising.select("excerpt", "item"))
     pairs = skew_join(candidates, items.drop("seeds"), ["item"]).join(excerpts.drop("seeds"), "excerpt")
     tile = partial(_tile_pairs, min_match=min_match, schema=to_arrow_schema(StructType.fromDDL(OVERLAPS)))
     overlaps = pairs.mapInArrow(tile, OVERLAPS).withColumn("coverage", F.col("covered_words") / F.col("item_words"))
@@ -136,7 +140,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, threshold: float =
 def _with_worst_overlap(rows: DataFrame, overlaps: DataFrame) -> DataFrame:
     worst = F.min(F.struct((-F.col("coverage")).alias("lack"), "item_id", "coverage"))
     keyed = overlaps.groupBy(F.struct("doc_id", "text_hash").alias("document"))
-    return skew_join(rows, materialize(keyed.agg(F.count("*").alias("items"), worst.alias("worst"))), ["document"], "left")
+    found = materialize(keyed.agg(F.count("*").alias("items"), worst.alias("worst")))
+    return skew_join(rows, found, ["document"], "left")
 
 
 def _document() -> Column:
@@ -162,4 +167,5 @@ def judge_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, min_match: int = 4) -> DataFrame:
     """The rows in which :func:`benchmark_overlaps` finds nothing, with all their columns whatever these are called."""
     overlaps = benchmark_overlaps(docs, benchmark, threshold, min_match)
-    return from_record(_with_worst_overlap(docs.select(as_record(docs), _document()), overlaps).where("items IS NULL"), {})
+    judged = _with_worst_overlap(docs.select(as_record(docs), _document()), overlaps)
+    return from_record(judged.where("items IS NULL"), {})

@@ -82,7 +82,7 @@ class LicenceIndex:
         return zip((marks[offsets[useful]] - 1).tolist(), offsets[useful].tolist(), offsets[useful + 1].tolist())
 
     def matches(self, words: Words) -> dict[int, dict[tuple[int, int, int], int]]:
-        """Per text, the lengths of each entry's longest matches, by entry, start in the text and origin in the entry."""
+        """Per text, the lengths of each entry's longest matches, by entry, start in the text and origin."""
         found, automaton = defaultdict(dict), self.automaton
         for text, start, stop in self._known_runs(words):
             statistics = automaton.matching_statistics(words.hashes[start:stop].tolist())

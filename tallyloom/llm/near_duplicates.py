@@ -11,11 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import named
 from tallyloom.functions.draws import DEFAULT_SEED
 from tallyloom.llm.arrays import binary_array, flat_bytes, mix, offsets_of, owners_of, ranges, run_offsets, text_slices
 from tallyloom.llm.components import connected_components
 from tallyloom.llm.slabs import SLAB_BYTES, Occurrences, Slabs
-from tallyloom.llm.tables import as_record, from_record, ids_and_texts
+from tallyloom.llm.tables import as_record, from_record, ids_and_texts, tie_break
 from tallyloom.llm.weighted_sampling import WeightedSampler, spanning_links
 from tallyloom.llm.words import Words, folded_words, window_hashes
 from tallyloom.operators.joins import skew_join
@@ -163,8 +164,8 @@ def _components(vectors: DataFrame, near: Similarity) -> DataFrame:
     stars = later.selectExpr("first AS group", both).distinct().withColumn("label", F.col("node"))
     known = connected_components(_verified_links(stars, weights, near))
 
-    labelled = skew_join(later, known, ["node"], "left").selectExpr("group", "node", "size", "nvl(component, node) AS label")
-    more = materialize(_verified_links(labelled, weights, near))
+    labelled = skew_join(later, known, ["node"], "left").withColumn("label", F.coalesce("component", "node"))
+    more = materialize(_verified_links(labelled.select(stars.columns), weights, near))
     return known if more.isEmpty() else connected_components(known.union(more))
 
 
@@ -185,10 +186,8 @@ def near_duplicate_classes(docs: DataFrame, near: Similarity = Similarity()) ->
     """
     texts = ids_and_texts(docs).select("doc_id", _fingerprint(), "text")
     rows = materialize(texts.select("doc_id", "fingerprint", F.octet_length("text").alias("size")))
-    named = rows.where("doc_id IS NOT NULL")
-    distinct = materialize(
-        named.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.max("size").alias("size"), F.count("*").alias("n"))
-    )
+    by_text = rows.where("doc_id IS NOT NULL").groupBy("fingerprint")
+    distinct = materialize(by_text.agg(*named({"node": F.min("doc_id"), "size": F.max("size"), "n": F.count("*")})))
     corpus_texts, size = distinct.agg(F.count("*"), F.sum("size")).first()
 
     words = texts.where("doc_id IS NOT NULL").mapInArrow(
@@ -211,8 +210,7 @@ def drop_near_duplicates(docs: DataFrame, near: Similarity = Similarity()) -> Da
     Of rows with the same id and text only one stays.
     """
     kept = near_duplicate_classes(docs, near).where("kept").select("doc_id")
-    others = [name for name, kind in docs.dtypes if name != "text" and "map<" not in kind]
     rows = docs.select(as_record(docs), F.col("doc_id").cast("long").alias("doc_id"))
-    same = Window.partitionBy("doc_id", F.xxhash64("record.text")).orderBy(F.xxhash64(*[rows.record[n] for n in others]))
+    same = Window.partitionBy("doc_id", F.xxhash64("record.text")).orderBy(tie_break(docs))
     once = rows.join(kept, "doc_id", "left_semi").withColumn("copy", F.row_number().over(same)).where("copy = 1")
     return from_record(once, {}).union(docs.where("doc_id IS NULL"))

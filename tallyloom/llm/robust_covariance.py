@@ -112,8 +112,9 @@ def fit_robust_covariance(points: DataFrame, floors: Sequence[float], support: f
     consistency = support / chi_square_share(chi_square_quantile(support, width), width + 2)
 
     whole = points.groupBy("scope").agg(*[F.expr(f"sum({v}) AS {name}") for name, v in _products(width).items()])
-    starts = whole.selectExpr("*", "posexplode(array(1D, 0D)) AS (start, scale)", f"{width}D AS radius", "0D AS log_det")
-    running = materialize(_estimates(starts, floors).withColumn("log_det", F.lit(math.inf)))
+    starts = whole.selectExpr("*", "posexplode(array(1D, 0D)) AS (start, scale)", f"{width}D AS radius")
+    unscored = {"log_det": F.lit(math.inf)}
+    running = materialize(_estimates(starts.withColumns(unscored), floors).withColumns(unscored))
     settled = []
     while len(settled) < MAX_STEPS and not running.isEmpty():
         subsets = _concentrate(skew_join(points, running, ["scope"], hot=hot), width, support)

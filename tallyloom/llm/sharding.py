@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.draws import DEFAULT_SEED
-from tallyloom.llm.tables import RECORD, as_record, from_record, text_size
+from tallyloom.llm.tables import RECORD, as_record, from_record, text_size, tie_break
 from tallyloom.operators.ranking import running_totals
 
 BUCKET_BYTES = 64 << 20
@@ -67,8 +67,7 @@ def shuffle_into_shards(
     buckets = sizes.select("bucket", "rows", (F.col("rows_so_far") - F.col("rows")).alias("before"))
     permutations = fisher_yates(buckets.repartitionById(count, "bucket"), seed)
 
-    others = [F.col(RECORD)[name] for name, kind in docs.dtypes if name != "text" and "map<" not in kind]
-    number = F.row_number().over(Window.partitionBy("bucket").orderBy("draw", F.xxhash64(*others))) - 1
+    number = F.row_number().over(Window.partitionBy("bucket").orderBy("draw", tie_break(docs))) - 1
     numbered = scattered.repartitionById(count, "bucket").withColumn("number", number)
     # The hint keeps the permutations, which look small but hold a number per row, from being broadcast.
     placed = (
@@ -83,7 +82,7 @@ def shuffle_into_shards(
 def write_shards(
     docs: DataFrame, path: str, shards: int, seed: int = DEFAULT_SEED, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
-    """Write :func:`shuffle_into_shards` to a new folder as ``shard=N`` Parquet in slot order, and return it as stored."""
+    """Write :func:`shuffle_into_shards` to a new folder as ``shard=N`` Parquet in slot order; return it as stored."""
     placed = shuffle_into_shards(docs, shards, seed, bucket_bytes)
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(placed.schema).parquet(path)

@@ -41,6 +41,11 @@ def as_record(df: DataFrame) -> Column:
     return F.struct(*columns(df.columns)).alias(RECORD)
 
 
+def tie_break(df: DataFrame) -> Column:
+    """A repeatable order for records of ``df`` that have the same id and text."""
+    return F.xxhash64(*[F.col(RECORD)[name] for name, kind in df.dtypes if name != "text" and "map<" not in kind])
+
+
 def from_record(df: DataFrame, added: Mapping[str, Column | str]) -> DataFrame:
     """The columns that :func:`as_record` put away, then the added ones, which replace any of the same name."""
     kept = [name for name in df.schema[RECORD].dataType.names if name.lower() not in added]

@@ -24,7 +24,8 @@ def _words_in_repeated_windows(words: Column) -> Column:
 
     def covered(ordered: Column) -> Column:
         def has_twin(window: Column, rank: Column) -> Column:
-            return (window["key"] == F.get(ordered, rank - 1)["key"]) | (window["key"] == F.get(ordered, rank + 1)["key"])
+            before, after = F.get(ordered, rank - 1), F.get(ordered, rank + 1)
+            return (window["key"] == before["key"]) | (window["key"] == after["key"])
 
         starts = F.filter(ordered, has_twin)["start"]
         return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + WINDOW - 1)))))

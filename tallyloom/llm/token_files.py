@@ -91,7 +91,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, b
     ranged = ids_and_texts(docs).repartitionByRange(parts, order).sortWithinPartitions(order, "text")
     schema = to_arrow_schema(StructType.fromDDL(BLOCKS))
     encode = partial(_write_blocks, definition=tokenizer, end_id=end_id, block_ids=block_ids, schema=schema)
-    ranged.withColumn("part", F.spark_partition_id()).mapInArrow(encode, BLOCKS).write.options(**FILE_OPTIONS).parquet(path)
+    blocks = ranged.withColumn("part", F.spark_partition_id()).mapInArrow(encode, BLOCKS)
+    blocks.write.options(**FILE_OPTIONS).parquet(path)
 
 
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,8 @@
 """Filtering web captures by block and allow lists as these stood at fetch time, with Spark's own functions only.
 
-A list is a log of dated entries: ``pattern``, ``effective_date``, ``action``, ``category`` and ``expiry_date``. A pattern
-is a host, which covers its subdomains, and may go on with a path, which covers everything below it. The action is
-``block``, ``allow`` (an exception to a wider block) or ``remove`` (the pattern leaves the list).
+A list is a log of dated entries: ``pattern``, ``effective_date``, ``action``, ``category`` and ``expiry_date``. A
+pattern is a host, which covers its subdomains, and may go on with a path, which covers everything below it. The action
+is ``block``, ``allow`` (an exception to a wider block) or ``remove`` (the pattern leaves the list).
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,7 +56,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         entry.alias("entry"),
     )
     keys = ["pattern", "labels", "segments", "valid_from"]
-    daily = dated.where("valid_from IS NOT NULL AND entry.precedence > 0").groupBy(keys).agg(F.max("entry").alias("entry"))
+    usable = dated.where("valid_from IS NOT NULL AND entry.precedence > 0")
+    daily = usable.groupBy(keys).agg(F.max("entry").alias("entry"))
     valid_to = F.least(F.lead("valid_from").over(Window.partitionBy("pattern").orderBy("valid_from")), "entry.expiry")
     spans = daily.select(*keys, valid_to.alias("valid_to"), "entry.action", "entry.category")
     return spans.where("action != 'remove' AND (valid_to IS NULL OR valid_to > valid_from)")

@@ -61,7 +61,8 @@ def spanning_links(
         others = first + np.flatnonzero(labels[first:] != labels[one])
         own, theirs = slice(offsets[one], offsets[one + 1]), ranges(offsets[others], sizes[others])
         own_weight[feature[own]] = weights[own]
-        shared = np.add.reduceat(np.minimum(own_weight[feature[theirs]], weights[theirs]), offsets_of(sizes[others])[:-1])
+        lesser = np.minimum(own_weight[feature[theirs]], weights[theirs])
+        shared = np.add.reduceat(lesser, offsets_of(sizes[others])[:-1])
         own_weight[feature[own]] = 0
         for other in others[shared >= threshold * (totals[one] + totals[others] - shared)]:
             if labels[other] != labels[one]:

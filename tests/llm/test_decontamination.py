@@ -74,7 +74,8 @@ def test_empty_tables(documents, table):
 
 def test_the_report_flags_exactly_the_documents_that_quote_an_item(spark, small):
     def folded(name):
-        return {row[0]: " ".join(re.findall(r"\w+", row.text.lower())) for row in read_corpus_table(spark, small, name).collect()}
+        rows = read_corpus_table(spark, small, name).collect()
+        return {row[0]: " ".join(re.findall(r"\w+", row.text.lower())) for row in rows}
 
     items = folded("benchmark").values()
     quoting = [(key,) for key, text in folded("documents").items() if any(item in text for item in items)]

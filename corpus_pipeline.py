@@ -1,8 +1,8 @@
 """From raw documents to token ids: quality rules, quality classifier, near-duplicates, decontamination, encoding.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with ``documents``, ``labels`` and
-``benchmark``. All but the last return the rows that they keep, with the columns that they were given, whatever these are
-called. No rows give no rows. The operators' docstrings say what becomes of nulls, long texts, ties and repeated rows.
+``benchmark``. All but the last return the rows that they keep, with the columns that they were given, whatever these
+are called. No rows give no rows. The operators' docstrings say what becomes of nulls, long texts, ties and repeats.
 """
 
 from functools import partial

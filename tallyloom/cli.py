@@ -155,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, "Load health CSV exports into a warehouse, or resume that.", "source", "location")
     load.add_argument("names", nargs="+", metavar="NAME")
-    health = command("health", _health, "Load the health exports and store the reports.", "source", "location", "output")
+    health = command("health", _health, "Load health exports and store the reports.", "source", "location", "output")
     health.add_argument("--resume", action="store_true", help="keep the tables that a stopped run has finished")
     for loader in (load, health):
         loader.add_argument("--schema", required=True)

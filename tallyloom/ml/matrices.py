@@ -30,8 +30,11 @@ def _as_vectors(rows: np.ndarray) -> pa.Array:
 
 
 def row_draws(rows: np.ndarray, seed: int | Sequence[int], streams: int = 1) -> np.ndarray:
-    """Per row and stream a number above 0 and up to 1, which depends only on the row's values and the seed."""
-    bits = (rows + 0.0).view(np.uint64)
+    """Per row and stream a number above 0 and up to 1, which depends only on the row's values and the seed.
+
+    Values count to single precision, as the last digits of a sum vary with the order in which it was added up.
+    """
+    bits = (rows.round(12).astype(np.float32).astype(float) + 0.0).view(np.uint64)
     odd_numbers = np.random.default_rng(seed).integers(2**63, size=(rows.shape[1], streams), dtype=np.uint64) * 2 + 1
     hashes = pd.util.hash_array(((bits ^ (bits >> 32)) @ odd_numbers).ravel())
     return ((hashes >> 11) + 1).reshape(len(rows), streams) / 2**53

@@ -20,7 +20,8 @@ def _ranges(df: DataFrame, names: Sequence[str]) -> DataFrame:
     values = [F.when(is_finite(name), column(name).cast("double")) for name in names]
     _, *ranges = df.agg(F.count("*"), *[F.array(F.min(value), F.max(value)) for value in values]).first()
     rows = [(position, name, name, *ranges[position]) for position, name in enumerate(names)]
-    return literal_table(df.sparkSession, rows, "position int, feature string, column_name string, low double, high double")
+    schema = "position int, feature string, column_name string, low double, high double"
+    return literal_table(df.sparkSession, rows, schema)
 
 
 def _levels(df: DataFrame, names: Sequence[str], first_position: int) -> DataFrame:
@@ -31,7 +32,8 @@ def _levels(df: DataFrame, names: Sequence[str], first_position: int) -> DataFra
     placed = with_position(found.join(lowest, found.columns, "left_anti"), found.columns, "place")
     name = F.get(F.lit(list(names)).cast("array<string>"), F.col("order"))
     position = (F.col("place") - 1 + first_position).cast("int")
-    return placed.select(*named({"position": position, "feature": F.concat_ws("_", name, "level"), "column_name": name}), "level")
+    feature = F.concat_ws("_", name, "level")
+    return placed.select(*named({"position": position, "feature": feature, "column_name": name}), "level")
 
 
 @dataclass(frozen=True)
@@ -60,14 +62,16 @@ class SparseEncoder:
         encoded = df
         for name in categorical:
             levels = self.table.where(F.col("column_name") == name).select("level", "position")
+            positions = levels.toDF("_level", f"{name}_position")
             level = column(name).cast("string").alias("_level")
             keyed, hot = encoded.select("*", level), HotKeys(df.select(level))
-            encoded = skew_join(keyed, levels.toDF("_level", f"{name}_position"), ["_level"], "left", hot).drop("_level")
+            encoded = skew_join(keyed, positions, ["_level"], "left", hot).drop("_level")
             entries.append((column(f"{name}_position"), F.lit(1.0)))
         pairs = F.array(*[F.struct(at.alias("at"), value.alias("value")) for at, value in entries])
         filled = F.sort_array(F.filter(pairs, lambda pair: pair["at"].isNotNull() & (pair["value"] != 0)))
         parts = {"type": F.lit(0).cast("byte"), "size": F.lit(self.table.count())}
-        return encoded.withColumn(FEATURES, F.struct(*named(parts | {"indices": filled["at"], "values": filled["value"]})))
+        parts |= {"indices": filled["at"], "values": filled["value"]}
+        return encoded.withColumn(FEATURES, F.struct(*named(parts)))
 
 
 def read_sparse_vectors(spark: SparkSession, path: str) -> DataFrame:

@@ -44,7 +44,8 @@ def take_in_subscribers(raw: DataFrame, target: TableStore) -> DataFrame:
 
 def telecom_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Type the subscribers' total charges and set aside those who have none."""
-    subscribers = take_in_subscribers(read_raw(spark, data_dir, "telecom_customers"), run_store(spark, data_dir, output))
+    store = run_store(spark, data_dir, output)
+    subscribers = take_in_subscribers(read_raw(spark, data_dir, "telecom_customers"), store)
     return subscribers.select(
         "customer_id", "outcome", "senior_citizen", "tenure", "monthly_charges", "total_charges", "churn"
     )

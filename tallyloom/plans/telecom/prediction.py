@@ -80,5 +80,6 @@ def churn_classification_report(spark: SparkSession, data_dir: str, output: str
     at_risk = (F.col("contract") == "Month-to-month") & (F.col("tenure") <= FIRST_YEAR_MONTHS)
     labelled = drop_missing(read_raw(spark, data_dir, "telecom_customers"), ["churn"])
     guessed = labelled.withColumn("predicted", F.when(at_risk, "Yes").otherwise("No"))
-    run_store(spark, data_dir, output).publish({"churn_rule_confusion_matrix": confusion_matrix(guessed, "churn", "predicted")})
+    store = run_store(spark, data_dir, output)
+    store.publish({"churn_rule_confusion_matrix": confusion_matrix(guessed, "churn", "predicted")})
     return classification_report(guessed, "churn", "predicted")

@@ -81,4 +81,5 @@ def clean_repair_jobs(raw: DataFrame, target: TableStore) -> DataFrame:
 
 def repair_jobs_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Type and translate the repair jobs, fill their missing dates and remove implausible estimates."""
-    return clean_repair_jobs(read_raw(spark, data_dir, "repair_jobs"), run_store(spark, data_dir, output)).select(*JOB_COLUMNS)
+    store = run_store(spark, data_dir, output)
+    return clean_repair_jobs(read_raw(spark, data_dir, "repair_jobs"), store).select(*JOB_COLUMNS)

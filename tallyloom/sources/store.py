@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.runtime import concurrently, scratch_folder
 from tallyloom.sources.delimited import write_csv
-from tallyloom.sources.folders import absolute_path, children, exists, size_of
+from tallyloom.sources.folders import children, exists, size_of
 from tallyloom.sources.literals import literal_table
 from tallyloom.sources.tables import RAW_SCHEMAS, raw_path
 

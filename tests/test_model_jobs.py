@@ -109,7 +109,8 @@ def test_logistic_scores_equal_newtons_method(spark, awkward, tmp_path):
     cells = expected_frame(awkward, "bank_feature_matrix")
     matrix = cells.pivot(index=["split", "customer_id", "exited"], columns="feature", values="feature_value")
     train, test = matrix.loc["train"], matrix.loc["test"]
-    chances = logistic_probabilities(train.to_numpy(), train.index.get_level_values("exited").to_numpy(), test.to_numpy())
+    left = train.index.get_level_values("exited")
+    chances = logistic_probabilities(train.to_numpy(), left.to_numpy(), test.to_numpy())
     expected = [(*key, p, int(p > 0.5)) for key, p in zip(test.index, chances.tolist())]
     assert_rows(churn_models.churn_logistic_scores(spark, awkward, str(tmp_path)), expected, 1e-5)
     store = TableStore(spark, str(tmp_path))
@@ -139,6 +140,7 @@ def test_delay_probabilities_equal_newtons_method_on_standardised_indicators(spa
     numbers = jobs[list(ESTIMATES)].assign(towed=jobs.towing_serial.notna(), waited=(scheduled - authorised).dt.days)
     levels = jobs[["workshop", "brand"]].assign(month=scheduled.dt.month)
     matrix = numbers.join(pd.get_dummies(levels, columns=levels.columns, drop_first=True)).astype(float)
+    matrix = matrix.loc[:, matrix[~tested].std() > 0]
     matrix = ((matrix - matrix[~tested].mean()) / matrix[~tested].std(ddof=0)).fillna(0).to_numpy()
     expected = logistic_probabilities(matrix[~tested], (jobs.delay_days >= 1).to_numpy()[~tested], matrix[tested])
 

@@ -105,4 +105,5 @@ def test_sparse_vectors_equal_a_dense_encoding_of_the_mart(spark, made, output):
     vectors = read_sparse_vectors(spark, store.path("sparse_vectors")).orderBy(*key).select("features").collect()
     assert np.allclose([vector.toArray() for vector, in vectors], expected)
     assert np.allclose(listed[numeric], scaled) and (listed.vector_size == expected.shape[1]).all()
-    assert np.array_equal(listed.filter(like="_position").sum(axis=1), expected[:, 16:] @ np.arange(16, expected.shape[1]))
+    positions = listed.filter(like="_position").sum(axis=1)
+    assert np.array_equal(positions, expected[:, 16:] @ np.arange(16, expected.shape[1]))

@@ -28,7 +28,10 @@ def test_other_options_and_other_data_are_refused(spark, tiny, small, tmp_path):
 
 @pytest.mark.parametrize(
     ("module", "job", "work"),
-    [(churn_models, "churn_logistic_scores", "fit_logistic"), (prediction, "knn_churn_classifier", "nearest_neighbours")],
+    [
+        (churn_models, "churn_logistic_scores", "fit_logistic"),
+        (prediction, "knn_churn_classifier", "nearest_neighbours"),
+    ],
 )
 def test_a_repeated_call_fits_nothing(spark, tiny, tmp_path, monkeypatch, module, job, work):
     first = getattr(module, job)(spark, tiny, str(tmp_path))
@@ -50,7 +53,8 @@ def test_the_health_job_stores_the_reports_and_replaces_nothing(spark, tiny, tmp
 
     def compare(entry):
         stored = warehouse.read_table(entry.table_name)
-        assert_rows(stored, raw[entry.table_name[3:]] if entry.stage == "load" else known[entry.table_name](spark, tiny))
+        name = entry.table_name.removeprefix("df_")
+        assert_rows(stored, raw[name] if entry.stage == "load" else known[name](spark, tiny))
         assert stored.count() == entry.row_count
 
     assert len(concurrently(spark, compare, log.collect())) == 11

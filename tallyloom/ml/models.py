@@ -104,7 +104,7 @@ class FittedModel:
 
 def logistic_regression(rows: int, strength: float = 1.0) -> LogisticRegression:
     """Minimise the log loss summed over this many rows, plus the squared weights over ``2 * strength``."""
-    return LogisticRegression(regParam=1 / (strength * max(rows, 1)), standardization=False, tol=1e-7, maxIter=1000)
+    return LogisticRegression(regParam=1 / (strength * max(rows, 1)), standardization=False, tol=1e-9, maxIter=1000)
 
 
 def fit_logistic(df: DataFrame, is_positive: Column, width: int) -> FittedModel:

@@ -196,7 +196,7 @@ def test_greedy_selection_finds_the_features_that_matter_and_reports_their_own_e
     direct = tuning.cross_validate([tuning.on_features(forest, [1, 3])], folds, [mistakes]).mean()
     selector = FeatureSelector(forest, folds, mistakes)
     for forward in (True, False):
-        chosen, error = selector.select(keep=2, forward=forward)
+        chosen, error = selector.select(range(4), keep=2, forward=forward)
         assert chosen == [1, 3] and error == pytest.approx(direct) and error < 0.06
 
 

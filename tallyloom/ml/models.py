@@ -19,6 +19,7 @@ from tallyloom.runtime import CONCURRENT_JOBS, checkpoint, task_count
 FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 6_000, 1_000_000
 # MLlib grows no deeper trees.
 MAX_DEPTH = 30
+MAX_GROVES = 4
 # A leaf holds a ten-thousandth of the rows or more, so that a model's size is bounded whatever the table's.
 # A gain no larger than rounding error is no reason to split.
 EVERY_TREE = {"minWeightFractionPerNode": 1e-4, "minInfoGain": 1e-12, "seed": DEFAULT_SEED}
@@ -159,7 +160,7 @@ def groves(estimator: Estimator) -> list[Estimator]:
     if not isinstance(estimator, RandomForestRegressor):
         return [estimator]
     trees, seed = estimator.getNumTrees(), estimator.getSeed()
-    parts = max(count for count in range(1, CONCURRENT_JOBS + 1) if trees % count == 0)
+    parts = max(count for count in range(1, MAX_GROVES + 1) if trees % count == 0)
     return [estimator.copy().setNumTrees(trees // parts).setSeed(seed + (part << 32)) for part in range(parts)]
 
 

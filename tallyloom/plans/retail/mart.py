@@ -1,5 +1,7 @@
 """The store-day mart: every clean sales row with its store's attributes, events and holiday."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,15 +72,19 @@ def stored_mart(store: TableStore, data_dir: str) -> DataFrame:
 
 
 def _audited_mart(sheets: Sheets, target: TableStore) -> DataFrame:
-    sales, dimensions, hot = materialize(clean_sheet(sheets.sales)), mart_dimensions(sheets), hot_stores(sheets.sales)
-    reports = target.publish(
-        {
-            "source_duplicates": union_labelled({n: duplicate_summary(df) for n, df in vars(sheets).items()}, "sheet"),
-            "source_nulls": union_labelled({n: null_counts(df) for n, df in vars(sheets).items()}, "sheet"),
-            "join_checks": join_audit(sales, dimensions, hot),
-        }
-    )
-    require_none(reports["join_checks"].where("rows_after != rows_before"), "A join would repeat sales rows")
+    def report(name: str, summarise: Callable[[DataFrame], DataFrame]) -> None:
+        by_sheet = {sheet: summarise(df) for sheet, df in vars(sheets).items()}
+        target.read_or_write(name, lambda: union_labelled(by_sheet, "sheet"))
+
+    steps = [
+        lambda: materialize(clean_sheet(sheets.sales)),
+        lambda: mart_dimensions(sheets),
+        lambda: report("source_duplicates", duplicate_summary),
+        lambda: report("source_nulls", null_counts),
+    ]
+    (sales, dimensions, *_), hot = concurrently(target.spark, lambda step: step(), steps), hot_stores(sheets.sales)
+    checks = target.read_or_write("join_checks", lambda: join_audit(sales, dimensions, hot))
+    require_none(checks.where("rows_after != rows_before"), "A join would repeat sales rows")
     return _assemble(sales, dimensions, hot)
 
 

@@ -104,7 +104,7 @@ class JdbcWarehouse(Warehouse):
         split_by: Mapping[str, str] | None = None,
         connections: int = 8,
     ):
-        self._split_by, self._connections = split_by or {}, connections
+        self.split_by, self._connections = dict(split_by or {}), connections
         catalog = f"jdbc_{uuid.uuid4().hex}"
         super().__init__(spark, catalog, schema)
         self._options = {"url": url, **(options or {})}
@@ -114,8 +114,8 @@ class JdbcWarehouse(Warehouse):
             spark.conf.set(f"{setting}.{key}", value)
 
     def read_table(self, name: str) -> DataFrame:
-        if name in self._split_by:
-            return self.read_table_in_parallel(name, self._split_by[name], self._connections)
+        if name in self.split_by:
+            return self.read_table_in_parallel(name, self.split_by[name], self._connections)
         return super().read_table(name)
 
     def read_table_in_parallel(self, name: str, split_by: str, connections: int) -> DataFrame:

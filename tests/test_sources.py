@@ -171,6 +171,8 @@ def test_warehouses_behave_alike(spark, warehouse, failing):
         split = warehouse.read_table_in_parallel("NUMBERS", "N", connections=3)
         assert split.rdd.getNumPartitions() == 3
         assert_rows(split, numbers)
+        warehouse.split_by["NUMBERS"] = "N"
+        assert warehouse.read_table("NUMBERS").rdd.getNumPartitions() == 8
 
 
 def test_weights_are_the_same_by_table_and_by_query(spark, tiny):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import flat_bytes, list_array, offsets_of, portions, text_slices
-from tallyloom.llm.chunks import SLICE_BYTES, ChunkEncoder
+from tallyloom.llm.chunks import SLICE_BYTES, ChunkEncoder, Cutter
 from tallyloom.llm.merge_rounds import MergeTable
 from tallyloom.llm.tables import ids_and_texts
 
@@ -125,7 +125,7 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec, with_decoded: bool = Fal
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(codec.encode, list(codec.special_ids))
+        encoder = ChunkEncoder(codec.encode, Cutter(codec.special_ids))
         for batch in text_slices(batches, SLICE_BYTES):
             all_ids, all_offsets = encoder(batch["text"])
             for start, stop in portions(np.diff(all_offsets), IDS_AT_ONCE):

@@ -1,23 +1,26 @@
 """Tokenising each distinct stretch of text once per task, whichever tokenizer does it.
 
 Texts are cut only where the split patterns of byte-level BPE tokenizers always end a piece: before ASCII white space
-that follows a visible character, and before common punctuation that follows an ASCII letter or digit. The ids of a text
+that follows a visible character, and before ASCII punctuation that follows an ASCII letter or digit. The ids of a text
 are then those of its chunks, one after another.
 """
 
 import os
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
-from tallyloom.llm.arrays import binary_array, flat_bytes, offsets_of, portions, ranges
+from tallyloom.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, portions
 
 # Texts are taken in slices of this size, and a task forgets its chunks when they fill twice as much.
 SLICE_BYTES = 8 << 20
+# Repeats are first removed within pages, whose hash tables fit the processor's cache.
+PAGE_BYTES = 1 << 20
 OTHER, LETTER, BLANK, MARK = range(4)
+CHARACTERS = {LETTER: string.ascii_letters + string.digits, BLANK: " \t\r\n", MARK: string.punctuation}
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -28,53 +31,63 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return (Path(folder or os.environ.get("TOKENIZER_DIR", "")) / name).read_text(encoding="utf-8")
 
 
-class ChunkEncoder:
-    """Turns texts into ids with ``encode``, which gives the flat ids of some chunks and how many each has."""
+class Cutter:
+    """Finds where a text may be cut, which is never inside a special token."""
 
-    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], special_tokens: Sequence[str]):
+    def __init__(self, special_tokens: Iterable[str]):
         inside_special = {character for token in special_tokens for character in token[1:]}
         self._kinds = bytearray(256)
-        for kind, characters in ((LETTER, string.ascii_letters + string.digits), (BLANK, " \t\r\n"), (MARK, ".,;:!?")):
+        for kind, characters in CHARACTERS.items():
             for character in characters:
                 self._kinds[ord(character)] = OTHER if kind != LETTER and character in inside_special else kind
-        self._encode = encode
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known, self._ids, self._offsets = pa.array([], pa.binary()), np.zeros(0, np.int32), np.zeros(1, np.int64)
 
-    def _cut(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def __call__(self, data: np.ndarray) -> np.ndarray:
+        """For the place before each byte, and for the end, whether to cut there."""
         kind = np.frombuffer(data.tobytes().translate(self._kinds), np.uint8)
         # White space beyond ASCII is two bytes that begin with C2, or three that begin with E1 to E3.
         visible = data > ord(" ")
         visible[1:] &= data[:-1] != 0xC2
         visible[2:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
-        cut = np.zeros(len(data) + 1, bool)
+        cut = np.ones(len(data) + 1, bool)
         cut[1:-1] = (kind[1:] == BLANK) & visible[:-1] | (kind[1:] == MARK) & (kind[:-1] == LETTER)
+        return cut
+
+
+class ChunkEncoder:
+    """Turns texts into ids with ``encode``, which gives the flat ids of some chunks and how many each has."""
+
+    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], cutter: Cutter):
+        self._encode, self._cutter = encode, cutter
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def _chunks(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The chunks of some texts, and the offsets of each text's own."""
+        data, offsets = flat_bytes(texts)
+        cut = self._cutter(data)
         cut[offsets] = True
-        return np.flatnonzero(cut)
+        cuts = np.flatnonzero(cut)
+        return binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
 
-    def _numbers(self, chunks: pa.Array) -> np.ndarray:
+    def _numbers(self, chunks: Sequence[pa.Array]) -> list[np.ndarray]:
         """Where each chunk is among the known ones, which first take in those that are new."""
         if self._known.nbytes > 2 * SLICE_BYTES:
             self._forget()
-        coded, before = pa.concat_arrays([self._known, chunks]).dictionary_encode(), len(self._known)
+        coded, before = pa.concat_arrays([self._known, *chunks]).dictionary_encode(), len(self._known)
         self._known, new = coded.dictionary, coded.dictionary[before:].cast(pa.string())
         parts = [self._encode(new[start:stop]) for start, stop in portions(np.diff(flat_bytes(new)[1]), 1 << 17)]
-        self._ids = np.concatenate([self._ids, *[ids for ids, _ in parts]], dtype=np.int32)
-        self._offsets = offsets_of(np.concatenate([np.diff(self._offsets), *[counts for _, counts in parts]]))
-        return coded.indices.to_numpy()[before:]
+        self._ids = pa.concat_arrays([self._ids, *[list_array(ids, offsets_of(counts)) for ids, counts in parts]])
+        return np.split(coded.indices.to_numpy()[before:], offsets_of(list(map(len, chunks)))[1:-1])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The flat ids of texts without nulls, and their offsets."""
-        data, offsets = flat_bytes(texts)
-        cuts = self._cut(data, offsets)
-        numbers = self._numbers(binary_array(data, cuts))
-        starts = self._offsets[numbers]
-        counts = self._offsets[numbers + 1] - starts
-        id_offsets = offsets_of(counts)
-        ids = np.empty(id_offsets[-1], np.int32)
-        for first in range(0, len(numbers), 1 << 15):
-            part = slice(first, min(first + (1 << 15), len(numbers)))
-            ids[id_offsets[first] : id_offsets[part.stop]] = self._ids[ranges(starts[part], counts[part])]
-        return ids, id_offsets[np.searchsorted(cuts, offsets)]
+        """The flat ids of one or more texts without nulls, and their offsets."""
+        sizes = np.diff(flat_bytes(texts)[1])
+        pages = [self._chunks(texts[start:stop]) for start, stop in portions(sizes, PAGE_BYTES)]
+        ids, counts = [], []
+        for (chunks, offsets), numbers in zip(pages, self._numbers([chunks.dictionary for chunks, _ in pages])):
+            own = self._ids.take(numbers).take(chunks.indices)
+            ids.append(own.values.to_numpy())
+            counts.append(np.diff(own.offsets.to_numpy()[offsets]))
+        return np.concatenate(ids), offsets_of(np.concatenate(counts))

@@ -20,13 +20,14 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyloom.llm.arrays import binary_array, flat_bytes, offsets_of, portions, text_slices
-from tallyloom.llm.chunks import SLICE_BYTES, ChunkEncoder
+from tallyloom.llm.chunks import SLICE_BYTES, ChunkEncoder, Cutter
 from tallyloom.llm.range_coder import CorruptBlockError, compress_ids, decompress_ids
 from tallyloom.llm.tables import ids_and_texts, text_size
 from tallyloom.runtime import materialize, task_count
 
 BLOCKS = "part int, start_in_part long, n_ids long, doc_ids array<long>, sizes array<long>, block binary"
 BLOCK_IDS = 1 << 21
+CHUNKS_PER_CALL = 64
 # The text that one task writes. The more it sees, the fewer of its words are new to it.
 LEAST_PART_BYTES, MOST_PART_BYTES = 1 << 20, 96 << 20
 # Blocks are compressed already, and so large that a row group's size has to be checked after each of them.
@@ -39,8 +40,8 @@ FILE_OPTIONS = {
 }
 
 
-def _chunk_encoder(definition: str) -> ChunkEncoder:
-    """The ``tokenizers`` library, called with a few dozen chunks at a time, each as a word of its own."""
+def library_encoder(definition: str) -> ChunkEncoder:
+    """The ``tokenizers`` library, called with chunks run together wherever it will part them again."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_padding()
     tokenizer.no_truncation()
@@ -51,21 +52,24 @@ def _chunk_encoder(definition: str) -> ChunkEncoder:
     # Such a vocabulary spells a byte with one character, so the lengths of its tokens show where a chunk's ids end.
     token_bytes = np.array([len(tokenizer.id_to_token(number) or "") for number in range(tokenizer.get_vocab_size())])
     token_bytes[list(added)] = [len(token.content.encode()) for token in added.values()]
+    cutter = Cutter(token.content for token in added.values())
 
     def encode(chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = chunks.to_pylist()
-        groups = ([words[first : first + 32]] for first in range(0, len(words), 32))
-        found = (tokenizer.encode_batch_fast(group, is_pretokenized=True, add_special_tokens=False) for group in groups)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in found), np.int32)
-        return ids, np.diff(np.searchsorted(offsets_of(token_bytes[ids]), flat_bytes(chunks)[1]))
+        data, offsets = flat_bytes(chunks)
+        apart = ~cutter(data)[offsets]
+        apart[::CHUNKS_PER_CALL] = apart[-1] = True
+        lines = binary_array(data, offsets[apart]).cast(pa.string()).to_pylist()
+        found = (tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids for line in lines)
+        ids = np.fromiter(chain.from_iterable(found), np.int32)
+        return ids, np.diff(np.searchsorted(offsets_of(token_bytes[ids]), offsets))
 
-    return ChunkEncoder(encode, [token.content for token in added.values()])
+    return ChunkEncoder(encode, cutter)
 
 
 def _write_blocks(
     batches: Iterator[pa.RecordBatch], definition: str, end_id: int, block_ids: int, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    encoder, written = _chunk_encoder(definition), 0
+    encoder, written = library_encoder(definition), 0
     for batch in text_slices(batches, SLICE_BYTES):
         ids, offsets = encoder(batch["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
@@ -85,7 +89,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, b
     longer than a block makes its block longer. Null ids come last, and rows with the same id in the order of their
     texts; repeated rows are all stored. Other columns are ignored, and no rows give a folder without blocks.
     """
-    _chunk_encoder(tokenizer)
+    library_encoder(tokenizer)
     parts = task_count(docs.sparkSession, text_size(docs)[1], LEAST_PART_BYTES, MOST_PART_BYTES)
     order = F.asc_nulls_last("doc_id")
     ranged = ids_and_texts(docs).repartitionByRange(parts, order).sortWithinPartitions(order, "text")

@@ -2,10 +2,14 @@
 
 import random
 
+from hypothesis import strategies as st
+
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 SYLLABLES = "ba ke li mo nu pra sel tin vor dé".split()
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = ["record", "bucket", "draw", "count", "point", "kept", "score", "slab", "node", "words", "ids", "a.`b"]
+PIECES = [*"aaeZ1 \n\t.,!=$'s<|>éΣİ\u0301\u0338\u00a0\u2003\u3000\x85\x1c漢😀", "  ", "the", "'ll", "<|endoftext|>"]
+AWKWARD_TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=8)
 
 
 def words(seed: int, count: int) -> list[str]:
@@ -35,5 +39,5 @@ ODD_ROWS = [
     (-9, prose(9, 150_000), "en", "web"),
     (10, "again " * 30_000, "en", "web"),
     (11, "x" * 20_000, "en", "web"),
-    (2**62, "ΟΔΟΣ İi̇ é 漢字，😀 a  b\x00c\x1c \x85 it's <|endoftext|> I'LL 1²3", "el", "wéb"),
+    (2**62, "ΟΔΟΣ İi\u0307 e\u0301 漢字，😀\u00a0a\u2003 b\x00c\x1c \x85 it's <|endoftext|> I'LL 1²3", "el", "é"),
 ]

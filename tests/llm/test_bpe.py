@@ -8,17 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
-from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyloom.llm import chunks
 from tallyloom.llm.bpe import BytePairCodec, decode_ids, encode_texts
 from tallyloom.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, token_digests
 from tallyloom.llm.tables import read_corpus_table
-from tests.llm.corpus import ODD_ROWS, prose
+from tests.llm.corpus import AWKWARD_TEXTS, ODD_ROWS, prose
 from tests.support import assert_rows
 
-PIECES = [*"aaeZ1 \n\t.,!'s<|>éΣİ̸́  　\x85\x1c漢😀", "  ", "the", "'ll", "<|endoftext|>"]
 both_tokenizers = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 
 
@@ -38,12 +36,12 @@ def assert_same_results(encoder, name, texts):
 
 def chunk_encoder(name):
     codec, _ = ours_and_theirs(name)
-    return chunks.ChunkEncoder(codec.encode, list(codec.special_ids))
+    return chunks.ChunkEncoder(codec.encode, chunks.Cutter(codec.special_ids))
 
 
 @both_tokenizers
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=8))
+@given(AWKWARD_TEXTS)
 def test_awkward_mixes_of_characters(name, texts):
     assert_same_results(chunk_encoder(name), name, texts)
 

@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from tallyloom.llm.chunks import read_tokenizer
 from tallyloom.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, token_file_index
 from tallyloom.llm.range_coder import ID_LIMIT, CorruptBlockError, compress_ids, decompress_ids
 from tallyloom.llm.tables import read_corpus_table
-from tests.llm.corpus import ODD_ROWS, prose
+from tests.llm.corpus import AWKWARD_TEXTS, ODD_ROWS, prose
 from tests.support import assert_rows
 
 
@@ -61,6 +62,19 @@ def test_any_damage_to_a_block_is_noticed():
             decompress_ids(damaged)
 
 
+def test_tokenising_by_chunks_equals_tokenising_whole_texts():
+    definition = read_tokenizer(BYTE_TOKENIZER)
+    encoder, library = token_files.library_encoder(definition), Tokenizer.from_str(definition)
+
+    @settings(deadline=None, max_examples=300)
+    @given(AWKWARD_TEXTS)
+    def check(texts):
+        ids, offsets = encoder(pa.array(texts))
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [library.encode(text).ids for text in texts]
+
+    check()
+
+
 def test_odd_rows_come_back_in_order_from_many_parts_and_blocks(spark, odd, documents, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "LEAST_PART_BYTES", 1000)
     texts, path = [prose(n) for n in range(60)], str(tmp_path / "tokens")

@@ -44,7 +44,7 @@ class Similarity:
     strip_shingles: int = 100_000
 
 
-def _first_of_each_text(rows: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
+def _first_of_each_text(rows: pa.RecordBatch) -> pa.RecordBatch:
     order = pc.sort_indices(rows, [("fingerprint", "ascending"), ("doc_id", "ascending")])
     text_numbers = pc.rank(rows["fingerprint"].take(order), tiebreaker="dense").to_numpy()
     return rows.take(order.take(run_offsets(text_numbers)[:-1]))
@@ -59,8 +59,7 @@ def _words_of_distinct_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 def _postings(slab: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The ids of a slab's distinct texts; then, sorted by shingle, each shingle of a text, that text and how often."""
-    texts = _first_of_each_text(slab)
-    data, offsets = flat_bytes(texts["words"])
+    data, offsets = flat_bytes(slab["words"])
     sizes = np.diff(offsets) // 4
     padded_offsets = offsets_of(np.where(sizes > 0, np.maximum(sizes, width), 0))
     padded = np.zeros(padded_offsets[-1], np.uint64)
@@ -69,7 +68,7 @@ def _postings(slab: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.nd
     order = Occurrences(shingles.hashes).order
     shingle, text = shingles.hashes[order], owners_of(shingles.offsets)[order]
     runs = run_offsets(shingle, text)
-    return texts["doc_id"].to_numpy(), shingle[runs[:-1]], text[runs[:-1]], np.diff(runs)
+    return slab["doc_id"].to_numpy(), shingle[runs[:-1]], text[runs[:-1]], np.diff(runs)
 
 
 def _texts_per_shingle(slab: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -193,7 +192,7 @@ def near_duplicate_classes(docs: DataFrame, near: Similarity = Similarity()) ->
     words = texts.where("doc_id IS NOT NULL").mapInArrow(
         _words_of_distinct_texts, "doc_id long, fingerprint binary, words binary"
     )
-    slabs = Slabs(words, F.col("fingerprint"), size or 0, near.slab_bytes)
+    slabs = Slabs(words, F.col("fingerprint"), size or 0, near.slab_bytes, distinct_by="fingerprint")
     frequencies = slabs.count(partial(_texts_per_shingle, width=near.shingle_words))
     vectors = slabs.apply(partial(_sampled_vectors, corpus_texts=corpus_texts, near=near), VECTORS, frequencies)
     components = _components(materialize(vectors), near)

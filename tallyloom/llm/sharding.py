@@ -54,7 +54,8 @@ def shuffle_into_shards(
     on the rows and the arguments.
 
     Null or empty texts and null ids are rows like any other, and a text longer than a bucket only overfills its own.
-    Repeated rows each get a slot. Columns named ``shard`` or ``slot`` are replaced. No rows give no rows.
+    Rows that repeat both id and text share a bucket, and each gets a slot. Columns named ``shard`` or ``slot`` are
+    replaced. No rows give no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

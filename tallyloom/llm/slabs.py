@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import offsets_of, run_offsets
+from tallyloom.operators.ranking import top_k_per_group
 from tallyloom.runtime import shuffle_partitions
 
 SLAB_BYTES, SMALLEST_SLAB_BYTES = 6 << 20, 1 << 17
@@ -94,22 +95,35 @@ def _answer(received: pa.Table, answers: pa.Table | None) -> pa.Table:
     return _blocks(received["sender"].to_pylist(), received["slab"][0].as_py(), np.split(totals, offsets[1:-1]))
 
 
-def _by_slab(df: DataFrame) -> GroupedData:
-    return df.repartitionById(shuffle_partitions(df.sparkSession), "slab").groupBy("slab")
+def _by_slab(df: DataFrame, distinct_by: str | None = None) -> GroupedData:
+    dealt = df.repartitionById(shuffle_partitions(df.sparkSession), "slab")
+    if distinct_by:
+        dealt = top_k_per_group(dealt, ["slab", distinct_by], ["doc_id"], 1).drop("place")
+    return dealt.groupBy("slab")
 
 
 class Slabs:
     """Rows dealt by the hash of ``key`` into groups that fit a task, given the ``size`` of all their texts in bytes.
 
-    The rows are shuffled once; every count and computation of the same query reads that shuffle again.
+    The rows are shuffled once; every count and computation of the same query reads that shuffle again. Of a slab's rows
+    that agree in ``distinct_by``, only that with the least ``doc_id`` is loaded.
     """
 
-    def __init__(self, rows: DataFrame, key: Column, size: int, slab_bytes: int = SLAB_BYTES, fan_out: int = FAN_OUT):
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: Column,
+        size: int,
+        slab_bytes: int = SLAB_BYTES,
+        fan_out: int = FAN_OUT,
+        distinct_by: str | None = None,
+    ):
         worth_a_task = min(shuffle_partitions(rows.sparkSession), size // SMALLEST_SLAB_BYTES)
         wanted = max(math.ceil(size / slab_bytes), worth_a_task, 2)
         self._hops = math.ceil(math.log(wanted, fan_out))
         self._radix = math.ceil(wanted ** (1 / self._hops))
-        self._slabs = _by_slab(rows.withColumn("slab", F.pmod(F.xxhash64(key), self._radix**self._hops).cast("int")))
+        slab = F.pmod(F.xxhash64(key), self._radix**self._hops).cast("int")
+        self._slabs = _by_slab(rows.withColumn("slab", slab), distinct_by)
 
     def apply(self, compute: Callable[..., pa.Table], schema: str, *counted: DataFrame) -> DataFrame:
         """Call ``compute`` with each slab's rows and, for each earlier count, the totals of the keys that it sent."""

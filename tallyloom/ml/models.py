@@ -23,6 +23,8 @@ MAX_GROVES = 4
 # A leaf holds a ten-thousandth of the rows or more, so that a model's size is bounded whatever the table's.
 # A gain no larger than rounding error is no reason to split.
 EVERY_TREE = {"minWeightFractionPerNode": 1e-4, "minInfoGain": 1e-12, "seed": DEFAULT_SEED}
+# Rows remember their nodes, or MLlib would serialise all the trees again for every level.
+EVERY_FOREST = EVERY_TREE | {"cacheNodeIds": True}
 
 # MLlib settings that replace the defaults of a job's models, such as {"forest": {"maxDepth": 12}}.
 TreeSettings = Mapping[str, Mapping[str, object]]
@@ -119,7 +121,7 @@ def fit_logistic(df: DataFrame, is_positive: Column, width: int) -> FittedModel:
 def forest_classifier(**settings) -> RandomForestClassifier:
     """A random forest of 100 fully grown trees. Settings, here and below, are MLlib's; unknown ones are an error."""
     defaults = {"numTrees": 100, "maxDepth": MAX_DEPTH, "featureSubsetStrategy": "sqrt"}
-    return RandomForestClassifier(**EVERY_TREE | defaults | settings)
+    return RandomForestClassifier(**EVERY_FOREST | defaults | settings)
 
 
 def bagging_classifier(**settings) -> RandomForestClassifier:
@@ -143,7 +145,7 @@ def forest_regressor(**settings) -> RandomForestRegressor:
     Its depth, like that of :func:`boosted_regressor`, is where the error on held-out store revenue stops falling.
     """
     defaults = {"numTrees": 100, "maxDepth": 10, "minInstancesPerNode": 4, "featureSubsetStrategy": "all"}
-    return RandomForestRegressor(**EVERY_TREE | {"maxBins": 64} | defaults | settings)
+    return RandomForestRegressor(**EVERY_FOREST | {"maxBins": 64} | defaults | settings)
 
 
 def boosted_regressor(**settings) -> GBTRegressor:

@@ -1,6 +1,6 @@
 """Connected components of a graph that stays distributed."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import HotKeys, skew_join
@@ -23,8 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         moved = others.selectExpr("parent AS node", "least AS parent", "true AS moved").union(
             above.selectExpr("child", "coalesce(least, node)", "least IS NOT NULL")
         )
-        step = Observation()
-        merged = moved.groupBy("node", "parent").agg(F.max("moved").alias("moved"))
-        edges = materialize(merged.observe(step, F.count_if("moved").alias("moves")).drop("moved"))
-        if edges.isEmpty() or not step.get["moves"]:
+        stepped = materialize(moved.groupBy("node", "parent").agg(F.max("moved").alias("moved")))
+        edges = stepped.drop("moved")
+        if stepped.where("moved").isEmpty():
             return edges.toDF("node", "component")

@@ -14,6 +14,7 @@ from tallyloom.llm.near_duplicates import Similarity, drop_near_duplicates, near
 from tallyloom.llm.queries import near_duplicates
 from tallyloom.llm.tables import read_corpus_table
 from tallyloom.llm.weighted_sampling import WeightedSampler
+from tallyloom.ml.models import fit_logistic
 from tests.llm.corpus import prose, words
 from tests.support import assert_rows
 
@@ -65,6 +66,13 @@ def test_components_of_paths_stars_and_repeated_links(table):
     assert_rows(connected_components(table("a long, b long", links)), [p for p in expected.items() if p[0] != p[1]])
 
 
+def test_models_can_still_be_sent_to_executors_after_components_were_found(table):
+    # A model's summary holds the session, which can no longer be serialised once it has observed a query's metrics.
+    connected_components(table("a long, b long", [(1, 2)]))
+    rows = table("label int, features array<double>", [(0, [0.0]), (1, [1.0])])
+    assert_rows(fit_logistic(rows, rows.label == 1, 1).classify(rows).select("label", "predicted"), [(0, 0), (1, 1)])
+
+
 @pytest.mark.parametrize("near", [Similarity(), Similarity(slab_bytes=20_000, strip_shingles=900)])
 def test_classes_equal_all_pairs_with_chains_heaps_and_boilerplate(documents, near):
     draw, chain = random.Random(2), [words(1, 200)]

@@ -140,8 +140,8 @@ def test_delay_probabilities_equal_newtons_method_on_standardised_indicators(spa
     numbers = jobs[list(ESTIMATES)].assign(towed=jobs.towing_serial.notna(), waited=(scheduled - authorised).dt.days)
     levels = jobs[["workshop", "brand"]].assign(month=scheduled.dt.month)
     matrix = numbers.join(pd.get_dummies(levels, columns=levels.columns, drop_first=True)).astype(float)
-    matrix = matrix.loc[:, matrix[~tested].std() > 0]
-    matrix = ((matrix - matrix[~tested].mean()) / matrix[~tested].std(ddof=0)).fillna(0).to_numpy()
+    matrix = matrix.fillna(matrix[~tested].mean()).loc[:, matrix[~tested].std() > 0]
+    matrix = ((matrix - matrix[~tested].mean()) / matrix[~tested].std(ddof=0)).to_numpy()
     expected = logistic_probabilities(matrix[~tested], (jobs.delay_days >= 1).to_numpy()[~tested], matrix[tested])
 
     scored = repair_delay_model(spark, folder).toPandas().sort_values("job_id")

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.draws import DEFAULT_SEED
-from tallyloom.llm.tables import RECORD, as_record, from_record, text_size, tie_break
+from tallyloom.llm.heaps import Census
+from tallyloom.llm.tables import RECORD, as_record, from_record, tie_break
 from tallyloom.operators.ranking import running_totals
 
 BUCKET_BYTES = 64 << 20
-# What a row costs in a bucket besides its text. It also keeps a bucket of empty texts to half a million rows.
-ROW_BYTES = 128
 # A record is moved on about ln(rows) times at most; 64 moves in a bucket of a million have a chance below 1e-20.
 MAX_MOVES = 64
 
@@ -54,17 +53,20 @@ def shuffle_into_shards(
     on the rows and the arguments.
 
     Null or empty texts and null ids are rows like any other, and a text longer than a bucket only overfills its own.
-    Rows that repeat both id and text share a bucket, and each gets a slot. Columns named ``shard`` or ``slot`` are
+    Rows that repeat both id and text each get a slot. They share a bucket unless they would fill a quarter of it; then
+    they are numbered first, which moves them once more, and scattered singly. Columns named ``shard`` or ``slot`` are
     replaced. No rows give no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    rows, size = text_size(docs)
-    count = max(shards, math.ceil((size + rows * ROW_BYTES) / bucket_bytes))
     drawn = docs.select(as_record(docs), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
-    scattered = drawn.withColumn("bucket", F.pmod("draw", F.lit(count)).cast("int"))
+    census = Census(drawn, f"{RECORD}.text")
+    rows, count = census.rows, max(shards, math.ceil(census.size / bucket_bytes))
+    spread = census.spread(census.size / count, tie_break(docs))
+    bucket = F.pmod("draw", F.lit(count)).cast("int").alias("bucket")
+    scattered = spread.rows.select("*", bucket)
 
-    sizes = running_totals(scattered.groupBy("bucket").agg(F.count("*").alias("rows")), ["bucket"], {"rows": "rows"})
+    sizes = running_totals(spread.counts.groupBy(bucket).agg(F.sum("rows").alias("rows")), ["bucket"], {"rows": "rows"})
     buckets = sizes.select("bucket", "rows", (F.col("rows_so_far") - F.col("rows")).alias("before"))
     permutations = fisher_yates(buckets.repartitionById(count, "bucket"), seed)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.queries import shuffled_shards
 from tallyloom.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
-from tests.llm.corpus import ODD_ROWS
+from tests.llm.corpus import DOCUMENTS, ODD_ROWS
 from tests.support import assert_rows
 
 
@@ -47,6 +47,18 @@ def test_copies_spread_and_the_order_depends_only_on_the_seed(documents, as_if_l
     assert len(set(shuffle_into_shards(docs, 5, seed=1, bucket_bytes=10_000).collect()) & set(rows)) < 10
 
 
+@pytest.mark.parametrize("repeated", [(7, "copy"), (None, None)])
+def test_a_heap_of_one_id_and_text_spreads_like_any_other_rows(table, repeated):
+    given = [(*repeated, "en", f"source {n % 2}") for n in range(400)]
+    given += [(n, f"text {n}", "en", "web") for n in range(603)]
+    docs = table(DOCUMENTS, given)
+    rows = shuffle_into_shards(docs, 5, bucket_bytes=10_000).collect()
+    assert_rows([row[:4] for row in rows], given)
+    assert_even_and_gapless(rows, 5)
+    assert all(55 < count < 105 for count in Counter(row.shard for row in rows if row.source != "web").values())
+    assert_rows(shuffle_into_shards(docs.repartition(3), 5, bucket_bytes=10_000), rows)
+
+
 def test_odd_rows_are_all_written_in_slot_order(odd, tmp_path):
     stored = write_shards(odd.withColumn("Slot", F.lit("old")), str(tmp_path / "shards"), 3)
     assert stored.columns == [*odd.columns, "slot", "shard"]

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import BASE, mix, offsets_of, owners_of, run_offsets
+from tallyloom.llm.heaps import Census
 from tallyloom.llm.slabs import FAN_OUT, SLAB_BYTES, Occurrences, Slabs
-from tallyloom.llm.tables import ids_and_texts, text_size
+from tallyloom.llm.tables import ids_and_texts
 from tallyloom.llm.words import spaced_words
+from tallyloom.operators.joins import skew_join
 
 # Keys that stand for no word and sort before all others: two corpus totals, a document's border and an unknown word.
 TOKEN_TOTAL, VOCABULARY_TOTAL, BORDER, UNKNOWN = np.arange(4, dtype=np.uint64)
@@ -131,6 +133,21 @@ def _losses(slab: pa.Table, word_totals: np.ndarray, totals: np.ndarray, setting
     return pa.table([tokens.docs["doc_id"], pa.array(tokens.is_target, pa.bool_()), sizes - 1, *losses], names)
 
 
+def marked_slabs(docs: DataFrame, target: DataFrame, settings: NgramSettings) -> Slabs:
+    """The documents in slabs of even size, however many share an id, each with rows without a text for its targets.
+
+    Such a mark draws the slab of its id, which saves a join of the texts. Documents that drew again get their own.
+    """
+    draw = F.coalesce("doc_id", F.xxhash64("text"))
+    census = Census(ids_and_texts(docs).withColumn("draw", draw), "text")
+    spread = census.spread(settings.slab_bytes)
+    ids = target.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id IS NOT NULL").distinct()
+    followers = skew_join(spread.redrawn.select("doc_id", "draw"), ids, ["doc_id"], "left_semi")
+    marks = ids.withColumn("draw", F.col("doc_id")).unionByName(followers)
+    rows = spread.rows.unionByName(marks, allowMissingColumns=True)
+    return Slabs(rows, F.col("draw"), census.size, settings.slab_bytes, settings.fan_out)
+
+
 def cross_entropy_difference(
     docs: DataFrame, target: DataFrame, settings: NgramSettings = NgramSettings()
 ) -> DataFrame:
@@ -147,11 +164,7 @@ def cross_entropy_difference(
     """
     if settings.order < 2 or settings.prior <= 0:
         raise ValueError("The order must be at least 2 and the prior positive.")
-    # A row without a text marks a target. It lands in its document's slab, which saves a join of the texts.
-    marks = target.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id IS NOT NULL").distinct()
-    rows = ids_and_texts(docs).unionByName(marks, allowMissingColumns=True)
-    key = F.coalesce("doc_id", F.xxhash64("text"))
-    slabs = Slabs(rows, key, text_size(docs)[1], settings.slab_bytes, settings.fan_out)
+    slabs = marked_slabs(docs, target, settings)
     words = slabs.count(_count_words)
     grams = slabs.count(partial(_count_grams, settings=settings), words)
     losses = slabs.apply(partial(_losses, settings=settings), LOSSES, words, grams)

@@ -4,9 +4,10 @@ import math
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from tallyloom.llm.cross_entropy import NgramSettings, cross_entropy_difference
+from tallyloom.llm.cross_entropy import NgramSettings, cross_entropy_difference, marked_slabs
 from tallyloom.llm.tables import read_corpus_table
 from tests.by_hand import area_under_curve
 from tests.llm.corpus import ODD_ROWS, prose
@@ -49,6 +50,20 @@ def test_odd_rows(odd, table):
     assert_rows(found.drop("difference"), losses_by_hand(ODD_ROWS, {1, 5, 6}, NgramSettings()))
 
 
+def test_heaps_of_one_id_are_split_between_slabs_and_scored_alike(table, as_if_large):
+    rows = [(7, prose(n % 20, 12)) for n in range(60)] + [(None, prose(3, 12))] * 60
+    rows += [(n, prose(n, 12)) for n in range(10, 70)]
+    docs, target = table("doc_id long, text string", rows), table("doc_id long", zip([7, 11]))
+    settings = NgramSettings(slab_bytes=2000)
+    loads = marked_slabs(docs, target, settings).apply(
+        lambda slab: pa.table({"texts": [len(slab["text"].drop_null())]}), "texts long"
+    )
+    texts = [row.texts for row in loads.collect()]
+    assert sum(texts) == len(rows) and max(texts) < 25
+    found = cross_entropy_difference(docs, target, settings)
+    assert_rows(found.drop("difference"), losses_by_hand(rows, {7, 11}, settings))
+
+
 def test_empty_tables(documents):
     assert cross_entropy_difference(documents([]), documents(["target"])).isEmpty()
     without_target = cross_entropy_difference(documents([prose(1), prose(2)]), documents([]))

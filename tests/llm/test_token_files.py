@@ -95,3 +95,13 @@ def test_no_rows_and_unfit_tokenizers(spark, documents, tmp_path):
 def test_the_report_lists_what_the_library_encodes(spark, tiny):
     expected = stream_by_hand(read_corpus_table(spark, tiny, "documents").collect())
     assert_rows(token_file_index(spark, tiny), [(*row[:3], zlib.crc32(row[3])) for row in expected])
+
+
+@pytest.mark.parametrize("text", ["'copy'", "concat(id, repeat(' word', 40))"])
+def test_rows_of_one_id_are_shared_between_tasks(spark, tmp_path, monkeypatch, text):
+    monkeypatch.setattr(token_files, "task_count", lambda *_: 4)
+    docs, path = spark.range(200, numPartitions=8).selectExpr("7L AS doc_id", f"{text} AS text"), str(tmp_path / "ids")
+    token_files.write_token_files(docs, path, read_tokenizer(BYTE_TOKENIZER), end_id=2)
+    parts = spark.read.parquet(path).selectExpr("part", "explode(doc_ids)").groupBy("part").count().collect()
+    assert len(parts) == 4 and max(row["count"] for row in parts) <= 75
+    assert_rows(token_files.read_token_files(spark, path), stream_by_hand(docs.collect()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import any_of, column, columns, named, nan_as_null
 from tallyloom.functions.numbers import ratio, total
-from tallyloom.functions.text import is_untidy
+from tallyloom.functions.text import clean_whitespace, is_untidy
 from tallyloom.operators.cleaning import columns_of_kind, is_complete, kind_of, nan_to_null
 from tallyloom.operators.joins import ROW_INDEX, Dimension, HotKeys, attach_row, enrich
 from tallyloom.operators.quantiles import fences, quantiles
@@ -15,6 +15,7 @@ from tallyloom.operators.reshape import melt, pivot_wide, union_all
 
 # The tasks' distinct-count sketches are merged in this many groups before one task merges the groups.
 SKETCH_GROUPS = 256
+COPIES, IS_TIDY = "_copies", "_is_tidy"
 
 
 class DataQualityError(ValueError):
@@ -112,16 +113,36 @@ def cardinality_estimate(df: DataFrame, precision: int = 15) -> DataFrame:
     return _per_column(groups, {name: figures(column(name)) for name in df.columns})
 
 
+def raw_and_tidy_rows(df: DataFrame) -> DataFrame:
+    """The distinct rows both as they are and with tidied text, so that one shuffle serves an audit and the cleaning.
+
+    ``COPIES`` says how often a row is in ``df``, which is 0 for one that only tidying made. ``IS_TIDY`` marks the rows
+    of the tidied table. NaN becomes null. Only a row that tidying changes is shuffled in two versions.
+    """
+    texts = columns_of_kind(df, "text")
+    rows = nan_to_null(df).withColumn("_tidied", F.struct(*named({name: clean_whitespace(name) for name in texts})))
+    rows = rows.withColumn("_unchanged", F.struct(*columns(texts)).eqNullSafe(F.col("_tidied")))
+    unchanged, is_tidy = F.col("_unchanged"), F.col(IS_TIDY)
+    versions = rows.withColumn(IS_TIDY, F.explode(F.when(unchanged, F.lit([True])).otherwise(F.lit([True, False]))))
+    values = {name: F.when(is_tidy, F.col("_tidied")[name]).otherwise(column(name)) for name in texts}
+    distinct = versions.withColumns(values).groupBy(*columns(df.columns))
+    return distinct.agg(F.count_if(unchanged | ~is_tidy).alias(COPIES), F.max(is_tidy).alias(IS_TIDY))
+
+
 def duplicate_summary(df: DataFrame) -> DataFrame:
     """One row that counts repeated and incomplete rows. Nulls and NaN all equal each other."""
-    copies = F.col("_copies")
-    distinct = nan_to_null(df).groupBy(*columns(df.columns)).agg(F.count("*").alias("_copies"))
-    return distinct.agg(
+    return copies_summary(nan_to_null(df).groupBy(*columns(df.columns)).agg(F.count("*").alias(COPIES)))
+
+
+def copies_summary(distinct: DataFrame) -> DataFrame:
+    """:func:`duplicate_summary` of a table that is given as its distinct rows with their ``COPIES``."""
+    copies = F.col(COPIES)
+    return distinct.where(copies > 0).agg(
         total(copies).alias("row_count"),
         total(copies - 1).alias("duplicate_rows"),
         F.count_if(copies > 1).alias("repeated_groups"),
         F.coalesce(F.max(copies), F.lit(0)).alias("max_copies"),
-        total(copies, ~is_complete(df)).alias("incomplete_rows"),
+        total(copies, ~is_complete(distinct)).alias("incomplete_rows"),
     )
 
 

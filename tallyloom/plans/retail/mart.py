@@ -1,12 +1,19 @@
 """The store-day mart: every clean sales row with its store's attributes, events and holiday."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators.cleaning import drop_missing
 from tallyloom.operators.joins import Dimension, HotKeys, enrich, tell_copies_apart
-from tallyloom.operators.quality import duplicate_summary, join_audit, null_counts, require_none
+from tallyloom.operators.quality import (
+    IS_TIDY,
+    copies_summary,
+    duplicate_summary,
+    join_audit,
+    null_counts,
+    raw_and_tidy_rows,
+    require_none,
+)
 from tallyloom.operators.reshape import union_labelled
 from tallyloom.plans.retail.sheets import (
     SALES_MEASURES,
@@ -72,18 +79,20 @@ def stored_mart(store: TableStore, data_dir: str) -> DataFrame:
 
 
 def _audited_mart(sheets: Sheets, target: TableStore) -> DataFrame:
-    def report(name: str, summarise: Callable[[DataFrame], DataFrame]) -> None:
-        by_sheet = {sheet: summarise(df) for sheet, df in vars(sheets).items()}
-        target.read_or_write(name, lambda: union_labelled(by_sheet, "sheet"))
-
+    """The sales rows are shuffled once, which both counts their copies and leaves the clean ones distinct."""
+    nulls = {sheet: null_counts(df) for sheet, df in vars(sheets).items()}
     steps = [
-        lambda: materialize(clean_sheet(sheets.sales)),
+        lambda: materialize(raw_and_tidy_rows(sheets.sales)),
         lambda: mart_dimensions(sheets),
-        lambda: report("source_duplicates", duplicate_summary),
-        lambda: report("source_nulls", null_counts),
+        lambda: target.read_or_write("source_nulls", lambda: union_labelled(nulls, "sheet")),
     ]
-    (sales, dimensions, *_), hot = concurrently(target.spark, lambda step: step(), steps), hot_stores(sheets.sales)
-    checks = target.read_or_write("join_checks", lambda: join_audit(sales, dimensions, hot))
+    counted, dimensions, _ = concurrently(target.spark, lambda step: step(), steps)
+    sales, hot = drop_missing(counted.where(IS_TIDY).select(sheets.sales.columns)), hot_stores(sheets.sales)
+
+    copies = {sheet: duplicate_summary(df) for sheet, df in vars(sheets).items() if sheet != "sales"}
+    duplicates = union_labelled({"sales": copies_summary(counted), **copies}, "sheet")
+    reports = {"source_duplicates": duplicates, "join_checks": join_audit(sales, dimensions, hot)}
+    checks = target.publish(reports)["join_checks"]
     require_none(checks.where("rows_after != rows_before"), "A join would repeat sales rows")
     return _assemble(sales, dimensions, hot)
 

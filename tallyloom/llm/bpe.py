@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tallyloom.llm.arrays import flat_bytes, list_array, offsets_of, portions, text_slices
 from tallyloom.llm.chunks import SLICE_BYTES, ChunkEncoder, Cutter
@@ -22,6 +23,7 @@ from tallyloom.llm.tables import ids_and_texts
 KEEP_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 DROP_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 IDS_AT_ONCE = 1 << 18
+UNASSIGNED = "Cn"
 
 
 def _byte_characters() -> list[str]:
@@ -56,6 +58,30 @@ def _split_pattern(step: dict | None) -> str:
     raise ValueError(f"The pre-tokenizer {step} is not supported.")
 
 
+class WordSplitter:
+    """Normalises a text and cuts it into the words within which symbols may merge.
+
+    Python and the ``tokenizers`` library know different versions of Unicode, so they can disagree on whether a young
+    character is a letter, has a lower case or combines. A text with a character from after Unicode 3.2 is therefore
+    split by the library's own tables.
+    """
+
+    def __init__(self, parts: dict):
+        self._normalisers = _normalisers(parts["normalizer"])
+        self._pattern = regex.compile(_split_pattern(parts["pre_tokenizer"]))
+        without_vocabulary = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        self._library = Tokenizer.from_str(json.dumps(parts | without_vocabulary))
+
+    def __call__(self, text: str) -> list[str]:
+        if text.isascii() or UNASSIGNED not in map(unicodedata.ucd_3_2_0.category, text):
+            for normalise in self._normalisers:
+                text = normalise(text)
+            return self._pattern.findall(text)
+        if self._normalisers:
+            text = self._library.normalizer.normalize_str(text)
+        return [text[start:stop] for _, (start, stop) in self._library.pre_tokenizer.pre_tokenize_str(text)]
+
+
 class BytePairCodec:
     """A byte-level BPE tokenizer, read from the JSON of the ``tokenizers`` library and giving the same results."""
 
@@ -66,8 +92,7 @@ class BytePairCodec:
         unusual += [key for token in added for key in ("single_word", "lstrip", "rstrip", "normalized") if token[key]]
         if unusual or model["type"] != "BPE" or (parts["decoder"] or {}).get("type") not in (None, "ByteLevel"):
             raise ValueError(f"Only plain byte-level BPE is supported: {unusual or model['type']}.")
-        self._normalisers = _normalisers(parts["normalizer"])
-        self._split = regex.compile(_split_pattern(parts["pre_tokenizer"]))
+        self._split = WordSplitter(parts)
         self.special_ids = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
@@ -90,9 +115,7 @@ class BytePairCodec:
         return len(self._spellings)
 
     def _encode_ordinary(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        for normalise in self._normalisers:
-            texts = map(normalise, texts)
-        words = list(map(self._split.findall, texts))
+        words = list(map(self._split, texts))
         data, offsets = flat_bytes(pa.array(chain.from_iterable(words), pa.string()))
         symbols = self._byte_ids[data]
         symbols[offsets[1:] - 1] = self._last_byte_ids[data[offsets[1:] - 1]]

@@ -46,6 +46,12 @@ def test_awkward_mixes_of_characters(name, texts):
     assert_same_results(chunk_encoder(name), name, texts)
 
 
+@both_tokenizers
+def test_every_character_of_the_first_two_planes_whatever_its_age(name):
+    codes = [*range(0xD800), *range(0xE000, 0x20000)]
+    assert_same_results(chunk_encoder(name), name, [f"a{chr(code)}\u0301 {chr(code)}." for code in codes])
+
+
 @both_tokenizers
 def test_chunks_are_remembered_and_forgotten_without_changing_results(name, monkeypatch):
     monkeypatch.setattr(chunks, "SLICE_BYTES", 1500)

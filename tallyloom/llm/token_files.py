@@ -30,8 +30,6 @@ BLOCK_IDS = 1 << 21
 CHUNKS_PER_CALL = 64
 # The text that one task writes. The more it sees, the fewer of its words are new to it.
 LEAST_PART_BYTES, MOST_PART_BYTES = 1 << 20, 96 << 20
-# Range borders are sampled, so of a text they hold only this many characters.
-BORDER_CHARS = 64
 # Blocks are compressed already, and so large that a row group's size has to be checked after each of them.
 FILE_OPTIONS = {
     "compression": "none",
@@ -89,16 +87,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, b
 
     Texts are shuffled once, into ranges of ``doc_id``. A null or empty text is stored as the end id alone, and a text
     longer than a block makes its block longer. Null ids come last, and rows with the same id in the order of their
-    texts; these are shared between tasks too, unless they are long and open alike. Repeated rows are all stored. Other
-    columns are ignored, and no rows give a folder without blocks.
+    texts' hashes; however many they are, they are shared between tasks too. Repeated rows are all stored. Other columns
+    are ignored, and no rows give a folder without blocks.
     """
     library_encoder(tokenizer)
     parts = task_count(docs.sparkSession, text_size(docs)[1], LEAST_PART_BYTES, MOST_PART_BYTES)
-    order, opening = F.asc_nulls_last("doc_id"), F.substring("text", 1, BORDER_CHARS)
-    # Rows that are known to be equal may stand in any order, so a range can end between two input partitions.
-    origin = F.when(F.length(opening) < BORDER_CHARS, F.spark_partition_id())
-    dealt = ids_and_texts(docs).withColumn("origin", origin).repartitionByRange(parts, order, opening, "origin")
-    ranged = dealt.drop("origin").sortWithinPartitions(order, "text")
+    order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
+    # Equal rows may stand in any order, so a range can end between those of two input partitions.
+    dealt = ids_and_texts(docs).withColumn("origin", F.spark_partition_id()).repartitionByRange(parts, *order, "origin")
+    ranged = dealt.drop("origin").sortWithinPartitions(*order)
     schema = to_arrow_schema(StructType.fromDDL(BLOCKS))
     encode = partial(_write_blocks, definition=tokenizer, end_id=end_id, block_ids=block_ids, schema=schema)
     blocks = ranged.withColumn("part", F.spark_partition_id()).mapInArrow(encode, BLOCKS)

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh64_digest
 
 from tallyloom.llm import token_files
 from tallyloom.llm.chunks import read_tokenizer
@@ -19,9 +20,13 @@ from tests.llm.corpus import AWKWARD_TEXTS, ODD_ROWS, prose
 from tests.support import assert_rows
 
 
+def spark_hash(text):
+    return int.from_bytes(xxh64_digest(text.encode(), seed=42), "big", signed=True)
+
+
 def stream_by_hand(rows):
     library, start = Tokenizer.from_str(read_tokenizer(BYTE_TOKENIZER)), 0
-    for key, text, *_ in sorted(rows, key=lambda row: (row[0] is None, row[0], row[1] or "")):
+    for key, text, *_ in sorted(rows, key=lambda row: (row[0] is None, row[0], spark_hash(row[1] or ""))):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
         yield key, start, len(ids), np.array(ids, "<u4").tobytes()
         start += len(ids)
@@ -97,7 +102,9 @@ def test_the_report_lists_what_the_library_encodes(spark, tiny):
     assert_rows(token_file_index(spark, tiny), [(*row[:3], zlib.crc32(row[3])) for row in expected])
 
 
-@pytest.mark.parametrize("text", ["'copy'", "concat(id, repeat(' word', 40))"])
+@pytest.mark.parametrize(
+    "text", ["'copy'", "repeat('copy ', 40)", "concat(id, repeat(' word', 40))", "concat(repeat('word ', 40), id)"]
+)
 def test_rows_of_one_id_are_shared_between_tasks(spark, tmp_path, monkeypatch, text):
     monkeypatch.setattr(token_files, "task_count", lambda *_: 4)
     docs, path = spark.range(200, numPartitions=8).selectExpr("7L AS doc_id", f"{text} AS text"), str(tmp_path / "ids")

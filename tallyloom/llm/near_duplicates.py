@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import named
@@ -16,15 +16,17 @@ from tallyloom.functions.draws import DEFAULT_SEED
 from tallyloom.llm.arrays import binary_array, flat_bytes, mix, offsets_of, owners_of, ranges, run_offsets, text_slices
 from tallyloom.llm.components import connected_components
 from tallyloom.llm.slabs import SLAB_BYTES, Occurrences, Slabs
-from tallyloom.llm.tables import as_record, from_record, ids_and_texts, tie_break
+from tallyloom.llm.tables import as_record, from_record, ids_and_texts, tie_break, whole_text
 from tallyloom.llm.weighted_sampling import WeightedSampler, spanning_links
 from tallyloom.llm.words import Words, folded_words, window_hashes
-from tallyloom.operators.joins import skew_join
+from tallyloom.operators.joins import HotKeys, skew_join
+from tallyloom.operators.ranking import top_k_per_group
 from tallyloom.runtime import materialize
 
 VECTORS = "node long, size long, features binary, weights binary, bands array<long>"
 # Sums of equal weights in another order may differ in the last digits; a similarity right at the threshold counts.
 ROUNDING = 1e-12
+ROW_KEY = ["doc_id", "text_hash"]
 
 
 @dataclass(frozen=True)
@@ -168,23 +170,11 @@ def _components(vectors: DataFrame, near: Similarity) -> DataFrame:
     return known if more.isEmpty() else connected_components(known.union(more))
 
 
-def _fingerprint() -> Column:
-    return F.unhex(F.sha2("text", 256)).alias("fingerprint")
-
-
-def near_duplicate_classes(docs: DataFrame, near: Similarity = Similarity()) -> DataFrame:
-    """For each row its ``doc_id``, its ``class_id`` (the least id in its class) and ``kept``, true for that id.
-
-    A class holds the texts that are equal or connected by pairs of similar ones. Shingles are runs of lower-case words,
-    weighted by their count in the text times 1 + ln((1 + texts) / (1 + texts that have them)), over all distinct texts.
-    So boilerplate counts for little. Consistent weighted samples, in bands, propose pairs; each link is then verified.
-
-    Null is the empty text. A text with fewer words than a shingle is one shingle, and one without words is classed
-    only with its exact copies. Long texts count in full. Rows that share an id share a class; a row without an id
-    cannot be named in a link, so it is kept and has no class. Other columns are ignored, and no rows give no rows.
-    """
-    texts = ids_and_texts(docs).select("doc_id", _fingerprint(), "text")
-    rows = materialize(texts.select("doc_id", "fingerprint", F.octet_length("text").alias("size")))
+def _classed_rows(docs: DataFrame, near: Similarity) -> DataFrame:
+    """Each row's ``doc_id``, ``text_hash`` and ``class_id``."""
+    texts = ids_and_texts(docs).select("doc_id", F.unhex(F.sha2("text", 256)).alias("fingerprint"), "text")
+    measures = {"size": F.octet_length("text"), "text_hash": F.xxhash64("text")}
+    rows = materialize(texts.withColumns(measures).drop("text"))
     by_text = rows.where("doc_id IS NOT NULL").groupBy("fingerprint")
     distinct = materialize(by_text.agg(*named({"node": F.min("doc_id"), "size": F.max("size"), "n": F.count("*")})))
     corpus_texts, size = distinct.agg(F.count("*"), F.sum("size")).first()
@@ -198,18 +188,35 @@ def near_duplicate_classes(docs: DataFrame, near: Similarity = Similarity()) ->
     components = _components(materialize(vectors), near)
 
     copied = skew_join(rows, distinct.where("n > 1").select("fingerprint", "node"), ["fingerprint"], "left")
-    nodes = materialize(copied.select("doc_id", F.expr("nvl2(doc_id, nvl(node, doc_id), NULL) AS node")))
-    classes = skew_join(nodes, components, ["node"], "left").selectExpr("doc_id", "nvl(component, node) AS class_id")
-    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+    nodes = materialize(copied.selectExpr(*ROW_KEY, "nvl2(doc_id, nvl(node, doc_id), NULL) AS node"))
+    return skew_join(nodes, components, ["node"], "left").selectExpr(*ROW_KEY, "nvl(component, node) AS class_id")
+
+
+def near_duplicate_classes(docs: DataFrame, near: Similarity = Similarity()) -> DataFrame:
+    """For each row its ``doc_id``, its ``class_id`` (the least id in its class) and ``kept``, true for that id.
+
+    A class holds the texts that are equal or connected by pairs of similar ones. Shingles are runs of lower-case words,
+    weighted by their count in the text times 1 + ln((1 + texts) / (1 + texts that have them)), over all distinct texts.
+    So boilerplate counts for little. Consistent weighted samples, in bands, propose pairs; each link is then verified.
+
+    Null is the empty text. A text with fewer words than a shingle is one shingle, and one without words is classed
+    only with its exact copies. Long texts count in full. A text goes by its least id, so texts that have the same one
+    share a class. A row without an id cannot be named in a link, so it is kept and has no class. Repeated rows each
+    get their class, other columns are ignored, and no rows give no rows.
+    """
+    return _classed_rows(docs, near).selectExpr("doc_id", "class_id", "doc_id <=> class_id AS kept")
 
 
 def drop_near_duplicates(docs: DataFrame, near: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`near_duplicate_classes` keeps, with all their columns whatever these are called.
 
-    Of rows with the same id and text only one stays.
+    Of rows with the same id and text only one stays. Only such rows are ranked, first within their input partition, so
+    no number of them can crowd a task.
     """
-    kept = near_duplicate_classes(docs, near).where("kept").select("doc_id")
-    rows = docs.select(as_record(docs), F.col("doc_id").cast("long").alias("doc_id"))
-    same = Window.partitionBy("doc_id", F.xxhash64("record.text")).orderBy(tie_break(docs))
-    once = rows.join(kept, "doc_id", "left_semi").withColumn("copy", F.row_number().over(same)).where("copy = 1")
-    return from_record(once, {}).union(docs.where("doc_id IS NULL"))
+    kept = materialize(_classed_rows(docs, near).where("doc_id = class_id").groupBy(ROW_KEY).count())
+    rows = docs.select(as_record(docs), F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("text_hash"))
+    rows_among = partial(skew_join, rows, on=ROW_KEY, how="left_semi", hot=HotKeys(rows.select("doc_id")))
+    single = rows_among(kept.where("count = 1"))
+    repeated = rows_among(materialize(kept.where("count > 1"))).withColumn("tie", tie_break(docs))
+    once = top_k_per_group(repeated, ROW_KEY, ["tie"], 1).select(single.columns)
+    return from_record(single.union(once), {}).union(docs.where("doc_id IS NULL"))

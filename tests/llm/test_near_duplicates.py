@@ -111,6 +111,19 @@ def test_odd_rows(odd, as_if_large):
     assert_rows(kept.select("doc_id"), zip([1, 6, *[key for key, _ in alone]]))
 
 
+def test_a_copy_goes_although_another_text_with_its_id_stays(table):
+    rows = [(1, prose(1)), (2, prose(1)), (2, prose(2)), (2, prose(2)), (2, prose(3))]
+    assert_rows(drop_near_duplicates(table("doc_id int, text string", rows)), [rows[0], rows[2], rows[4]])
+
+
+def test_the_rows_of_one_id_do_not_meet_in_one_task(table, as_if_large):
+    rows = [(7 if number % 2 else number, prose(number, 20)) for number in range(400)]
+    kept = drop_near_duplicates(table("doc_id long, text string", rows + [rows[0]] * 200))
+    assert_rows(kept, rows)
+    tasks = Counter(task for task, in kept.selectExpr("spark_partition_id()").collect())
+    assert max(tasks.values()) < 120
+
+
 def test_no_rows(documents):
     assert near_duplicate_classes(documents([])).isEmpty()
 

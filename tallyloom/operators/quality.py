@@ -11,7 +11,7 @@ from tallyloom.functions.text import clean_whitespace, is_untidy
 from tallyloom.operators.cleaning import columns_of_kind, is_complete, kind_of, nan_to_null
 from tallyloom.operators.joins import ROW_INDEX, Dimension, HotKeys, attach_row, enrich
 from tallyloom.operators.quantiles import fences, quantiles
-from tallyloom.operators.reshape import melt, pivot_wide, union_all
+from tallyloom.operators.reshape import melt, pivot_wide, union_all, union_labelled
 
 # The tasks' distinct-count sketches are merged in this many groups before one task merges the groups.
 SKETCH_GROUPS = 256
@@ -165,6 +165,13 @@ def dependency_conflicts(df: DataFrame, keys: Sequence[str], dependents: Sequenc
     return variants.groupBy(*columns(keys)).agg(F.count("*").alias("variants")).where("variants > 1")
 
 
+def repeated_keys(dimensions: Sequence[Dimension]) -> DataFrame:
+    """How many ``keys`` have several rows at each ``step`` of a chain of joins. Without any, no fact is multiplied."""
+    counts = {own.name: own.table.groupBy(*columns(own.keys)).agg(F.count("*").alias(COPIES)) for own in dimensions}
+    repeated = F.count_if(F.col(COPIES) > 1).alias("keys")
+    return union_labelled({name: per_key.agg(repeated) for name, per_key in counts.items()}, "step")
+
+
 def join_audit(facts: DataFrame, dimensions: Sequence[Dimension], hot: HotKeys | None = None) -> DataFrame:
     """How many rows each ``step`` of a chain of left joins would miss or multiply.
 

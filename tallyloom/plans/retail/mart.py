@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import named
 from tallyloom.operators.cleaning import drop_missing
-from tallyloom.operators.joins import Dimension, HotKeys, enrich, tell_copies_apart
+from tallyloom.operators.joins import Dimension, HotKeys, attach_row, enrich, tell_copies_apart
 from tallyloom.operators.quality import (
     IS_TIDY,
     copies_summary,
@@ -12,9 +13,10 @@ from tallyloom.operators.quality import (
     join_audit,
     null_counts,
     raw_and_tidy_rows,
+    repeated_keys,
     require_none,
 )
-from tallyloom.operators.reshape import union_labelled
+from tallyloom.operators.reshape import melt, union_labelled
 from tallyloom.plans.retail.sheets import (
     SALES_MEASURES,
     SECTION_KEY,
@@ -78,8 +80,12 @@ def stored_mart(store: TableStore, data_dir: str) -> DataFrame:
     return store.read_or_write(MART_TABLE, lambda: sales_mart(Sheets.in_folder(store.spark, data_dir)))
 
 
-def _audited_mart(sheets: Sheets, target: TableStore) -> DataFrame:
-    """The sales rows are shuffled once, which both counts their copies and leaves the clean ones distinct."""
+def _write_audited_mart(sheets: Sheets, target: TableStore) -> DataFrame:
+    """Store the reports on the sheets and then the mart, and return the clean sales that it was made from.
+
+    The sales rows are shuffled once, which both counts their copies and leaves the clean ones distinct. They go through
+    the joins once too, unless a repeated key calls for a trial of what it would do to them.
+    """
     nulls = {sheet: null_counts(df) for sheet, df in vars(sheets).items()}
     steps = [
         lambda: materialize(raw_and_tidy_rows(sheets.sales)),
@@ -91,23 +97,41 @@ def _audited_mart(sheets: Sheets, target: TableStore) -> DataFrame:
 
     copies = {sheet: duplicate_summary(df) for sheet, df in vars(sheets).items() if sheet != "sales"}
     duplicates = union_labelled({"sales": copies_summary(counted), **copies}, "sheet")
-    reports = {"source_duplicates": duplicates, "join_checks": join_audit(sales, dimensions, hot)}
-    checks = target.publish(reports)["join_checks"]
-    require_none(checks.where("rows_after != rows_before"), "A join would repeat sales rows")
-    return _assemble(sales, dimensions, hot)
+    reports = target.publish({"source_duplicates": duplicates, "repeated_keys": repeated_keys(dimensions)})
+    if not reports["repeated_keys"].where("keys > 0").isEmpty():
+        multiplying = join_audit(sales, dimensions, hot).where("rows_after != rows_before")
+        require_none(multiplying, "A join would repeat sales rows")
+    target.write(MART_TABLE, _assemble(sales, dimensions, hot))
+    return sales
+
+
+def _join_checks(sales: DataFrame, mart: DataFrame) -> DataFrame:
+    """Read off the stored mart. No left join loses rows, so if the chain kept their number, every ``step`` did."""
+    unmatched = {
+        "stores": F.count_if(F.col("store_id").isNull()),
+        "events": F.count_if(F.col("event_count") == 0),
+        "holidays": F.count_if(F.col("holiday") == NO_HOLIDAY),
+    }
+    before, after = sales.agg(F.count("*").alias("rows_before")), F.count("*").alias("rows_after")
+    counts = attach_row(mart.agg(after, *named(unmatched)), before)
+    return melt(counts, ["rows_before", "rows_after"], list(unmatched), "step", "unmatched_rows").selectExpr(
+        "step", "rows_before", "rows_after", "unmatched_rows", "rows_after - rows_before AS duplicate_rows"
+    )
 
 
 def build_mart(sheets: Sheets, target: TableStore, export_csv: bool = False) -> DataFrame:
-    """Audit the sheets and every join, then store the mart and optionally a CSV copy.
+    """Audit the sheets, then store the mart, the row counts of every join, and optionally a CSV copy.
 
-    The sales rows enter distinct, so a join makes duplicates exactly when it changes the row count. If one does, the
+    The sales rows enter distinct, so a join makes duplicates exactly when it changes the row count. If one would, the
     job stops and the mart is not written.
     """
-    if not target.has(MART_TABLE):
-        target.write(MART_TABLE, _audited_mart(sheets, target))
+    sales = clean_sheet(sheets.sales) if target.has(MART_TABLE) else _write_audited_mart(sheets, target)
+    mart = target.read(MART_TABLE)
+    checks = target.read_or_write("join_checks", lambda: _join_checks(sales, mart))
+    require_none(checks.where("rows_after != rows_before"), "The mart does not have one row per clean sales row")
     if export_csv:
-        target.export_csv("mart_csv", target.read(MART_TABLE))
-    return target.read(MART_TABLE)
+        target.export_csv("mart_csv", mart)
+    return mart
 
 
 def retail_mart_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,9 +5,9 @@ import zipfile
 import pytest
 
 from tallyloom.cli import main
-from tallyloom.operators.quality import DataQualityError
-from tallyloom.plans.retail.mart import build_mart
-from tallyloom.plans.retail.sheets import SHEET_TABLES, Sheets
+from tallyloom.operators.quality import DataQualityError, join_audit
+from tallyloom.plans.retail.mart import build_mart, mart_dimensions
+from tallyloom.plans.retail.sheets import SHEET_TABLES, Sheets, clean_sheet
 from tallyloom.sources.delimited import read_csv, write_csv
 from tallyloom.sources.store import TableStore
 from tallyloom.sources.tables import raw_path, raw_schema, read_raw
@@ -46,6 +46,17 @@ def test_no_mart_is_written_if_a_join_would_repeat_sales(spark, tiny, tmp_path):
     assert not store.has("mart")
 
 
+def test_the_join_checks_equal_a_full_audit_also_after_a_stop(spark, awkward, tmp_path):
+    sheets = Sheets.in_folder(spark, awkward)
+    whole, stopped = (TableStore(spark, str(tmp_path / name)) for name in ("whole", "stopped"))
+    stopped.write("mart", build_mart(sheets, whole))
+    build_mart(sheets, stopped)
+    audit = join_audit(clean_sheet(sheets.sales), mart_dimensions(sheets)).drop("max_matches").collect()
+    assert all(0 < step.unmatched_rows < step.rows_before for step in audit)
+    for store in (whole, stopped):
+        assert_rows(store.read("join_checks"), audit)
+
+
 def test_ingested_exports_can_be_streamed(spark, tmp_path):
     with zipfile.ZipFile(tmp_path / "export.zip", "w") as archive:
         archive.writestr("rows.csv", ",".join(raw_schema("shop_transactions").names) + "\n7,1,3/1/2022,a,b,2,9.5,Web\n")

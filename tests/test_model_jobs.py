@@ -204,6 +204,8 @@ def test_store_segments_and_map_agree_with_the_profiles(spark, small, retail_out
     assert spreads == pytest.approx(np.diag(np.linalg.eigvalsh(vectors.cov())[:-3:-1]))
     costs = dict(segments.store_profile_elbow_curve(spark, small).collect())
     assert (costs[1], costs[len(vectors)]) == pytest.approx((vectors.var(ddof=0).sum() * len(vectors), 0), abs=1e-9)
+    for k in (2, 6, 12):
+        assert 0.6 < costs[k] / best_kmeans_cost(vectors.to_numpy(), k) < 1.4
 
 
 @pytest.fixture(scope="module")

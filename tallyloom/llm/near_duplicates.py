@@ -79,6 +79,21 @@ def _texts_per_shingle(slab: pa.Table, width: int) -> tuple[np.ndarray, np.ndarr
     return shingle[runs[:-1]], np.diff(runs)
 
 
+def _relative_rarity(rarity: np.ndarray, text: np.ndarray, frequency: np.ndarray, share: float) -> np.ndarray:
+    """Each shingle's rarity over that of its text's body, and at most 1. The body is the commonest ``share`` of it.
+
+    Every further near copy makes the body of a text commoner, while its edits stay as rare as can be. Without the cap
+    the edits would outweigh the body, and the larger a group of copies, the fewer of them would be found.
+    """
+    levels, level = np.unique(rarity, return_inverse=True)
+    order = np.argsort(text.astype(np.int64) * len(levels) + level)
+    owner, counts, lengths = text[order], frequency[order], np.bincount(text, frequency)
+    commoner = counts.cumsum() - counts - (lengths.cumsum() - lengths)[owner]
+    in_body = np.clip(share * lengths[owner] - commoner, 0, counts)
+    body = np.bincount(owner, in_body * rarity[order])[text]
+    return np.divide(rarity * share * lengths[text], body, out=np.ones(len(text)), where=body > 0).clip(max=1)
+
+
 def _sampled_vectors(slab: pa.Table, totals: np.ndarray, corpus_texts: int, near: Similarity) -> pa.Table:
     """The TF-IDF vectors and band keys of those texts that can have a partner.
 
@@ -87,7 +102,8 @@ def _sampled_vectors(slab: pa.Table, totals: np.ndarray, corpus_texts: int, near
     """
     ids, shingle, text, frequency = _postings(slab, near.shingle_words)
     holders = np.repeat(totals[:, 0], np.diff(run_offsets(shingle)))
-    weight = frequency * (1 + np.log((1 + corpus_texts) / (1 + holders)))
+    rarity = 1 + np.log((1 + corpus_texts) / (1 + holders))
+    weight = frequency * _relative_rarity(rarity, text, frequency, near.threshold)
     whole, private = np.bincount(text, weight, len(ids)), np.bincount(text, weight * (holders == 1), len(ids))
     useful = np.flatnonzero((holders > 1) & (whole - private >= (near.threshold - ROUNDING) * whole)[text])
     useful = useful[np.argsort(text[useful], kind="stable")]
@@ -150,6 +166,16 @@ def _verified_links(members: DataFrame, vectors: DataFrame, near: Similarity) ->
     return tiles.select("members").mapInArrow(partial(_verify_tiles, threshold=near.threshold), "one long, other long")
 
 
+def _stars(later: DataFrame, near: Similarity) -> DataFrame:
+    """Groups of a bucket's first text and texts behind it. A heap is dealt to many groups, so its cost stays linear."""
+    rays = materialize(later.drop("group").distinct())
+    pieces = rays.groupBy("first").agg(F.ceil(2 * F.sum("size") / near.strip_shingles).alias("pieces"))
+    group = "xxhash64(first, pmod(xxhash64(first, node), nvl(pieces, 1))) AS group"
+    both = "inline(array(struct(node, size), struct(first AS node, first_size AS size)))"
+    dealt = skew_join(rays, pieces.where("pieces > 1"), ["first"], "left")
+    return dealt.selectExpr(group, both).distinct().withColumn("label", F.col("node"))
+
+
 def _components(vectors: DataFrame, near: Similarity) -> DataFrame:
     """Connect all similar texts that share a band.
 
@@ -161,8 +187,7 @@ def _components(vectors: DataFrame, near: Similarity) -> DataFrame:
     firsts = buckets.groupBy("group").agg(F.min("node").alias("first"), F.min_by("size", "node").alias("first_size"))
     later = materialize(skew_join(buckets, firsts.hint("merge"), ["group"]).where("node != first"))
 
-    both = "inline(array(struct(node, size), struct(first AS node, first_size AS size)))"
-    stars = later.selectExpr("first AS group", both).distinct().withColumn("label", F.col("node"))
+    stars = _stars(later, near)
     known = connected_components(_verified_links(stars, weights, near))
 
     labelled = skew_join(later, known, ["node"], "left").withColumn("label", F.coalesce("component", "node"))
@@ -197,7 +222,9 @@ def near_duplicate_classes(docs: DataFrame, near: Similarity = Similarity()) ->
 
     A class holds the texts that are equal or connected by pairs of similar ones. Shingles are runs of lower-case words,
     weighted by their count in the text times 1 + ln((1 + texts) / (1 + texts that have them)), over all distinct texts.
-    So boilerplate counts for little. Consistent weighted samples, in bands, propose pairs; each link is then verified.
+    That rarity is divided by its mean over the commonest ``threshold`` share of the text, and capped at 1. So
+    boilerplate counts for less than a text's own words, and an edit for no more however many copies the text has.
+    Consistent weighted samples, in bands, propose pairs; each link is then verified.
 
     Null is the empty text. A text with fewer words than a shingle is one shingle, and one without words is classed
     only with its exact copies. Long texts count in full. A text goes by its least id, so texts that have the same one

@@ -32,7 +32,13 @@ def classes_by_hand(texts, threshold=0.8):
     counts = {text: Counter(tuple(w[n : n + 5]) for n in range(max(len(w) - 4, 1))) for text, w in split.items()}
     holders = Counter(shingle for own in counts.values() for shingle in own)
     rarity = {shingle: 1 + math.log((1 + len(counts)) / (1 + count)) for shingle, count in holders.items()}
-    weights = {text: {shingle: n * rarity[shingle] for shingle, n in own.items()} for text, own in counts.items()}
+
+    def weigh(own):
+        ranked, size = sorted(rarity[shingle] for shingle in own.elements()), threshold * own.total()
+        body = sum(value * min(max(size - place, 0), 1) for place, value in enumerate(ranked)) / size
+        return {shingle: n * min(rarity[shingle] / body, 1) for shingle, n in own.items()}
+
+    weights = {text: weigh(own) for text, own in counts.items()}
 
     def is_near(one, other):
         shared = sum(min(one[shingle], other[shingle]) for shingle in one.keys() & other.keys())
@@ -84,11 +90,27 @@ def test_classes_equal_all_pairs_with_chains_heaps_and_boilerplate(documents, ne
     texts = [" ".join(some) for some in chain + heap + pairs + letters] + [prose(4)] * 60 + [prose(4).upper()]
     draw.shuffle(texts)
     expected = classes_by_hand(texts)
-    assert 40 < len(set(expected.values())) < 100
+    assert len(set(expected.values())) == 24
     found = near_duplicate_classes(documents(texts), near)
     assert_rows(found, [(key, least, key == least) for key, least in expected.items()])
 
 
+@pytest.mark.parametrize("copies", [2, 400])
+def test_near_copies_are_found_however_many_there_are(documents, copies):
+    # Made up for the test: copies of one text with two words replaced in each, among unrelated texts.
+    draw = random.Random(3)
+    texts = [" ".join(edited(words(1, 200), draw, 2)) for _ in range(copies)] + [prose(n) for n in range(10, 60)]
+    found = near_duplicate_classes(documents(texts), Similarity(strip_shingles=20_000)).select("doc_id", "class_id")
+    assert_rows(found, [(key, 0 if key < copies else key) for key in range(len(texts))])
+
+
+def test_a_common_footer_neither_joins_texts_nor_keeps_copies_apart(documents):
+    # Made up for the test: the last text is the first without its footer, which is a quarter of it.
+    texts = [" ".join(words(n, 90) + words(3, 30)) for n in range(10, 110)] + [" ".join(words(10, 90))]
+    found = near_duplicate_classes(documents(texts)).select("doc_id", "class_id")
+    assert_rows(found, [(key, key % 100) for key in range(101)])
+
+
 def test_a_link_is_found_behind_a_dissimilar_first_member(documents):
     # At this threshold the first text is near nothing, yet it all but surely heads the only band's bucket.
     base = words(1, 4000)

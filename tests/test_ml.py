@@ -132,6 +132,13 @@ def test_kmeans_settles_where_there_are_no_clusters(points, random):
     assert (gaps.argmin(axis=1) == found.cluster_id).mean() >= 0.99
 
 
+def test_every_point_is_a_member_of_its_first_nearest_centre(random):
+    centres = np.array([[0.0, 0.0], [2.0, 0.0], [0.0, 4.0]])
+    for cloud in (random.normal(size=(200, 2)), random.integers(0, 4, (200, 2)).astype(float)):
+        nearest = squared_distances(cloud, centres).argmin(axis=1)
+        assert np.array_equal(clustering._members(cloud.T, centres), np.eye(3)[nearest].T)
+
+
 def test_each_of_too_few_distinct_vectors_is_a_cluster(points):
     copies = points([[0.0, 1.0]] * 5 + [[2.0, 2.0]])
     assert_rows(clustering.kmeans(copies, 6).agg(F.count_distinct("cluster_id"), F.max("distance")), [(2, 0.0)])

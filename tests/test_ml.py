@@ -113,6 +113,15 @@ def test_block_sums_are_the_same_through_a_tree_of_shuffles(points, random, monk
     assert np.array_equal(matrix.lowest(lambda rows: rows, 4), cloud[cloud.argsort(axis=0)[:4].T])
 
 
+def test_blocks_of_one_partition_are_shared_between_tasks_and_keep_their_values(points, random, monkeypatch):
+    monkeypatch.setattr(matrices, "FILE_BYTES", 1)
+    cloud = np.column_stack([random.random((9001, 30)) < 0.1, random.normal(size=9001), np.zeros(9001)])
+    matrix = matrices.BlockedMatrix(points(cloud).coalesce(1), 32)
+    assert matrix.total(lambda rows: rows.T @ rows, (32, 32)) == pytest.approx(cloud.T @ cloud)
+    sizes = matrix._blocks.groupBy(F.spark_partition_id()).agg(F.sum(F.length("block"))).collect()
+    assert len(sizes) > 1 and sum(size for _, size in sizes) < cloud.nbytes / 10
+
+
 def test_kmeans_and_the_elbow_find_planted_clusters(points, random):
     planted = random.integers(0, 3, 600)
     cloud = np.eye(3)[planted] * 20 + random.normal(size=(600, 3))

@@ -113,11 +113,15 @@ def logistic_regression(rows: int, strength: float = 1.0) -> LogisticRegression:
 
 
 def fit_logistic(df: DataFrame, is_positive: Column, width: int) -> FittedModel:
-    """:func:`logistic_regression` on the rows as they lie: the fit is convex, so they need not be arranged."""
-    labelled = df.select(FEATURES, indicator(is_positive).cast("double").alias("label", metadata=_label_kind(2)))
-    rows = labelled.count()
+    """:func:`logistic_regression` on the rows in any order: the fit is convex, so they need not be arranged.
+
+    More rows than one task should hold are dealt out anew, as a small file can stand for very many wide vectors.
+    """
+    rows = df.count()
     tasks = task_count(df.sparkSession, rows, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
-    return TrainingSet(with_vectors(labelled.coalesce(tasks), width), rows, width).fit(logistic_regression(rows))
+    dealt = df.repartition(tasks, *columns(df.columns)) if rows > MOST_ROWS_PER_TASK else df.coalesce(tasks)
+    labelled = dealt.select(FEATURES, indicator(is_positive).cast("double").alias("label", metadata=_label_kind(2)))
+    return TrainingSet(with_vectors(labelled, width), rows, width).fit(logistic_regression(rows))
 
 
 def forest_classifier(**settings) -> RandomForestClassifier:

@@ -15,3 +15,11 @@ def test_a_training_set_has_more_tasks_than_cores_when_it_is_large(spark, monkey
     rows = spark.range(300_000).withColumn("features", F.array(F.col("id") / 7))
     training = models.TrainingSet.of(rows, ["id"], "id", 1)
     assert training.table.count() == 300_000 and largest_task(training.table) <= 250_000
+
+
+def test_logistic_regression_deals_out_the_rows_of_one_large_partition(spark, monkeypatch):
+    monkeypatch.setattr(models.TrainingSet, "fit", lambda training, _: training.table)
+    rows = spark.range(300_000, numPartitions=1).withColumn("features", F.array(F.col("id") % 2 / 2))
+    table = models.fit_logistic(rows, F.col("id") % 3 == 0, 1)
+    assert tuple(table.agg(F.count("*"), F.sum("label")).first()) == (300_000, 100_000)
+    assert largest_task(table) <= 250_000

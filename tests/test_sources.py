@@ -74,6 +74,22 @@ def test_zipped_csv(spark, tmp_path, monkeypatch, fetch_whole):
     assert_rows(rows, [*expected, (None, None, None)])
 
 
+def test_a_long_archive_is_handed_on_in_small_batches(spark, tmp_path, monkeypatch):
+    with zipfile.ZipFile(tmp_path / "a.zip", "w") as archive:
+        archive.writestr("rows.csv", "id\n" + "".join(f"{number}\n" for number in range(30_000)))
+    frame, sizes = type(spark.range(1)), []
+    map_in_arrow = frame.mapInArrow
+
+    def watched(df, decode, schema):
+        sizes.extend(map(len, decode(df.toArrow().to_batches())))
+        return map_in_arrow(df, decode, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    rows = read_zipped_csv(spark, str(tmp_path), StructType.fromDDL("id bigint"))
+    assert sorted(rows.toArrow()["id"].to_pylist()) == list(range(30_000))
+    assert sum(sizes) == 30_000 and max(sizes) <= 10_000
+
+
 def write_workbook(path: Path, rows: str, settings: str = "") -> None:
     """A workbook with a cover sheet and a sheet 'Data', laid out as spreadsheet programs do."""
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"

@@ -12,6 +12,7 @@ from tallyloom.operators.cleaning import columns_of_kind, is_complete, kind_of,
 from tallyloom.operators.joins import ROW_INDEX, Dimension, HotKeys, attach_row, enrich
 from tallyloom.operators.quantiles import fences, quantiles
 from tallyloom.operators.reshape import melt, pivot_wide, union_all, union_labelled
+from tallyloom.runtime import slice_count
 
 # The tasks' distinct-count sketches are merged in this many groups before one task merges the groups.
 SKETCH_GROUPS = 256
@@ -61,18 +62,20 @@ def profile(df: DataFrame) -> DataFrame:
     """Per column: its kind, and exact counts of rows and of missing, distinct and untidy values.
 
     The columns of one type are counted together, so each is read once and nothing is converted to text. White space is
-    then checked once per distinct value.
+    then checked once per distinct value. A task holds the distinct values of all the columns that it counts, so the
+    larger the table, the fewer columns are counted together.
     """
+    types, slices = [data_type for _, data_type in df.dtypes], slice_count(df)
 
-    def distinct_values(data_type: str) -> DataFrame:
-        positions = [position for position, (_, own_type) in enumerate(df.dtypes) if own_type == data_type]
+    def distinct_values(positions: list[int]) -> DataFrame:
         alike = nan_to_null(df.select(*columns(df.columns[position] for position in positions)))
         counts = alike.select(F.posexplode(F.array(*columns(alike.columns)))).groupBy("pos", "col").count()
-        untidy = is_untidy("col") if data_type == "string" else F.lit(False)
+        untidy = is_untidy("col") if types[positions[0]] == "string" else F.lit(False)
         position = F.get(F.lit(positions), F.col("pos"))
         return counts.select("count", *named({"position": position, "has_value": F.isnotnull("col"), "untidy": untidy}))
 
-    values = union_all(map(distinct_values, dict.fromkeys(data_type for _, data_type in df.dtypes)))
+    by_type = [[position for position, own in enumerate(types) if own == wanted] for wanted in dict.fromkeys(types)]
+    values = union_all(distinct_values(own[first::slices]) for own in by_type for first in range(min(slices, len(own))))
     summary = _for_every_column(df, values).groupBy("position").agg(
         total("count").alias("row_count"),
         total("count", ~F.col("has_value")).alias("missing_count"),

@@ -20,6 +20,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
+# Rows take over ten times their stored size in a hash table, so a task should group at most this many stored bytes.
+SLICE_BYTES = 16 * 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -76,6 +78,13 @@ def measured(df: DataFrame) -> DataFrame:
     return df if fits_broadcast(df) else materialize(df)
 
 
+def slice_count(df: DataFrame) -> int:
+    """In how many slices to group a table whose rows may all differ. Spark's largest input split bounds the number."""
+    spark = df.sparkSession
+    per_task = min(estimated_bytes(df) // spark.sparkContext.defaultParallelism, spark._jconf.filesMaxPartitionBytes())
+    return max(1, math.ceil(per_task / SLICE_BYTES))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

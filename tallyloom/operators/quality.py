@@ -11,7 +11,7 @@ from tallyloom.functions.text import clean_whitespace, is_untidy
 from tallyloom.operators.cleaning import columns_of_kind, is_complete, kind_of, nan_to_null
 from tallyloom.operators.joins import ROW_INDEX, Dimension, HotKeys, attach_row, enrich
 from tallyloom.operators.quantiles import fences, quantiles
-from tallyloom.operators.reshape import melt, pivot_wide, union_all, union_labelled
+from tallyloom.operators.reshape import in_key_slices, melt, pivot_wide, union_all, union_labelled
 from tallyloom.runtime import slice_count
 
 # The tasks' distinct-count sketches are merged in this many groups before one task merges the groups.
@@ -134,7 +134,11 @@ def raw_and_tidy_rows(df: DataFrame) -> DataFrame:
 
 def duplicate_summary(df: DataFrame) -> DataFrame:
     """One row that counts repeated and incomplete rows. Nulls and NaN all equal each other."""
-    return copies_summary(nan_to_null(df).groupBy(*columns(df.columns)).agg(F.count("*").alias(COPIES)))
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*columns(df.columns)).agg(F.count("*").alias(COPIES))
+
+    return copies_summary(in_key_slices(nan_to_null(df), df.columns, count_copies))
 
 
 def copies_summary(distinct: DataFrame) -> DataFrame:

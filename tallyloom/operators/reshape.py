@@ -1,6 +1,6 @@
 """Moving data between rows and columns, and appending tables."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnLike, column, columns, named
 from tallyloom.operators.cleaning import normalize_columns
-from tallyloom.runtime import materialize, shuffle_partitions
+from tallyloom.runtime import materialize, shuffle_partitions, slice_count
 
 # The most levels that may become the columns of a table. More than that is refused, never cut off.
 MAX_TABLE_WIDTH = 10_000
@@ -21,6 +21,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def in_key_slices(df: DataFrame, keys: Sequence[str], group: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``group(df)``, for a grouping that keeps different keys apart. A large table is grouped in slices of its keys.
+
+    That costs a scan per slice, but divides the memory of every task. Unlike a shuffle ahead of the grouping, it still
+    combines the copies of a row where they are read.
+    """
+    count = slice_count(df)
+    hashable = [key for key in keys if "map<" not in dict(df.dtypes)[key]]
+    if count == 1 or not hashable:
+        return group(df)
+    slice_no, tasks = F.pmod(F.xxhash64(*columns(hashable)), F.lit(count)), shuffle_partitions(df.sparkSession)
+    # Coalescing hides that the slices are partitioned alike, or the union would give each task a part of every slice.
+    return union_all(group(df.where(slice_no == number)).coalesce(tasks) for number in range(count))
+
+
 def union_labelled(frames: Mapping[object, DataFrame], label: str) -> DataFrame:
     """Append tables, with a first column that says which one a row came from."""
     return union_all(frame.select(F.lit(key).alias(label), "*") for key, frame in frames.items())

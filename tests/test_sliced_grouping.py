@@ -31,3 +31,10 @@ def test_the_columns_of_a_large_table_are_profiled_apart(in_three_slices):
     found = quality.profile(rows).select("column_name", "row_count", "missing_count", "distinct_count")
     assert scans(found) == 3
     assert_rows(found, [("a", 20, 0, 20), ("b", 20, 0, 2), ("c", 20, 20, 0), ("d", 20, 0, 5)])
+
+
+def test_equal_rows_meet_in_one_slice(in_three_slices):
+    rows = [(n, value) for n in range(20) for value in (0.0, -0.0, None, math.nan, None, 1.5)]
+    found = quality.duplicate_summary(in_three_slices("id int, value double", rows))
+    assert scans(found) == 3
+    assert_rows(found, [(120, 60, 40, 3, 60)])

@@ -10,7 +10,7 @@ from tallyloom.functions.dates import duration, weekday_name
 from tallyloom.functions.lookups import recode
 from tallyloom.operators.cleaning import is_complete, nan_to_null, normalize_columns, tidy_text
 from tallyloom.operators.quality import dependency_conflicts, duplicate_summary, list_violations, null_counts
-from tallyloom.operators.reshape import stack, union_harmonized
+from tallyloom.operators.reshape import in_key_slices, stack, union_harmonized
 from tallyloom.runtime import concurrently
 from tallyloom.sources.delimited import read_csv
 from tallyloom.sources.store import run_store, stored_table
@@ -77,8 +77,11 @@ def valid_trips(raw: DataFrame, wanted: Sequence[str] = TRIP_COLUMNS) -> DataFra
         "ride_minutes": duration("start_time", "end_time"),
         "day_of_week": weekday_name("start_time"),
     }
-    valid = tidy_text(raw.where(trip_outcome(raw) == "kept"))
-    return valid.withColumns(derived).select("trip_id", *wanted).distinct()
+
+    def each_once(valid: DataFrame) -> DataFrame:
+        return tidy_text(valid).withColumns(derived).select("trip_id", *wanted).distinct()
+
+    return in_key_slices(raw.where(trip_outcome(raw) == "kept"), ["trip_id"], each_once)
 
 
 def read_trips(spark: SparkSession, data_dir: str, output: str | None, *wanted: str) -> DataFrame:

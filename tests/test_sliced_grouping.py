@@ -1,11 +1,14 @@
 """Large tables are grouped in slices, with the same results as in one piece."""
 
+import datetime
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom import runtime
 from tallyloom.operators import quality
+from tallyloom.plans.trips.cleaning import valid_trips
 from tests.support import assert_rows
 
 
@@ -38,3 +41,13 @@ def test_equal_rows_meet_in_one_slice(in_three_slices):
     found = quality.duplicate_summary(in_three_slices("id int, value double", rows))
     assert scans(found) == 3
     assert_rows(found, [(120, 60, 40, 3, 60)])
+
+
+def test_each_slice_of_the_trips_has_tasks_of_its_own(in_three_slices):
+    start, end = datetime.datetime(2019, 5, 1, 8), datetime.datetime(2019, 5, 1, 9)
+    rows = [(n, start, end, rider, 1990.0) for n in range(60) for rider in ("Subscriber", " Subscriber ", None)]
+    schema = "trip_id long, start_time timestamp_ntz, end_time timestamp_ntz, user_type string, birth_year double"
+    found = valid_trips(in_three_slices(schema, rows), ["user_type", "age"])
+    assert_rows(found, [(n, "Member", 29) for n in range(60)])
+    seats = set(found.select(F.spark_partition_id(), F.expr("pmod(xxhash64(trip_id), 3)")).collect())
+    assert len(seats) == len({task for task, _ in seats})

@@ -3,7 +3,7 @@
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from tallyloom.ml import models
+from tallyloom.ml import models, tuning
 
 
 def largest_task(df):
@@ -23,3 +23,14 @@ def test_logistic_regression_deals_out_the_rows_of_one_large_partition(spark, mo
     table = models.fit_logistic(rows, F.col("id") % 3 == 0, 1)
     assert tuple(table.agg(F.count("*"), F.sum("label")).first()) == (300_000, 100_000)
     assert largest_task(table) <= 250_000
+
+
+def test_folds_divide_the_cores_between_them_but_keep_their_tasks_bounded(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
+    monkeypatch.setattr(models, "FEWEST_ROWS_PER_TASK", 10)
+    rows = spark.range(900).withColumns({"features": F.array(F.col("id") / 7), "fold": F.col("id") % 3 + 1})
+    for most_rows, tasks in [(600, 2), (150, 4)]:
+        monkeypatch.setattr(models, "MOST_ROWS_PER_TASK", most_rows)
+        folds = tuning.prepare_folds(rows, tuning.numbered_sides(3), ["id"], "id", 1)
+        tables = [fold.training.table for fold in folds]
+        assert [(table.count(), table.rdd.getNumPartitions()) for table in tables] == [(600, tasks)] * 3

@@ -4,7 +4,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, OneVsRest, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    OneVsRest,
+    OneVsRestModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -80,6 +86,19 @@ class TrainingSet:
             return FittedModel(estimator.fit(self.table) if self.rows else None, self.width)
 
 
+def _with_likeliest_class(model: OneVsRestModel, vectors: DataFrame) -> DataFrame:
+    """Add the ``prediction``: the class with the highest margin; of several, the lowest.
+
+    The model's own ``transform`` gives the same, but passes every row through a Python function per class.
+    """
+    names = [f"_margin_{code}" for code in range(len(model.models))]
+    for name, member in zip(names, model.models):
+        margin = vector_to_array(member.getRawPredictionCol())[1]
+        vectors = member.transform(vectors).select(*columns(vectors.columns), margin.alias(name))
+    margins = F.array(*names)
+    return vectors.withColumn("prediction", (F.array_position(margins, F.array_max(margins)) - 1).cast("double"))
+
+
 @dataclass(frozen=True)
 class FittedModel:
     """An MLlib model that scores tables with a ``features`` array. Without training rows there is none, and it scores
@@ -91,8 +110,10 @@ class FittedModel:
     def _score(self, df: DataFrame, output: ColumnLike, name: str) -> DataFrame:
         if self.model is None:
             return df.limit(0).withColumn(name, F.lit(None).cast("double"))
-        carried = df.select(F.struct(*columns(df.columns)).alias("_row"), FEATURES)
-        return self.model.transform(with_vectors(carried, self.width)).select("_row.*", column(output).alias(name))
+        vectors = with_vectors(df.select(F.struct(*columns(df.columns)).alias("_row"), FEATURES), self.width)
+        per_class = isinstance(self.model, OneVsRestModel)
+        scored = _with_likeliest_class(self.model, vectors) if per_class else self.model.transform(vectors)
+        return scored.select("_row.*", column(output).alias(name))
 
     def predict(self, df: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the predicted value or class."""

@@ -4,8 +4,11 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import OneVsRestModel
 
 from tallyloom.ml.ensembles import TreeArrays
+from tallyloom.ml.models import FittedModel, TrainingSet, boosted_classifier, with_vectors
+from tests.support import assert_rows
 
 
 @pytest.fixture
@@ -41,3 +44,15 @@ def test_scoring_does_not_hold_a_node_for_every_row_and_tree(forest):
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(predicted) == len(rows) and len(set(predicted)) == 1 and peak < 4_000_000
+
+
+def test_many_classes_are_predicted_as_by_mllib_but_without_python_functions(table, capsys):
+    rows = table("id int, features array<double>", [(n, [float(n % 3), n / 7]) for n in range(90)])
+    fitted = TrainingSet.of(rows, ["id"], rows.id % 3, 2, classes=3).fit(boosted_classifier(3, maxIter=2, maxDepth=2))
+    tied = OneVsRestModel([fitted.model.models[code] for code in (0, 1, 1, 2)])
+    for model, classes in [(fitted.model, (0, 1, 2)), (tied, (0, 1, 3))]:
+        predicted = FittedModel(model, 2).predict(rows).select("id", "predicted")
+        assert_rows(predicted, [(n, classes[n % 3]) for n in range(90)])
+        assert_rows(predicted, model.transform(with_vectors(rows, 2)).select("id", "prediction"))
+        predicted.explain()
+        assert "EvalPython" not in capsys.readouterr().out

@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.sql import functions as F
 
-from tallyloom.ml import models
+from tallyloom.ml import models, tuning
 from tallyloom.ml.models import FittedModel, TrainingSet, forest_classifier
 from tests.support import assert_rows
 
@@ -50,3 +51,19 @@ def test_groves_make_one_forest_that_votes_like_them_and_can_be_stored(rows, fit
     whole.model.save(str(tmp_path / "forest"))
     loaded = FittedModel(RandomForestClassificationModel.load(str(tmp_path / "forest")), 3)
     assert_rows(loaded.classify(rows), whole.classify(rows))
+
+
+def test_settings_that_share_groves_score_as_if_fitted_alone(rows, fitted_sizes):
+    def checksum(predicted):
+        return F.sum(predicted * F.hash("features"))
+
+    (fold,) = folds = tuning.prepare_folds(rows, [(F.col("id") < 200, F.col("id") >= 200)], ["id"], "label", 3, 2)
+    settings = [
+        {"numTrees": trees, "minInstancesPerNode": leaf, "minWeightFractionPerNode": 0.02}
+        for trees, leaf in [(10, 4), (20, 1), (20, 2), (10, 30)]
+    ]
+    shared = tuning.score_settings(forest_classifier, settings, folds, checksum)[0, :, 0].tolist()
+    assert sum(fitted_sizes) == 30
+    alone = [fold.training.fit(forest_classifier(**own)).model.transform(fold.validation) for own in settings]
+    assert shared == [scored.agg(checksum(F.col("prediction"))).first()[0] for scored in alone]
+    assert len(set(shared)) == 3

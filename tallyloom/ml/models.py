@@ -2,10 +2,10 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from py4j.java_gateway import JavaObject
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
@@ -130,6 +130,11 @@ class TrainingSet:
         return forest._copyValues(_forest_of([tree for grove in grown for tree in grove]))
 
     def _fit(self, estimator: Estimator) -> Model:
+        if isinstance(estimator, Pipeline):
+            *steps, last = estimator.getStages()
+            preparation = Pipeline(stages=steps).fit(self.table)
+            prepared = replace(self, table=preparation.transform(self.table))
+            return PipelineModel([*preparation.stages, prepared._fit(last)])
         return self._fit_groves(estimator) if self.needs_groves(estimator) else estimator.fit(self.table)
 
     def fit(self, estimator: Estimator) -> "FittedModel":

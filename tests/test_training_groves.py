@@ -67,3 +67,11 @@ def test_settings_that_share_groves_score_as_if_fitted_alone(rows, fitted_sizes)
     alone = [fold.training.fit(forest_classifier(**own)).model.transform(fold.validation) for own in settings]
     assert shared == [scored.agg(checksum(F.col("prediction"))).first()[0] for scored in alone]
     assert len(set(shared)) == 3
+
+
+def test_a_forest_on_chosen_features_is_fitted_in_groves_too(rows, fitted_sizes):
+    forest, narrow = forest_classifier(numTrees=12), rows.selectExpr("id", "slice(features, 2, 2) features", "label")
+    chosen = TrainingSet.of(rows, ["id"], "label", 3, classes=2).fit(tuning.on_features(forest, [1, 2]))
+    assert sorted(fitted_sizes) == [2, 10]
+    plain = TrainingSet.of(narrow, ["id"], "label", 2, classes=2).fit(forest)
+    assert_rows(chosen.classify(rows).drop("features"), plain.classify(narrow).drop("features"))

@@ -1,6 +1,8 @@
 """However few cores there are, no training task gets more than a bounded share of the rows."""
 
+import pytest
 from pyspark import SparkContext
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tallyloom.ml import models, tuning
@@ -34,3 +36,15 @@ def test_folds_divide_the_cores_between_them_but_keep_their_tasks_bounded(spark,
         folds = tuning.prepare_folds(rows, tuning.numbered_sides(3), ["id"], "id", 1)
         tables = [fold.training.table for fold in folds]
         assert [(table.count(), table.rdd.getNumPartitions()) for table in tables] == [(600, tasks)] * 3
+
+
+@pytest.mark.parametrize(("task_bytes", "tasks"), [(1_000_000, 3), (20_000, 6), (1, 12)])
+def test_boosting_gives_every_core_equally_many_tasks_and_as_few_as_fit(spark, monkeypatch, task_bytes, tasks):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    monkeypatch.setattr(models, "MOST_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(models, "BOOSTED_BYTES_PER_TASK", task_bytes, raising=False)
+    monkeypatch.setattr(GBTRegressor, "_fit", lambda _, table: table)
+    rows = spark.range(1000).withColumn("features", F.array(F.col("id") / 7))
+    table = models.TrainingSet.of(rows, ["id"], "id", 1).fit(models.boosted_regressor()).model
+    assert (table.count(), table.rdd.getNumPartitions()) == (1000, tasks)
+    assert largest_task(table) < 1.3 * 1000 / tasks
